@@ -1,0 +1,60 @@
+"""A write lock for a table, shared between applications through the table's own storage.
+
+Plain Parquet tables have no commit protocol for concurrent writers, so writers take turns. A
+writer files a ticket and then lists the tickets: if it sees no other, the lock is its own. That
+needs only consistent listings, which HDFS and the major object stores provide. A holder renews
+its ticket, so one left by a crashed application is ignored once its lease has run out.
+"""
+
+import random
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from viewlake.storage.files import Folder
+
+LEASE_SECONDS = 120.0
+
+_held: ContextVar[frozenset[str]] = ContextVar("held_locks", default=frozenset())
+
+
+@contextmanager
+def write_lock(tickets: Folder, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+    """Wait for the lock and hold it until the end of the block. Its holder may take it again."""
+    if tickets.path in _held.get():
+        yield
+        return
+    while True:
+        with tickets.temporary_file() as ticket:
+            if _is_only_live_ticket(tickets, ticket, lease_seconds):
+                with _holding(tickets, ticket, lease_seconds / 4):
+                    yield
+                return
+        time.sleep(random.uniform(0.05, 0.5))
+
+
+def _is_only_live_ticket(tickets: Folder, ticket: str, lease_seconds: float) -> bool:
+    filed_at = tickets.entries()
+    expired_before = filed_at.pop(ticket) - lease_seconds * 1000
+    return all(other < expired_before for other in filed_at.values())
+
+
+@contextmanager
+def _holding(tickets: Folder, ticket: str, renew_seconds: float) -> Iterator[None]:
+    released = threading.Event()
+
+    def renew() -> None:
+        while not released.wait(renew_seconds):
+            tickets.touch(ticket)
+
+    thread = threading.Thread(target=renew, daemon=True)
+    thread.start()
+    held_before = _held.set(_held.get() | {tickets.path})
+    try:
+        yield
+    finally:
+        _held.reset(held_before)
+        released.set()
+        thread.join()
