@@ -1,0 +1,131 @@
+"""The JSON envelope ``{version, type, timestamp, payload}`` that every message is meant to hold."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewlake.functions.json_values import Member, json_kind, kind_and_text, parse_json_bytes
+from viewlake.session import configure
+from viewlake.sources.logs import POSITION
+
+MESSAGE_COLUMNS = ["topic", *POSITION, "broker_ts", "msg_key", "msg_value"]
+
+_OBJECT = "map<string, variant>"
+
+
+def value_bytes() -> Column:
+    """``value_bytes``: the length of a message's value, null if it has none."""
+    return F.octet_length("msg_value").cast("bigint").alias("value_bytes")
+
+
+def read_members(
+    messages: DataFrame, envelope_keys: Sequence[str], payload_keys: Sequence[str]
+) -> DataFrame:
+    """Parse each message once and add one :class:`Member` column per wanted key.
+
+    Also adds ``is_malformed`` (the value is no JSON object) and ``has_bad_payload`` (the payload
+    is present but no object).
+    """
+    payload_type = ", ".join(f"{key} variant" for key in payload_keys)
+    envelope_type = "".join(f"{key} variant, " for key in envelope_keys)
+    envelope = F.col("json").try_cast(f"struct<{envelope_type}payload struct<{payload_type}>>")
+    has_payload = F.try_variant_get("json", "$.payload", "variant").isNotNull()
+    paths = {key: f"envelope.{key}" for key in envelope_keys}
+    paths |= {key: f"envelope.payload.{key}" for key in payload_keys}
+    return (
+        _parsed(messages)
+        .withColumn("envelope", envelope)
+        .select(
+            *MESSAGE_COLUMNS,
+            F.col("envelope").isNull().alias("is_malformed"),
+            (F.col("envelope.payload").isNull() & has_payload).alias("has_bad_payload"),
+            *(kind_and_text(F.col(path)).alias(key) for key, path in paths.items()),
+        )
+    )
+
+
+def apply_checks(
+    members: DataFrame, failures: Mapping[str, Column], fields: Mapping[str, Column]
+) -> DataFrame:
+    """Checked messages: the message columns, the given fields, and ``reason``.
+
+    The reason names the first of the failures that holds, and is null for an accepted message.
+    Only rejected messages keep their key and value, which keeps a cached batch small;
+    ``value_bytes`` gives the size of every value.
+    """
+    reason = F.coalesce(*(F.when(failed, name) for name, failed in failures.items()))
+    result = F.struct(reason.alias("reason"), *(value.alias(name) for name, value in fields.items()))
+    # The optimizer pushes no filter through a generator. Without this one-row generator it would
+    # copy the JSON parse into every later predicate.
+    checked = members.select(*MESSAGE_COLUMNS, value_bytes(), F.inline(F.array(result)))
+    is_rejected = F.col("reason").isNotNull()
+    return checked.withColumns(
+        {name: F.when(is_rejected, F.col(name)) for name in ("msg_key", "msg_value")}
+    )
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The checked messages that passed, with their position, arrival time and fields."""
+    passed = checked.where(F.col("reason").isNull())
+    return passed.drop("reason", "msg_key", "msg_value", "value_bytes")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The checked messages that failed, unchanged, with their reason."""
+    return checked.where(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason")
+
+
+def past_check(checked: DataFrame, reasons: Sequence[str], reason: str) -> DataFrame:
+    """The checked messages that passed every check up to and including the one for ``reason``."""
+    later = list(reasons[reasons.index(reason) + 1 :])
+    return checked.where(F.col("reason").isNull() | F.col("reason").isin(later))
+
+
+def describe_envelopes(logs: DataFrame) -> DataFrame:
+    """Per message of the pooled logs: whether it decodes, its type, version and payload's shape."""
+    envelope = F.col("json").try_cast("struct<type variant, version variant, payload variant>")
+    members = (
+        _parsed(logs)
+        .withColumn("envelope", envelope)
+        .withColumns({key: kind_and_text(F.col(f"envelope.{key}")) for key in ("type", "version")})
+    )
+    decoded = F.col("envelope").isNotNull()
+    event_type = Member("type")
+    payload = F.when(decoded, F.coalesce("envelope.payload", F.parse_json(F.lit("{}"))))
+    type_text = F.when(decoded & event_type.is_absent(), "").otherwise(event_type.string())
+    return members.select(
+        "log_name",
+        *POSITION,
+        decoded.alias("decoded"),
+        type_text.alias("event_type"),
+        Member("version").string().alias("envelope_version"),
+        json_kind(payload).alias("payload_kind"),
+        F.array_size(F.map_keys(payload.try_cast(_OBJECT))).alias("payload_keys"),
+    )
+
+
+def observed_keys(logs: DataFrame) -> DataFrame:
+    """Every key and JSON kind that producers send, in envelope and payload, and since when."""
+    objects = F.create_map(
+        F.lit("envelope"),
+        F.col("json").try_cast(_OBJECT),
+        F.lit("payload"),
+        F.try_variant_get("json", "$.payload", _OBJECT),
+    )
+    return (
+        _parsed(logs)
+        .select("log_name", "broker_ts", F.explode(objects).alias("key_level", "members"))
+        .select("*", F.explode("members").alias("key_name", "member"))
+        .groupBy("log_name", "key_level", "key_name", json_kind(F.col("member")).alias("json_kind"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_ts").alias("first_seen_at"),
+            F.max("broker_ts").alias("last_seen_at"),
+        )
+    )
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    configure(messages.sparkSession)
+    return messages.withColumn("json", parse_json_bytes(F.col("msg_value")))
