@@ -11,44 +11,48 @@ _KIND_OF_VARIANT_TYPE = """map(
 _EMPTY_SPELLINGS = ["0", "0.0", "-0.0", "false", "[]", "{}"]
 
 
-def parse_json_bytes(value: Column) -> Column:
-    """Bytes as a variant; null unless they are valid UTF-8 holding valid JSON."""
-    return F.try_parse_json(F.try_validate_utf8(value.cast("string")))
-
-
 def json_kind(variant: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if absent."""
     type_name = F.substring_index(F.substring_index(F.schema_of_variant(variant), "<", 1), "(", 1)
     return F.expr(_KIND_OF_VARIANT_TYPE)[type_name]
 
 
-def kind_and_text(variant: Column) -> Column:
-    """A variant as the struct that :class:`Member` reads."""
-    return F.struct(json_kind(variant).alias("kind"), variant.cast("string").alias("text"))
+class Member:
+    """One JSON member, held in two columns: its variant type and its text.
 
+    The type is null if the member is absent; the text is null also if the member is JSON null.
+    """
 
-class Member:
-    """Tests and conversions of one JSON member, held in a column made by :func:`kind_and_text`."""
+    def __init__(self, key: str):
+        self._names = f"{key}_type", f"{key}_text"
+        self._type, self.text = map(F.col, self._names)
 
-    def __init__(self, column: str):
-        self.kind = F.col(f"{column}.kind")
-        self.text = F.col(f"{column}.text")
+    def columns(self, variant_type: Column, text: Column) -> dict[str, Column]:
+        """The given values under the names of this member's columns."""
+        return dict(zip(self._names, (variant_type, text), strict=True))
 
     def is_absent(self) -> Column:
-        return self.kind.isNull()
+        return self._type.isNull()
+
+    def has_value(self) -> Column:
+        """Whether it is neither absent nor null."""
+        return self.text.isNotNull()
+
+    def is_string(self) -> Column:
+        return self._type.eqNullSafe("STRING")
 
-    def is_kind(self, *kinds: str) -> Column:
-        """Whether the member has one of the kinds; null if it is absent."""
-        return self.kind.isin(*kinds)
+    def is_nested(self) -> Column:
+        """Whether it is an array or an object; null if it is absent."""
+        return self._type.endswith(">")
 
     def is_empty(self) -> Column:
         """Whether it is absent, null, ``""``, zero, false, ``[]`` or ``{}``."""
-        empty_value = (self.kind != "string") & self.text.isin(_EMPTY_SPELLINGS)
-        return self.text.isNull() | (self.text == "") | empty_value
+        empty_value = self.text.isNull() | self.text.isin(_EMPTY_SPELLINGS)
+        return F.when(self.is_string(), self.text == "").otherwise(empty_value)
 
     def string(self) -> Column:
         """The text of a string; null for every other kind."""
-        return F.when(self.kind == "string", self.text)
+        return F.when(self.is_string(), self.text)
 
     def text_or(self, default: str) -> Column:
         """The text, with a default for an absent member only: JSON null stays null."""
@@ -56,8 +60,10 @@ class Member:
 
     def integer(self, digit_strings: bool = False) -> Column:
         """A number cut toward zero; null for other kinds and beyond signed 64 bits."""
-        numeric = self.kind == "number"
+        may_be_number = ~self.is_string()
         if digit_strings:
-            numeric = numeric | self.text.rlike(r"\A[0-9]+\z")
+            may_be_number |= self.text.rlike(r"\A[0-9]+\z")
         truncated = self.text.try_cast("decimal(38, 18)").try_cast("bigint")
-        return F.when(numeric, F.coalesce(self.text.try_cast("bigint"), truncated))
+        return F.when(self._type == "BIGINT", self.text.try_cast("bigint")).when(
+            may_be_number, truncated
+        )

@@ -16,9 +16,9 @@ DAY = timedelta(days=1)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 # An ISO 8601 calendar date, optionally with a time, which optionally has a zone.
-ISO_TIMESTAMP = rf"\A{_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?{_ZONE}?)?\z"
-# The same with nothing left out but the fraction.
-ZONED_TIMESTAMP = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
+ISO_TIMESTAMP = rf"\A({_DATE}(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)){_ZONE}?\z"
+# The same with nothing left out but the fraction. In both, group 1 is all but the zone.
+ZONED_TIMESTAMP = rf"\A({_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?){_ZONE}\z"
 
 
 def instant(moment: datetime) -> Column:
@@ -80,13 +80,11 @@ def parse_instant(text: Column, shape: str = ISO_TIMESTAMP) -> Column:
     (``2025``, ``10:30:00``) and too strict (``2025-01-15T10:30Z``), so the shape is checked first
     and the text is completed before it is cast.
     """
-    has_offset = (F.length(text) > 16) & F.substring(text, -6, 1).isin("+", "-")
-    zone_length = F.when(text.endswith("Z"), 1).when(has_offset, 6).otherwise(0)
-    local_length = F.length(text) - zone_length
-    missing_time = F.substr(F.lit("0000-00-00T00:00:00"), local_length + 1)
-    as_utc = F.concat(F.left(text, local_length), missing_time, F.lit("Z")).try_cast("timestamp")
-    offset = F.when(has_offset, F.substring(text, -6, 6).try_cast("interval hour to minute"))
-    return F.when(text.rlike(shape), as_utc - F.coalesce(offset, F.expr("interval 0 minutes")))
+    local_time = F.overlay(F.lit("0000-00-00T00:00:00"), F.regexp_extract(text, shape, 1), 1)
+    as_if_utc = F.concat(local_time, F.lit("Z")).try_cast("timestamp")
+    offset = F.when(~text.endswith("Z"), F.regexp_substr(text, F.lit(r"[+-]\d\d:\d\d\z")))
+    offset_minutes = F.coalesce(offset.try_cast("interval hour to minute").cast("bigint"), F.lit(0))
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * (MINUTE // MICROSECOND))
 
 
 def iso_text(timestamp: Column | str) -> Column:

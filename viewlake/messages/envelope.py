@@ -1,16 +1,24 @@
 """The JSON envelope ``{version, type, timestamp, payload}`` that every message is meant to hold."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.functions.json_values import Member, json_kind, kind_and_text, parse_json_bytes
+from viewlake.functions.json_values import Member, json_kind
 from viewlake.session import configure
 from viewlake.sources.logs import POSITION
 
 MESSAGE_COLUMNS = ["topic", *POSITION, "broker_ts", "msg_key", "msg_value"]
 
+# The members that producers send before the payload, in their usual order and with their types.
+ENVELOPE_LAYOUT = {"version": "STRING", "type": "STRING", "timestamp": "STRING"}
+
+# Values that need no parser: printable ASCII without escapes, and whole numbers that fit 64 bits.
+# Java matches a class of listed characters much faster than one of ranges.
+_UNESCAPED = "".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')
+_PLAIN_VALUE = {"STRING": f'"[{re.escape(_UNESCAPED)}]*"', "BIGINT": r"(?:0|[1-9]\d{0,17})"}
 _OBJECT = "map<string, variant>"
 
 
@@ -20,28 +28,45 @@ def value_bytes() -> Column:
 
 
 def read_members(
-    messages: DataFrame, envelope_keys: Sequence[str], payload_keys: Sequence[str]
+    messages: DataFrame, payload_layout: Mapping[str, str], optional_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Parse each message once and add one :class:`Member` column per wanted key.
+    """Add the columns of a :class:`Member` for each key of the envelope and the payload.
 
     Also adds ``is_malformed`` (the value is no JSON object) and ``has_bad_payload`` (the payload
     is present but no object).
+
+    ``payload_layout`` names the payload's usual keys, in their usual order, with their types. A
+    message of exactly that layout with only plain values is simply cut at its quotes, which is
+    several times faster than parsing it. Every other message is parsed, with the same result.
     """
-    payload_type = ", ".join(f"{key} variant" for key in payload_keys)
-    envelope_type = "".join(f"{key} variant, " for key in envelope_keys)
-    envelope = F.col("json").try_cast(f"struct<{envelope_type}payload struct<{payload_type}>>")
-    has_payload = F.try_variant_get("json", "$.payload", "variant").isNotNull()
-    paths = {key: f"envelope.{key}" for key in envelope_keys}
+    text, pieces = F.col("msg_value").cast("string"), F.col("pieces")
+    is_plain = pieces.isNotNull()
+    payload_pattern = _plain_object(payload_layout)
+    pattern = rf"\A{_plain_object(ENVELOPE_LAYOUT, payload=payload_pattern)}\z"
+
+    payload_keys = [*payload_layout, *optional_keys]
+    envelope_type = _variants(ENVELOPE_LAYOUT, f"payload {_variants(payload_keys)}")
+    paths = {key: f"envelope.{key}" for key in ENVELOPE_LAYOUT}
     paths |= {key: f"envelope.payload.{key}" for key in payload_keys}
+    plain_members = _plain_members(pieces, payload_layout)
+
+    columns = {}
+    for key, path in paths.items():
+        variant_type, member_text = F.schema_of_variant(path), F.col(path).cast("string")
+        if key in plain_members:
+            plain_type, plain_text = plain_members[key]
+            variant_type = F.when(is_plain, plain_type).otherwise(variant_type)
+            member_text = F.coalesce(plain_text, member_text)
+        columns |= Member(key).columns(variant_type, member_text)
+    has_payload = F.try_variant_get("json", "$.payload", "variant").isNotNull()
+    columns["is_malformed"] = ~is_plain & F.col("envelope").isNull()
+    columns["has_bad_payload"] = F.col("envelope.payload").isNull() & has_payload
+
     return (
-        _parsed(messages)
-        .withColumn("envelope", envelope)
-        .select(
-            *MESSAGE_COLUMNS,
-            F.col("envelope").isNull().alias("is_malformed"),
-            (F.col("envelope.payload").isNull() & has_payload).alias("has_bad_payload"),
-            *(kind_and_text(F.col(path)).alias(key) for key, path in paths.items()),
-        )
+        messages.withColumn("pieces", F.when(text.rlike(pattern), F.split(text, '"')))
+        .withColumn("json", F.when(~is_plain, _json(messages)))
+        .withColumn("envelope", F.col("json").try_cast(envelope_type))
+        .withColumns(columns)
     )
 
 
@@ -85,21 +110,22 @@ def past_check(checked: DataFrame, reasons: Sequence[str], reason: str) -> DataF
 def describe_envelopes(logs: DataFrame) -> DataFrame:
     """Per message of the pooled logs: whether it decodes, its type, version and payload's shape."""
     envelope = F.col("json").try_cast("struct<type variant, version variant, payload variant>")
-    members = (
-        _parsed(logs)
-        .withColumn("envelope", envelope)
-        .withColumns({key: kind_and_text(F.col(f"envelope.{key}")) for key in ("type", "version")})
-    )
     decoded = F.col("envelope").isNotNull()
-    event_type = Member("type")
-    payload = F.when(decoded, F.coalesce("envelope.payload", F.parse_json(F.lit("{}"))))
-    type_text = F.when(decoded & event_type.is_absent(), "").otherwise(event_type.string())
-    return members.select(
+
+    def member(key: str, if_absent: str) -> Column:
+        return F.when(decoded, F.coalesce(f"envelope.{key}", F.parse_json(F.lit(if_absent))))
+
+    def string(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    payload = member("payload", "{}")
+    envelopes = _parsed(logs).withColumn("envelope", envelope)
+    return envelopes.select(
         "log_name",
         *POSITION,
         decoded.alias("decoded"),
-        type_text.alias("event_type"),
-        Member("version").string().alias("envelope_version"),
+        string(member("type", '""')).alias("event_type"),
+        string(member("version", "null")).alias("envelope_version"),
         json_kind(payload).alias("payload_kind"),
         F.array_size(F.map_keys(payload.try_cast(_OBJECT))).alias("payload_keys"),
     )
@@ -126,6 +152,34 @@ def observed_keys(logs: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
+def _json(messages: DataFrame) -> Column:
+    """The value as a variant; null unless it is valid UTF-8 holding valid JSON."""
     configure(messages.sparkSession)
-    return messages.withColumn("json", parse_json_bytes(F.col("msg_value")))
+    return F.try_parse_json(F.try_validate_utf8(F.col("msg_value").cast("string")))
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("json", _json(messages))
+
+
+def _variants(keys: Iterable[str], *more_fields: str) -> str:
+    return f"struct<{', '.join([*(f'`{key}` variant' for key in keys), *more_fields])}>"
+
+
+def _plain_object(layout: Mapping[str, str], **nested: str) -> str:
+    """A regular expression for a JSON object of exactly the given members."""
+    values = {key: _PLAIN_VALUE[value_type] for key, value_type in layout.items()} | nested
+    return r"\{" + ", ?".join(f'"{key}": ?{value}' for key, value in values.items()) + r"\}"
+
+
+def _plain_members(pieces: Column, payload: Mapping[str, str]) -> dict[str, tuple[str, Column]]:
+    """Each member's type and text in a plain message that has been cut at its quotes."""
+    members, key_at = {}, 1
+    for key, value_type in {**ENVELOPE_LAYOUT, "payload": None, **payload}.items():
+        if value_type == "STRING":
+            members[key] = value_type, pieces[key_at + 2]
+            key_at += 2
+        elif value_type == "BIGINT":
+            members[key] = value_type, F.btrim(pieces[key_at + 1], F.lit(": ,}"))
+        key_at += 2
+    return members

@@ -16,17 +16,18 @@ DELETE_TYPES = ["video.deleted", "VIDEO_DELETED"]
 # The reasons for rejecting a video message, in the order in which they are checked.
 VIDEO_REASONS = ("malformed", "bad_payload", "missing_key", "unknown_type", "bad_type")
 
-# The fields of a video document; which are numbers; which are "" rather than null if left out.
-DOCUMENT_FIELDS = [
-    "title",
-    "description",
-    "duration_seconds",
-    "size_bytes",
-    "upload_status",
-    "created_at",
-    "updated_at",
-]
-NUMBER_FIELDS = {"duration_seconds", "size_bytes"}
+# The fields of a video document, in their usual order and with their types.
+DOCUMENT_LAYOUT = {
+    "title": "STRING",
+    "description": "STRING",
+    "duration_seconds": "BIGINT",
+    "size_bytes": "BIGINT",
+    "upload_status": "STRING",
+    "created_at": "STRING",
+    "updated_at": "STRING",
+}
+DOCUMENT_FIELDS = list(DOCUMENT_LAYOUT)
+# The fields that are "" rather than null if a message leaves them out.
 BLANK_IF_ABSENT = {"title", "description", "upload_status"}
 
 
@@ -39,7 +40,7 @@ def check_video_messages(messages: DataFrame) -> DataFrame:
 
     Version and timestamp of the envelope are not looked at, and a delete needs only its id.
     """
-    event_type, video_id = Member("type").string(), Member("id")
+    event_type, video_id = Member("type").text, Member("id")
     op = F.when(event_type.isin(UPSERT_TYPES), UPSERT).when(event_type.isin(DELETE_TYPES), DELETE)
 
     document, mistyped_field = {}, F.lit(False)
@@ -49,13 +50,13 @@ def check_video_messages(messages: DataFrame) -> DataFrame:
         mistyped_field |= mistyped
 
     return apply_checks(
-        read_members(messages, ["type"], ["id", *DOCUMENT_FIELDS]).withColumn("op", op),
+        read_members(messages, {"id": "STRING", **DOCUMENT_LAYOUT}).withColumn("op", op),
         failures={
             "malformed": F.col("is_malformed"),
             "bad_payload": F.col("has_bad_payload"),
             "missing_key": video_id.is_empty(),
             "unknown_type": F.col("op").isNull(),
-            "bad_type": video_id.is_kind("array", "object") | (is_upsert() & mistyped_field),
+            "bad_type": video_id.is_nested() | (is_upsert() & mistyped_field),
         },
         fields={"op": F.col("op"), "video_id": video_id.text, **document},
     )
@@ -70,8 +71,8 @@ def video_changes(messages: DataFrame) -> DataFrame:
 def _document_field(name: str) -> tuple[Column, Column]:
     """A field's typed value, and whether the payload holds something that cannot become one."""
     member = Member(name)
-    if name in NUMBER_FIELDS:
+    if DOCUMENT_LAYOUT[name] == "BIGINT":
         number = member.integer(digit_strings=True)
-        return number, ~member.is_kind("null") & number.isNull()
+        return number, member.has_value() & number.isNull()
     text = member.text_or("") if name in BLANK_IF_ABSENT else member.text
-    return text, member.is_kind("array", "object")
+    return text, member.is_nested()

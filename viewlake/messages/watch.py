@@ -14,6 +14,14 @@ from viewlake.messages.envelope import accepted, apply_checks, read_members
 # The envelope versions that are accepted unless a job says otherwise.
 ACCEPTED_VERSIONS = ("1.0",)
 
+# The payload's members, in their usual order and with their types.
+PAYLOAD_LAYOUT = {
+    "video_id": "STRING",
+    "user_id": "STRING",
+    "session_id": "STRING",
+    "bytes_read": "BIGINT",
+}
+
 # The reasons for rejecting a watch message, in the order in which they are checked.
 WATCH_REASONS = (
     "malformed",
@@ -37,26 +45,22 @@ def check_watch_messages(
     current time. Each of the payload's ``optional_keys`` becomes a further column, which is null
     unless the member is a string. Event types are stored as sent, whatever they say.
     """
-    event_type, timestamp = Member("type"), Member("timestamp")
+    version, event_type, timestamp = Member("version"), Member("type"), Member("timestamp")
     video_id, user_id = Member("video_id"), Member("user_id")
     session_id, bytes_read = Member("session_id"), Member("bytes_read")
-    members = read_members(
-        messages,
-        ["version", "type", "timestamp"],
-        ["video_id", "user_id", "session_id", "bytes_read", *optional_keys],
-    )
+    members = read_members(messages, PAYLOAD_LAYOUT, optional_keys)
     event_ts = F.when(timestamp.is_absent(), now(clock)).otherwise(parse_instant(timestamp.text))
     byte_count = F.when(bytes_read.is_absent(), 0).otherwise(bytes_read.integer())
 
-    mistyped = ~bytes_read.is_kind("null") & F.col("byte_count").isNull()
+    mistyped = bytes_read.has_value() & F.col("byte_count").isNull()
     for text in (event_type, video_id, user_id, session_id):
-        mistyped |= ~text.is_kind("string", "null")
+        mistyped |= text.has_value() & ~text.is_string()
 
     return apply_checks(
         members.withColumns({"event_ts": event_ts, "byte_count": byte_count}),
         failures={
             "malformed": F.col("is_malformed"),
-            "bad_version": ~Member("version").string().isin(*versions).eqNullSafe(True),
+            "bad_version": ~(version.is_string() & version.text.isin(*versions)),
             "bad_payload": F.col("has_bad_payload"),
             "missing_key": video_id.is_empty() | user_id.is_empty(),
             "bad_timestamp": F.col("event_ts").isNull(),

@@ -13,11 +13,27 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For a session on one machine, unless its user has chosen otherwise.
+LOCAL_DEFAULTS = {
+    # Listing local folders takes less time than starting the job that would list them in parallel.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # Tasks are cheap without a network, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings. The time zone is left alone: no result depends on it."""
+    """Apply the settings above. The time zone is left alone: no result depends on it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    if is_local(spark):
+        for key, value in LOCAL_DEFAULTS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

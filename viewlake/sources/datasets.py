@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.session import configure
-from viewlake.sources.logs import MESSAGE_SCHEMA, stream_archive
+from viewlake.sources.logs import MESSAGE_SCHEMA, read_archive, stream_archive
 
 SCHEMAS = {
     "watch_log": MESSAGE_SCHEMA,
@@ -45,6 +45,8 @@ class Dataset:
         self.folder = folder
 
     def read(self, name: str) -> DataFrame:
+        if SCHEMAS[name] == MESSAGE_SCHEMA:
+            return read_archive(self.spark, self._path(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, log_name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Message logs as DataFrames of one schema, from a broker or an archive, streamed or in batch."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ POSITION = ["log_partition", "log_offset"]
 
 _MAX_SEGMENT_MESSAGES = 1_000_000
 _MIN_SEGMENTS_PER_BATCH = 8
+_UNSPLIT_FILE_BYTES = 8 * 1024 * 1024
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """An archived log, a Parquet file or folder, as one batch."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return _spread_if_small(spark.read.schema(MESSAGE_SCHEMA).parquet(path), _file_bytes(spark, path))
 
 
 def stream_archive(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -25,14 +28,15 @@ def stream_archive(spark: SparkSession, path: str, max_files: int | None = None)
 
     A missing or corrupt file fails the query: skipping it would lose messages unnoticed.
     """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    if Folder(spark, parent or ".").holds_file(name):
+    file_bytes = _file_bytes(spark, path)
+    if file_bytes is not None:
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        path = f"{parent or '.'}/{{{name}}}"
+        path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
     options = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
     if max_files is not None:
         options["maxFilesPerTrigger"] = str(max_files)
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
+    messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
+    return _spread_if_small(messages, file_bytes)
 
 
 def stream_backlog(messages: DataFrame, folder: str, max_messages: int) -> DataFrame:
@@ -88,3 +92,15 @@ def pool_logs(**logs: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other)
     return first
+
+
+def _file_bytes(spark: SparkSession, path: str) -> int | None:
+    parent, name = posixpath.split(path)
+    return Folder(spark, parent or ".").file_bytes(name or ".")
+
+
+def _spread_if_small(messages: DataFrame, file_bytes: int | None) -> DataFrame:
+    """A small file is read by one task, but holds enough compressed JSON to occupy all cores."""
+    if file_bytes is None or file_bytes > _UNSPLIT_FILE_BYTES:
+        return messages
+    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, *POSITION)

@@ -26,8 +26,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._to_path(self._folder, name))
 
-    def holds_file(self, name: str) -> bool:
-        return self._system.isFile(self._to_path(self._folder, name))
+    def file_bytes(self, name: str) -> int | None:
+        """The size of a file; None if there is no file of that name."""
+        path = self._to_path(self._folder, name)
+        return self._system.getFileStatus(path).getLen() if self._system.isFile(path) else None
 
     def touch(self, name: str) -> None:
         """Write an empty file, or renew its modification time."""
