@@ -7,7 +7,7 @@ from viewlake.functions.events import has_session, is_completion, is_start, sess
 from viewlake.functions.numbers import total
 from viewlake.functions.times import seconds_between
 from viewlake.history.cleanup import distinct_events
-from viewlake.operators.ordered import following, scan_in_order, time_slices
+from viewlake.operators.ordered import following, scan_in_order
 from viewlake.operators.skew import lookup
 
 # Clients choose session ids and two viewers may choose the same, so a session is the pair.
@@ -25,7 +25,6 @@ def playbacks(history: DataFrame) -> DataFrame:
         events,
         keys,
         order=["event_ts", "completes"],
-        slices=time_slices("event_ts"),
         scans={"next": following(F.struct("completes", "event_ts", "bytes_read"))},
         key_source=marks,
     )
@@ -66,7 +65,6 @@ def transition_counts(history: DataFrame) -> DataFrame:
         starts.distinct(),
         SESSION,
         order=["event_ts", "video_id"],
-        slices=time_slices("event_ts"),
         scans={"to_video_id": following(F.col("video_id"))},
         key_source=starts,
     )

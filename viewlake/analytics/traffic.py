@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from viewlake.analytics.sessions import SESSION
 from viewlake.functions.events import event_day, has_session
-from viewlake.functions.times import MICROSECOND, day_start, shifted, utc_day, utc_hour
+from viewlake.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    day_start,
+    period_number,
+    shifted,
+    utc_day,
+    utc_hour,
+)
 from viewlake.history.cleanup import distinct_events
-from viewlake.operators.ordered import time_slices
 from viewlake.operators.ranking import first_per_key
 
 
@@ -52,7 +59,7 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
         spans.select("event_day", F.explode(ends).alias("step", "at"))
         .groupBy("event_day", "at")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
-        .withColumn("minute", time_slices("at"))
+        .withColumn("minute", period_number("at", MINUTE))
     )
     in_minute = Window.partitionBy("event_day", "minute").orderBy("at")
     minutes = (

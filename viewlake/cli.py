@@ -1,17 +1,18 @@
-"""The command line: the two consumers and the admin commands, on the session's catalog."""
+"""Run the consumers, the admin commands and the batch jobs from the command line."""
 
-import argparse
+import inspect
 import logging
-import signal
-import threading
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.maintenance.admin import TABLE_COMMANDS, WAREHOUSE_COMMANDS, run_command
+from viewlake.history.loading import backfill, redrive
+from viewlake.maintenance.admin import COMMAND_HELP, TABLE_COMMANDS, run_command
+from viewlake.messages.watch import ACCEPTED_VERSIONS
+from viewlake.plans.registry import all_jobs
 from viewlake.session import build_session
-from viewlake.sources.logs import stream_archive, stream_kafka
+from viewlake.sources.logs import read_archive, stream_archive, stream_kafka
 from viewlake.storage.declarations import (
     VIDEO_QUARANTINE,
     VIDEO_STATE,
@@ -20,15 +21,11 @@ from viewlake.storage.declarations import (
 )
 from viewlake.storage.tables import MissingTableError
 from viewlake.storage.warehouse import Warehouse
-from viewlake.streaming.batches import stop_after_batch
-from viewlake.streaming.video_sync import sync_videos
+from viewlake.streaming.batches import run_until_signalled
+from viewlake.streaming.video_sync import export_videos, sync_videos
 from viewlake.streaming.watch_ingest import ingest_watch_events
 
-# Each consumer's job, default topic, default target table and quarantine.
-_CONSUMERS = {
-    "ingest-watches": (ingest_watch_events, "watch-events", WATCH_HISTORY, WATCH_QUARANTINE),
-    "sync-videos": (sync_videos, "video-events", VIDEO_STATE, VIDEO_QUARANTINE),
-}
+_SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,70 +33,159 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s [%(name)s] %(message)s")
     logging.getLogger("viewlake").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), args.warehouse, args.prefix, args.iceberg_catalog)
     try:
-        if args.command in _CONSUMERS:
-            _consume(warehouse, args)
-        else:
-            _report(run_command(warehouse, args.command, args.table), args.output)
+        args.handler(args)
     except MissingTableError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="viewlake", description=__doc__)
-    parser.add_argument("--warehouse", required=True, help="folder of the tables and checkpoints")
-    parser.add_argument("--prefix", default="", help="prefix of the warehouse's namespaces")
-    parser.add_argument("--iceberg-catalog", help="use the Iceberg tables of this catalog")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _administer(args: Namespace) -> None:
+    _report(run_command(_warehouse(args), args.command, args.table), args.output)
+
+
+def _ingest_watches(args: Namespace) -> None:
+    """stream watch messages into the history table"""
+    warehouse = _warehouse(args)
+    query = ingest_watch_events(
+        _messages(warehouse.spark, args),
+        warehouse.table(args.table),
+        warehouse.table(WATCH_QUARANTINE.name),
+        warehouse.checkpoint(args.group),
+        interval=args.interval,
+        versions=args.versions,
+        optional_keys=args.keys,
+    )
+    run_until_signalled(query)
+
+
+def _sync_videos(args: Namespace) -> None:
+    """stream video messages into the video table"""
+    warehouse = _warehouse(args)
+    query = sync_videos(
+        _messages(warehouse.spark, args),
+        warehouse.table(args.table),
+        warehouse.table(VIDEO_QUARANTINE.name),
+        warehouse.checkpoint(args.group),
+        interval=args.interval,
+    )
+    run_until_signalled(query)
+
+
+def _export_videos(args: Namespace) -> None:
+    """stream video messages into bulk files for a search index"""
+    warehouse = _warehouse(args)
+    messages, checkpoint = _messages(warehouse.spark, args), warehouse.checkpoint(args.group)
+    query = export_videos(messages, args.index, args.folder, checkpoint, interval=args.interval)
+    run_until_signalled(query)
 
-    for name in WAREHOUSE_COMMANDS + TABLE_COMMANDS:
-        command = commands.add_parser(name)
-        command.set_defaults(table=None)
-        command.add_argument("--output", help="write the report to this new folder, as Parquet")
-        if name in TABLE_COMMANDS:
-            command.add_argument("table", help="namespace.table")
 
-    for name, (_, topic, target, _) in _CONSUMERS.items():
-        command = commands.add_parser(name)
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--brokers", help="Kafka bootstrap servers")
-        source.add_argument("--archive", help="Parquet file or folder of archived messages")
-        command.add_argument("--topic", default=topic)
-        command.add_argument("--table", default=target.name)
-        command.add_argument("--group", default=name, help="consumer group; names the checkpoint")
-        command.add_argument("--batch-size", type=int, help="most messages, or files, per batch")
-        command.add_argument("--interval", help="such as '1 second'; without it, drain and stop")
-    return parser
+def _backfill(args: Namespace) -> None:
+    """append an archived watch log to the history table in one batch"""
+    warehouse = _warehouse(args)
+    messages = read_archive(warehouse.spark, args.archive)
+    backfill(messages, warehouse.table(args.table), warehouse.table(WATCH_QUARANTINE.name))
+
+
+def _redrive(args: Namespace) -> None:
+    """recover quarantined watch messages under more accepted versions"""
+    warehouse = _warehouse(args)
+    quarantine, history = warehouse.table(WATCH_QUARANTINE.name), warehouse.table(args.table)
+    print(f"recovered {redrive(quarantine, history, args.versions, args.keys).count()} messages")
+
+
+def _list_jobs(_args: Namespace) -> None:
+    """list the jobs that 'run' accepts"""
+    for name, job in all_jobs().items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(args: Namespace) -> None:
+    """run a job on a dataset folder"""
+    # A job's working tables end with the application, so they stay out of any shared metastore.
+    spark = build_session({"spark.sql.catalogImplementation": "in-memory"})
+    _report(all_jobs()[args.job](spark, args.data), args.output)
+
+
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse, args.prefix, args.iceberg_catalog)
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.archive:
+        return stream_archive(spark, args.archive, args.batch_size)
+    return stream_kafka(spark, args.brokers, args.topic, args.batch_size)
 
 
 def _report(report: DataFrame, output: str | None) -> None:
     if output is None:
-        report.show(1000, truncate=False)
+        report.show(_SHOWN_ROWS, truncate=False)
     else:
         report.write.parquet(output)
 
 
-def _consume(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    start, _, _, quarantine = _CONSUMERS[args.command]
-    tables = warehouse.table(args.table), warehouse.table(quarantine.name)
-    messages, checkpoint = _messages(warehouse.spark, args), warehouse.checkpoint(args.group)
-    _run_until_signalled(start(messages, *tables, checkpoint, interval=args.interval))
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="viewlake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
+    def add(name: str, handler: Callable[[Namespace], None], summary: str = "") -> ArgumentParser:
+        command = commands.add_parser(name, help=summary or handler.__doc__)
+        command.set_defaults(handler=handler, table=None)
+        return command
 
-def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.archive:
-        return stream_archive(spark, args.archive, args.batch_size)
-    return stream_kafka(spark, args.brokers, args.topic, args.batch_size)
+    for name, summary in COMMAND_HELP.items():
+        command = _with_output(_with_warehouse(add(name, _administer, summary)))
+        if name in TABLE_COMMANDS:
+            command.add_argument("table", help="namespace.table")
 
+    command = _with_warehouse(add("ingest-watches", _ingest_watches), WATCH_HISTORY.name)
+    _with_versions(_with_source(command, "watch-events", "history-writer"))
 
-def _run_until_signalled(query: StreamingQuery) -> None:
-    """Wait for a stream to end. On SIGTERM, let it finish the batch in hand and then stop it."""
-    signalled = threading.Event()
-    handler_before = signal.signal(signal.SIGTERM, lambda *_: signalled.set())
-    try:
-        while not query.awaitTermination(1):
-            if signalled.is_set():
-                stop_after_batch(query)
-    finally:
-        signal.signal(signal.SIGTERM, handler_before)
+    command = _with_warehouse(add("sync-videos", _sync_videos), VIDEO_STATE.name)
+    _with_source(command, "video-events", "index-writer")
+
+    command = _with_warehouse(add("export-videos", _export_videos))
+    _with_source(command, "video-events", "index-exporter")
+    command.add_argument("--index", default="videos", help="name of the search index")
+    command.add_argument("--folder", required=True, help="gets one subfolder per batch")
+
+    command = _with_warehouse(add("backfill", _backfill), WATCH_HISTORY.name)
+    command.add_argument("--archive", required=True, help="Parquet file or folder of messages")
+
+    _with_versions(_with_warehouse(add("redrive", _redrive), WATCH_HISTORY.name))
+
+    add("jobs", _list_jobs)
+    command = _with_output(add("run", _run_job))
+    command.add_argument("job", choices=all_jobs(), metavar="job")
+    command.add_argument("--data", required=True, help="folder of <table>.parquet")
+    return parser
+
+
+def _with_warehouse(command: ArgumentParser, table: str | None = None) -> ArgumentParser:
+    command.add_argument("--warehouse", required=True, help="folder of tables and checkpoints")
+    command.add_argument("--prefix", default="", help="prefix of the warehouse's namespaces")
+    command.add_argument("--iceberg-catalog", help="use the Iceberg tables of this catalog")
+    if table is not None:
+        command.add_argument("--table", default=table, help="the target table")
+    return command
+
+
+def _with_source(command: ArgumentParser, topic: str, group: str) -> ArgumentParser:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka bootstrap servers")
+    source.add_argument("--archive", help="Parquet file or folder of messages")
+    command.add_argument("--topic", default=topic)
+    command.add_argument("--group", default=group, help="consumer group; names the checkpoint")
+    command.add_argument("--batch-size", type=int, help="most messages, or files, per batch")
+    command.add_argument("--interval", help="such as '1 second'; without it, drain and stop")
+    return command
+
+
+def _with_versions(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--versions", nargs="+", default=ACCEPTED_VERSIONS, help="to accept")
+    command.add_argument("--keys", nargs="+", default=(), help="further payload keys to store")
+    return command
+
+
+def _with_output(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--output", help="new folder for the whole result, instead of showing it")
+    return command

@@ -1,69 +1,72 @@
-"""JSON values that keep absent, null and mistyped apart, which ``from_json`` cannot do."""
+"""JSON values that keep absent, null and mistyped apart, which ``from_json`` cannot do.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The expressions are SQL text. A message's checks are made of hundreds of them, and building that
+many column objects from Python takes longer than running a small batch.
+"""
 
-_KIND_OF_VARIANT_TYPE = """map(
-    'STRING', 'string', 'BIGINT', 'number', 'OBJECT', 'object', 'VOID', 'null',
-    'DECIMAL', 'number', 'DOUBLE', 'number', 'BOOLEAN', 'boolean', 'ARRAY', 'array')"""
+from dataclasses import dataclass
 
-# How Spark spells the values, other than strings, that count as empty.
-_EMPTY_SPELLINGS = ["0", "0.0", "-0.0", "false", "[]", "{}"]
+from viewlake.functions.quoting import quoted_name, quoted_text
 
 
-def json_kind(variant: Column) -> Column:
+def json_kind(variant: str) -> str:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if absent."""
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(variant), "<", 1), "(", 1)
-    return F.expr(_KIND_OF_VARIANT_TYPE)[type_name]
+    return f"""map(
+        'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
+        'OBJ', 'object', 'ARR', 'array', 'BOO', 'boolean', 'VOI', 'null'
+    )[left(schema_of_variant({variant}), 3)]"""
 
 
+@dataclass(frozen=True)
 class Member:
-    """One JSON member, held in two columns: its variant type and its text.
+    """One JSON member, held in two columns: its variant type and its text."""
 
-    The type is null if the member is absent; the text is null also if the member is JSON null.
-    """
+    key: str
 
-    def __init__(self, key: str):
-        self._names = f"{key}_type", f"{key}_text"
-        self._type, self.text = map(F.col, self._names)
+    @property
+    def type(self) -> str:
+        """The column of the type, such as ``STRING``; null if the member is absent."""
+        return quoted_name(f"{self.key}_type")
 
-    def columns(self, variant_type: Column, text: Column) -> dict[str, Column]:
-        """The given values under the names of this member's columns."""
-        return dict(zip(self._names, (variant_type, text), strict=True))
+    @property
+    def text(self) -> str:
+        """The column of the text; null if the member is absent or JSON null."""
+        return quoted_name(f"{self.key}_text")
 
-    def is_absent(self) -> Column:
-        return self._type.isNull()
+    def is_absent(self) -> str:
+        return f"({self.type} IS NULL)"
 
-    def has_value(self) -> Column:
+    def has_value(self) -> str:
         """Whether it is neither absent nor null."""
-        return self.text.isNotNull()
+        return f"({self.text} IS NOT NULL)"
 
-    def is_string(self) -> Column:
-        return self._type.eqNullSafe("STRING")
+    def is_string(self) -> str:
+        return f"({self.type} <=> 'STRING')"
 
-    def is_nested(self) -> Column:
+    def is_nested(self) -> str:
         """Whether it is an array or an object; null if it is absent."""
-        return self._type.endswith(">")
+        return f"endswith({self.type}, '>')"
 
-    def is_empty(self) -> Column:
+    def is_empty(self) -> str:
         """Whether it is absent, null, ``""``, zero, false, ``[]`` or ``{}``."""
-        empty_value = self.text.isNull() | self.text.isin(_EMPTY_SPELLINGS)
-        return F.when(self.is_string(), self.text == "").otherwise(empty_value)
+        return f"""CASE
+            WHEN {self.is_string()} THEN {self.text} = ''
+            ELSE {self.text} IS NULL OR {self.text} IN ('0', '0.0', '-0.0', 'false', '[]', '{{}}')
+        END"""
 
-    def string(self) -> Column:
+    def string(self) -> str:
         """The text of a string; null for every other kind."""
-        return F.when(self.is_string(), self.text)
+        return f"if({self.is_string()}, {self.text}, NULL)"
 
-    def text_or(self, default: str) -> Column:
+    def text_or(self, default: str) -> str:
         """The text, with a default for an absent member only: JSON null stays null."""
-        return F.when(self.is_absent(), default).otherwise(self.text)
+        return f"if({self.is_absent()}, {quoted_text(default)}, {self.text})"
 
-    def integer(self, digit_strings: bool = False) -> Column:
+    def integer(self, digit_strings: bool = False) -> str:
         """A number cut toward zero; null for other kinds and beyond signed 64 bits."""
-        may_be_number = ~self.is_string()
-        if digit_strings:
-            may_be_number |= self.text.rlike(r"\A[0-9]+\z")
-        truncated = self.text.try_cast("decimal(38, 18)").try_cast("bigint")
-        return F.when(self._type == "BIGINT", self.text.try_cast("bigint")).when(
-            may_be_number, truncated
-        )
+        is_digits = rf"{self.text} RLIKE r'\A[0-9]+\z'" if digit_strings else "false"
+        return f"""CASE
+            WHEN {self.type} = 'BIGINT' THEN try_cast({self.text} AS bigint)
+            WHEN NOT {self.is_string()} OR {is_digits}
+                THEN try_cast(try_cast({self.text} AS decimal(38, 18)) AS bigint)
+        END"""

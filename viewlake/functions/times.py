@@ -73,18 +73,20 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
-def parse_instant(text: Column, shape: str = ISO_TIMESTAMP) -> Column:
-    """The instant that ISO 8601 text names, or null if it has another shape or is no real time.
+def parse_instant(text: str, shape: str = ISO_TIMESTAMP) -> str:
+    """SQL for the instant that a column of ISO 8601 text names.
 
-    A missing time is midnight and a missing zone is UTC. Spark's own cast is both too lenient
-    (``2025``, ``10:30:00``) and too strict (``2025-01-15T10:30Z``), so the shape is checked first
-    and the text is completed before it is cast.
+    The result is null if the text has another shape or is no real time. A missing time is midnight
+    and a missing zone is UTC. Spark's own cast is both too lenient (``2025``, ``10:30:00``) and too
+    strict (``2025-01-15T10:30Z``, offsets beyond 18 hours), so it is given complete text only.
     """
-    local_time = F.overlay(F.lit("0000-00-00T00:00:00"), F.regexp_extract(text, shape, 1), 1)
-    as_if_utc = F.concat(local_time, F.lit("Z")).try_cast("timestamp")
-    offset = F.when(~text.endswith("Z"), F.regexp_substr(text, F.lit(r"[+-]\d\d:\d\d\z")))
-    offset_minutes = F.coalesce(offset.try_cast("interval hour to minute").cast("bigint"), F.lit(0))
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * (MINUTE // MICROSECOND))
+    complete = f"if({text} RLIKE r'{ZONED_TIMESTAMP}', try_cast({text} AS timestamp), NULL)"
+    local_time = f"overlay('0000-00-00T00:00:00', regexp_extract({text}, r'{shape}', 1), 1)"
+    offset = rf"regexp_substr({text}, r'[+-]\d\d:\d\d\z')"
+    completed = f"""timestamp_micros(
+        unix_micros(try_cast({local_time} || 'Z' AS timestamp))
+        - coalesce(bigint(try_cast({offset} AS interval hour to minute)), 0) * 60000000)"""
+    return f"coalesce({complete}, {completed})"
 
 
 def iso_text(timestamp: Column | str) -> Column:

@@ -8,6 +8,11 @@ from viewlake.functions.numbers import total
 from viewlake.functions.times import utc_day
 
 
+def rows_per_day(history: DataFrame, name: str) -> DataFrame:
+    """The number of rows per ``event_day``, as a column of the given name."""
+    return history.groupBy("event_day").agg(F.count("*").alias(name))
+
+
 def day_totals(history: DataFrame, *more: Column) -> DataFrame:
     """Rows, distinct viewers, bytes and any further aggregates per ``event_day``."""
     return history.groupBy("event_day").agg(

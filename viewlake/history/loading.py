@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.events import event_day
 from viewlake.functions.times import MICROSECOND, within
+from viewlake.messages.checks import accepted, rejected
 from viewlake.messages.delivery import deliver
-from viewlake.messages.envelope import accepted, rejected
 from viewlake.messages.watch import check_watch_messages
+from viewlake.sources.logs import POSITION
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.scratch import staged
 from viewlake.storage.tables import Table
@@ -39,12 +40,14 @@ def redrive(
 
     The history gains a column for each of the new ``optional_keys`` and then the recovered rows.
     Only after that do they leave the quarantine, so a crash in between repeats rows but loses
-    none. Ingestion that has rejects to store waits for the redrive.
+    none. A message that a repeated batch quarantined twice is recovered once. Ingestion that has
+    rejects to store waits for the redrive.
     """
     for key in optional_keys:
         history.add_column(key, "string")
     with quarantine.lock():
-        checked = staged(check_watch_messages(quarantine.read(), clock, versions, optional_keys))
+        messages = quarantine.read().dropDuplicates(["topic", *POSITION]).drop("reason")
+        checked = staged(check_watch_messages(messages, clock, versions, optional_keys))
         history.append(accepted(checked))
         quarantine.replace(rejected(checked))
     return accepted(checked)

@@ -24,7 +24,7 @@ def train_and_score(
     """
     examples = training.select(F.col(outcome).cast("double").alias("label"), *features)
     # One neutral example of each outcome keeps the fit defined when the data lacks one or both.
-    prior = training.sparkSession.range(2, numPartitions=1).select("id", *[F.lit(0)] * len(features))
+    prior = training.sparkSession.range(2, numPartitions=1).selectExpr("id", *["0"] * len(features))
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(probabilityCol="odds", regParam=1e-4, maxIter=30, tol=1e-5),

@@ -28,10 +28,9 @@ def embed_videos(
         return totals.withColumn("embedding", F.array().cast("array<float>"))
 
     blocks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    factoriser = ALS(
-        rank=dimensions, maxIter=iterations, regParam=0.05, implicitPrefs=True, alpha=40.0, seed=seed
-    )
-    model = factoriser.setNumBlocks(blocks).fit(_association_matrix(adjacent, videos))
+    factoriser = ALS(rank=dimensions, regParam=0.05, implicitPrefs=True, alpha=40.0, seed=seed)
+    factoriser.setMaxIter(iterations).setNumBlocks(blocks)
+    model = factoriser.fit(_association_matrix(adjacent, videos))
 
     # A video has one vector as a row and one as a column; their sum holds both kinds of closeness.
     factors = model.userFactors.toDF("id", "as_row").join(model.itemFactors, "id")

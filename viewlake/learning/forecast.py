@@ -9,6 +9,7 @@ from viewlake.functions.times import instant, utc_hour, within
 from viewlake.learning.quality import save_quality
 from viewlake.storage.scratch import checkpointed
 
+_WEEK = timedelta(weeks=1)
 _HOURS_PER_WEEK = 7 * 24
 
 
@@ -20,13 +21,14 @@ def forecast_traffic(history: DataFrame, start: datetime, folder: str, weeks: in
     error goes to ``quality`` in ``folder``, beside that of a flat forecast.
     """
     offsets = history.sparkSession.range(-weeks * _HOURS_PER_WEEK, _HOURS_PER_WEEK, numPartitions=1)
+    hour_start = F.timestamp_seconds(F.unix_seconds(instant(start)) + F.col("id") * 3600)
     calendar = offsets.select(
-        F.timestamp_seconds(F.unix_seconds(instant(start)) + F.col("id") * 3600).alias("hour_start"),
+        hour_start.alias("hour_start"),
         F.floor(F.col("id") / 24).alias("day"),
         F.pmod("id", F.lit(24)).alias("hour"),
     )
     counts = (
-        history.where(within("event_ts", start - timedelta(weeks=weeks), start + timedelta(weeks=1)))
+        history.where(within("event_ts", start - weeks * _WEEK, start + _WEEK))
         .groupBy(utc_hour("event_ts").alias("hour_start"))
         .agg(F.count("*").alias("actual_events"))
     )

@@ -1,8 +1,8 @@
 """Recommending unseen videos from the videos that viewers go to before and after their own.
 
-The model is a short list of related videos per video, and every video's popularity. Scoring joins
-those lists to what a viewer has seen, so its cost grows with the history rather than with viewers
-times videos.
+The model is every video's popularity and its related videos. A video's affinities add up to less
+than 1, so few can reach the minimum. Scoring joins them to what a viewer has seen, and its cost
+grows with the history rather than with viewers times videos.
 """
 
 from dataclasses import dataclass
@@ -19,8 +19,9 @@ from viewlake.operators.ranking import top_per_key
 from viewlake.operators.skew import lookup
 from viewlake.storage.scratch import checkpointed
 
-RELATED_PER_VIDEO = 20
+# Two videos are related from this many transitions, if those are this share of the first one's.
 MIN_TRANSITIONS = 2
+MIN_AFFINITY = 0.02
 # Added to a video's transitions, so that a few of them do not make a strong relation.
 SHRINKAGE = 5
 POPULARITY_WEIGHT = 3.0
@@ -41,16 +42,12 @@ class Recommender:
         """Learn from history rows and save the model in ``folder``."""
         adjacent = adjacent_videos(history)
         totals = adjacent.groupBy("video_id").agg(F.sum("transitions").alias("total"))
-        strongest = top_per_key(
-            adjacent.where(F.col("transitions") >= MIN_TRANSITIONS),
-            ["video_id"],
-            [F.desc("transitions"), "other_video_id"],
-            RELATED_PER_VIDEO,
-            "rank",
+        related = (
+            lookup(adjacent.where(F.col("transitions") >= MIN_TRANSITIONS), totals, "video_id")
+            .withColumn("affinity", F.col("transitions") / (F.col("total") + SHRINKAGE))
+            .where(F.col("affinity") >= MIN_AFFINITY)
         )
-        affinity = (F.col("transitions") / (F.col("total") + SHRINKAGE)).alias("affinity")
-        related = strongest.join(totals, "video_id").select("video_id", "other_video_id", affinity)
-        related.write.parquet(f"{folder}/related")
+        related.select("video_id", "other_video_id", "affinity").write.parquet(f"{folder}/related")
 
         audiences = checkpointed(
             history.groupBy("video_id").agg(F.count_distinct("user_id").alias("viewers"))
@@ -89,7 +86,9 @@ class Recommender:
         )
 
 
-def recommend_videos(history: DataFrame, cutoff: datetime, folder: str, count: int = 10) -> DataFrame:
+def recommend_videos(
+    history: DataFrame, cutoff: datetime, folder: str, count: int = 10
+) -> DataFrame:
     """The best unseen videos for every viewer, learned from the events before ``cutoff``.
 
     The model is saved in ``folder``, with its hit rate on the later events beside that of
@@ -120,8 +119,9 @@ def _top_places(sizes: DataFrame, count: int) -> DataFrame:
     """As many top places per viewer as must hold ``count`` unseen videos, dealt out in blocks."""
     last, first = F.col("seen_videos") + count, F.col("first_place")
     places = F.sequence(first, F.least(first + _PLACES_PER_BLOCK - 1, last))
+    block_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))
     return (
-        sizes.withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
+        sizes.withColumn("first_place", F.explode(block_starts))
         .repartition("user_id", "first_place")
         .select("user_id", F.explode(places).alias("place"))
     )

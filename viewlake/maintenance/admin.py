@@ -20,7 +20,13 @@ from viewlake.storage.tables import (
 )
 from viewlake.storage.warehouse import Warehouse
 
-WAREHOUSE_COMMANDS = ("create-tables", "list")
+COMMAND_HELP = {
+    "create-tables": "create the declared tables that are missing",
+    "list": "show every table with its numbers of columns, partitions and rows",
+    "describe": "show a table's location, schema, partitioning and properties",
+    "compact": "rewrite a table's small files into files near its target size",
+    "expire-snapshots": "expire what is older than a table's maximum snapshot age",
+}
 TABLE_COMMANDS = ("describe", "compact", "expire-snapshots")
 
 _LISTING_SCHEMA = """
@@ -50,8 +56,7 @@ def run_command(
             return compact_table(warehouse.table(table_name))
         case "expire-snapshots":
             return expire_table(warehouse.table(table_name), clock)
-    known = ", ".join(WAREHOUSE_COMMANDS + TABLE_COMMANDS)
-    raise ValueError(f"unknown command {command!r}; expected one of {known}")
+    raise ValueError(f"unknown command {command!r}; expected one of {', '.join(COMMAND_HELP)}")
 
 
 def create_tables(warehouse: Warehouse, registry: Sequence[TableSpec] = REGISTRY) -> DataFrame:

@@ -1,12 +1,13 @@
 """Rewriting a Parquet table's small files into files near the target size."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import ceil_div, floor_div
+from viewlake.functions.quoting import quoted_name
 from viewlake.storage.parquet import ParquetTable, Rewrite
 from viewlake.storage.tables import DEFAULT_TARGET_FILE_BYTES, TARGET_FILE_BYTES_PROPERTY
 
@@ -18,19 +19,9 @@ _RUN_ROWS = 256
 
 
 def stored_partitions(table: ParquetTable) -> DataFrame:
-    """Rows, files and bytes of each partition that has rows. No data column is read."""
-    partition = table.partition_name().alias("partition")
-    return (
-        table.read()
-        .groupBy(partition, "_metadata.file_name", "_metadata.file_size")
-        .count()
-        .groupBy("partition")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("data_files"),
-            F.sum("file_size").alias("size_bytes"),
-        )
-    )
+    """The files and bytes that each partition has at the time of the call. No file is opened."""
+    files = table.data_files().groupBy("partition")
+    return files.agg(F.count("*").alias("data_files"), F.sum("size_bytes").alias("size_bytes"))
 
 
 def prepare_compaction(
@@ -72,13 +63,25 @@ def compact(
 
 def _prepare_wave(table: ParquetTable, allowances: dict[str, int]) -> Rewrite:
     """Give each partition as many tasks as it may have files, and deal its rows out among them."""
-    names, counts = F.lit(list(allowances)), list(allowances.values())
-    task_count = F.map_from_arrays(names, F.lit(counts))[table.partition_name()]
-    task_end = F.map_from_arrays(names, F.lit(list(accumulate(counts))))[table.partition_name()]
-    run = F.xxhash64("_metadata.file_name", floor_div(F.col("_metadata.row_index"), _RUN_ROWS))
+    counts = list(allowances.values())
+    index = _partition_index(table, list(allowances))
+    task_count, task_end = _numbers(counts)[index], _numbers(accumulate(counts))[index]
+    run = F.xxhash64("_metadata.file_size", floor_div(F.col("_metadata.row_index"), _RUN_ROWS))
     task = (task_end - 1 - F.pmod(run, task_count)).cast("int")
 
     def regroup(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_task", task).repartitionById(sum(counts), "_task").drop("_task")
 
     return table.prepare_rewrite(allowances.keys(), regroup)
+
+
+def _partition_index(table: ParquetTable, names: list[str]) -> Column:
+    """Where a row's partition stands among the names, from 0."""
+    if table.partition_column is None:
+        return F.lit(0)
+    column = quoted_name(table.partition_column)
+    return F.expr(f"int(array_position(array{table.partition_values(names)}, {column})) - 1")
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")

@@ -24,10 +24,19 @@ def current_snapshots(tables: DataFrame, *more: Column) -> DataFrame:
     return tables.select("table_ref", F.col("current_snapshot_id").alias("snapshot_id"), *more)
 
 
+def file_totals() -> list[Column]:
+    """The aggregates that count data files and sum their rows and bytes."""
+    return [
+        F.count("*").alias("data_files"),
+        F.sum("record_count").alias("record_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+    ]
+
+
 def table_sizes(tables: DataFrame, snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Every table with its columns, snapshots, last commit and the size of its current snapshot."""
     column_count = F.size("schema_fields").alias("column_count")
-    sizes = files.groupBy("snapshot_id").agg(*_file_totals())
+    sizes = files.groupBy("snapshot_id").agg(*file_totals())
     return (
         current_snapshots(tables, F.col("table_namespace"), column_count)
         .join(_commit_totals(snapshots), "table_ref", "left")
@@ -66,7 +75,7 @@ def table_descriptions(tables: DataFrame, snapshots: DataFrame) -> DataFrame:
 def partition_sizes(tables: DataFrame, files: DataFrame) -> DataFrame:
     """Files, rows and bytes of each partition of each current snapshot, and its share of bytes."""
     partitions = files.groupBy("snapshot_id", "partition_day").agg(
-        *_file_totals(),
+        *file_totals(),
         F.min("size_bytes").alias("smallest_file_bytes"),
         F.max("size_bytes").alias("largest_file_bytes"),
     )
@@ -83,7 +92,7 @@ def partitions_to_compact(tables: DataFrame, files: DataFrame) -> DataFrame:
     by_gain = Window.partitionBy("table_ref").orderBy(F.desc("files_saved"), "partition_day")
     return (
         files.groupBy("snapshot_id", "partition_day")
-        .agg(*_file_totals())
+        .agg(*file_totals())
         .join(current_snapshots(tables, target_bytes), "snapshot_id")
         .select("table_ref", "partition_day", "data_files", "size_bytes", "target_bytes")
         .withColumn("planned_files", planned_files)
@@ -93,14 +102,6 @@ def partitions_to_compact(tables: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _file_totals() -> list[Column]:
-    return [
-        F.count("*").alias("data_files"),
-        F.sum("record_count").alias("record_count"),
-        F.sum("size_bytes").alias("size_bytes"),
-    ]
-
-
 def _commit_totals(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("table_ref").agg(
         F.count("*").alias("snapshot_count"), F.max("committed_at").alias("last_commit_at")

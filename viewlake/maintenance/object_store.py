@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import total
 from viewlake.functions.times import instant, utc_day
-from viewlake.maintenance.inventory import current_snapshots
-from viewlake.operators.ordered import following, scan_in_order, time_slices
+from viewlake.maintenance.inventory import current_snapshots, file_totals
+from viewlake.operators.ordered import following, scan_in_order
 from viewlake.operators.ranking import first_per_key
 from viewlake.operators.skew import lookup
 from viewlake.storage.tables import TableSpec
@@ -53,7 +53,6 @@ def lifecycle_plan(objects: DataFrame, today: date, limits: AgeLimits = AgeLimit
         objects.where(~_is("upload")),
         keys=["object_path"],
         order=_ENTRY_ORDER,
-        slices=time_slices("modified_at"),
         scans={"replaced_at": following(F.col("modified_at"))},
     )
     entries = finished.unionByName(objects.where(_is("upload")), allowMissingColumns=True)
@@ -117,6 +116,28 @@ def unreadable_files(objects: DataFrame, tables: DataFrame, files: DataFrame) ->
     )
 
 
+def live_files_due_for_archive(
+    objects: DataFrame,
+    tables: DataFrame,
+    files: DataFrame,
+    until: date,
+    limits: AgeLimits = AgeLimits(),
+) -> DataFrame:
+    """Per table: the files of its current snapshot that the ageing rules archive by a date.
+
+    The rules look only at age, and an archived file cannot be read, so these tables will break.
+    """
+    due_on = F.date_add(utc_day("modified_at"), limits.archive)
+    due = (
+        current_entries(objects)
+        .where(_is("version") & (_storage_class() != "GLACIER") & (due_on <= until))
+        .select(F.col("object_path").alias("file_path"), due_on.alias("due_on"))
+    )
+    per_snapshot = files.join(due, "file_path").groupBy("snapshot_id")
+    totals = per_snapshot.agg(*file_totals(), F.min("due_on").alias("first_due_on"))
+    return current_snapshots(tables).join(totals, "snapshot_id").drop("snapshot_id")
+
+
 def usage_by_table(objects: DataFrame, tables: DataFrame, files: DataFrame) -> DataFrame:
     """Entries and bytes per owning table, purpose and storage class; each entry counts once.
 

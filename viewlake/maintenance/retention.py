@@ -1,13 +1,12 @@
 """The files that rewrites have left behind in a Parquet table, and when they may go."""
 
 from datetime import datetime
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import instant
-from viewlake.storage.files import Folder
+from viewlake.storage.files import Folder, list_files
 from viewlake.storage.parquet import VERSIONS_FOLDER, ParquetTable
 
 
@@ -22,28 +21,16 @@ def superseded_files(table: ParquetTable, before: datetime) -> DataFrame:
     if Folder(spark, table.location).holds(VERSIONS_FOLDER):
         folders.append(f"{table.location}/{VERSIONS_FOLDER}")
     with table.lock():
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-        live_folders = list({_folder_of(uri) for uri in table.read().inputFiles()})
+        stored, live = list_files(spark, folders), table.data_files()
 
-    files = listing.select(
-        F.col("path").alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.regexp_extract("path", r"\A[^/]*(?://[^/]*)?(.*)/", 1).alias("folder"),
-        F.regexp_extract("path", r"=([^/]*)/[^/]*\z", 1).alias("partition"),
-        "modificationTime",
-    )
     in_order = Window.partitionBy("partition").orderBy("written_at", "folder")
     superseded = (
-        files.groupBy("partition", "folder")
-        .agg(F.min("modificationTime").alias("written_at"))
+        stored.groupBy("partition", "folder")
+        .agg(F.min("modified_at").alias("written_at"))
         .select("folder", F.lead("written_at").over(in_order).alias("superseded_at"))
-        .where(~F.col("folder").isin(live_folders) & (F.col("superseded_at") < instant(before)))
+        .where(F.col("superseded_at") < instant(before))
+        .join(live.select("folder").distinct(), "folder", "left_anti")
     )
-    return files.join(superseded, "folder").select(
+    return stored.join(superseded, "folder").select(
         "file_path", "partition", "size_bytes", "superseded_at"
     )
-
-
-def _folder_of(uri: str) -> str:
-    """A file's folder without scheme, host and escapes, in which listings differ."""
-    return unquote(urlsplit(uri).path).rpartition("/")[0]

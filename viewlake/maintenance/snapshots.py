@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from viewlake.maintenance.inventory import current_snapshots, number_property
 from viewlake.operators.graph import trace_to_roots
 from viewlake.operators.ranking import first_per_key
 from viewlake.operators.skew import lookup
+from viewlake.session import run_together
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.storage.scratch import staged
 from viewlake.storage.tables import (
@@ -94,8 +96,8 @@ def expire(
         (REMAINING_FILES, metadata.files.join(expired, "snapshot_id", "left_anti")),
         (FREED_FILES, freed_files(metadata.files, expired)),
     ]
-    for spec, rows in outputs:
-        output.create(spec).replace(rows)
+    writes = [partial(output.create(spec).replace, rows) for spec, rows in outputs]
+    run_together(output.spark, *writes)
     listed = metadata.files.groupBy("snapshot_id").agg(F.count("*").alias("listed_files"))
     return expired.join(listed, "snapshot_id", "left").fillna({"listed_files": 0})
 
@@ -109,7 +111,7 @@ def commit_changes(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     measures = {"files": F.lit(1), "records": F.col("record_count"), "bytes": F.col("size_bytes")}
     sizes = F.struct(*(value.alias(name) for name, value in measures.items()))
     as_parent = F.col("snapshot_id").alias("parent_id")
-    is_new = F.col("in_parent").isNull()
+    added = F.when(F.col("in_parent").isNull(), F.col("own"))
 
     compared = (
         files.select("snapshot_id", "file_path", sizes.alias("own"))
@@ -121,7 +123,7 @@ def commit_changes(snapshots: DataFrame, files: DataFrame) -> DataFrame:
         )
         .groupBy("snapshot_id")
         .agg(
-            *(total(F.when(is_new, F.col("own")[name])).alias(f"{name}_added") for name in measures),
+            *(total(added[name]).alias(f"{name}_added") for name in measures),
             *(total(F.col("in_parent")[name]).alias(f"{name}_kept") for name in measures),
         )
     )
@@ -148,7 +150,8 @@ def commit_changes(snapshots: DataFrame, files: DataFrame) -> DataFrame:
 def files_as_of(metadata: Metadata, moment: datetime) -> DataFrame:
     """The files of each table's last snapshot at ``moment``, and whether they are still live."""
     committed = metadata.snapshots.where(F.col("committed_at") <= instant(moment))
-    latest = first_per_key(committed, ["table_ref"], [F.desc("committed_at"), F.desc("snapshot_id")])
+    newest_first = [F.desc("committed_at"), F.desc("snapshot_id")]
+    latest = first_per_key(committed, ["table_ref"], newest_first)
     chosen = latest.join(metadata.tables, "table_ref", "left_semi")
     live = metadata.files.join(current_snapshots(metadata.tables), "snapshot_id").select(
         "table_ref", "file_path", F.lit(True).alias("still_live")

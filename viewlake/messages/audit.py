@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.ordered import offset_slices, previous, scan_in_order
+from viewlake.operators.ordered import previous, running_sum, scan_in_order
 from viewlake.operators.ranking import first_per_key
 from viewlake.sources.logs import POSITION
 from viewlake.storage.scratch import staged
@@ -66,13 +66,42 @@ def lag_by_partition(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """The commits that moved a group backwards, with the number of messages that it reads again.
+
+    Both ends of each rewind are placed among the partition's messages, where a running count says
+    how many lie below them. No message is paired with every rewind of its partition.
+    """
+    reader = ["consumer_group", *_PARTITION]
+    moves = scan_in_order(
+        commits.distinct().withColumnRenamed("next_offset", "to_offset"),
+        keys=reader,
+        order=["committed_at", "to_offset"],
+        scans={"from_offset": previous(F.col("to_offset"))},
+    )
+    ends = staged(moves.where("to_offset < from_offset")).selectExpr(
+        "*", "stack(2, from_offset, 1, to_offset, -1) AS (log_offset, sign)", "0 AS is_message"
+    )
+    offsets = messages.selectExpr(*_PARTITION, "log_offset", "1 AS is_message")
+    counted = scan_in_order(
+        offsets.unionByName(ends, allowMissingColumns=True),
+        keys=_PARTITION,
+        order=["log_offset", "is_message", "committed_at"],
+        scans={"below": running_sum(F.col("is_message"))},
+    )
+    return (
+        counted.where("is_message = 0")
+        .groupBy(*reader, "committed_at", "from_offset", "to_offset")
+        .agg(F.sum(F.col("sign") * F.col("below")).alias("replayed_messages"))
+    )
+
+
 def offset_gaps(logs: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between neighbouring messages of the pooled logs."""
     neighbours = scan_in_order(
         logs.select("log_name", *POSITION, "broker_ts"),
         keys=["log_name", "log_partition"],
         order=["log_offset"],
-        slices=offset_slices(logs),
         scans={"before": previous(F.struct("log_offset", "broker_ts"))},
     )
     gap_start, gap_end = F.col("before.log_offset") + 1, F.col("log_offset") - 1

@@ -4,9 +4,9 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewlake.messages.envelope import accepted, rejected, value_bytes
+from viewlake.messages.checks import VALUE_BYTES, accepted, rejected
+from viewlake.session import run_together
 from viewlake.sources.logs import POSITION
 from viewlake.storage.scratch import cached
 from viewlake.storage.tables import Table
@@ -20,14 +20,16 @@ def deliver(checked: DataFrame, store: Callable[[DataFrame], None], quarantine:
     A side without rows is not written at all, so that it leaves no empty file or snapshot.
     """
     with cached(checked):
-        messages, rejects = checked.agg(F.count("*"), F.count("reason")).first()
-        if messages > rejects:
-            store(accepted(checked))
+        passes, rejects = checked.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
+        writes = []
+        if passes:
+            writes.append(lambda: store(accepted(checked)))
         if rejects:
-            quarantine.append(rejected(checked))
-    logger.info("stored %d messages, put %d in %s", messages - rejects, rejects, quarantine.name)
+            writes.append(lambda: quarantine.append(rejected(checked)))
+        run_together(checked.sparkSession, *writes)
+    logger.info("stored %d messages, put %d in %s", passes, rejects, quarantine.name)
 
 
 def quarantine_report(quarantined: DataFrame) -> DataFrame:
-    """Position, reason and size of every quarantined message."""
-    return quarantined.select("topic", *POSITION, "reason", value_bytes())
+    """Position, reason and size of every quarantined message, once even if its batch repeated."""
+    return quarantined.selectExpr("topic", *POSITION, "reason", VALUE_BYTES).distinct()

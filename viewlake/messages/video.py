@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.json_values import Member
-from viewlake.messages.envelope import accepted, apply_checks, read_members
+from viewlake.functions.quoting import quoted_list
+from viewlake.messages.checks import accepted, apply_checks
+from viewlake.messages.decoding import with_members
 from viewlake.sources.logs import POSITION
 
 UPSERT, DELETE = "upsert", "delete"
@@ -40,39 +42,48 @@ def check_video_messages(messages: DataFrame) -> DataFrame:
 
     Version and timestamp of the envelope are not looked at, and a delete needs only its id.
     """
-    event_type, video_id = Member("type").text, Member("id")
-    op = F.when(event_type.isin(UPSERT_TYPES), UPSERT).when(event_type.isin(DELETE_TYPES), DELETE)
-
-    document, mistyped_field = {}, F.lit(False)
-    for name in DOCUMENT_FIELDS:
-        value, mistyped = _document_field(name)
-        document[name] = F.when(is_upsert(), value)
-        mistyped_field |= mistyped
-
+    event_type, video_id = Member("type"), Member("id")
+    op = f"""CASE
+        WHEN {event_type.text} IN {quoted_list(UPSERT_TYPES)} THEN '{UPSERT}'
+        WHEN {event_type.text} IN {quoted_list(DELETE_TYPES)} THEN '{DELETE}'
+    END AS op"""
+    members = with_members(messages, {"id": "STRING", **DOCUMENT_LAYOUT}).selectExpr(
+        "*", op, *(f"{_field_value(name)} AS {name}" for name in DOCUMENT_FIELDS)
+    )
+    mistyped_field = " OR ".join(map(_is_mistyped, DOCUMENT_FIELDS))
     return apply_checks(
-        read_members(messages, {"id": "STRING", **DOCUMENT_LAYOUT}).withColumn("op", op),
+        members,
         failures={
-            "malformed": F.col("is_malformed"),
-            "bad_payload": F.col("has_bad_payload"),
+            "malformed": "is_malformed",
+            "bad_payload": "has_bad_payload",
             "missing_key": video_id.is_empty(),
-            "unknown_type": F.col("op").isNull(),
-            "bad_type": video_id.is_nested() | (is_upsert() & mistyped_field),
+            "unknown_type": "op IS NULL",
+            "bad_type": f"{video_id.is_nested()} OR op = '{UPSERT}' AND ({mistyped_field})",
+        },
+        fields={
+            "op": "op",
+            "video_id": video_id.text,
+            **{name: f"if(op = '{UPSERT}', {name}, NULL)" for name in DOCUMENT_FIELDS},
         },
-        fields={"op": F.col("op"), "video_id": video_id.text, **document},
     )
 
 
 def video_changes(messages: DataFrame) -> DataFrame:
     """One upsert or delete per accepted message. A delete has no document fields."""
     changes = accepted(check_video_messages(messages))
-    return changes.select(*POSITION, "broker_ts", "op", "video_id", *DOCUMENT_FIELDS)
+    return changes.selectExpr(*POSITION, "broker_ts", "op", "video_id", *DOCUMENT_FIELDS)
+
+
+def _field_value(name: str) -> str:
+    member = Member(name)
+    if DOCUMENT_LAYOUT[name] == "BIGINT":
+        return member.integer(digit_strings=True)
+    return member.text_or("") if name in BLANK_IF_ABSENT else member.text
 
 
-def _document_field(name: str) -> tuple[Column, Column]:
-    """A field's typed value, and whether the payload holds something that cannot become one."""
+def _is_mistyped(name: str) -> str:
+    """Whether the payload holds something that cannot become the field's value."""
     member = Member(name)
     if DOCUMENT_LAYOUT[name] == "BIGINT":
-        number = member.integer(digit_strings=True)
-        return number, member.has_value() & number.isNull()
-    text = member.text_or("") if name in BLANK_IF_ABSENT else member.text
-    return text, member.is_nested()
+        return f"{member.has_value()} AND {name} IS NULL"
+    return member.is_nested()

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.events import event_day
 from viewlake.functions.json_values import Member
+from viewlake.functions.quoting import quoted_list
 from viewlake.functions.times import now, parse_instant
-from viewlake.messages.envelope import accepted, apply_checks, read_members
+from viewlake.messages.checks import accepted, apply_checks
+from viewlake.messages.decoding import with_members
 
 # The envelope versions that are accepted unless a job says otherwise.
 ACCEPTED_VERSIONS = ("1.0",)
@@ -46,38 +48,39 @@ def check_watch_messages(
     unless the member is a string. Event types are stored as sent, whatever they say.
     """
     version, event_type, timestamp = Member("version"), Member("type"), Member("timestamp")
-    video_id, user_id = Member("video_id"), Member("user_id")
-    session_id, bytes_read = Member("session_id"), Member("bytes_read")
-    members = read_members(messages, PAYLOAD_LAYOUT, optional_keys)
-    event_ts = F.when(timestamp.is_absent(), now(clock)).otherwise(parse_instant(timestamp.text))
-    byte_count = F.when(bytes_read.is_absent(), 0).otherwise(bytes_read.integer())
-
-    mistyped = bytes_read.has_value() & F.col("byte_count").isNull()
-    for text in (event_type, video_id, user_id, session_id):
-        mistyped |= text.has_value() & ~text.is_string()
+    video_id, user_id, session_id, bytes_read = map(Member, PAYLOAD_LAYOUT)
+    members = with_members(messages, PAYLOAD_LAYOUT, optional_keys).selectExpr(
+        "*",
+        f"{parse_instant(timestamp.text)} AS sent_ts",
+        f"if({bytes_read.is_absent()}, 0, {bytes_read.integer()}) AS byte_count",
+    )
+    texts = (event_type, video_id, user_id, session_id)
+    mistyped = [f"{text.has_value()} AND NOT {text.is_string()}" for text in texts]
+    mistyped.append(f"{bytes_read.has_value()} AND byte_count IS NULL")
 
-    return apply_checks(
-        members.withColumns({"event_ts": event_ts, "byte_count": byte_count}),
+    checked = apply_checks(
+        members,
         failures={
-            "malformed": F.col("is_malformed"),
-            "bad_version": ~(version.is_string() & version.text.isin(*versions)),
-            "bad_payload": F.col("has_bad_payload"),
-            "missing_key": video_id.is_empty() | user_id.is_empty(),
-            "bad_timestamp": F.col("event_ts").isNull(),
-            "bad_type": mistyped,
+            "malformed": "is_malformed",
+            "bad_version": f"({version.string()} IN {quoted_list(versions)}) IS NOT TRUE",
+            "bad_payload": "has_bad_payload",
+            "missing_key": f"{video_id.is_empty()} OR {user_id.is_empty()}",
+            "bad_timestamp": f"NOT {timestamp.is_absent()} AND sent_ts IS NULL",
+            "bad_type": " OR ".join(mistyped),
         },
         fields={
             "event_type": event_type.text_or(""),
             "video_id": video_id.text,
             "user_id": user_id.text,
             "session_id": session_id.text_or(""),
-            "bytes_read": F.col("byte_count"),
-            "event_ts": F.col("event_ts"),
-            "ingested_at": now(clock),
-            "event_day": event_day(),
+            "bytes_read": "byte_count",
+            "event_ts": "sent_ts",
             **{key: Member(key).string() for key in optional_keys},
         },
     )
+    stamp = now(clock)
+    stamped = checked.withColumns({"event_ts": F.coalesce("event_ts", stamp), "ingested_at": stamp})
+    return stamped.withColumn("event_day", event_day())
 
 
 def watch_events(messages: DataFrame, clock: datetime | None = None) -> DataFrame:

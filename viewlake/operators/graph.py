@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewlake.operators.skew import lookup
-from viewlake.storage.scratch import checkpointed, staged
+from viewlake.storage.scratch import cached, checkpointed, staged
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -12,26 +12,24 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     In each iteration a node gets what flows in along its edges, plus an equal share of all that
     does not flow along edges: the undamped part and the scores of nodes without outgoing edges.
+    The edges are shuffled and sorted once; after that, only scores move.
     """
     edges = staged(edges.select("source", "target", "weight"))
-    nodes = checkpointed(
-        edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    )
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     node_count = nodes.count() or 1
-    no_inflow = nodes.withColumn("inflow", F.lit(0.0))
+    # A loop without weight keeps a node among the results when nothing flows into it.
+    loops = nodes.select("source", "source", F.lit(0.0))
+    by_source = edges.union(loops).repartition("source").sortWithinPartitions("source")
 
+    receiver = F.col("target").alias("source")
+    inflow = F.sum(damping * F.col("score") * F.col("weight")).alias("inflow")
     scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
-        flows = edges.join(scores.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"),
-            (damping * F.col("score") * F.col("weight")).alias("inflow"),
-        )
-        inflows = checkpointed(
-            flows.unionByName(no_inflow).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        )
-        flowed = inflows.agg(F.sum("inflow")).first()[0] or 0.0
-        scores = inflows.select("node", (F.col("inflow") + (1 - flowed) / node_count).alias("score"))
-    return scores
+    with cached(by_source):
+        for _ in range(iterations):
+            inflows = checkpointed(by_source.join(scores, "source").groupBy(receiver).agg(inflow))
+            flowed = inflows.selectExpr("sum(inflow)").first()[0] or 0.0
+            scores = inflows.withColumn("score", F.col("inflow") + (1 - flowed) / node_count)
+    return scores.select(F.col("source").alias("node"), "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,25 +1,18 @@
 """Neighbours and running totals within a key, without sorting a hot key in a single task.
 
-An ordinary key goes through one plain window. A hot key is cut into slices along its order, such
-as minutes or ranges of offsets. Each slice is a window of its own, and what it needs from the
-other slices is worked out on one summary row per slice and joined back. The result is exact.
+An ordinary key goes through one plain window. The rows of hot keys are cut along their order into
+slices of equal size. Each slice is a window of its own, and what it needs from the other slices is
+worked out on one summary row per slice and joined back. The result is exact.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewlake.functions.numbers import floor_div
-from viewlake.functions.times import MINUTE, period_number
 from viewlake.operators.skew import find_hot_keys
-
-# Session setting: how many consecutive log offsets make one slice.
-SLICE_OFFSETS_SETTING = "spark.viewlake.sliceOffsets"
-DEFAULT_SLICE_OFFSETS = 16_384
-
-_TIE_BANDS = 1024
+from viewlake.storage.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -83,42 +76,51 @@ def _running(
     )
 
 
-def time_slices(timestamp: str) -> Column:
-    """Slices for rows that are ordered by a timestamp."""
-    return period_number(timestamp, MINUTE)
-
-
-def offset_slices(rows: DataFrame) -> Column:
-    """Slices for rows that are ordered by ``log_offset``."""
-    width = rows.sparkSession.conf.get(SLICE_OFFSETS_SETTING, str(DEFAULT_SLICE_OFFSETS))
-    return floor_div(F.col("log_offset"), int(width))
-
-
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slices: Column,
-    scans: dict[str, Scan],
+    scans: Mapping[str, Scan],
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per scan, computed over each key's rows in ascending ``order``.
 
-    Keys must not be null, and ``slices`` must never decrease along the order. Hot keys are
-    counted at once, in ``key_source`` if that is cheaper to read than ``rows``.
+    Keys must not be null, and ``order`` should tell all rows of a key apart, because equal rows
+    stay in one slice. Hot keys are counted at once, in ``key_source`` if that is cheaper to read.
     """
     is_hot = find_hot_keys(rows if key_source is None else key_source, keys)
     if is_hot is None:
-        whole_key = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})
+        return _scan_groups(rows, keys, order, scans)
+    ordinary = _scan_groups(rows.where(~is_hot), keys, order, scans)
+    return ordinary.unionByName(_scan_slices(rows.where(is_hot), keys, order, scans))
+
+
+def number_by_count(rows: DataFrame, key: str, count: str, number: str) -> DataFrame:
+    """Number all rows from 1 by descending ``count``, then by the unique, non-null ``key``."""
+    one_group = rows.withColumns({"_all": F.col(key).isNull(), "_descending": -F.col(count)})
+    scans = {number: running_sum(F.lit(1))}
+    numbered = scan_in_order(one_group, ["_all"], ["_descending", key], scans)
+    return numbered.drop("_all", "_descending")
+
+
+def _scan_groups(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+
+
+def _scan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    # Range boundaries are drawn at random, so both readers below must see one stored cut.
+    ranges = rows.repartitionByRange(*keys, *order)
+    sliced = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
+    one_slice, all_slices = [*keys, "_slice"], Window.partitionBy(*keys).orderBy("_slice")
 
-    sliced = rows.withColumn("_slice", F.when(is_hot, slices).otherwise(0))
-    one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    all_slices = Window.partitionBy(*keys).orderBy("_slice")
     carries = {f"_carried_{name}": scan for name, scan in scans.items()}
     carried = (
-        sliced.where(is_hot)
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*one_slice)
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in carries.items()))
         .withColumns({name: scan.across(F.col(name), all_slices) for name, scan in carries.items()})
     )
@@ -126,17 +128,8 @@ def scan_in_order(
         name: scan.merge(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
     }
     return (
-        sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
-        .join(carried, [*keys, "_slice"], "left")
+        _scan_groups(sliced, one_slice, order, scans)
+        .join(carried, one_slice)
         .withColumns(merged)
         .select(*rows.columns, *scans)
     )
-
-
-def number_by_count(rows: DataFrame, key: str, count: str, number: str) -> DataFrame:
-    """Number all rows from 1 by descending ``count``, ties in a fixed order of the unique ``key``."""
-    band = -F.col(count) * _TIE_BANDS + F.pmod(F.xxhash64(key), F.lit(_TIE_BANDS))
-    banded = rows.withColumns({"_all": F.col(key).isNull(), "_band": band})
-    scans = {number: running_sum(F.lit(1))}
-    numbered = scan_in_order(banded, ["_all"], ["_band", key], F.col("_band"), scans)
-    return numbered.drop("_all", "_band")

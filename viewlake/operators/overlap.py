@@ -70,7 +70,8 @@ def _heads_and_tails(members: DataFrame, least_overlap: Callable[[Column], Colum
     group_sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
     sized = lookup(members, group_sizes, "group")
     whole_item = Window.partitionBy("item")
-    in_larger_groups = F.sum("count").over(whole_item.orderBy(F.desc("group_size"))) - F.col("count")
+    largest_first = whole_item.orderBy(F.desc("group_size"))
+    in_larger_groups = F.sum("count").over(largest_first) - F.col("count")
     cuts = (
         sized.groupBy("item", "group_size")
         .count()

@@ -10,7 +10,7 @@ HOT_KEY_ROWS_SETTING = "spark.viewlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 _HASH_BUCKETS = 65_536
-_MAX_HOT_BUCKETS = 2_048
+_TIMES_THE_MEAN = 4
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -18,20 +18,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Rows are counted per hash bucket of the key, so that the shuffle and the answer have a fixed
     size however many keys there are. A key that the predicate misses is below the threshold or
-    has less than 1/2048 of the rows; one that merely shares a bucket is split without harm.
+    has less than 1/16,384 of the rows; one that merely shares a bucket is split without harm.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_HASH_BUCKETS})"
-    fullest = (
-        rows.groupBy(F.expr(bucket))
+    row_count, large_buckets = (
+        rows.groupBy(F.expr(bucket).alias("bucket"))
         .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_BUCKETS)
+        .selectExpr(
+            "sum(count)", f"collect_list(struct(bucket, count)) FILTER (WHERE count >= {threshold})"
+        )
+        .first()
     )
-    if not fullest:
-        return None
-    return F.expr(f"{bucket} IN ({', '.join(str(number) for number, _ in fullest)})")
+    hot = [
+        str(number)
+        for number, count in large_buckets
+        if count * _HASH_BUCKETS >= row_count * _TIMES_THE_MEAN
+    ]
+    return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None
 
 
 def lookup(

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.history.audit import day_totals
+from viewlake.functions.times import DAY, day_start, seconds_between, utc_day
+from viewlake.history.audit import day_totals, rows_per_day
 from viewlake.history.loading import with_event_day
 from viewlake.maintenance.admin import run_command
 from viewlake.maintenance.compaction import prepare_compaction, stored_partitions
@@ -13,7 +14,6 @@ from viewlake.plans.defaults import CLOCK, HISTORY_WRITER
 from viewlake.sources.datasets import Dataset
 from viewlake.storage.declarations import VIDEOS, WATCH_HISTORY, WATCH_QUARANTINE
 from viewlake.storage.parquet import ParquetTable
-from viewlake.storage.scratch import checkpointed
 from viewlake.storage.warehouse import Warehouse
 from viewlake.streaming.watch_ingest import ingest_watch_events
 
@@ -45,10 +45,10 @@ def catalog_admin_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_watch_history(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
-    """Store the history in several appends, compact it, and show each day's files before and after."""
+    """Store the history in several appends, compact it, and count files before and after."""
     warehouse = Warehouse.scratch(spark)
     history = _history_in_appends(Dataset(spark, data_dir), warehouse, appends)
-    before = checkpointed(_files_per_day(stored_partitions(history), "files_before"))
+    before = _files_per_day(stored_partitions(history), "files_before")
     after = _files_per_day(run_command(warehouse, "compact", WATCH_HISTORY.name), "files_after")
     return day_totals(history.read()).join(before, "event_day").join(after, "event_day")
 
@@ -56,7 +56,8 @@ def compact_watch_history(spark: SparkSession, data_dir: str, appends: int = 4)
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, and measure the rows, files and bytes of each stored partition."""
     history = _history_in_appends(Dataset(spark, data_dir), Warehouse.scratch(spark), appends=1)
-    return stored_partitions(history)
+    rows = rows_per_day(history.read(), "row_count")
+    return rows.join(_per_day(stored_partitions(history)), "event_day")
 
 
 def ingest_during_compaction(
@@ -69,7 +70,8 @@ def ingest_during_compaction(
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     history = _history_in_appends(data, warehouse, appends)
-    quarantine, checkpoint = warehouse.create(WATCH_QUARANTINE), warehouse.checkpoint(HISTORY_WRITER)
+    quarantine = warehouse.create(WATCH_QUARANTINE)
+    checkpoint = warehouse.checkpoint(HISTORY_WRITER)
 
     def ingest() -> None:
         messages = data.stream("watch_log")
@@ -84,15 +86,19 @@ def ingest_during_compaction(
 
 
 def _history_in_appends(data: Dataset, warehouse: Warehouse, appends: int) -> ParquetTable:
-    """The whole history, stored as a consumer leaves it: each append adds a file to each day."""
+    """The whole history, laid out as by a consumer that writes ``appends`` times a day."""
     history = warehouse.create(WATCH_HISTORY)
     rows = with_event_day(data.read("watch_history"))
-    append_no = F.pmod(F.xxhash64("ingested_at", "user_id"), F.lit(appends))
-    for number in range(appends):
-        history.append(rows.where(append_no == number))
+    since_midnight = seconds_between(day_start(utc_day("ingested_at")), "ingested_at")
+    part_of_day = F.floor(since_midnight * appends / DAY.total_seconds())
+    for part in range(appends):
+        history.append(rows.where(part_of_day == part))
     return history
 
 
+def _per_day(partitions: DataFrame) -> DataFrame:
+    return partitions.withColumn("event_day", F.col("partition").cast("date")).drop("partition")
+
+
 def _files_per_day(partitions: DataFrame, name: str) -> DataFrame:
-    day = F.col("partition").cast("date").alias("event_day")
-    return partitions.select(day, F.col("data_files").alias(name))
+    return _per_day(partitions).select("event_day", F.col("data_files").alias(name))

@@ -52,7 +52,7 @@ def deleted_video_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, remove the rows of deleted videos, and account for every day."""
     data = Dataset(spark, data_dir)
     history = _stored_history(data)
-    before = checkpointed(history.read().groupBy("event_day").agg(F.count("*").alias("rows_before")))
+    before = checkpointed(audit.rows_per_day(history.read(), "rows_before"))
     removed = cleanup.purge_videos(history, deleted_videos(video_changes(data.read("video_log"))))
     after = (
         history.read()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.events import EVENT_COLUMNS
 from viewlake.functions.numbers import total
-from viewlake.history.audit import daily_report, day_totals
+from viewlake.history.audit import daily_report, day_totals, rows_per_day
 from viewlake.history.loading import backfill, redrive, with_event_day
 from viewlake.messages.audit import split_at_commit
+from viewlake.messages.checks import rejected
 from viewlake.messages.delivery import quarantine_report
-from viewlake.messages.envelope import rejected
 from viewlake.messages.watch import ACCEPTED_VERSIONS, check_watch_messages
 from viewlake.plans.defaults import CLOCK, HISTORY_WRITER
 from viewlake.sources.datasets import Dataset
@@ -54,7 +54,9 @@ def watch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_report(quarantine.read())
 
 
-def ingest_to_daily_report(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+def ingest_to_daily_report(
+    spark: SparkSession, data_dir: str, clock: datetime = CLOCK
+) -> DataFrame:
     """Create the history table, load the watch log, and report per day and event type from it."""
     _, history, quarantine = _empty_history(spark)
     backfill(Dataset(spark, data_dir).read("watch_log"), history, quarantine, clock)
@@ -66,12 +68,12 @@ def watch_history_append(spark: SparkSession, data_dir: str, clock: datetime = C
     data = Dataset(spark, data_dir)
     _, history, quarantine = _empty_history(spark)
     history.append(with_event_day(data.read("watch_history")))
-    before = checkpointed(history.read().groupBy("event_day").count())
+    before = checkpointed(rows_per_day(history.read(), "rows_before"))
 
     backfill(data.read("watch_log"), history, quarantine, clock)
 
     after = day_totals(history.read(), F.max("ingested_at").alias("last_ingested_at"))
-    rows_before = F.coalesce("count", F.lit(0))
+    rows_before = F.coalesce("rows_before", F.lit(0))
     return after.join(before, "event_day", "left").select(
         "event_day",
         rows_before.alias("rows_before"),
@@ -125,9 +127,9 @@ def bounded_micro_batches(
     warehouse, history, quarantine = _empty_history(spark)
     progress = warehouse.create(BATCH_PROGRESS)
     messages = stream_backlog(log, warehouse.folder("segments"), max_rows)
-    ingest_watch_events(
-        messages, history, quarantine, warehouse.checkpoint(HISTORY_WRITER), clock, progress=progress
-    ).awaitTermination()
+    checkpoint = warehouse.checkpoint(HISTORY_WRITER)
+    query = ingest_watch_events(messages, history, quarantine, checkpoint, clock, progress=progress)
+    query.awaitTermination()
     return progress_totals(progress.read())
 
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.messages import audit, envelope
+from viewlake.messages import audit, envelopes
+from viewlake.messages.checks import funnel
+from viewlake.messages.video import VIDEO_REASONS, check_video_messages
+from viewlake.messages.watch import WATCH_REASONS, check_watch_messages
 from viewlake.sources.datasets import Dataset
 from viewlake.sources.logs import pool_logs
 from viewlake.storage.warehouse import Warehouse
@@ -22,9 +25,8 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs and count per day what is appended, indexed, deleted or rejected."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     outcomes = warehouse.create(monitoring.BATCH_OUTCOMES)
-    monitoring.track_outcomes(
-        data.stream("watch_log"), data.stream("video_log"), outcomes, warehouse.checkpoint("metrics")
-    ).awaitTermination()
+    logs, checkpoint = map(data.stream, ["watch_log", "video_log"]), warehouse.checkpoint("metrics")
+    monitoring.track_outcomes(*logs, outcomes, checkpoint).awaitTermination()
     return monitoring.outcome_totals(outcomes.read())
 
 
@@ -36,14 +38,22 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read()
 
 
+def validation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every check of both consumers how many messages reach, fail and pass it."""
+    data = Dataset(spark, data_dir)
+    watches = funnel(check_watch_messages(data.read("watch_log")), WATCH_REASONS)
+    videos = funnel(check_video_messages(data.read("video_log")), VIDEO_REASONS)
+    return pool_logs(watch_log=watches, video_log=videos).select("log_name", *watches.columns)
+
+
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message of both logs into its type, version and the shape of its payload."""
-    return envelope.describe_envelopes(_both_logs(spark, data_dir))
+    return envelopes.describe_envelopes(_both_logs(spark, data_dir))
 
 
 def envelope_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which keys and JSON kinds producers really send, and since when."""
-    return envelope.observed_keys(_both_logs(spark, data_dir))
+    return envelopes.observed_keys(_both_logs(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +62,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.lag_by_partition(_both_logs(spark, data_dir), commits)
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where consumer groups went back in the log, and how many messages they read again."""
+    commits = Dataset(spark, data_dir).read("consumer_commits")
+    return audit.rewinds(_both_logs(spark, data_dir), commits)
+
+
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offset ranges that the archived logs lack, before a replay is trusted."""
     return audit.offset_gaps(_both_logs(spark, data_dir))

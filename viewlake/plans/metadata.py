@@ -85,6 +85,14 @@ def storage_lifecycle_plan(
     return plan.read()
 
 
+def lifecycle_conflicts(
+    spark: SparkSession, data_dir: str, until: date = CLOCK.date() + timedelta(days=30)
+) -> DataFrame:
+    """Warn of tables whose live files the ageing rules will archive within thirty days."""
+    metadata, objects = _metadata(spark, data_dir), _objects(spark, data_dir)
+    return object_store.live_files_due_for_archive(objects, metadata.tables, metadata.files, until)
+
+
 def orphan_files(spark: SparkSession, data_dir: str, before: datetime = ORPHAN_CUTOFF) -> DataFrame:
     """Find stored data files that no snapshot lists, left by failed commits or dropped tables."""
     metadata = _metadata(spark, data_dir)

@@ -6,8 +6,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.messages.audit import split_at_commit
+from viewlake.messages.checks import rejected
 from viewlake.messages.delivery import quarantine_report
-from viewlake.messages.envelope import rejected
 from viewlake.messages.video import DOCUMENT_FIELDS, check_video_messages, video_changes
 from viewlake.messages.watch import watch_events
 from viewlake.plans.defaults import CLOCK, HISTORY_END, INDEX_WRITER
@@ -101,12 +101,19 @@ def stale_video_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.stale_overwrites(video_change_feed(spark, data_dir))
 
 
+def video_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the videos whose newest change was overruled from another partition of the log."""
+    return state.order_conflicts(video_change_feed(spark, data_dir))
+
+
 def upload_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how uploads move between statuses and how long they wait in each."""
     return timeline.status_transitions(video_change_feed(spark, data_dir))
 
 
-def watch_video_as_of_join(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+def watch_video_as_of_join(
+    spark: SparkSession, data_dir: str, clock: datetime = CLOCK
+) -> DataFrame:
     """Attach to each logged watch event its video as it stood at the moment of watching."""
     events = watch_events(Dataset(spark, data_dir).read("watch_log"), clock)
     return timeline.video_at_watch_time(events, *_index_and_changes(spark, data_dir))

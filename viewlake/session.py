@@ -1,7 +1,12 @@
-"""Session settings that the jobs depend on."""
+"""The Spark session: the settings that the jobs depend on, and running actions side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results or their balance depend on these, so they are always set.
 REQUIRED_SETTINGS = {
     # Of repeated JSON keys the last counts; by default the whole message would be unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -13,8 +18,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# For a session on one machine, unless its user has chosen otherwise.
-LOCAL_DEFAULTS = {
+# Only speed depends on these, so a value that the session's user has chosen stays.
+TUNING_DEFAULTS = {
+    # A cached batch is read two or three times; compressing it costs more than checking it did.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+# The same for a session on one machine.
+LOCAL_TUNING_DEFAULTS = {
     # Listing local folders takes less time than starting the job that would list them in parallel.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Tasks are cheap without a network, so even a small shuffle is worth all cores.
@@ -31,9 +42,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above. The time zone is left alone: no result depends on it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    if is_local(spark):
-        for key, value in LOCAL_DEFAULTS.items():
-            spark.conf.set(key, spark.conf.get(key, value))
+    defaults = TUNING_DEFAULTS | (LOCAL_TUNING_DEFAULTS if is_local(spark) else {})
+    for key, value in defaults.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
@@ -46,3 +57,14 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return configure(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions side by side, so that no core waits for one's last task.
+
+    All of them run to their end; the first failure is raised after that.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        for outcome in [pool.submit(in_callers_job_group(action)) for action in actions]:
+            outcome.result()

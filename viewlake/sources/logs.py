@@ -15,12 +15,14 @@ POSITION = ["log_partition", "log_offset"]
 
 _MAX_SEGMENT_MESSAGES = 1_000_000
 _MIN_SEGMENTS_PER_BATCH = 8
-_UNSPLIT_FILE_BYTES = 8 * 1024 * 1024
+# Spark does not read a file in smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """An archived log, a Parquet file or folder, as one batch."""
-    return _spread_if_small(spark.read.schema(MESSAGE_SCHEMA).parquet(path), _file_bytes(spark, path))
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return _spread_if_small(messages, _file_bytes(spark, path))
 
 
 def stream_archive(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -100,7 +102,8 @@ def _file_bytes(spark: SparkSession, path: str) -> int | None:
 
 
 def _spread_if_small(messages: DataFrame, file_bytes: int | None) -> DataFrame:
-    """A small file is read by one task, but holds enough compressed JSON to occupy all cores."""
-    if file_bytes is None or file_bytes > _UNSPLIT_FILE_BYTES:
+    """A small file is read by few tasks, but holds enough compressed JSON to occupy all cores."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if file_bytes is None or file_bytes >= cores * _MIN_SPLIT_BYTES:
         return messages
-    return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, *POSITION)
+    return messages.repartition(cores, *POSITION)

@@ -1,10 +1,25 @@
 """The few file-system calls that DataFrames lack, on any storage that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """``file_path, folder, partition, size_bytes, modified_at`` of all files below the folders.
+
+    No file is opened. ``partition`` is the value in a folder's name ``column=value``, else ``""``.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(folders)).selectExpr(
+        "path AS file_path",
+        "regexp_extract(path, '(.*)/') AS folder",
+        "regexp_extract(path, '=([^/]*)/[^/]*$') AS partition",
+        "length AS size_bytes",
+        "modificationTime AS modified_at",
+    )
 
 
 class Folder:

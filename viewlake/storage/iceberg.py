@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from viewlake.functions.events import event_day
-from viewlake.storage.tables import Table, TableSpec, properties_clause, quoted_name, quoted_text
+from viewlake.functions.quoting import quoted_name, quoted_text
+from viewlake.storage.tables import Table, TableSpec, properties_clause
 
 
 class IcebergTable(Table):

@@ -14,15 +14,17 @@ from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.storage.files import Folder
+from viewlake.functions.quoting import quoted_list, quoted_name, quoted_text
+from viewlake.storage.files import Folder, list_files
 from viewlake.storage.lock import write_lock
 from viewlake.storage.scratch import cached
-from viewlake.storage.tables import Table, TableSpec, properties_clause, quoted_name, quoted_text
+from viewlake.storage.tables import Table, TableSpec, properties_clause
 
 VERSIONS_FOLDER = "_versions"
 WHOLE_TABLE = ""
@@ -52,6 +54,11 @@ class ParquetTable(Table):
             return F.lit(WHOLE_TABLE)
         return F.col(self.partition_column).cast("string")
 
+    def partition_values(self, names: Collection[str]) -> str:
+        """The values of the named partitions, as a parenthesised SQL list."""
+        data_type = dict(self.spark.table(quoted_name(self.name)).dtypes)[self.partition_column]
+        return f"({', '.join(f'CAST({quoted_text(name)} AS {data_type})' for name in names)})"
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the given rows belong to."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
@@ -70,9 +77,13 @@ class ParquetTable(Table):
             return rows.where(F.lit(False))
         if partitions is None or self.partition_column is None:
             return rows
-        data_type = rows.schema[self.partition_column].dataType.simpleString()
-        values = ", ".join(f"CAST({quoted_text(name)} AS {data_type})" for name in partitions)
-        return rows.where(f"{quoted_name(self.partition_column)} IN ({values})")
+        column = quoted_name(self.partition_column)
+        return rows.where(f"{column} IN {self.partition_values(partitions)}")
+
+    def data_files(self) -> DataFrame:
+        """The files that hold the table's rows now, as :func:`list_files` describes them."""
+        folders = {unquote(uri).rpartition("/")[0] for uri in self.read().inputFiles()}
+        return list_files(self.spark, folders)
 
     def lock(self) -> AbstractContextManager[None]:
         """Keep other writers out for a block. Every write takes this lock by itself."""
@@ -152,14 +163,12 @@ class ParquetTable(Table):
         return [self.partition_column] if self.partition_column else []
 
     def _file_names(self, partitions: Collection[str]) -> frozenset[str]:
-        """The data files of the partitions, each as ``folder/name``."""
-        paths = self.read(partitions).inputFiles()
-        return frozenset("/".join(path.split("/")[-2:]) for path in paths)
+        """The names of the partitions' data files. Every write gives its files new names."""
+        return frozenset(uri.rpartition("/")[2] for uri in self.read(partitions).inputFiles())
 
     def _transformed(self, rewrite: "Rewrite", files: Collection[str]) -> DataFrame:
-        names = ", ".join(quoted_text(name) for name in files) or "NULL"
-        in_files = f"substring_index(_metadata.file_path, '/', -2) IN ({names})"
-        return rewrite.transform(self.read(rewrite.partitions).where(in_files))
+        rows = self.read(rewrite.partitions).where(f"_metadata.file_name IN {quoted_list(files)}")
+        return rewrite.transform(rows)
 
     def _new_version(self, write_id: str | None = None) -> Folder:
         parts = [self.location, VERSIONS_FOLDER, write_id, uuid4().hex]

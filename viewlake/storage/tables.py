@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlake.functions.quoting import quoted_name, quoted_text
+
 TARGET_FILE_BYTES_PROPERTY = "write.target-file-size-bytes"
 MAX_SNAPSHOT_AGE_PROPERTY = "history.expire.max-snapshot-age-ms"
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -47,6 +49,10 @@ class Table(ABC):
     def snapshot_count(self) -> int | None:
         """How many snapshots the table keeps; None if its format has none."""
 
+    def require(self) -> None:
+        """Raise :class:`MissingTableError` if the table has been dropped since it was opened."""
+        require_table(self.spark, self.name)
+
     def properties(self) -> dict[str, str]:
         """The table's properties, without the writer options that Spark lists among them."""
         listed = self.spark.sql(f"SHOW TBLPROPERTIES {quoted_name(self.name)}").collect()
@@ -70,14 +76,10 @@ class Table(ABC):
         self.spark.sql(f"ALTER TABLE {quoted_name(self.name)} {change}")
 
 
-def quoted_name(name: str) -> str:
-    """A dotted name as an SQL identifier."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def quoted_text(text: str) -> str:
-    """Text as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def require_table(spark: SparkSession, name: str) -> None:
+    """Raise :class:`MissingTableError` unless the catalog has the table."""
+    if not spark.catalog.tableExists(quoted_name(name)):
+        raise MissingTableError(f"table {name} does not exist; create it first")
 
 
 def properties_clause(properties: Mapping[str, str]) -> str:

@@ -5,12 +5,13 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from viewlake.functions.quoting import quoted_name, quoted_text
 from viewlake.session import configure
 from viewlake.storage.files import Folder
 from viewlake.storage.iceberg import IcebergTable
 from viewlake.storage.parquet import VERSIONS_FOLDER, ParquetTable
 from viewlake.storage.scratch import scratch_folder
-from viewlake.storage.tables import MissingTableError, Table, TableSpec, quoted_name, quoted_text
+from viewlake.storage.tables import Table, TableSpec, require_table
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Open a table, or raise :class:`MissingTableError`."""
         name = self._qualified(name)
-        if not self.spark.catalog.tableExists(quoted_name(name)):
-            raise MissingTableError(f"table {name} does not exist; create it first")
+        require_table(self.spark, name)
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name(name)}").collect()
         labels = [label for label, _, _ in described]
         details = {label: value for label, value, _ in described}

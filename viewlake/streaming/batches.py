@@ -5,6 +5,8 @@ that fails or is cut short by a crash is given again, with the same messages, on
 """
 
 import logging
+import signal
+import threading
 import time
 from collections.abc import Callable
 
@@ -32,7 +34,7 @@ def start_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(batch, f"{stream_id}-{batch_id}")
+        write_batch(batch, f"{stream_id}-{batch_id:010}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -53,6 +55,22 @@ def stop_after_batch(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
     query.stop()
 
 
+def run_until_signalled(query: StreamingQuery) -> None:
+    """Wait for a stream to end. On SIGTERM or SIGINT, it finishes the batch in hand and stops."""
+    signalled = threading.Event()
+    handlers_before = {
+        number: signal.signal(number, lambda *_: signalled.set())
+        for number in (signal.SIGTERM, signal.SIGINT)
+    }
+    try:
+        while not query.awaitTermination(1):
+            if signalled.is_set():
+                stop_after_batch(query)
+    finally:
+        for number, handler in handlers_before.items():
+            signal.signal(number, handler)
+
+
 def with_retries(write_batch: BatchWriter, attempts: int = 3, pause: float = 1.0) -> BatchWriter:
     """Try a write that is safe to repeat several times. The last failure stops the stream."""
 

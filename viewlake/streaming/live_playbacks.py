@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.events import is_completion, is_start, session_or_blank
 from viewlake.functions.times import shifted, utc_day
-from viewlake.operators.ordered import running_min, scan_in_order, time_slices
+from viewlake.operators.ordered import running_min, scan_in_order
 from viewlake.sources.logs import POSITION
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.scratch import cached
@@ -80,16 +80,15 @@ def _complete(starts: DataFrame, ends: DataFrame, max_wait: timedelta) -> DataFr
 
     Walking each playback's events backwards avoids pairing every start with every completion.
     """
-    moment = F.coalesce("started_at", "event_ts")
-    timeline = starts.unionByName(ends, allowMissingColumns=True).withColumns(
-        {"moment": moment, "backwards": -F.unix_micros(moment)}
-    )
+    backwards = -F.unix_micros(F.coalesce("started_at", "event_ts"))
+    timeline = starts.unionByName(ends.distinct(), allowMissingColumns=True)
     walked = scan_in_order(
-        timeline,
+        timeline.withColumn("backwards", backwards),
         keys=_KEYS,
-        order=["backwards", "started_at"],
-        slices=-time_slices("moment"),
+        # A completion has no position, so it is met before the starts of the same instant.
+        order=["backwards", *POSITION],
         scans={"next_end": running_min(F.col("event_ts"))},
+        key_source=starts.unionByName(ends, allowMissingColumns=True),
     )
     in_time = F.when(F.col("next_end") <= shifted("started_at", max_wait), F.col("next_end"))
     return walked.where(F.col("started_at").isNotNull()).withColumn(

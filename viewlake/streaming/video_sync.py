@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.times import now
 from viewlake.messages.delivery import deliver
-from viewlake.messages.video import check_video_messages
+from viewlake.messages.video import check_video_messages, video_changes
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.tables import Table
 from viewlake.streaming.batches import start_stream, with_retries
+from viewlake.videos.bulk_export import export_changes
 from viewlake.videos.state import merge_changes
 
 
@@ -28,9 +29,32 @@ def sync_videos(
     The table keeps the position of each video's deciding change, so it ends up the same for any
     split, order or repetition of batches. That makes it safe to try a failed write again.
     """
+    state.require()
+    quarantine.require()
 
     def write_batch(checked: DataFrame, _batch_name: str) -> None:
         deliver(checked, lambda changes: merge_changes(state, changes), quarantine)
 
     checked_messages = check_video_messages(messages).withColumn("indexed_at", now(clock))
     return start_stream(checked_messages, with_retries(write_batch), checkpoint, interval)
+
+
+def export_videos(
+    messages: DataFrame,
+    index_name: str,
+    folder: str,
+    checkpoint: str,
+    clock: datetime | None = None,
+    *,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Write each batch's net changes as bulk files, to keep a search index in step with the log.
+
+    Every batch has a subfolder. Send these in the order of their names, and the files within one
+    in any order. A batch that is given again repeats its actions, which changes no document.
+    """
+
+    def write_batch(changes: DataFrame, batch_name: str) -> None:
+        export_changes(changes, index_name, f"{folder}/{batch_name}", clock)
+
+    return start_stream(video_changes(messages), write_batch, checkpoint, interval)

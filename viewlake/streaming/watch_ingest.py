@@ -35,8 +35,10 @@ def ingest_watch_events(
 
     Delivery is at least once: a clean stop and restart repeats nothing, while a crash between a
     write and its checkpoint repeats that batch. With ``progress``, each batch also records there
-    what it read and wrote per log partition.
+    what it read and wrote per log partition. A missing table fails before anything is read.
     """
+    history.require()
+    quarantine.require()
 
     def write_batch(checked: DataFrame, batch_name: str) -> None:
         with cached(checked):
@@ -62,6 +64,8 @@ def ingest_watch_events_once(
     The table itself is the memory of what has been seen, so copies are recognised however far
     apart they arrive, and across restarts, without stream state that grows forever.
     """
+    history.require()
+    quarantine.require()
 
     def write_batch(checked: DataFrame, _batch_name: str) -> None:
         deliver(checked, lambda events: append_unseen(history, events), quarantine)

@@ -25,7 +25,7 @@ def export_changes(
     clock: datetime | None = None,
     actions_per_file: int = ACTIONS_PER_FILE,
 ) -> None:
-    """Write each video's deciding change as an index or delete action to a new folder."""
+    """Write each video's deciding change as an index or delete action, to new files."""
     document = F.struct(*DOCUMENT_FIELDS, iso_text(now(clock)).alias("indexed_at"))
     entry = F.when(is_upsert(), _entry("index", index_name, document)).otherwise(
         _entry("delete", index_name)
@@ -36,7 +36,7 @@ def export_changes(
 def export_updates(
     fields: DataFrame, index_name: str, folder: str, actions_per_file: int = ACTIONS_PER_FILE
 ) -> None:
-    """Write a partial update per ``video_id``, setting all other columns, to a new folder."""
+    """Write a partial update per ``video_id``, setting all other columns, to new files."""
     document = F.struct(F.struct(*fields.drop("video_id").columns).alias("doc"))
     _write(fields.select(_entry("update", index_name, document)), folder, actions_per_file)
 
@@ -75,4 +75,4 @@ def _entry(action: str, index_name: str, document: Column | None = None) -> Colu
 
 
 def _write(entries: DataFrame, folder: str, actions_per_file: int) -> None:
-    entries.write.option("maxRecordsPerFile", actions_per_file).text(folder)
+    entries.write.mode("append").option("maxRecordsPerFile", actions_per_file).text(folder)

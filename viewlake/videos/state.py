@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import instant, now
-from viewlake.messages.envelope import accepted, rejected
+from viewlake.messages.checks import accepted, rejected
 from viewlake.messages.video import DOCUMENT_FIELDS, UPSERT, check_video_messages, is_upsert
 from viewlake.operators.ranking import first_per_key
+from viewlake.session import run_together
 from viewlake.sources.datasets import SCHEMAS
+from viewlake.sources.logs import POSITION
 from viewlake.storage.declarations import bucket_of
 from viewlake.storage.parquet import ParquetTable
-from viewlake.storage.scratch import cached
+from viewlake.storage.scratch import cached, checkpointed
 from viewlake.storage.tables import Table, TableSpec
 
 LOG_ORDER = ["log_offset", "log_partition"]
@@ -79,8 +81,11 @@ def rebuild(
     checked = check_video_messages(messages)
     with cached(checked):
         documents = deciding_changes(accepted(checked)).where(is_upsert())
-        target.replace(documents.withColumn("indexed_at", now(clock)))
-        quarantine.append(rejected(checked))
+        run_together(
+            messages.sparkSession,
+            lambda: target.replace(documents.withColumn("indexed_at", now(clock))),
+            lambda: quarantine.append(rejected(checked)),
+        )
 
 
 def documents_as_of(documents: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
@@ -118,6 +123,26 @@ def index_drift(documents: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def order_conflicts(changes: DataFrame) -> DataFrame:
+    """The videos whose last change to arrive lost to an earlier one in another partition.
+
+    Offsets order messages only within a partition, so these documents may be out of date. The cure
+    is for the producer to send all changes of a video under one key.
+    """
+
+    def described(rows: DataFrame, role: str) -> DataFrame:
+        names = [f"{role}_{name}" for name in ("op", "partition", "offset")]
+        return rows.select("video_id", "op", *POSITION).toDF("video_id", *names)
+
+    slim = checkpointed(changes.select("video_id", "op", "broker_ts", *POSITION))
+    latest = first_per_key(slim, ["video_id"], [F.desc(name) for name in ["broker_ts", *LOG_ORDER]])
+    return (
+        described(deciding_changes(slim), "deciding")
+        .join(described(latest, "latest"), "video_id")
+        .where("deciding_partition != latest_partition")
+    )
+
+
 def _bucket(state: Table) -> Column:
     return bucket_of(state, "video_id")
 

@@ -12,12 +12,10 @@ from viewlake.messages.video import DELETE, UPSERT, is_upsert
 from viewlake.operators.ordered import (
     Scan,
     following,
-    offset_slices,
     previous,
     running_max,
     running_sum,
     scan_in_order,
-    time_slices,
 )
 from viewlake.sources.logs import POSITION
 from viewlake.storage.scratch import checkpointed
@@ -59,7 +57,7 @@ def version_history(documents: DataFrame, changes: DataFrame) -> DataFrame:
 
 def stale_overwrites(changes: DataFrame) -> DataFrame:
     """Upserts whose ``updated_at`` is older than that of an upsert before them in the log."""
-    updated_ts = parse_instant(F.col("updated_at"), ZONED_TIMESTAMP).alias("updated_ts")
+    updated_ts = F.expr(parse_instant("updated_at", ZONED_TIMESTAMP)).alias("updated_ts")
     walked = _in_log_order(
         changes.select("video_id", *LOG_ORDER, updated_ts),
         newest_seen_ts=running_max(F.col("updated_ts")),
@@ -108,14 +106,14 @@ def video_at_watch_time(events: DataFrame, documents: DataFrame, changes: DataFr
         "video_id",
         F.col("broker_ts").alias("event_ts"),
         F.lit(False).alias("is_watch"),
+        *POSITION,
         F.struct(*LOG_ORDER, "op", *_LOOKED_UP_FIELDS).alias("version"),
     )
     watches = events.select("video_id", "event_ts", F.lit(True).alias("is_watch"), *POSITION)
     walked = scan_in_order(
         checkpointed(versions.unionByName(watches, allowMissingColumns=True)),
         keys=["video_id"],
-        order=["event_ts", "is_watch"],
-        slices=time_slices("event_ts"),
+        order=["event_ts", "is_watch", *POSITION],
         scans={"held": running_max(F.col("version"))},
     )
     op = F.col("held.op")
@@ -130,5 +128,4 @@ def video_at_watch_time(events: DataFrame, documents: DataFrame, changes: DataFr
 
 
 def _in_log_order(changes: DataFrame, **scans: Scan) -> DataFrame:
-    rows = checkpointed(changes)
-    return scan_in_order(rows, ["video_id"], LOG_ORDER, offset_slices(rows), scans)
+    return scan_in_order(checkpointed(changes), ["video_id"], LOG_ORDER, scans)
