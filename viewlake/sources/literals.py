@@ -8,8 +8,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """The rows as a local relation. Going through Arrow spares the start of Python workers."""
+def arrow_rows(rows: Sequence[tuple], schema: str) -> pa.Table:
+    """The rows as an Arrow table with the columns of a DDL schema."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    return pa.Table.from_pylist(records, to_arrow_schema(columns))
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """The rows as a local relation. Going through Arrow spares the start of Python workers."""
+    return spark.createDataFrame(arrow_rows(rows, schema), schema)
