@@ -1,23 +1,52 @@
-"""Finding the test data, and comparing results as multisets of rows."""
+"""Sessions and datasets for tests, and comparing results as multisets of rows."""
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlake.plans.statements import statement
+from viewlake.session import build_session
 from viewlake.sources.datasets import SCHEMAS
+from viewlake.sources.literals import arrow_rows
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A small local session, in a time zone that exposes any result that depends on it."""
+    spark = build_session(
+        {
+            "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
 
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_dataset(folder: Path, **tables: Sequence[tuple]) -> str:
+    """A dataset of the given rows, in which all other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_rows(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -33,6 +62,20 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(folder: str, query: str) -> pa.Table:
+    with duckdb_over(folder) as connection:
+        return connection.sql(query).to_arrow_table()
+
+
+def sql_tuples(folder: str, query: str) -> list[tuple]:
+    return _sorted_rows(sql_result(folder, query).columns)
+
+
+def expected(folder: str, job_name: str) -> pa.Table:
+    """What a job's SQL statement gives on a dataset."""
+    return sql_result(folder, statement(job_name))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Session settings that hold for one block."""
@@ -49,6 +92,23 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands in for the death of the application."""
+
+
+@contextmanager
+def crashing(owner: object, name: str) -> Iterator[None]:
+    """Within the block, a function of a class or module does its work and then crashes."""
+    original = getattr(owner, name)
+
+    def work_and_crash(*args: object, **kwargs: object) -> None:
+        original(*args, **kwargs)
+        raise Crash
+
+    with mock.patch.object(owner, name, work_and_crash):
+        yield
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Rows as sorted tuples, with instants as datetimes in UTC."""
     table = (rows.select(*columns) if columns else rows).toArrow()
