@@ -76,22 +76,6 @@ def expected(folder: str, job_name: str) -> pa.Table:
     return sql_result(folder, statement(job_name))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Session settings that hold for one block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Crash(Exception):
     """Stands in for the death of the application."""
 

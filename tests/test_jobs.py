@@ -4,10 +4,11 @@ import inspect
 
 import pytest
 
-from tests.support import assert_same_rows, data_dir, expected, settings
+from tests.support import assert_same_rows, data_dir, expected
 from viewlake.operators.skew import HOT_KEY_ROWS_SETTING
 from viewlake.plans.registry import all_jobs
 from viewlake.plans.statements import statement_names
+from viewlake.session import settings
 
 JOBS = all_jobs()
 

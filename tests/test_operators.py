@@ -2,18 +2,20 @@
 
 import math
 from collections import defaultdict
-from itertools import combinations
+from itertools import permutations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings, tuples
+from tests.support import tuples
 from viewlake.functions.numbers import ceil_div, floor_div
 from viewlake.operators import ordered
 from viewlake.operators.graph import connected_components, pagerank, trace_to_roots
-from viewlake.operators.overlap import overlapping_pairs
+from viewlake.operators.overlap import OverlapSearch
+from viewlake.operators.partners import best_partners, connecting_links
 from viewlake.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, lookup
+from viewlake.session import settings
 from viewlake.sources.literals import literal_rows
 
 
@@ -74,32 +76,83 @@ def test_rows_are_numbered_by_count_and_then_by_key(spark):
     assert tuples(numbered) == sorted((*row, n) for n, row in enumerate(in_order, 1))
 
 
-@pytest.mark.parametrize("share", [0.0, 0.3])
-def test_overlapping_pairs_are_those_of_comparing_all_items(spark, share):
+@pytest.fixture(scope="module")
+def groups():
+    """Each item's groups: some of five large ones, some small ones and some of its own."""
     random = Random(0)
-    groups = {item: {0, *random.sample(range(30), random.randrange(12))} for item in range(60)}
-    wanted = []
-    for a, b in combinations(groups, 2):
+    return {
+        item: {
+            *random.sample(range(5), random.randrange(4)),
+            *random.sample(range(10, 70), random.randrange(7)),
+            *range(1000 * item + 100, 1000 * item + 100 + random.choice([0, 0, 4, 12])),
+        }
+        for item in range(120)
+    }
+
+
+@pytest.fixture(scope="module")
+def members(spark, groups):
+    rows = [(item, group) for item in groups for group in groups[item]]
+    return literal_rows(spark, rows, "item int, group int")
+
+
+def qualifying_pairs(groups, share):
+    """Both directions of each pair that shares two groups, and the share of either item's."""
+    for a, b in permutations(groups, 2):
         shared = len(groups[a] & groups[b])
         if shared >= max(2, math.ceil(share * max(len(groups[a]), len(groups[b])))):
-            wanted.append((a, b, shared))
+            yield a, b, shared
+
 
-    members = [(item, group) for item in groups for group in groups[item]]
-    pairs = overlapping_pairs(
-        literal_rows(spark, members, "item int, group int"),
-        lambda size: F.greatest(F.lit(2), F.ceil(size * share)),
-        block_members=4,
-    )
-    assert tuples(pairs.select(F.least("a", "b"), F.greatest("a", "b"), "shared")) == wanted
+@pytest.mark.parametrize("share", [0.0, 0.25])
+def test_overlapping_pairs_are_those_of_comparing_all_items(groups, members, share):
+    search = OverlapSearch(members, lambda size: F.greatest(F.lit(2), F.ceil(size * share)))
+    pairs = search.pairs(block_members=4).selectExpr("least(a, b)", "greatest(a, b)", "shared")
+    assert tuples(pairs) == [pair for pair in qualifying_pairs(groups, share) if pair[0] < pair[1]]
+
+
+@pytest.mark.parametrize("crowd_size", [6, 20, 1000])
+def test_best_partners_do_not_depend_on_what_counts_as_a_crowd(groups, members, crowd_size):
+    partners = defaultdict(list)
+    for a, b, shared in qualifying_pairs(groups, 0):
+        partners[a].append((-shared, len(groups[b]), b))
+    wanted = [
+        (item, rank, partner, -negated)
+        for item in sorted(partners)
+        for rank, (negated, _, partner) in enumerate(sorted(partners[item])[:3], 1)
+    ]
+    best = best_partners(members, 3, 2, crowd_size)
+    assert tuples(best, "item", "rank", "partner", "shared") == wanted
+
+
+@pytest.mark.parametrize(("crowd_size", "share"), [(6, 0.5), (20, 0.25), (20, 0.5)])
+def test_connecting_links_give_the_components_of_all_pairs(groups, members, crowd_size, share):
+    def components(edges):
+        component = {}
+        for a, b, *_ in edges:
+            merged = component.get(a, {a}) | component.get(b, {b})
+            component |= dict.fromkeys(merged, merged)
+        return {frozenset(nodes) for nodes in component.values() if len(nodes) > 1}
+
+    links = connecting_links(members, lambda size: F.ceil(size * share), 2, crowd_size)
+    assert components(tuples(links)) == components(qualifying_pairs(groups, share))
 
 
 def test_a_giant_group_is_never_paired_up(spark):
     giant = spark.range(200_000).selectExpr("id AS item", "0 AS group")
     members = giant.union(literal_rows(spark, [(1, 1), (2, 1)], "item bigint, group int"))
-    pairs = overlapping_pairs(members, lambda _: F.lit(2))
+    pairs = OverlapSearch(members, lambda _: F.lit(2)).pairs()
     assert tuples(pairs, "a", "b", "shared") == [(1, 2, 2)]
 
 
+def test_three_giant_groups_of_the_same_items_are_never_paired_up(spark):
+    members = spark.range(100_000).selectExpr("id AS item", "explode(array(0, 1, 2)) AS group")
+    best = best_partners(members, 1, 2).groupBy("partner", "shared").count()
+    assert tuples(best) == [(0, 3, 99_999), (1, 3, 1)]
+    links = connecting_links(members, lambda _: F.lit(2), 2).where("a != b")
+    assert tuples(links.groupBy("a").count()) == [(0, 99_999)]
+
+
 def test_pagerank_equals_the_power_iteration(spark):
     edges = [("a", "b", 0.25), ("a", "c", 0.75), ("b", "a", 1.0), ("", "a", 0.5), ("", "d", 0.5)]
     scores = dict.fromkeys(["a", "b", "c", "d", ""], 0.2)

@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 
 from tests.samples import NOW, Inbox, event, events, video, watch
-from tests.support import data_dir, settings
+from tests.support import data_dir
 from viewlake.history.loading import read_range
 from viewlake.messages.video import video_changes
 from viewlake.messages.watch import watch_events
 from viewlake.plans import audience, logs, metadata
+from viewlake.session import settings
 from viewlake.videos.state import deciding_changes
 
 

@@ -14,7 +14,8 @@ from tests.samples import event, events
 from tests.support import Crash, crashing, tuples
 from viewlake.sources.literals import literal_rows
 from viewlake.storage import scratch
-from viewlake.storage.declarations import WATCH_HISTORY
+from viewlake.storage.buckets import BUCKETS_PROPERTY, sized_for
+from viewlake.storage.declarations import VIDEO_STATE, WATCH_HISTORY
 from viewlake.storage.files import Folder
 from viewlake.storage.iceberg import IcebergTable
 from viewlake.storage.lock import write_lock
@@ -105,6 +106,13 @@ def test_a_merge_that_is_repeated_after_a_crash_counts_once(spark, table, last_s
     assert stored(table) == [(1, 11), (2, 22), (3, 3)]
 
 
+def test_the_number_of_buckets_follows_the_expected_size():
+    sizes = [0, 2**37, 2**47]
+    buckets = [sized_for(VIDEO_STATE, size).properties[BUCKETS_PROPERTY] for size in sizes]
+    assert buckets == ["8", "1024", "4096"]
+    assert sized_for(WATCH_HISTORY, 2**37) == WATCH_HISTORY
+
+
 def test_a_new_column_rewrites_no_file(table):
     files = set(table.read().inputFiles())
     table.add_column("device", "string")

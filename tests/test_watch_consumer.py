@@ -11,6 +11,7 @@ from tests.samples import NOW, Inbox, event, events, log, watch
 from tests.support import Crash, assert_same_rows, crashing, sql_tuples, tuples
 from viewlake.history import rollup
 from viewlake.history.loading import backfill, redrive
+from viewlake.maintenance.compaction import compact
 from viewlake.messages.delivery import quarantine_report
 from viewlake.messages.watch import watch_events
 from viewlake.plans.ingestion import bounded_micro_batches
@@ -90,6 +91,17 @@ def test_a_crash_before_the_checkpoint_loses_nothing(
     assert quarantine_report(quarantine.read()).count() == 1
 
 
+def test_events_from_the_ends_of_the_calendar_get_days_like_any_other(start, inbox, history):
+    times = ["0001-01-01T00:00+05:00", "1582-10-10", "9999-12-31T23:59-05:00"]
+    for user_id in ("first", "second"):
+        inbox.send(*(watch(timestamp=t, user_id=user) for t in times for user in ("both", user_id)))
+        start(ingest_watch_events_once).awaitTermination()
+    compact(history)
+    days = history.read().groupBy(history.partition_name()).count()
+    assert tuples(days) == [("+10000-01-01", 3), ("0000-12-31", 3), ("1582-10-10", 3)]
+    assert len(history.read().inputFiles()) == 3
+
+
 def test_an_unreadable_source_stops_the_stream(start, inbox):
     (inbox.folder / "cut-off.parquet").write_bytes(b"PAR1, corrupted on purpose")
     with pytest.raises(StreamingQueryException):

@@ -1,6 +1,5 @@
 """Relations between videos that follow from who watches them, together or one after another."""
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -10,30 +9,19 @@ from viewlake.analytics.sessions import SESSION, transition_probabilities
 from viewlake.functions.events import has_session
 from viewlake.functions.numbers import ceil_div
 from viewlake.operators.graph import connected_components, pagerank
-from viewlake.operators.overlap import overlapping_pairs
-from viewlake.operators.ranking import top_per_key
+from viewlake.operators.overlap import OverlapSearch
+from viewlake.operators.partners import best_partners, connecting_links
 from viewlake.operators.skew import lookup
 
 
 def co_watched(history: DataFrame, count: int = 10, min_shared: int = 2) -> DataFrame:
     """For each video, the videos that share the most sessions with it, and their cosine."""
-    pairs = _session_pairs(history, lambda _: F.lit(min_shared))
-
-    def seen_from(own: str, other: str) -> Column:
-        return F.struct(
-            F.col(own).alias("video_id"),
-            F.col(other).alias("other_video_id"),
-            F.col(f"size_{other}").alias("other_sessions"),
-        )
-
-    directed = pairs.select(
-        F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))),
-        F.col("shared").alias("shared_sessions"),
-        (F.col("shared") / F.sqrt(F.col("size_a") * 1.0 * F.col("size_b"))).alias("similarity"),
-    )
-    order = [F.desc("shared_sessions"), "other_sessions", "other_video_id"]
-    return top_per_key(directed, ["video_id"], order, count, "related_rank").select(
-        "video_id", "related_rank", "other_video_id", "shared_sessions", "similarity"
+    return best_partners(_videos_in_sessions(history), count, min_shared).selectExpr(
+        "item AS video_id",
+        "rank AS related_rank",
+        "partner AS other_video_id",
+        "shared AS shared_sessions",
+        "shared / sqrt(double(size) * partner_size) AS similarity",
     )
 
 
@@ -44,8 +32,8 @@ def clusters(
 
     Two videos are linked if they share ``min_shared`` sessions and ``min_share`` of each one's.
     """
-    links = _session_pairs(
-        history, lambda sessions: F.greatest(F.lit(min_shared), _share_of(sessions, min_share))
+    links = connecting_links(
+        _videos_in_sessions(history), lambda sessions: _share_of(sessions, min_share), min_shared
     )
     members = connected_components(links).toDF("video_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
@@ -63,15 +51,19 @@ def similar_audiences(
 ) -> DataFrame:
     """All pairs of videos whose audiences have at least the given Jaccard similarity."""
 
-    def least_overlap(viewers: Column) -> Column:
-        unreachable = viewers + 1
-        return F.when(viewers < min_viewers, unreachable).otherwise(_share_of(viewers, min_jaccard))
-
     def needed_overlap(viewers_a: Column, viewers_b: Column) -> Column:
         return _share_of(viewers_a + viewers_b, min_jaccard / (1 + min_jaccard))
 
+    def least_overlap(viewers: Column) -> Column:
+        smallest_partner = F.greatest(F.lit(min_viewers), _share_of(viewers, min_jaccard))
+        unreachable = viewers + 1
+        return F.when(viewers < min_viewers, unreachable).otherwise(
+            needed_overlap(viewers, smallest_partner)
+        )
+
     members = history.select("video_id", "user_id").distinct().toDF("item", "group")
-    return overlapping_pairs(members, least_overlap, needed_overlap).select(
+    pairs = OverlapSearch(members, least_overlap).pairs(needed_overlap)
+    return pairs.select(
         F.least("a", "b").alias("video_a"),
         F.greatest("a", "b").alias("video_b"),
         F.col("shared").alias("shared_viewers"),
@@ -85,9 +77,9 @@ def video_ranks(history: DataFrame, iterations: int = 20) -> DataFrame:
     return pagerank(edges, iterations).toDF("video_id", "score")
 
 
-def _session_pairs(history: DataFrame, least_overlap: Callable[[Column], Column]) -> DataFrame:
+def _videos_in_sessions(history: DataFrame) -> DataFrame:
     members = history.where(has_session()).select("video_id", F.struct(*SESSION)).distinct()
-    return overlapping_pairs(members.toDF("item", "group"), least_overlap)
+    return members.toDF("item", "group")
 
 
 def _share_of(count: Column, share: Fraction) -> Column:

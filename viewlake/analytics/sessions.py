@@ -15,58 +15,78 @@ SESSION = ["user_id", "session_id"]
 
 
 def playbacks(history: DataFrame) -> DataFrame:
-    """One row per start, with the completion that directly follows it, if one does."""
+    """One row per start, with the completion that directly follows it, if one does.
+
+    Events of one kind and instant are one event, with their greatest ``bytes_read``. Sorting makes
+    them neighbours, so they need no aggregation of their own.
+    """
     keys = [*SESSION, "video_id"]
-    marks = history.where(is_start() | is_completion()).withColumn("session_id", session_or_blank())
-    events = marks.groupBy(*keys, "event_ts", is_completion().alias("completes")).agg(
-        F.max("bytes_read").alias("bytes_read")
+    marks = history.where(is_start() | is_completion()).select(
+        "user_id",
+        session_or_blank(),
+        "video_id",
+        "event_ts",
+        is_completion().alias("completes"),
+        F.isnull("bytes_read").alias("lacks_bytes"),
+        # Reverses the order of all integers, which negation cannot do for the least one.
+        F.bitwise_not("bytes_read").alias("inverted_bytes"),
     )
     walked = scan_in_order(
-        events,
+        marks,
         keys,
-        order=["event_ts", "completes"],
-        scans={"next": following(F.struct("completes", "event_ts", "bytes_read"))},
-        key_source=marks,
+        order=["event_ts", "completes", "lacks_bytes", "inverted_bytes"],
+        scans={"next": following(F.struct("completes", "event_ts", "inverted_bytes"))},
+        repeats_matter=False,
     )
+    is_repeated = ~F.col("next.completes") & F.col("next.event_ts").eqNullSafe(F.col("event_ts"))
     completion = F.when(F.col("next.completes"), F.col("next"))
-    return walked.where(~F.col("completes")).select(
+    return walked.where(~F.col("completes") & ~is_repeated).select(
         *keys,
         F.col("event_ts").alias("started_at"),
         completion["event_ts"].alias("completed_at"),
-        completion["bytes_read"].alias("bytes_read"),
+        F.bitwise_not(completion["inverted_bytes"]).alias("bytes_read"),
         seconds_between("event_ts", completion["event_ts"]).alias("elapsed_seconds"),
     )
 
 
 def session_summaries(history: DataFrame) -> DataFrame:
     """Each session's span, events, videos, completions, bytes, and first and last video."""
-    sighting = F.struct("event_ts", "video_id")
-    first, last = F.min(sighting), F.max(sighting)
-    return (
+    per_video = (
         distinct_events(history.where(has_session()))
-        .groupBy(*SESSION)
+        .groupBy(*SESSION, "video_id")
         .agg(
-            first["event_ts"].alias("started_at"),
-            last["event_ts"].alias("ended_at"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
             F.count("*").alias("events"),
-            F.count_distinct("video_id").alias("videos"),
             F.count_if(is_completion()).alias("completions"),
             total("bytes_read").alias("bytes_read"),
-            first["video_id"].alias("first_video_id"),
-            last["video_id"].alias("last_video_id"),
         )
     )
+    first, last = F.min(F.struct("first_ts", "video_id")), F.max(F.struct("last_ts", "video_id"))
+    return per_video.groupBy(*SESSION).agg(
+        first["first_ts"].alias("started_at"),
+        last["last_ts"].alias("ended_at"),
+        F.sum("events").alias("events"),
+        F.count("*").alias("videos"),
+        F.sum("completions").alias("completions"),
+        F.sum("bytes_read").alias("bytes_read"),
+        first["video_id"].alias("first_video_id"),
+        last["video_id"].alias("last_video_id"),
+    )
 
 
 def transition_counts(history: DataFrame) -> DataFrame:
-    """How often one video is the next that a session starts after another."""
+    """How often one video is the next that a session starts after another.
+
+    Repeats of a start are neighbours with the same video, so they make no transition.
+    """
     starts = history.where(is_start() & has_session()).select(*SESSION, "event_ts", "video_id")
     walked = scan_in_order(
-        starts.distinct(),
+        starts,
         SESSION,
         order=["event_ts", "video_id"],
         scans={"to_video_id": following(F.col("video_id"))},
-        key_source=starts,
+        repeats_matter=False,
     )
     return (
         walked.where(F.col("video_id") != F.col("to_video_id"))

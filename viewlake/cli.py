@@ -13,7 +13,9 @@ from viewlake.messages.watch import ACCEPTED_VERSIONS
 from viewlake.plans.registry import all_jobs
 from viewlake.session import build_session
 from viewlake.sources.logs import read_archive, stream_archive, stream_kafka
+from viewlake.storage.buckets import sized_for
 from viewlake.storage.declarations import (
+    REGISTRY,
     VIDEO_QUARANTINE,
     VIDEO_STATE,
     WATCH_HISTORY,
@@ -40,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _administer(args: Namespace) -> None:
-    _report(run_command(_warehouse(args), args.command, args.table), args.output)
+    registry = [sized_for(spec, args.video_gigabytes * 2**30) for spec in REGISTRY]
+    _report(run_command(_warehouse(args), args.command, args.table, registry=registry), args.output)
 
 
 def _ingest_watches(args: Namespace) -> None:
@@ -129,16 +132,19 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, handler: Callable[[Namespace], None], summary: str = "") -> ArgumentParser:
         command = commands.add_parser(name, help=summary or handler.__doc__)
-        command.set_defaults(handler=handler, table=None)
+        command.set_defaults(handler=handler, table=None, iceberg_catalog=None, video_gigabytes=2)
         return command
 
     for name, summary in COMMAND_HELP.items():
-        command = _with_output(_with_warehouse(add(name, _administer, summary)))
+        command = add(name, _administer, summary)
+        _with_output(_with_iceberg(_with_warehouse(command)))
         if name in TABLE_COMMANDS:
             command.add_argument("table", help="namespace.table")
+        elif name == "create-tables":
+            command.add_argument("--video-gigabytes", type=int, help="expected video table size")
 
     command = _with_warehouse(add("ingest-watches", _ingest_watches), WATCH_HISTORY.name)
-    _with_versions(_with_source(command, "watch-events", "history-writer"))
+    _with_versions(_with_source(_with_iceberg(command), "watch-events", "history-writer"))
 
     command = _with_warehouse(add("sync-videos", _sync_videos), VIDEO_STATE.name)
     _with_source(command, "video-events", "index-writer")
@@ -148,7 +154,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--index", default="videos", help="name of the search index")
     command.add_argument("--folder", required=True, help="gets one subfolder per batch")
 
-    command = _with_warehouse(add("backfill", _backfill), WATCH_HISTORY.name)
+    command = _with_iceberg(_with_warehouse(add("backfill", _backfill), WATCH_HISTORY.name))
     command.add_argument("--archive", required=True, help="Parquet file or folder of messages")
 
     _with_versions(_with_warehouse(add("redrive", _redrive), WATCH_HISTORY.name))
@@ -163,12 +169,16 @@ def _parser() -> ArgumentParser:
 def _with_warehouse(command: ArgumentParser, table: str | None = None) -> ArgumentParser:
     command.add_argument("--warehouse", required=True, help="folder of tables and checkpoints")
     command.add_argument("--prefix", default="", help="prefix of the warehouse's namespaces")
-    command.add_argument("--iceberg-catalog", help="use the Iceberg tables of this catalog")
     if table is not None:
         command.add_argument("--table", default=table, help="the target table")
     return command
 
 
+def _with_iceberg(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--iceberg-catalog", help="use the Iceberg tables of this catalog")
+    return command
+
+
 def _with_source(command: ArgumentParser, topic: str, group: str) -> ArgumentParser:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--brokers", help="Kafka bootstrap servers")

@@ -34,13 +34,17 @@ def deduplicate(history: DataFrame) -> DataFrame:
 def append_unseen(history: ParquetTable, events: DataFrame) -> None:
     """Append the events that the table lacks, each once.
 
-    Copies of an event share its day, so only the days of the given events are searched.
+    Copies of an event share its day, so only the days of the given events are searched. They are
+    first narrowed to the copies: a batch that is small enough to broadcast shuffles no stored row.
     """
     with history.lock():
         fresh = deduplicate(events)
-        stored = history.read(history.partitions_of(events))
-        same_event = [fresh[name].eqNullSafe(stored[name]) for name in EVENT_COLUMNS]
-        history.append(fresh.join(stored, same_event, "left_anti"))
+        if days := history.partitions_of(events) & history.partitions():
+            event = F.struct(*EVENT_COLUMNS).alias("event")
+            stored = history.read(days).select(event)
+            copies = lookup(stored, events.select(event).distinct(), "event", "left_semi")
+            fresh = fresh.select("*", event).join(copies.distinct(), "event", "left_anti")
+        history.append(fresh)
 
 
 def purge_videos(history: ParquetTable, videos: DataFrame) -> DataFrame:

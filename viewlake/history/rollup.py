@@ -5,7 +5,7 @@ day and video. Merged events keep their log position there, which is how a messa
 a second time is recognised.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.events import event_day
@@ -35,7 +35,7 @@ def build_summary(history: DataFrame, summary: ParquetTable, ledger: ParquetTabl
         F.count("*").alias("events"), F.sum("bytes_read").alias("bytes_read")
     )
     ledger.replace(entries)
-    summary.replace(_summarise(ledger.read()))
+    summary.replace(_summarise(ledger.read(), viewers=F.count("*")))
 
 
 def merge_into_summary(events: DataFrame, summary: ParquetTable, ledger: ParquetTable) -> None:
@@ -48,16 +48,16 @@ def merge_into_summary(events: DataFrame, summary: ParquetTable, ledger: Parquet
         days = ledger.partitions_of(entries)
         unseen = entries.join(ledger.read(days), POSITION, "left_anti")
         ledger.append(unseen.withColumn("events", F.lit(1)))
-        summary.replace(_summarise(ledger.read(days)), days)
+        summary.replace(_summarise(ledger.read(days), viewers=F.count_distinct("user_id")), days)
 
 
-def _summarise(entries: DataFrame) -> DataFrame:
+def _summarise(entries: DataFrame, viewers: Column) -> DataFrame:
     """``merge_action`` says what merges have done to a row since the summary was built."""
     merged = F.col("log_offset").isNotNull()
     action = F.when(F.bool_and(merged), "inserted").when(F.bool_or(merged), "updated")
     return entries.groupBy("event_day", "video_id").agg(
         F.sum("events").alias("events"),
-        F.count_distinct("user_id").alias("viewers"),
+        viewers.alias("viewers"),
         total("bytes_read").alias("bytes_read"),
         action.otherwise("unchanged").alias("merge_action"),
     )

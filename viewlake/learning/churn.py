@@ -9,6 +9,7 @@ from viewlake.functions.events import event_day
 from viewlake.functions.numbers import floor_div, total
 from viewlake.functions.times import DAY, MICROSECOND, instant, seconds_between, within
 from viewlake.learning.classifier import train_and_score
+from viewlake.storage.scratch import checkpointed
 
 FEATURES = ["log_active_days", "log_earlier_days", "log_events", "idle_days"]
 
@@ -21,7 +22,7 @@ def predict_churn(
     The model learns from the same question asked one period earlier, whose answer is known at the
     cutoff. It is saved in ``folder`` with its quality.
     """
-    training = _viewers_at(history, cutoff - period, period)
+    training = checkpointed(_viewers_at(history, cutoff - period, period))
     scored = train_and_score(
         training, _viewers_at(history, cutoff, period), FEATURES, "churned", folder
     )

@@ -20,7 +20,8 @@ def train_and_score(
 ) -> DataFrame:
     """``cases`` with the ``probability`` of the boolean ``outcome``, learned from ``training``.
 
-    The model goes to ``model`` in ``folder``, and its quality on the cases to ``quality``.
+    ``training`` is read twice. The model goes to ``model`` in ``folder``, and its quality on the
+    cases to ``quality``.
     """
     examples = training.select(F.col(outcome).cast("double").alias("label"), *features)
     # One neutral example of each outcome keeps the fit defined when the data lacks one or both.
@@ -29,7 +30,7 @@ def train_and_score(
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(probabilityCol="odds", regParam=1e-4, maxIter=30, tol=1e-5),
     ]
-    model = Pipeline(stages=stages).fit(checkpointed(examples.union(prior)))
+    model = Pipeline(stages=stages).fit(examples.union(prior))
     model.save(f"{folder}/model")
 
     probability = vector_to_array(F.col("odds"))[1].alias("probability")

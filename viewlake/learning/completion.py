@@ -37,7 +37,8 @@ def predict_completions(
     )
     is_past = F.col("started_at") < instant(cutoff)
     outcome = F.when(is_past, F.col("completed_in_time")).otherwise(F.col("completed"))
-    described = _with_features(playbacks.withColumn("completed", outcome), videos, is_past)
+    known = playbacks.withColumn("completed", outcome)
+    described = checkpointed(_with_features(known, videos, is_past))
     scored = train_and_score(
         described.where(is_past), described.where(~is_past), FEATURES, "completed", folder
     )

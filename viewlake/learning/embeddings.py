@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from viewlake.analytics.sessions import adjacent_videos
 from viewlake.operators.ordered import number_by_count
 from viewlake.operators.skew import lookup
+from viewlake.session import task_count
 from viewlake.storage.scratch import checkpointed
 
 
@@ -23,13 +24,13 @@ def embed_videos(
     """
     adjacent = checkpointed(adjacent_videos(history))
     totals = adjacent.groupBy("video_id").agg(F.sum("transitions").alias("transitions"))
-    videos = checkpointed(number_by_count(totals, "video_id", "transitions", "id"))
-    if videos.isEmpty():
+    cells = adjacent.count()
+    if cells == 0:
         return totals.withColumn("embedding", F.array().cast("array<float>"))
 
-    blocks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    videos = checkpointed(number_by_count(totals, "video_id", "transitions", "id"))
     factoriser = ALS(rank=dimensions, regParam=0.05, implicitPrefs=True, alpha=40.0, seed=seed)
-    factoriser.setMaxIter(iterations).setNumBlocks(blocks)
+    factoriser.setMaxIter(iterations).setNumBlocks(task_count(history.sparkSession, cells))
     model = factoriser.fit(_association_matrix(adjacent, videos))
 
     # A video has one vector as a row and one as a column; their sum holds both kinds of closeness.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewlake.operators.skew import lookup
+from viewlake.session import task_count
 from viewlake.storage.scratch import cached, checkpointed, staged
 
 
@@ -19,7 +20,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     node_count = nodes.count() or 1
     # A loop without weight keeps a node among the results when nothing flows into it.
     loops = nodes.select("source", "source", F.lit(0.0))
-    by_source = edges.union(loops).repartition("source").sortWithinPartitions("source")
+    tasks = task_count(edges.sparkSession, edges.count())
+    by_source = edges.union(loops).repartition(tasks, "source").sortWithinPartitions("source")
 
     receiver = F.col("target").alias("source")
     inflow = F.sum(damping * F.col("score") * F.col("weight")).alias("inflow")

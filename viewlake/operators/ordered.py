@@ -81,18 +81,19 @@ def scan_in_order(
     keys: Sequence[str],
     order: Sequence[str],
     scans: Mapping[str, Scan],
-    key_source: DataFrame | None = None,
+    repeats_matter: bool = True,
 ) -> DataFrame:
     """Add one column per scan, computed over each key's rows in ascending ``order``.
 
-    Keys must not be null, and ``order`` should tell all rows of a key apart, because equal rows
-    stay in one slice. Hot keys are counted at once, in ``key_source`` if that is cheaper to read.
+    Keys must not be null; the hot ones are counted at once. Rows that are equal in ``order`` stay
+    in one slice, so unless ``repeats_matter``, the repeated rows of hot keys are dropped first.
     """
-    is_hot = find_hot_keys(rows if key_source is None else key_source, keys)
+    is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return _scan_groups(rows, keys, order, scans)
+    hot_rows = rows.where(is_hot) if repeats_matter else rows.where(is_hot).distinct()
     ordinary = _scan_groups(rows.where(~is_hot), keys, order, scans)
-    return ordinary.unionByName(_scan_slices(rows.where(is_hot), keys, order, scans))
+    return ordinary.unionByName(_scan_slices(hot_rows, keys, order, scans))
 
 
 def number_by_count(rows: DataFrame, key: str, count: str, number: str) -> DataFrame:

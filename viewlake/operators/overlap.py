@@ -1,10 +1,13 @@
-"""An exact set-overlap join that does not pair up the members of the largest groups.
+"""Exact joins of items that share groups, without pairing up the members of giant groups.
 
-It rests on prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006).
-If an item must share ``k`` groups with a partner, then its ``k - 1`` largest groups, its tail, can
-be left out of the search: at least one shared group is still found among the rest, its head. So a
-giant group, such as one session or viewer that touches every video, yields no pairs at all. The
-tails are looked at afterwards, and only for the pairs that they could still lift high enough.
+Input is ``members``: the columns ``item`` and ``group``, without repeats. An item's size is its
+number of groups.
+
+The joins rest on prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins",
+2006). If an item must share ``k`` groups with a partner, then its ``k - 1`` largest groups, its
+tail, can be left out of the search: at least one shared group is still found among the rest, its
+head. So a giant group, such as one session or viewer that touches every video, yields no pairs at
+all. The tails are looked at afterwards, and only for the pairs that they could lift high enough.
 """
 
 from collections.abc import Callable
@@ -14,73 +17,104 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import ceil_div
 from viewlake.operators.skew import lookup
-from viewlake.storage.scratch import checkpointed
+from viewlake.storage.scratch import checkpointed, staged
+
+LeastOverlap = Callable[[Column], Column]
+"""Given an item's size, how many groups it must share with any partner."""
 
 # The members of a larger group are paired block by block, in several tasks.
 BLOCK_MEMBERS = 500
 
 
-def overlapping_pairs(
-    members: DataFrame,
-    least_overlap: Callable[[Column], Column],
-    needed_overlap: Callable[[Column, Column], Column] | None = None,
-    block_members: int = BLOCK_MEMBERS,
-) -> DataFrame:
-    """``a, b, size_a, size_b, shared`` for all pairs of items that share enough groups.
-
-    ``members`` has the columns ``item`` and ``group``, without repeats; an item's size is its
-    number of groups. ``least_overlap(size)`` is how many groups an item must share with any
-    partner. ``needed_overlap(size, size)``, which must be symmetric, may ask more of a pair.
-    Each pair is returned once, in no particular direction.
-    """
-    placed = checkpointed(_heads_and_tails(checkpointed(members), least_overlap))
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    needed = F.greatest(least_overlap(size_a), least_overlap(size_b))
-    if needed_overlap is not None:
-        needed = F.greatest(needed, needed_overlap(size_a, size_b))
-
-    candidates = (
-        _head_pairs(placed.where("in_head"), block_members)
-        .where(needed <= F.least(size_a, size_b))
-        .groupBy("a", "b", "size_a", "size_b", "tail_a")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") + F.col("tail_a") >= needed)
-        .drop("tail_a")
-    )
-    tails = placed.where(~F.col("in_head")).select(F.col("item").alias("a"), "group")
-    shared_in_tail = (
-        candidates.join(tails, "a")
-        .join(placed.select(F.col("item").alias("b"), "group"), ["b", "group"], "left_semi")
-        .select("a", "b", "size_a", "size_b", F.lit(1).alias("shared"))
-    )
-    return (
-        candidates.unionByName(shared_in_tail)
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= needed)
-    )
-
-
-def _heads_and_tails(members: DataFrame, least_overlap: Callable[[Column], Column]) -> DataFrame:
-    """Mark each membership as head or tail. An item's head is its groups of up to ``cut`` members.
+class OverlapSearch:
+    """The memberships, cut into heads and tails for one least overlap."""
+
+    def __init__(self, members: DataFrame, least_overlap: LeastOverlap):
+        group_sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
+        self._least_overlap = least_overlap
+        self._members = checkpointed(lookup(members, group_sizes, "group"))
+        self._items = staged(_cuts(self._members, least_overlap))
+
+    def pairs(
+        self,
+        needed_overlap: Callable[[Column, Column], Column] | None = None,
+        crowd_size: int | None = None,
+        block_members: int = BLOCK_MEMBERS,
+    ) -> DataFrame:
+        """``a, b, size_a, size_b, shared`` for the pairs that share enough groups, each once.
+
+        ``needed_overlap(size, size)``, which must be symmetric, may ask more of a pair than either
+        item does. With ``crowd_size``, the pairs that share only larger groups are left to the
+        caller, who finds them in :meth:`crowd_members`.
+        """
+        size_a, size_b = F.col("size_a"), F.col("size_b")
+        needed = F.greatest(self._least_overlap(size_a), self._least_overlap(size_b))
+        if needed_overlap is not None:
+            needed = F.greatest(needed, needed_overlap(size_a, size_b))
+
+        items = self._items if crowd_size is None else self._cut_below(crowd_size)
+        shared_groups = self._members.where("group_size > 1")
+        placed = shared_groups.join(items, "item")
+        candidates = (
+            _head_pairs(placed.where("group_size <= cut"), block_members)
+            .where(needed <= F.least(size_a, size_b))
+            .groupBy("a", "b", "size_a", "size_b", "tail_a")
+            .agg(F.count("*").alias("shared"))
+            .where(F.col("shared") + F.col("tail_a") >= needed)
+            .drop("tail_a")
+        )
+        tails = placed.where("group_size > cut").selectExpr("item AS a", "group")
+        shared_in_tail = (
+            candidates.join(tails, "a")
+            .join(shared_groups.selectExpr("item AS b", "group"), ["b", "group"], "left_semi")
+            .selectExpr("a", "b", "size_a", "size_b", "1 AS shared")
+        )
+        return (
+            candidates.unionByName(shared_in_tail)
+            .groupBy("a", "b", "size_a", "size_b")
+            .agg(F.sum("shared").alias("shared"))
+            .where(F.col("shared") >= needed)
+        )
+
+    def has_crowds(self, crowd_size: int) -> bool:
+        """Whether any pair could qualify through groups of more than ``crowd_size`` alone."""
+        return not self._items.where(F.col("cut") > crowd_size).isEmpty()
+
+    def crowd_members(self, crowd_size: int) -> DataFrame:
+        """``item, size, group``: those groups, for the items that could qualify through them."""
+        crowded = self._items.where(F.col("cut") > crowd_size)
+        in_crowds = self._members.where(F.col("group_size") > crowd_size)
+        return in_crowds.join(crowded, "item").select("item", "size", "group")
+
+    def _cut_below(self, crowd_size: int) -> DataFrame:
+        crowds = self.crowd_members(crowd_size).groupBy("item").count()
+        return self._items.join(crowds, "item", "left").selectExpr(
+            "item", "size", f"least(cut, {crowd_size}) AS cut", "coalesce(count, tail) AS tail"
+        )
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """``item, partner, size, partner_size, shared``: each pair as seen from either side."""
+    sides = "stack(2, a, b, size_a, size_b, b, a, size_b, size_a)"
+    return pairs.selectExpr(f"{sides} AS (item, partner, size, partner_size)", "shared")
+
+
+def _cuts(members: DataFrame, least_overlap: LeastOverlap) -> DataFrame:
+    """``item, size, cut, tail``: an item's groups of more than ``cut`` members are its tail.
 
     The cut is found on the item's histogram of group sizes, which is short even for a hot item.
     """
-    group_sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
-    sized = lookup(members, group_sizes, "group")
     whole_item = Window.partitionBy("item")
     largest_first = whole_item.orderBy(F.desc("group_size"))
     in_larger_groups = F.sum("count").over(largest_first) - F.col("count")
-    cuts = (
-        sized.groupBy("item", "group_size")
+    return (
+        members.groupBy("item", "group_size")
         .count()
         .withColumns({"size": F.sum("count").over(whole_item), "tail": in_larger_groups})
         .where(least_overlap(F.col("size")).between(F.col("tail") + 1, F.col("size")))
         .groupBy("item", "size")
         .agg(F.min("group_size").alias("cut"), F.max("tail").alias("tail"))
     )
-    return lookup(sized, cuts, "item").withColumn("in_head", F.col("group_size") <= F.col("cut"))
 
 
 def _head_pairs(heads: DataFrame, block_members: int) -> DataFrame:
@@ -94,6 +128,5 @@ def _head_pairs(heads: DataFrame, block_members: int) -> DataFrame:
 
     own_block = side("a", F.pmod(F.xxhash64("item"), blocks))
     every_block = side("b", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-    cut_a, cut_b = F.col("cut_a"), F.col("cut_b")
-    in_order = (cut_a < cut_b) | ((cut_a == cut_b) & (F.col("a") < F.col("b")))
+    in_order = "cut_a < cut_b OR cut_a = cut_b AND a < b"
     return own_block.join(every_block, ["group", "block"]).where(in_order)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.messages.watch import watch_events
 from viewlake.plans.defaults import CLOCK
 from viewlake.sources.datasets import Dataset
+from viewlake.storage.buckets import sized_for
 from viewlake.storage.warehouse import Warehouse
 from viewlake.streaming import live_playbacks, live_sessions, live_totals
 
+_USUAL_EVENTS_PER_VIEWER = 40
+
 
 def stream_video_windows(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Keep each video's events, starts and bytes per hour, with a new hour every thirty minutes."""
@@ -33,8 +36,10 @@ def stream_enriched_watches(
 def stream_viewer_state(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Keep one profile per viewer, started from the stored history."""
     events, warehouse, checkpoint = _live_events(spark, data_dir, clock)
-    profiles = warehouse.create(live_totals.VIEWER_PROFILES)
-    live_totals.seed_viewer_profiles(profiles, Dataset(spark, data_dir).read("watch_history"))
+    data = Dataset(spark, data_dir)
+    expected_bytes = data.stored_bytes("watch_history") // _USUAL_EVENTS_PER_VIEWER
+    profiles = warehouse.create(sized_for(live_totals.VIEWER_PROFILES, expected_bytes))
+    live_totals.seed_viewer_profiles(profiles, data.read("watch_history"))
     live_totals.track_viewer_profiles(events, profiles, checkpoint).awaitTermination()
     return profiles.read().drop("bucket")
 

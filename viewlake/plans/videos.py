@@ -13,6 +13,7 @@ from viewlake.messages.watch import watch_events
 from viewlake.plans.defaults import CLOCK, HISTORY_END, INDEX_WRITER
 from viewlake.sources.datasets import SCHEMAS, Dataset
 from viewlake.sources.logs import stream_archive
+from viewlake.storage.buckets import sized_for
 from viewlake.storage.declarations import VIDEO_QUARANTINE, VIDEO_STATE
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.warehouse import Warehouse
@@ -163,6 +164,6 @@ def _index_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def _copy_of_index(data: Dataset) -> tuple[Warehouse, ParquetTable, ParquetTable]:
     warehouse = Warehouse.scratch(data.spark)
-    videos = warehouse.create(VIDEO_STATE)
+    videos = warehouse.create(sized_for(VIDEO_STATE, data.stored_bytes("video_index")))
     state.seed_state(videos, data.read("video_index"))
     return warehouse, videos, warehouse.create(VIDEO_QUARANTINE)

@@ -1,7 +1,8 @@
-"""The Spark session: the settings that the jobs depend on, and running actions side by side."""
+"""The Spark session: the settings that the jobs depend on, and how work is spread over it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,6 +33,8 @@ LOCAL_TUNING_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 5_000_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -53,12 +56,38 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.app.name": "viewlake",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression slows plan building severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return configure(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks to give rows whose partitions adaptive execution cannot size.
+
+    That is one per core, but fewer if they would be nearly empty and more if they would be huge.
+    """
+    at_least, at_most = rows // _MAX_TASK_ROWS + 1, rows // _MIN_TASK_ROWS + 1
+    return max(at_least, min(at_most, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Session settings that hold for one block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions side by side, so that no core waits for one's last task.
 

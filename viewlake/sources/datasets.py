@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.session import configure
 from viewlake.sources.logs import MESSAGE_SCHEMA, read_archive, stream_archive
+from viewlake.storage.files import Folder
 
 SCHEMAS = {
     "watch_log": MESSAGE_SCHEMA,
@@ -52,5 +53,8 @@ class Dataset:
     def stream(self, log_name: str) -> DataFrame:
         return stream_archive(self.spark, self._path(log_name))
 
+    def stored_bytes(self, name: str) -> int:
+        return Folder(self.spark, self._path(name)).total_bytes()
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

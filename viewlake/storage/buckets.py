@@ -1,0 +1,31 @@
+"""Keyed tables are partitioned by a hash of their key, so that a merge rewrites only the buckets
+that it touches. The number of buckets is fixed when a table is created."""
+
+import math
+from dataclasses import replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from viewlake.storage.tables import DEFAULT_TARGET_FILE_BYTES, Table, TableSpec
+
+BUCKETS_PROPERTY = "viewlake.buckets"
+DEFAULT_BUCKETING = {BUCKETS_PROPERTY: "16"}
+
+# Each rewritten bucket costs one call to the catalog. A large bucket is written by several tasks.
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 4096
+
+
+def sized_for(spec: TableSpec, expected_bytes: int) -> TableSpec:
+    """The declaration with about one file's worth of data per bucket, if it has buckets."""
+    if BUCKETS_PROPERTY not in spec.properties:
+        return spec
+    files = math.ceil(expected_bytes / DEFAULT_TARGET_FILE_BYTES)
+    buckets = min(max(files, _MIN_BUCKETS), _MAX_BUCKETS)
+    return replace(spec, properties={**spec.properties, BUCKETS_PROPERTY: str(buckets)})
+
+
+def bucket_of(table: Table, key: str) -> Column:
+    """The bucket of a keyed table that holds a row's key."""
+    buckets = int(table.properties()[BUCKETS_PROPERTY])
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -1,24 +1,16 @@
 """The tables that the two consumers write. Derived tables are declared beside their jobs."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.sources.logs import MESSAGE_SCHEMA
+from viewlake.storage.buckets import DEFAULT_BUCKETING
 from viewlake.storage.tables import (
     DEFAULT_MAX_SNAPSHOT_AGE_MS,
     DEFAULT_TARGET_FILE_BYTES,
     MAX_SNAPSHOT_AGE_PROPERTY,
     TARGET_FILE_BYTES_PROPERTY,
-    Table,
     TableSpec,
 )
 
-# A keyed table is partitioned by a hash of its key, and a merge rewrites only the buckets that it
-# touches. The number is fixed when the table is created; it does not limit parallelism.
-BUCKETS_PROPERTY = "viewlake.buckets"
-DEFAULT_BUCKETING = {BUCKETS_PROPERTY: "16"}
-
 WATCH_HISTORY = TableSpec(
     "analytics.watch_history",
     f"{SCHEMAS['watch_history']}, event_day date",
@@ -46,9 +38,3 @@ WATCH_QUARANTINE = TableSpec("ingest.watch_quarantine", f"{MESSAGE_SCHEMA}, reas
 VIDEO_QUARANTINE = TableSpec("ingest.video_quarantine", f"{MESSAGE_SCHEMA}, reason string")
 
 REGISTRY = (WATCH_HISTORY, VIDEOS, VIDEO_STATE, WATCH_QUARANTINE, VIDEO_QUARANTINE)
-
-
-def bucket_of(table: Table, key: str) -> Column:
-    """The bucket of a keyed table that holds a row's key."""
-    buckets = int(table.properties()[BUCKETS_PROPERTY])
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -46,6 +46,10 @@ class Folder:
         path = self._to_path(self._folder, name)
         return self._system.getFileStatus(path).getLen() if self._system.isFile(path) else None
 
+    def total_bytes(self) -> int:
+        """The size of all files at or below the path."""
+        return self._system.getContentSummary(self._folder).getLength()
+
     def touch(self, name: str) -> None:
         """Write an empty file, or renew its modification time."""
         self._system.create(self._to_path(self._folder, name)).close()

@@ -81,14 +81,14 @@ def _complete(starts: DataFrame, ends: DataFrame, max_wait: timedelta) -> DataFr
     Walking each playback's events backwards avoids pairing every start with every completion.
     """
     backwards = -F.unix_micros(F.coalesce("started_at", "event_ts"))
-    timeline = starts.unionByName(ends.distinct(), allowMissingColumns=True)
+    timeline = starts.unionByName(ends, allowMissingColumns=True)
     walked = scan_in_order(
         timeline.withColumn("backwards", backwards),
         keys=_KEYS,
         # A completion has no position, so it is met before the starts of the same instant.
         order=["backwards", *POSITION],
         scans={"next_end": running_min(F.col("event_ts"))},
-        key_source=starts.unionByName(ends, allowMissingColumns=True),
+        repeats_matter=False,
     )
     in_time = F.when(F.col("next_end") <= shifted("started_at", max_wait), F.col("next_end"))
     return walked.where(F.col("started_at").isNotNull()).withColumn(

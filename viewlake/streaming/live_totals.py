@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.functions.events import is_completion, is_start
 from viewlake.functions.numbers import total
 from viewlake.functions.times import utc_day
-from viewlake.storage.declarations import DEFAULT_BUCKETING, bucket_of
+from viewlake.storage.buckets import DEFAULT_BUCKETING, bucket_of
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.tables import TableSpec
 from viewlake.streaming.batches import start_stream

@@ -1,7 +1,5 @@
 """Streams that watch over ingestion: what was read, what became of it, and when to worry."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +8,11 @@ from viewlake.functions.numbers import total
 from viewlake.functions.times import utc_day, utc_hour
 from viewlake.messages.video import check_video_messages, is_upsert
 from viewlake.messages.watch import WATCH_REASONS, check_watch_messages
+from viewlake.session import settings
 from viewlake.sources.logs import pool_logs
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.tables import Table, TableSpec
-from viewlake.streaming.batches import BatchWriter, start_stream
+from viewlake.streaming.batches import start_stream
 
 LOG_TOTALS = TableSpec(
     "ingest.log_totals",
@@ -36,6 +35,8 @@ REJECT_ALERTS = TableSpec(
     top_reason string, alert boolean""",
 )
 
+_STATE_STORES = 2
+
 
 def track_log_totals(
     logs: DataFrame, totals: ParquetTable, checkpoint: str, *, interval: str | None = None
@@ -51,7 +52,7 @@ def track_log_totals(
         F.count_if(F.col("msg_value").isNull()).alias("null_values"),
         total(F.octet_length("msg_value")).alias("value_bytes"),
     )
-    return start_stream(running, _upserting(totals, keys), checkpoint, interval, "update")
+    return _start_upserting(running, totals, keys, checkpoint, interval)
 
 
 def track_reject_alerts(
@@ -87,7 +88,7 @@ def track_reject_alerts(
         top_reason.alias("top_reason"),
         ((F.col("rejected") >= min_rejected) & (rate > max_reject_rate)).alias("alert"),
     )
-    return start_stream(figures, _upserting(alerts, ["hour_start"]), checkpoint, interval, "update")
+    return _start_upserting(figures, alerts, ["hour_start"], checkpoint, interval)
 
 
 def track_outcomes(
@@ -155,8 +156,17 @@ def progress_totals(progress: DataFrame) -> DataFrame:
     )
 
 
-def _upserting(table: ParquetTable, keys: Sequence[str]) -> BatchWriter:
+def _start_upserting(
+    totals: DataFrame, table: ParquetTable, keys: list[str], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate that has few keys."""
+
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, list(keys), "left_anti").unionByName(changed)
+        return stored.join(changed, keys, "left_anti").unionByName(changed)
+
+    def write_batch(changed: DataFrame, _batch_name: str) -> None:
+        table.merge(changed, upsert)
 
-    return lambda changed, _batch_name: table.merge(changed, upsert)
+    # A stream keeps one state store for each shuffle partition that it was first started with.
+    with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": _STATE_STORES}):
+        return start_stream(totals, write_batch, checkpoint, interval, "update")

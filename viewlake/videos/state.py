@@ -17,7 +17,7 @@ from viewlake.operators.ranking import first_per_key
 from viewlake.session import run_together
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.sources.logs import POSITION
-from viewlake.storage.declarations import bucket_of
+from viewlake.storage.buckets import bucket_of
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.scratch import cached, checkpointed
 from viewlake.storage.tables import Table, TableSpec
