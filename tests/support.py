@@ -25,6 +25,7 @@ def start_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -6,7 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.samples import ABSENT, NOW, Inbox, log, log_rows, video
 from tests.support import Crash, crashing, tuples
@@ -91,7 +91,10 @@ def bulk_actions(folder: Path) -> dict[str, dict | None]:
 def test_bulk_files_keep_each_document_with_its_action(spark, tmp_path):
     title = 'é😀 "quoted"\r\n{"delete":{"_index":\u2028'
     values = [video(id=f"v{n}", title=title, size_bytes=None) for n in range(9)] + [delete("v0")]
-    export_changes(video_changes(log(spark, values)), "clips", str(tmp_path), NOW, 2)
+    changes, folder = video_changes(log(spark, values)), str(tmp_path / "bulk")
+    export_changes(changes, "clips", folder, NOW, actions_per_file=2)
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_changes(changes, "clips", folder, NOW)
 
     actions = bulk_actions(tmp_path)
     assert actions.pop("v0") is None and len(actions) == 8

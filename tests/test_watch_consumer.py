@@ -5,9 +5,9 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
-from tests.samples import NOW, Inbox, event, events, log, watch
+from tests.samples import NOW, SENT, Inbox, event, events, log, watch
 from tests.support import Crash, assert_same_rows, crashing, sql_tuples, tuples
 from viewlake.history import rollup
 from viewlake.history.loading import backfill, redrive
@@ -16,6 +16,8 @@ from viewlake.messages.delivery import quarantine_report
 from viewlake.messages.watch import watch_events
 from viewlake.plans.ingestion import bounded_micro_batches
 from viewlake.plans.statements import statement
+from viewlake.sources.literals import literal_rows
+from viewlake.sources.logs import from_kafka_records, stream_backlog
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.tables import MissingTableError
 from viewlake.streaming import watch_ingest
@@ -130,6 +132,23 @@ def test_no_batch_of_a_backlog_exceeds_the_bound(spark, odd_data):
     assert batches >= 3 and 0 < largest_batch <= 250
 
 
+def test_a_backlog_whose_cutting_failed_is_cut_again(spark, warehouse, history, quarantine):
+    backlog, folder = log(spark, [watch()] * 3), warehouse.folder("segments")
+    with pytest.raises(PySparkException):
+        stream_backlog(backlog.repartition(2).selectExpr("*", "1 div log_offset"), folder, 10)
+    for _ in range(2):
+        messages, checkpoint = stream_backlog(backlog, folder, 10), warehouse.checkpoint("writer")
+        ingest_watch_events(messages, history, quarantine, checkpoint).awaitTermination()
+        assert users(history) == ["u1"] * 3
+
+
+def test_kafka_records_take_the_message_schema(spark):
+    columns = """key binary, value binary, topic string, partition int, offset bigint,
+        timestamp timestamp, timestampType int"""
+    records = literal_rows(spark, [(None, watch(), "topic", 0, 0, SENT, 0)], columns)
+    assert_same_rows(from_kafka_records(records), log(spark, [watch()]))
+
+
 def test_a_redrive_recovers_each_message_once(spark, history, quarantine):
     messages = log(spark, [watch(version="1.1", device="tv"), watch(version="1.1", user_id="")])
     for _ in range(2):

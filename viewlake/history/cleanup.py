@@ -38,8 +38,8 @@ def append_unseen(history: ParquetTable, events: DataFrame) -> None:
     first narrowed to the copies: a batch that is small enough to broadcast shuffles no stored row.
     """
     with history.lock():
-        fresh = deduplicate(events)
-        if days := history.partitions_of(events) & history.partitions():
+        fresh, stored_days = deduplicate(events), history.partitions()
+        if stored_days and (days := stored_days & history.partitions_of(events)):
             event = F.struct(*EVENT_COLUMNS).alias("event")
             stored = history.read(days).select(event)
             copies = lookup(stored, events.select(event).distinct(), "event", "left_semi")

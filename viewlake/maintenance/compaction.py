@@ -62,15 +62,18 @@ def compact(
 
 
 def _prepare_wave(table: ParquetTable, allowances: dict[str, int]) -> Rewrite:
-    """Give each partition as many tasks as it may have files, and deal its rows out among them."""
+    """Number the files that the partitions may have, and deal each one's rows out among its own."""
     counts = list(allowances.values())
     index = _partition_index(table, list(allowances))
-    task_count, task_end = _numbers(counts)[index], _numbers(accumulate(counts))[index]
+    file_count, file_end = _numbers(counts)[index], _numbers(accumulate(counts))[index]
     run = F.xxhash64("_metadata.file_size", floor_div(F.col("_metadata.row_index"), _RUN_ROWS))
-    task = (task_end - 1 - F.pmod(run, task_count)).cast("int")
+    file_no = (file_end - 1 - F.pmod(run, file_count)).cast("int")
+    # A partition that needs only one file may be tiny, so such files can share a task.
+    full_files = sum(counts) - len(counts)
+    tasks = min(sum(counts), full_files + table.spark.sparkContext.defaultParallelism)
 
     def regroup(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_task", task).repartitionById(sum(counts), "_task").drop("_task")
+        return rows.withColumn("_file", file_no).repartitionById(tasks, "_file").drop("_file")
 
     return table.prepare_rewrite(allowances.keys(), regroup)
 

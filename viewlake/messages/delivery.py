@@ -1,7 +1,7 @@
 """Sending checked messages their two ways: on to a table, or into quarantine."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,14 +14,20 @@ from viewlake.storage.tables import Table
 logger = logging.getLogger(__name__)
 
 
-def deliver(checked: DataFrame, store: Callable[[DataFrame], None], quarantine: Table) -> None:
+def deliver(
+    checked: DataFrame,
+    store: Callable[[DataFrame], None],
+    quarantine: Table,
+    also: Sequence[Callable[[], None]] = (),
+) -> None:
     """Store the accepted messages and quarantine the others, parsing each only once.
 
     A side without rows is not written at all, so that it leaves no empty file or snapshot.
+    ``also`` holds further writes that read the checked messages.
     """
     with cached(checked):
         passes, rejects = checked.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
-        writes = []
+        writes = list(also)
         if passes:
             writes.append(lambda: store(accepted(checked)))
         if rejects:

@@ -22,19 +22,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_HASH_BUCKETS})"
-    row_count, large_buckets = (
-        rows.groupBy(F.expr(bucket).alias("bucket"))
-        .count()
-        .selectExpr(
-            "sum(count)", f"collect_list(struct(bucket, count)) FILTER (WHERE count >= {threshold})"
-        )
-        .first()
-    )
-    hot = [
-        str(number)
-        for number, count in large_buckets
-        if count * _HASH_BUCKETS >= row_count * _TIMES_THE_MEAN
-    ]
+    large = dict(rows.groupBy(F.expr(bucket)).count().where(f"count >= {threshold}").collect())
+    # In a huge table every bucket is large, and only those that stand out hold a hot key.
+    mean = sum(large.values()) / _HASH_BUCKETS
+    hot = [str(number) for number, count in large.items() if count >= _TIMES_THE_MEAN * mean]
     return F.expr(f"{bucket} IN ({', '.join(hot)})") if hot else None
 
 

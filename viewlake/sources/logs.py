@@ -15,6 +15,7 @@ POSITION = ["log_partition", "log_offset"]
 
 _MAX_SEGMENT_MESSAGES = 1_000_000
 _MIN_SEGMENTS_PER_BATCH = 8
+_COMPLETE_MARKER = "_COMPLETE"
 # Spark does not read a file in smaller pieces than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -45,13 +46,17 @@ def stream_backlog(messages: DataFrame, folder: str, max_messages: int) -> DataF
     """A backlog as a stream whose batches hold at most ``max_messages``.
 
     A file stream never splits a file between batches, so the backlog is first cut into small
-    segments in ``folder``. A restart finds the folder and streams the same segments.
+    segments in ``folder``. A restart streams the same segments if they were all written.
     """
     if max_messages < 1:
         raise ValueError("max_messages must be positive")
     segment = min(_MAX_SEGMENT_MESSAGES, max(1, max_messages // _MIN_SEGMENTS_PER_BATCH))
-    messages.write.mode("ignore").option("maxRecordsPerFile", segment).parquet(folder)
-    return stream_archive(messages.sparkSession, folder, max_files=max_messages // segment)
+    attempts = Folder(messages.sparkSession, folder)
+    if (segments := attempts.subfolder_with(_COMPLETE_MARKER)) is None:
+        segments = attempts.new_subfolder()
+        messages.write.option("maxRecordsPerFile", segment).parquet(segments.path)
+        segments.touch(_COMPLETE_MARKER)
+    return stream_archive(messages.sparkSession, segments.path, max_files=max_messages // segment)
 
 
 def kafka_options(brokers: str, topic: str, max_messages: int | None = None) -> dict[str, str]:

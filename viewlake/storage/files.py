@@ -27,6 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._to_path(path)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -41,6 +42,17 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._to_path(self._folder, name))
 
+    def subfolder_with(self, marker: str) -> "Folder | None":
+        """Of the subfolders that attempts at one write have left, the one that was completed."""
+        for name in self.entries():
+            if self.holds(f"{name}/{marker}"):
+                return Folder(self._spark, f"{self.path}/{name}")
+        return None
+
+    def new_subfolder(self) -> "Folder":
+        """A subfolder that does not exist yet."""
+        return Folder(self._spark, f"{self.path}/{uuid4().hex}")
+
     def file_bytes(self, name: str) -> int | None:
         """The size of a file; None if there is no file of that name."""
         path = self._to_path(self._folder, name)

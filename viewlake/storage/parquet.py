@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +97,7 @@ class ParquetTable(Table):
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, by default of the whole table."""
         with self.lock():
-            version = self._new_version()
+            version = self._versions().new_subfolder()
             replaced = self.partitions() if partitions is None else partitions
             self._write_version(self.arranged(rows), version, replaced)
             self._publish(version)
@@ -117,14 +116,15 @@ class ParquetTable(Table):
         the same ``write_id`` before any other change is not applied twice: if its files were
         complete, the repeat only publishes them, finishing what a crash may have interrupted.
         """
+        attempts = self._versions(write_id)
         with self.lock():
-            version = self._ready_version(write_id) if write_id else None
+            version = attempts.subfolder_with(_READY_MARKER) if write_id else None
             if version is None:
                 with cached(changes):
                     touched = self.partitions_of(changes) | (set(also) & self.partitions())
                     if not touched:
                         return
-                    version = self._new_version(write_id)
+                    version = attempts.new_subfolder()
                     merged = combine(self.read(touched), changes)
                     self._write_version(self.arranged(merged), version, touched)
                 version.touch(_READY_MARKER)
@@ -140,8 +140,9 @@ class ParquetTable(Table):
         """
         with self.lock():
             chosen = self._file_names(partitions)
-        rewrite = Rewrite(frozenset(partitions), chosen, transform, self._new_version())
-        self._write_version(self._transformed(rewrite, chosen), rewrite.version, partitions)
+        version = self._versions().new_subfolder()
+        rewrite = Rewrite(frozenset(partitions), chosen, transform, version)
+        self._write_version(self._transformed(rewrite, chosen), version, partitions)
         return rewrite
 
     def commit_rewrite(self, rewrite: "Rewrite") -> None:
@@ -170,16 +171,9 @@ class ParquetTable(Table):
         rows = self.read(rewrite.partitions).where(f"_metadata.file_name IN {quoted_list(files)}")
         return rewrite.transform(rows)
 
-    def _new_version(self, write_id: str | None = None) -> Folder:
-        parts = [self.location, VERSIONS_FOLDER, write_id, uuid4().hex]
-        return Folder(self.spark, "/".join(part for part in parts if part))
-
-    def _ready_version(self, write_id: str) -> Folder | None:
-        attempts = Folder(self.spark, f"{self.location}/{VERSIONS_FOLDER}/{write_id}")
-        for attempt in attempts.entries():
-            if attempts.holds(f"{attempt}/{_READY_MARKER}"):
-                return Folder(self.spark, f"{attempts.path}/{attempt}")
-        return None
+    def _versions(self, write_id: str | None = None) -> Folder:
+        path = f"{self.location}/{VERSIONS_FOLDER}"
+        return Folder(self.spark, f"{path}/{write_id}" if write_id else path)
 
     def _write_version(self, rows: DataFrame, version: Folder, replaced: Collection[str]) -> None:
         """Write rows to a version, and an empty file for each replaced partition that has none."""

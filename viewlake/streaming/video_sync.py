@@ -55,6 +55,7 @@ def export_videos(
     """
 
     def write_batch(changes: DataFrame, batch_name: str) -> None:
-        export_changes(changes, index_name, f"{folder}/{batch_name}", clock)
+        if not changes.isEmpty():
+            export_changes(changes, index_name, f"{folder}/{batch_name}", clock, mode="append")
 
     return start_stream(video_changes(messages), write_batch, checkpoint, interval)

@@ -5,6 +5,7 @@ There is no watermark. However late an event is, it is stored in the partition o
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,6 @@ from viewlake.history.cleanup import append_unseen
 from viewlake.messages.delivery import deliver
 from viewlake.messages.watch import ACCEPTED_VERSIONS, check_watch_messages
 from viewlake.storage.parquet import ParquetTable
-from viewlake.storage.scratch import cached
 from viewlake.storage.tables import Table
 from viewlake.streaming.batches import start_stream
 from viewlake.streaming.monitoring import record_progress
@@ -41,10 +41,8 @@ def ingest_watch_events(
     quarantine.require()
 
     def write_batch(checked: DataFrame, batch_name: str) -> None:
-        with cached(checked):
-            deliver(checked, history.append, quarantine)
-            if progress is not None:
-                record_progress(checked, batch_name, progress)
+        also = [partial(record_progress, checked, batch_name, progress)] if progress else []
+        deliver(checked, history.append, quarantine, also)
 
     checked_messages = check_watch_messages(messages, clock, versions, optional_keys)
     return start_stream(checked_messages, write_batch, checkpoint, interval)

@@ -5,7 +5,7 @@ An action and its document are written as one row, so they can never end up in d
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import iso_text, now
@@ -24,21 +24,25 @@ def export_changes(
     folder: str,
     clock: datetime | None = None,
     actions_per_file: int = ACTIONS_PER_FILE,
+    mode: str = "errorifexists",
 ) -> None:
-    """Write each video's deciding change as an index or delete action, to new files."""
+    """Write each video's deciding change as an index or delete action.
+
+    By default the folder must be new, so that no stale action is sent along with these.
+    """
     document = F.struct(*DOCUMENT_FIELDS, iso_text(now(clock)).alias("indexed_at"))
     entry = F.when(is_upsert(), _entry("index", index_name, document)).otherwise(
         _entry("delete", index_name)
     )
-    _write(deciding_changes(changes).select(entry), folder, actions_per_file)
+    _writer(deciding_changes(changes).select(entry), actions_per_file).mode(mode).text(folder)
 
 
 def export_updates(
     fields: DataFrame, index_name: str, folder: str, actions_per_file: int = ACTIONS_PER_FILE
 ) -> None:
-    """Write a partial update per ``video_id``, setting all other columns, to new files."""
+    """Write a partial update per ``video_id``, setting all other columns, to a new folder."""
     document = F.struct(F.struct(*fields.drop("video_id").columns).alias("doc"))
-    _write(fields.select(_entry("update", index_name, document)), folder, actions_per_file)
+    _writer(fields.select(_entry("update", index_name, document)), actions_per_file).text(folder)
 
 
 def read_bulk_files(spark: SparkSession, folder: str, document_schema: str) -> DataFrame:
@@ -74,5 +78,5 @@ def _entry(action: str, index_name: str, document: Column | None = None) -> Colu
     return F.concat_ws("\n", header, F.to_json(document, {"ignoreNullFields": "false"}))
 
 
-def _write(entries: DataFrame, folder: str, actions_per_file: int) -> None:
-    entries.write.mode("append").option("maxRecordsPerFile", actions_per_file).text(folder)
+def _writer(entries: DataFrame, actions_per_file: int) -> DataFrameWriter:
+    return entries.write.option("maxRecordsPerFile", actions_per_file)
