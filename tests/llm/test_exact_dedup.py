@@ -15,7 +15,7 @@ from viewlake.sources.literals import literal_rows
 @pytest.mark.parametrize("filter_words", [MAX_WORDS, 1], ids=["roomy filter", "full filter"])
 def test_groups_of_every_size_equal_brute_force(spark, filter_words):
     texts = [f"text {size}" for size in (*range(1, 20), 256, 257) for _ in range(size)]
-    texts += [*ODD_TEXTS, "One", "one ", "long " * 200_000, "long " * 200_000, *map(str, range(500))]
+    texts += [*ODD_TEXTS, "One", "one ", *2 * ["long " * 200_000], *map(str, range(500))]
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):
         groups[sha256((text or "").encode()).hexdigest()].append(doc_id)

@@ -84,5 +84,6 @@ def test_odd_rows_get_scores_that_do_not_depend_on_their_neighbours(spark, model
 
 def test_without_usable_labels_nothing_is_rejected(spark):
     docs = documents(spark, ODD_TEXTS)
-    labels = literal_rows(spark, [(None, 0), (1, None), (2, 7), (99, 0)], "doc_id long, quality int")
+    unusable = [(None, 0), (1, None), (2, 7), (99, 0)]
+    labels = literal_rows(spark, unusable, "doc_id long, quality int")
     assert set(tuples(score_quality(docs, fit_quality_model(docs, labels)), "score")) == {(0.5,)}

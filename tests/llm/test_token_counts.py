@@ -45,7 +45,8 @@ def assert_same_counts(model: bytes, texts: list[str]) -> None:
 @pytest.mark.parametrize("by_zipf", [True, False], ids=["probabilities", "huge scores"])
 def test_counts_equal_the_tokenizers(by_zipf):
     prose = list(stored_texts("sf0.001").values())
-    assert_same_counts(public_pieces_as_unigrams(by_zipf), [*ODD_TEXTS[1:], *prose, " ".join(prose)])
+    texts = [*ODD_TEXTS[1:], *prose, " ".join(prose)]
+    assert_same_counts(public_pieces_as_unigrams(by_zipf), texts)
 
 
 @pytest.mark.parametrize("alphabet", ["abc", "abc▁"], ids=["within words", "across words"])

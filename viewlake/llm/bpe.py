@@ -7,8 +7,10 @@ A null text counts as empty and has no ids; null ids decode to the empty text. R
 repeated results, and a column that has the name of a result is replaced.
 """
 
+import re
 from base64 import b64decode
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,15 @@ from viewlake.llm.transducer import StreamDecoder, Transducer
 # The split pattern of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits added to Unicode after version 16. To tiktoken they are still other signs.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+
 _IDS_PER_FEED = 4096
 
 
@@ -31,18 +42,26 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         transducer = Transducer(ranks)
-        self._split = regex.compile(pattern).findall
+        newer = re.sub(r"\s*(\w+)", lambda number: chr(int(number[1], 16)), _NEWER_CHARACTERS)
+        self._newer = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])")
+        self._pattern = regex.compile(pattern)
         self._pieces = word_memo(lambda piece: transducer.encode(piece.encode()))
         self._decoder = StreamDecoder({rank: token for token, rank in ranks.items()})
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = self._split(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), "<i4")
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), "<i4")
 
     def decode(self, ids: Sequence[int | None]) -> str:
         feeds = (ids[start : start + _IDS_PER_FEED] for start in range(0, len(ids), _IDS_PER_FEED))
         return "".join([*map(self._decoder.feed, feeds), self._decoder.finish()])
 
+    def _split(self, text: str) -> list[str]:
+        masked, replaced = self._newer.subn("\ufffd", text)
+        pieces = self._pattern.findall(masked, concurrent=False)
+        if not replaced:
+            return pieces
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A ``.tiktoken`` file: on each line a token in base64 and its rank."""

@@ -33,8 +33,8 @@ class DigestIndex:
     shards: list[tuple[str, int, int]]
     digest: Digest
 
-    def first_listed(self, keys: Column) -> Column:
-        """``key, value`` of the first of an array of keys that is in the index; else both null."""
+    def first_listed(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace an array of keys by ``key, value`` of the first that is listed, else by nulls."""
         shards = self.shards
 
         def probe(keys: pa.Array, digests: pa.Array) -> pa.Array:
@@ -47,10 +47,12 @@ class DigestIndex:
             found = [flat_keys.take(hits).take(chosen), values.take(chosen)]
             return pa.StructArray.from_arrays(found, ["key", "value"])
 
-        digests = F.transform(keys, lambda key: self.digest(key))
-        # Otherwise the optimizer would repeat the search for each field that is read.
-        once = F.arrow_udf(probe, "key string, value string").asNondeterministic()
-        return once(keys, digests)
+        digests = F.transform(column, lambda key: self.digest(key)).alias("digests")
+        # The generator keeps the optimizer from moving lambdas into the arguments of the UDF.
+        asked = F.explode(F.array(F.struct(F.col(column).alias("keys"), digests)))
+        search = F.arrow_udf(probe, "key string, value string")
+        found = search(f"{column}.keys", f"{column}.digests")
+        return rows.withColumn(column, asked).withColumn(column, found)
 
 
 def build_index(

@@ -58,7 +58,7 @@ def near_vectors(
     vector = F.col(vector_column)
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col(id_column).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+    digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), vector)) for half in range(2)))
     described = rows.select(
         F.col(id_column).cast("long").alias("id"),
         vector.alias("vector"),
@@ -202,7 +202,7 @@ def _first_meeting(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
 
 
 def _values_and_norms(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of doubles, padded with zeros and scaled by powers of two so that no square overflows."""
+    """Rows of doubles, padded with zeros and scaled by powers of two against overflow."""
     lengths = vectors.value_lengths().to_numpy()
     values = np.zeros((len(vectors), lengths.max()))
     values[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()

@@ -39,7 +39,7 @@ ROOTS = _shortest_vectors()
 
 
 def nearest_point(points: np.ndarray) -> np.ndarray:
-    """The nearest point of E8, which is D8 together with D8 moved by a half, along the last axis."""
+    """The nearest point of E8, which is D8 and D8 moved by a half, along the last axis."""
     whole, half = _nearest_even_sum(points), _nearest_even_sum(points - 0.5) + 0.5
     errors = [np.square(points - nearest).sum(axis=-1, keepdims=True) for nearest in (whole, half)]
     return np.where(errors[0] <= errors[1], whole, half)

@@ -3,7 +3,7 @@
 1. One pass over the texts gives each its signature. Documents with the same set become one.
 2. Bands of the signatures put documents in buckets; only ids are shuffled for that.
 3. Within each bucket, tile by tile (:mod:`viewlake.llm.tiles`), signatures pick out the documents
-   that have a plausible partner. Only their texts are fetched, and links are confirmed on full sets.
+   that have a plausible partner. Only their texts are fetched, to confirm links on full sets.
 4. Alternating large-star and small-star steps turn the links into components.
 
 Ids are integers. A text that is null or has no words, and a row with a null id, link with nothing.

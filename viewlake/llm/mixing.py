@@ -186,7 +186,7 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     gives the words per weight of the others, and the greatest such level is the true one.
     """
     place = F.row_number().over(Window.orderBy(F.col("source.name").asc_nulls_last())) - 1
-    weight, limit = F.col("weight"), F.col("limit")
+    weight, limit, size, goal = map(F.col, ["weight", "limit", "source_size", "goal"])
     filling = Window.orderBy(F.try_divide(limit, weight), "source")
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
     remaining = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -196,15 +196,17 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
     budget = F.sum("source_size").over(remaining) * float(recipe.total_share)
     level = F.try_divide(left_of(budget, limit), left_of(F.sum(weight).over(remaining), weight))
+    whole_passes = _div(goal, size) * ceil_div(size, recipe.block_words)
+    last_pass = ceil_div(goal % size, recipe.block_words)
     return (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
         .withColumn("weight", recipe.weights(F.col("source.name"), place).cast("double"))
-        .withColumn("limit", F.when(weight > 0, F.col("source_size") * recipe.max_passes).otherwise(0))
+        .withColumn("limit", F.when(weight > 0, size * recipe.max_passes).otherwise(0))
         .withColumn("level", level)
         .withColumn("target", F.least(limit, weight * F.max("level").over(remaining)))
         .withColumn("goal", F.round("target").cast("long"))
-        .withColumn("quota", ceil_div(F.col("goal"), recipe.block_words))
+        .withColumn("quota", F.when(goal > 0, whole_passes + last_pass).otherwise(0))
         .withColumn("first_ticket", F.coalesce(F.sum("quota").over(earlier), F.lit(0)))
         .drop("weight", "limit", "level")
     )

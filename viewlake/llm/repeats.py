@@ -49,12 +49,12 @@ def repeated_passages(
     text_column: str = "text",
     slice_rows: int = 2000,
 ) -> DataFrame:
-    """The id, ``start_word, end_word, first_doc_id, kept`` of each passage that is also elsewhere.
+    """The id, ``start_word, end_word, kept`` of each passage that another document has too.
 
-    Words count from 0 and the end is exclusive. ``first_doc_id`` is the least id that has a part
-    of the passage, and a passage is ``kept`` in that document. Passages are as long as possible,
-    but a kept one may overlap one that is not. Documents without repeats have no row. Other
-    columns are ignored, and ``slice_rows`` only sizes the work of a task.
+    Words count from 0 and the end is exclusive. A passage is ``kept`` in the document with the
+    least id that has it. Passages are as long as possible, but a kept one may overlap one that is
+    not. Documents without repeats have no row. Other columns are ignored, and ``slice_rows`` only
+    sizes the work of a task.
     """
     sampler = SuffixSampler(min_words)
     texts = docs.select(
@@ -70,7 +70,7 @@ def repeated_passages(
 def cut_repeats(
     docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """All rows and columns of ``docs``, with the passages that are not kept cut out of the texts."""
+    """All rows and columns of ``docs``, with the passages that are not kept cut out."""
     word = re.compile(f"{WORD}{SPACE}*")
 
     def cut(text: str, spans: list[list[int]]) -> str:
@@ -80,13 +80,14 @@ def cut_repeats(
 
     def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([cut(text, own) if text and own else text for text, own in rows], pa.string())
+        return pa.array([cut(t, own) if t and own else t for t, own in rows], pa.string())
 
     copies = passages.where("NOT kept").groupBy(F.col(id_column).alias("id"))
     cuts = staged(copies.agg(F.collect_list(F.array("start_word", "end_word")).alias("spans")))
     suspects, clear = split_by_ids(docs, id_column, cuts)
     wrapped = suspects.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
-    shortened = F.arrow_udf(cut_all, "string")(F.make_valid_utf8(F.col("row")[text_column]), "spans")
+    text = F.make_valid_utf8(F.col("row")[text_column])
+    shortened = F.arrow_udf(cut_all, "string")(text, "spans")
     changed = F.col("row").withField(text_column, shortened).alias("row")
     return clear.union(wrapped.join(cuts, "id", "left").select(changed).select("row.*"))
 
@@ -191,8 +192,9 @@ def _across_slices(windows: DataFrame) -> DataFrame:
     ranges = undecided.groupBy("digest").agg(
         F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")
     )
-    shared = lookup(undecided.drop("first_id", "last_id"), ranges.where("first_id < last_id"), "digest")
-    return windows.where("digest IS NULL").unionByName(shared)
+    shared = ranges.where("first_id < last_id")
+    decided = lookup(undecided.drop("first_id", "last_id"), shared, "digest")
+    return windows.where("digest IS NULL").unionByName(decided)
 
 
 def _passages(windows: DataFrame) -> DataFrame:
@@ -205,6 +207,6 @@ def _passages(windows: DataFrame) -> DataFrame:
         .withColumn("opening", opening)
         .withColumn("start_word", F.max("opening").over(in_order))
         .groupBy("id", "kept", "start_word")
-        .agg(F.max("end").alias("end_word"), F.min("first_id").alias("first_doc_id"))
-        .select("id", "start_word", "end_word", "first_doc_id", "kept")
+        .agg(F.max("end").alias("end_word"))
+        .select("id", "start_word", "end_word", "kept")
     )

@@ -5,7 +5,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), i -> array_to_string(words[i:i + 2], ' '))) AS shingle
+        range(1, greatest(len(words) - 1, 2)),
+        lambda i: array_to_string(words[i:i + 2], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL

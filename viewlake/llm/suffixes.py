@@ -72,8 +72,9 @@ def equal_windows(
     leftward = np.lexsort([before.view(f"V{before[0].nbytes}").ravel(), group])
     to_left = np.empty((len(before), before.shape[1] + 1), np.int64)
     to_left[leftward] = _intervals(before[leftward], group)
+    count, window = suffixes.shape
     to_right = _intervals(suffixes, group)
-    return to_right[rows, suffixes.shape[1] - left] * len(before) + to_left[rows, left]
+    return (to_right[rows, window - left] * count + to_left[rows, left]) * window + left
 
 
 def _intervals(sorted_words: np.ndarray, group: np.ndarray) -> np.ndarray:

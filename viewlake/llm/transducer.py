@@ -135,7 +135,7 @@ class StreamDecoder:
     become U+FFFD.
     """
 
-    _UNKNOWN = "�".encode()
+    _UNKNOWN = "\ufffd".encode()
 
     def __init__(self, tokens: Mapping[int, bytes]):
         self._tokens = tokens

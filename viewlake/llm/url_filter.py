@@ -56,12 +56,10 @@ def judge_urls(
     """
     url = F.coalesce(F.col(url_column), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    listed = rules.index.first_listed(_rule_names(F.col("host"), F.col("path"), rules))
-    verdict = F.coalesce("rule.value", F.lit(unlisted))
-    return (
-        rows.withColumns({"host": _lower(host), "path": path})
-        .withColumn("rule", listed)
-        .withColumns({"rule": F.col("rule.key"), "verdict": verdict})
+    parsed = rows.withColumns({"host": _lower(host), "path": path})
+    asking = parsed.withColumn("rule", _rule_names(F.col("host"), F.col("path"), rules))
+    return rules.index.first_listed(asking, "rule").withColumns(
+        {"rule": F.col("rule.key"), "verdict": F.coalesce("rule.value", F.lit(unlisted))}
     )
 
 
