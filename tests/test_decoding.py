@@ -1,37 +1,35 @@
-"""Cutting plain messages at their quotes must give what the JSON parser gives."""
+"""Decoding must agree with Python's own JSON parser, also on damaged messages."""
 
+import json
 from random import Random
 
-import pytest
-
-from tests.samples import log, video, watch
-from tests.support import assert_same_rows
+from tests.samples import log, watch
+from tests.support import tuples
 from viewlake.messages.decoding import with_members
-from viewlake.messages.video import DOCUMENT_LAYOUT
-from viewlake.messages.watch import PAYLOAD_LAYOUT
 
 # Bytes with which made-up messages are corrupted on purpose.
 NOISE = [b"", b'"', b"\\", b"\\n", b",", b":", b" ", b"}", b"{", b"0", b"9" * 18, b"-", b".5"]
 NOISE += [b"\n", b"\x00", b"\x7f", b"\xff", b"\xed\xa0\x80", "é😀\u2028".encode()]
 
 
-@pytest.mark.parametrize(
-    ("usual", "layout"),
-    [(watch(bytes_read=12), PAYLOAD_LAYOUT), (video(), {"id": "STRING"} | DOCUMENT_LAYOUT)],
-    ids=["watch", "video"],
-)
-def test_plain_and_parsed_messages_agree(spark, usual, layout):
-    random, values = Random(0), []
+def read_in_python(value: bytes) -> tuple[bool, str | None]:
+    """Whether a message is malformed, and its user id if that is a string."""
+    try:
+        envelope, _ = json.JSONDecoder().raw_decode(value.decode().lstrip(" \n"))
+        user_id = envelope.get("payload", {}).get("user_id")
+    except (ValueError, AttributeError):
+        return True, None
+    return False, user_id if isinstance(user_id, str) else None
+
+
+def test_damaged_messages_are_read_as_python_reads_them(spark):
+    random, usual, values = Random(0), watch(bytes_read=12), []
     for _ in range(5000):
         text = random.choice([usual, usual.replace(b" ", b"")])
         at = random.randrange(len(text))
         values.append(text[:at] + random.choice(NOISE) + text[at + random.randrange(3) :])
 
-    as_sent = with_members(log(spark, values), layout)
-    # A leading blank changes no JSON value, but no plain message has one.
-    parsed = with_members(log(spark, [b" " + value for value in values]), layout)
-
-    assert as_sent.where("pieces IS NOT NULL").count() > 500
-    assert parsed.where("pieces IS NOT NULL").isEmpty()
-    workings = ["msg_value", "pieces", "json", "envelope"]
-    assert_same_rows(as_sent.drop(*workings), parsed.drop(*workings))
+    decoded = with_members(log(spark, values), ["user_id"]).selectExpr(
+        "log_offset", "is_malformed", "if(user_id_type = 'STRING', user_id_text, NULL)"
+    )
+    assert tuples(decoded) == [(n, *read_in_python(value)) for n, value in enumerate(values)]

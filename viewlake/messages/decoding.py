@@ -1,66 +1,40 @@
-"""Reading the JSON envelope ``{version, type, timestamp, payload}`` out of a message's bytes.
+"""Reading the JSON envelope ``{version, type, timestamp, payload}`` out of a message's bytes."""
 
-Most messages are *plain*: they have the usual keys in the usual order, strings without escapes and
-small whole numbers. Such a message is simply cut at its quotes, which takes about half as long as
-parsing it. Every other message goes through Spark's JSON parser, with the same result.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from viewlake.functions.json_values import Member
-from viewlake.functions.quoting import quoted_name, quoted_text
+from viewlake.functions.quoting import quoted_name
 from viewlake.session import configure
 
-# The members that producers send before the payload, in their usual order and with their types.
-ENVELOPE_LAYOUT = {"version": "STRING", "type": "STRING", "timestamp": "STRING"}
-
-_TEXT = "CAST(msg_value AS string)"
-_PLAIN_VALUE = {"STRING": r'"[^"\\\x00-\x1f]*+"', "BIGINT": r"(?:0|[1-9]\d{0,17})"}
+# The members that producers send beside the payload.
+ENVELOPE_KEYS = ("version", "type", "timestamp")
 
 
-def with_json(messages: DataFrame, only_if: str = "true") -> DataFrame:
+def with_json(messages: DataFrame) -> DataFrame:
     """Add ``json``: the value as a variant, null unless it is valid UTF-8 holding valid JSON."""
     configure(messages.sparkSession)
-    parsed = f"try_parse_json(try_validate_utf8({_TEXT}))"
-    return messages.selectExpr("*", f"if({only_if}, {parsed}, NULL) AS json")
+    return messages.selectExpr("*", "try_parse_json(try_validate_utf8(string(msg_value))) AS json")
 
 
-def with_members(
-    messages: DataFrame, payload_layout: Mapping[str, str], optional_keys: Sequence[str] = ()
-) -> DataFrame:
+def with_members(messages: DataFrame, payload_keys: Sequence[str]) -> DataFrame:
     """Add the columns of a :class:`Member` for each key of the envelope and the payload.
 
-    ``payload_layout`` names the payload's usual keys, in their usual order, with their types. Also
-    adds ``is_malformed`` (the value is no JSON object) and ``has_bad_payload`` (the payload is
-    present but no object).
+    Also adds ``is_malformed`` (the value is no JSON object) and ``has_bad_payload`` (the payload
+    is present but no object).
     """
-    payload_keys = [*payload_layout, *optional_keys]
-    envelope_type = _variants(ENVELOPE_LAYOUT, f"payload {_variants(payload_keys)}")
-    variants = {key: f"envelope.{key}" for key in ENVELOPE_LAYOUT}
-    variants |= {key: f"envelope.payload.{quoted_name(key)}" for key in payload_keys}
-    plain_members = _plain_members(payload_layout)
-
-    columns = []
-    for key, variant in variants.items():
-        member, (plain_type, plain_text) = Member(key), plain_members.get(key, ("NULL", "NULL"))
-        columns += [
-            f"if(pieces IS NULL, schema_of_variant({variant}), {plain_type}) AS {member.type}",
-            f"if(pieces IS NULL, CAST({variant} AS string), {plain_text}) AS {member.text}",
-        ]
-
-    shape = _plain_object(ENVELOPE_LAYOUT, payload=_plain_object(payload_layout))
-    whole_text = quoted_text(rf"\A{shape}\z")
-    is_plain = f"{_TEXT} RLIKE {whole_text} AND is_valid_utf8({_TEXT})"
+    envelope_type = _variants(ENVELOPE_KEYS, f"payload {_variants(payload_keys)}")
+    variants = {Member(key): f"envelope.{key}" for key in ENVELOPE_KEYS}
+    variants |= {Member(key): f"envelope.payload.{quoted_name(key)}" for key in payload_keys}
     return (
-        messages.selectExpr("*", f"""if({is_plain}, split({_TEXT}, '"'), NULL) AS pieces""")
-        .transform(with_json, only_if="pieces IS NULL")
+        with_json(messages)
         .selectExpr("*", f"try_cast(json AS {envelope_type}) AS envelope")
         .selectExpr(
             "*",
-            *columns,
-            "pieces IS NULL AND envelope IS NULL AS is_malformed",
+            *(f"schema_of_variant({value}) AS {key.type}" for key, value in variants.items()),
+            *(f"CAST({value} AS string) AS {key.text}" for key, value in variants.items()),
+            "envelope IS NULL AS is_malformed",
             """envelope.payload IS NULL
                 AND try_variant_get(json, '$.payload') IS NOT NULL AS has_bad_payload""",
         )
@@ -70,21 +44,3 @@ def with_members(
 def _variants(keys: Iterable[str], *more_fields: str) -> str:
     fields = [f"{quoted_name(key)} variant" for key in keys]
     return f"struct<{', '.join([*fields, *more_fields])}>"
-
-
-def _plain_object(layout: Mapping[str, str], **nested: str) -> str:
-    """A regular expression for a JSON object of exactly the given members."""
-    values = {key: _PLAIN_VALUE[value_type] for key, value_type in layout.items()} | nested
-    return r"\{" + ", ?".join(f'"{key}": ?{value}' for key, value in values.items()) + r"\}"
-
-
-def _plain_members(payload_layout: Mapping[str, str]) -> dict[str, tuple[str, str]]:
-    """Each member's type and text among the ``pieces`` of a message cut at its quotes."""
-    members, key_at = {}, 1
-    for key, value_type in {**ENVELOPE_LAYOUT, "payload": "OBJECT", **payload_layout}.items():
-        if value_type == "STRING":
-            members[key] = "'STRING'", f"get(pieces, {key_at + 2})"
-        elif value_type == "BIGINT":
-            members[key] = "'BIGINT'", f"btrim(get(pieces, {key_at + 1}), ': ,}}')"
-        key_at += 4 if value_type == "STRING" else 2
-    return members

@@ -18,7 +18,7 @@ DELETE_TYPES = ["video.deleted", "VIDEO_DELETED"]
 # The reasons for rejecting a video message, in the order in which they are checked.
 VIDEO_REASONS = ("malformed", "bad_payload", "missing_key", "unknown_type", "bad_type")
 
-# The fields of a video document, in their usual order and with their types.
+# The fields of a video document, with their types.
 DOCUMENT_LAYOUT = {
     "title": "STRING",
     "description": "STRING",
@@ -47,7 +47,7 @@ def check_video_messages(messages: DataFrame) -> DataFrame:
         WHEN {event_type.text} IN {quoted_list(UPSERT_TYPES)} THEN '{UPSERT}'
         WHEN {event_type.text} IN {quoted_list(DELETE_TYPES)} THEN '{DELETE}'
     END AS op"""
-    members = with_members(messages, {"id": "STRING", **DOCUMENT_LAYOUT}).selectExpr(
+    members = with_members(messages, ["id", *DOCUMENT_FIELDS]).selectExpr(
         "*", op, *(f"{_field_value(name)} AS {name}" for name in DOCUMENT_FIELDS)
     )
     mistyped_field = " OR ".join(map(_is_mistyped, DOCUMENT_FIELDS))

@@ -16,13 +16,7 @@ from viewlake.messages.decoding import with_members
 # The envelope versions that are accepted unless a job says otherwise.
 ACCEPTED_VERSIONS = ("1.0",)
 
-# The payload's members, in their usual order and with their types.
-PAYLOAD_LAYOUT = {
-    "video_id": "STRING",
-    "user_id": "STRING",
-    "session_id": "STRING",
-    "bytes_read": "BIGINT",
-}
+PAYLOAD_KEYS = ("video_id", "user_id", "session_id", "bytes_read")
 
 # The reasons for rejecting a watch message, in the order in which they are checked.
 WATCH_REASONS = (
@@ -48,8 +42,8 @@ def check_watch_messages(
     unless the member is a string. Event types are stored as sent, whatever they say.
     """
     version, event_type, timestamp = Member("version"), Member("type"), Member("timestamp")
-    video_id, user_id, session_id, bytes_read = map(Member, PAYLOAD_LAYOUT)
-    members = with_members(messages, PAYLOAD_LAYOUT, optional_keys).selectExpr(
+    video_id, user_id, session_id, bytes_read = map(Member, PAYLOAD_KEYS)
+    members = with_members(messages, [*PAYLOAD_KEYS, *optional_keys]).selectExpr(
         "*",
         f"{parse_instant(timestamp.text)} AS sent_ts",
         f"if({bytes_read.is_absent()}, 0, {bytes_read.integer()}) AS byte_count",

@@ -25,14 +25,6 @@ TUNING_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
-# The same for a session on one machine.
-LOCAL_TUNING_DEFAULTS = {
-    # Listing local folders takes less time than starting the job that would list them in parallel.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    # Tasks are cheap without a network, so even a small shuffle is worth all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
-
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 5_000_000
 
 
@@ -45,8 +37,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above. The time zone is left alone: no result depends on it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = TUNING_DEFAULTS | (LOCAL_TUNING_DEFAULTS if is_local(spark) else {})
-    for key, value in defaults.items():
+    # By default, listing a table starts a task for each partition; one for each core is enough.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    for key, value in (TUNING_DEFAULTS | listing).items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
