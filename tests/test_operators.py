@@ -5,13 +5,20 @@ from collections import defaultdict
 from itertools import permutations
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from viewlake.analytics import related
 from viewlake.functions.numbers import ceil_div, floor_div
 from viewlake.operators import ordered
-from viewlake.operators.graph import connected_components, pagerank, trace_to_roots
+from viewlake.operators.graph import (
+    connected_components,
+    pagerank,
+    sliced_by_source,
+    trace_to_roots,
+)
 from viewlake.operators.overlap import OverlapSearch
 from viewlake.operators.partners import best_partners, connecting_links
 from viewlake.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, lookup
@@ -121,7 +128,7 @@ def test_best_partners_do_not_depend_on_what_counts_as_a_crowd(groups, members,
         for item in sorted(partners)
         for rank, (negated, _, partner) in enumerate(sorted(partners[item])[:3], 1)
     ]
-    best = best_partners(members, 3, 2, crowd_size)
+    best = best_partners(members, 3, 2, crowd_size, block_sets=7)
     assert tuples(best, "item", "rank", "partner", "shared") == wanted
 
 
@@ -134,7 +141,7 @@ def test_connecting_links_give_the_components_of_all_pairs(groups, members, crow
             component |= dict.fromkeys(merged, merged)
         return {frozenset(nodes) for nodes in component.values() if len(nodes) > 1}
 
-    links = connecting_links(members, lambda size: F.ceil(size * share), 2, crowd_size)
+    links = connecting_links(members, lambda size: F.ceil(size * share), 2, crowd_size, 7)
     assert components(tuples(links)) == components(qualifying_pairs(groups, share))
 
 
@@ -153,6 +160,50 @@ def test_three_giant_groups_of_the_same_items_are_never_paired_up(spark):
     assert tuples(links.groupBy("a").count()) == [(0, 99_999)]
 
 
+def history_of(spark, holds: np.ndarray):
+    """A history in which viewer and session ``g`` has video ``v`` wherever ``holds[v, g]``."""
+    rows = [(f"v{v:05}", f"u{g}", "s") for v, g in np.argwhere(holds).tolist()]
+    return literal_rows(spark, rows, "video_id string, user_id string, session_id string")
+
+
+def test_three_viewers_of_every_video_do_not_pair_the_videos_up(spark):
+    own = spark.range(200_000).selectExpr("string(id div 5) AS video_id", "string(id) AS user_id")
+    giants = own.selectExpr("video_id", "explode(array('x', 'y', 'z'))")
+    smaller = spark.sql("SELECT 'small', explode(array('35', '36', 'x', 'p', 'q'))")
+    history = own.union(giants).union(smaller)
+    assert tuples(related.similar_audiences(history)) == [("7", "small", 3, 0.3)]
+
+
+def test_sixteen_giant_sessions_that_differ_give_exact_partners_and_clusters(spark):
+    holds = np.random.default_rng(0).random((8000, 16)) < 0.5
+    holds[:3] = np.eye(3, 16)
+    sizes, wanted = holds.sum(axis=1), []
+    for video, own in enumerate(holds):
+        shared = holds[:, own].sum(axis=1) * (np.arange(8000) != video)
+        best = [other for other in np.lexsort((sizes, -shared))[:10] if shared[other] >= 2]
+        wanted += [(f"v{video:05}", n, f"v{b:05}", shared[b]) for n, b in enumerate(best, 1)]
+
+    history = history_of(spark, holds)
+    assert tuples(related.co_watched(history).drop("similarity")) == wanted
+    linked = (sizes >= 2).sum()
+    wanted = [(f"v{v:05}", linked if size >= 2 else 1) for v, size in enumerate(sizes) if size]
+    assert tuples(related.clusters(history), "video_id", "cluster_size") == wanted
+
+
+def test_the_edges_of_a_hub_are_shared_between_tasks_and_all_get_its_score(spark):
+    leaves = 50_000
+    outward = spark.range(1, leaves + 1).selectExpr("0L", "id", f"1D / {leaves}")
+    star = outward.union(outward.selectExpr("id", "0L", "1D")).toDF("source", "target", "weight")
+    tasks = sliced_by_source(star, 8).groupBy(F.spark_partition_id()).count()
+    assert max(edges for _, edges in tuples(tasks)) <= 2 * (2 * leaves / 8)
+
+    hub = 1 / (leaves + 1)
+    for _ in range(3):
+        hub = 0.15 / (leaves + 1) + 0.85 * (1 - hub)
+    scores = [score for _, score in tuples(pagerank(star, iterations=3))]
+    assert scores == pytest.approx([hub, *[(1 - hub) / leaves] * leaves], rel=1e-9)
+
+
 def test_pagerank_equals_the_power_iteration(spark):
     edges = [("a", "b", 0.25), ("a", "c", 0.75), ("b", "a", 1.0), ("", "a", 0.5), ("", "d", 0.5)]
     scores = dict.fromkeys(["a", "b", "c", "d", ""], 0.2)

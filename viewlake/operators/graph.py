@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from viewlake.functions.numbers import ceil_div
 from viewlake.operators.skew import lookup
 from viewlake.session import task_count
 from viewlake.storage.scratch import cached, checkpointed, staged
 
+_SLICE_EDGES = 256
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node, score`` for edges ``source, target, weight`` whose weights add up to 1 per source.
@@ -21,17 +24,31 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     # A loop without weight keeps a node among the results when nothing flows into it.
     loops = nodes.select("source", "source", F.lit(0.0))
     tasks = task_count(edges.sparkSession, edges.count())
-    by_source = edges.union(loops).repartition(tasks, "source").sortWithinPartitions("source")
+    by_source = sliced_by_source(edges.union(loops), tasks)
 
-    receiver = F.col("target").alias("source")
     inflow = F.sum(damping * F.col("score") * F.col("weight")).alias("inflow")
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
+    own_slices = F.max(F.when(F.col("source") == F.col("target"), F.col("slices"))).alias("slices")
     with cached(by_source):
+        inflows, flowed = by_source.groupBy("target").agg(F.lit(0.0).alias("inflow"), own_slices), 0
         for _ in range(iterations):
-            inflows = checkpointed(by_source.join(scores, "source").groupBy(receiver).agg(inflow))
+            scores = inflows.select(
+                F.col("target").alias("source"),
+                F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+                (F.col("inflow") + (1 - flowed) / node_count).alias("score"),
+            )
+            sent = by_source.join(scores, ["source", "slice"])
+            inflows = checkpointed(sent.groupBy("target").agg(inflow, own_slices))
             flowed = inflows.selectExpr("sum(inflow)").first()[0] or 0.0
-            scores = inflows.withColumn("score", F.col("inflow") + (1 - flowed) / node_count)
-    return scores.select(F.col("source").alias("node"), "score")
+    score = F.col("inflow") + (1 - flowed) / node_count
+    return inflows.select(F.col("target").alias("node"), score.alias("score"))
+
+
+def sliced_by_source(edges: DataFrame, tasks: int) -> DataFrame:
+    """Edges partitioned and sorted by ``source, slice``. A hub has many ``slices``, so that its
+    edges are shared between tasks, each of which gets a copy of its score."""
+    counts = edges.groupBy("source").agg(ceil_div(F.count("*"), _SLICE_EDGES).alias("slices"))
+    sliced = lookup(edges, counts, "source").withColumn("slice", F.pmod(F.hash("target"), "slices"))
+    return sliced.repartition(tasks, "source", "slice").sortWithinPartitions("source", "slice")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

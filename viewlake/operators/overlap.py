@@ -43,54 +43,59 @@ class OverlapSearch:
     ) -> DataFrame:
         """``a, b, size_a, size_b, shared`` for the pairs that share enough groups, each once.
 
-        ``needed_overlap(size, size)``, which must be symmetric, may ask more of a pair than either
-        item does. With ``crowd_size``, the pairs that share only larger groups are left to the
-        caller, who finds them in :meth:`crowd_members`.
+        ``needed_overlap(size, size)``, which must be symmetric and never fall with a size, may ask
+        more of a pair than either item does. The smaller item of a pair then needs at least what
+        two of its size would, which shortens its head further (Xiao et al., "Efficient Similarity
+        Joins for Near Duplicate Detection", 2008). With ``crowd_size``, the pairs that share only
+        larger groups are left to the caller, who finds them in :meth:`crowd_members`.
         """
-        size_a, size_b = F.col("size_a"), F.col("size_b")
-        needed = F.greatest(self._least_overlap(size_a), self._least_overlap(size_b))
+        size_a, size_b, least = F.col("size_a"), F.col("size_b"), self._least_overlap
+        needed = F.greatest(least(size_a), least(size_b))
+        as_smaller = as_larger = self._below_crowds(self._items, crowd_size)
         if needed_overlap is not None:
             needed = F.greatest(needed, needed_overlap(size_a, size_b))
+            cuts = _cuts(self._members, lambda n: F.greatest(least(n), needed_overlap(n, n)))
+            as_smaller = self._below_crowds(staged(cuts), crowd_size)
 
-        items = self._items if crowd_size is None else self._cut_below(crowd_size)
         shared_groups = self._members.where("group_size > 1")
-        placed = shared_groups.join(items, "item")
+        smaller, larger = (shared_groups.join(items, "item") for items in (as_smaller, as_larger))
+        heads = (placed.where("group_size <= cut") for placed in (smaller, larger))
         candidates = (
-            _head_pairs(placed.where("group_size <= cut"), block_members)
+            _head_pairs(*heads, block_members)
             .where(needed <= F.least(size_a, size_b))
-            .groupBy("a", "b", "size_a", "size_b", "tail_a")
+            .groupBy("a", "b", "size_a", "size_b", "cut_a", "tail_a")
             .agg(F.count("*").alias("shared"))
             .where(F.col("shared") + F.col("tail_a") >= needed)
-            .drop("tail_a")
         )
-        tails = placed.where("group_size > cut").selectExpr("item AS a", "group")
+        tails = smaller.where("group_size > cut").selectExpr("item AS a", "group", "group_size")
         shared_in_tail = (
             candidates.join(tails, "a")
+            .where("group_size > cut_a")
             .join(shared_groups.selectExpr("item AS b", "group"), ["b", "group"], "left_semi")
             .selectExpr("a", "b", "size_a", "size_b", "1 AS shared")
         )
         return (
-            candidates.unionByName(shared_in_tail)
+            candidates.drop("cut_a", "tail_a")
+            .unionByName(shared_in_tail)
             .groupBy("a", "b", "size_a", "size_b")
             .agg(F.sum("shared").alias("shared"))
             .where(F.col("shared") >= needed)
         )
 
-    def has_crowds(self, crowd_size: int) -> bool:
-        """Whether any pair could qualify through groups of more than ``crowd_size`` alone."""
-        return not self._items.where(F.col("cut") > crowd_size).isEmpty()
-
     def crowd_members(self, crowd_size: int) -> DataFrame:
-        """``item, size, group``: those groups, for the items that could qualify through them."""
+        """``item, size, group, group_size``: the groups of more than ``crowd_size`` members, for
+        the items that could qualify through them alone."""
         crowded = self._items.where(F.col("cut") > crowd_size)
         in_crowds = self._members.where(F.col("group_size") > crowd_size)
-        return in_crowds.join(crowded, "item").select("item", "size", "group")
+        return in_crowds.join(crowded, "item").select("item", "size", "group", "group_size")
 
-    def _cut_below(self, crowd_size: int) -> DataFrame:
-        crowds = self.crowd_members(crowd_size).groupBy("item").count()
-        return self._items.join(crowds, "item", "left").selectExpr(
-            "item", "size", f"least(cut, {crowd_size}) AS cut", "coalesce(count, tail) AS tail"
-        )
+    def _below_crowds(self, items: DataFrame, crowd_size: int | None) -> DataFrame:
+        """The cuts, lowered so that every crowd lies in the tail."""
+        if crowd_size is None:
+            return items
+        crowds = self._members.where(F.col("group_size") > crowd_size).groupBy("item").count()
+        lowered = f"least(cut, {crowd_size}) AS cut", "greatest(count, tail) AS tail"
+        return staged(items.join(crowds, "item", "left").selectExpr("item", "size", *lowered))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -117,16 +122,21 @@ def _cuts(members: DataFrame, least_overlap: LeastOverlap) -> DataFrame:
     )
 
 
-def _head_pairs(heads: DataFrame, block_members: int) -> DataFrame:
+def _head_pairs(smaller: DataFrame, larger: DataFrame, block_members: int) -> DataFrame:
     """One row per pair and group in both heads. ``a`` has the lower cut, so that every other
     shared group lies in the tail of ``a``."""
     blocks = ceil_div(F.col("group_size"), block_members)
 
-    def side(name: str, block: Column) -> DataFrame:
-        described = [F.col(column).alias(f"{column}_{name}") for column in ("size", "cut", "tail")]
-        return heads.select("group", block.alias("block"), F.col("item").alias(name), *described)
+    def side(heads: DataFrame, name: str, block: Column) -> DataFrame:
+        described = F.struct("size", "item", "cut", "tail").alias(name)
+        return heads.select("group", block.alias("block"), described)
 
-    own_block = side("a", F.pmod(F.xxhash64("item"), blocks))
-    every_block = side("b", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-    in_order = "cut_a < cut_b OR cut_a = cut_b AND a < b"
-    return own_block.join(every_block, ["group", "block"]).where(in_order)
+    own_block = side(smaller, "x", F.pmod(F.xxhash64("item"), blocks))
+    every_block = side(larger, "y", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    return (
+        own_block.join(every_block, ["group", "block"])
+        .where("x.size < y.size OR x.size = y.size AND x.item < y.item")
+        .selectExpr("if(x.cut <= y.cut, x, y) AS low", "if(x.cut <= y.cut, y, x) AS high")
+        .select("low.item", "high.item", "low.size", "high.size", "low.cut", "low.tail")
+        .toDF("a", "b", "size_a", "size_b", "cut_a", "tail_a")
+    )

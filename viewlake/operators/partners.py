@@ -1,24 +1,30 @@
-"""Best partners and links between items that share groups, exact even among several giant groups.
+"""Best partners and links between items that share groups, exact among giant groups too.
 
-If two giant groups, *crowds*, hold the same items, then all pairs of those items qualify, and no
-filter can make them few. But items that are in the same crowds, a *circle*, are interchangeable as
-far as crowds go. So crowds are compared circle by circle, and a few items stand for each circle.
+Every pair is found in one of two ways, and both always run. If it shares a small group, pairing up
+that group's members finds it, at a cost in proportion to the memberships. Otherwise it shares only
+*crowds*. Items that are in the same crowds, a *circle*, are interchangeable as far as those go, so
+circles are compared (:mod:`viewlake.operators.set_blocks`), and a few items stand for each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.overlap import LeastOverlap, OverlapSearch, both_ways
-from viewlake.operators.ranking import top_per_key
+from viewlake.operators.ranking import first_per_key, top_per_key
+from viewlake.operators.set_blocks import BLOCK_SETS, best_overlaps, spanning_links
 from viewlake.operators.skew import lookup
-from viewlake.storage.scratch import checkpointed
+from viewlake.storage.scratch import staged
 
 # A group with more members than this is a crowd.
-CROWD_SIZE = 1000
+CROWD_SIZE = 200
 
 
 def best_partners(
-    members: DataFrame, count: int, min_shared: int, crowd_size: int = CROWD_SIZE
+    members: DataFrame,
+    count: int,
+    min_shared: int,
+    crowd_size: int = CROWD_SIZE,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """``item, partner, size, partner_size, shared, rank`` for each item's best ``count`` partners.
 
@@ -26,14 +32,15 @@ def best_partners(
     """
     best_first = [F.desc("shared"), "partner_size", "partner"]
     search = OverlapSearch(members, lambda _: F.lit(min_shared))
-    if not search.has_crowds(crowd_size):
-        return top_per_key(both_ways(search.pairs()), ["item"], best_first, count, "rank")
 
     # One more is kept than is asked for, because an item may be among its own circle's best.
-    items, neighbours = _circles(search.crowd_members(crowd_size), min_shared)
-    as_partners = items.selectExpr("circle AS other", "item AS partner", "size AS partner_size")
-    leaders = top_per_key(as_partners, ["other"], best_first[1:], count + 1, "rank")
-    offers = lookup(neighbours, leaders, "other")
+    items = _circles(search.crowd_members(crowd_size))
+    as_partners = items.toDF("partner", "partner_size", "elements", "id")
+    leaders = staged(top_per_key(as_partners, ["id"], best_first[1:], count + 1, "rank"))
+    circles = leaders.where("rank = 1").drop("rank")
+    neighbours = best_overlaps(circles, count + 1, min_shared, best_first[1:], block_sets)
+    offered = leaders.selectExpr("id AS other", "partner", "partner_size")
+    offers = lookup(neighbours.withColumnRenamed("id", "circle"), offered, "other")
     best_offers = top_per_key(offers, ["circle"], best_first, count + 1, "rank")
     by_crowds = lookup(items, best_offers, "circle").where("item != partner")
 
@@ -47,40 +54,35 @@ def best_partners(
 
 
 def connecting_links(
-    members: DataFrame, least_overlap: LeastOverlap, min_shared: int, crowd_size: int = CROWD_SIZE
+    members: DataFrame,
+    least_overlap: LeastOverlap,
+    min_shared: int,
+    crowd_size: int = CROWD_SIZE,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Edges ``a, b`` that connect the same items as all pairs that share enough groups would.
 
     A pair needs ``min_shared`` groups, and as many as ``least_overlap`` asks of either item.
     """
-    search = OverlapSearch(members, lambda size: F.greatest(least_overlap(size), F.lit(min_shared)))
-    if not search.has_crowds(crowd_size):
-        return search.pairs().select("a", "b")
-
-    # Of a circle, the items with the same need are all linked to a partner or none is. Each such
-    # tier is tied to the least needy item of every circle that it reaches, and then within itself.
-    items, neighbours = _circles(search.crowd_members(crowd_size), min_shared)
-    items = items.withColumn("need", least_overlap(F.col("size")))
-    tiers = items.groupBy("circle", "need").agg(F.min("item").alias("a"))
-    hubs = tiers.groupBy("circle").agg(F.min(F.struct("need", "a"))).toDF("other", "hub")
-    reached = lookup(tiers, lookup(neighbours, hubs, "other"), "circle").where(
-        "shared >= greatest(need, hub.need)"
-    )
-    within = lookup(items, reached.select("circle", "need", "a").distinct(), ["circle", "need"])
-    paired = search.pairs(crowd_size=crowd_size).select("a", "b")
-    return paired.union(reached.select("a", "hub.a")).union(within.select("a", "item"))
 
+    def need(size: Column) -> Column:
+        return F.greatest(least_overlap(size), F.lit(min_shared))
+
+    # The items of a circle that have the same need, a tier, are linked with each other and with
+    # the same partners, so the least of them stands for all.
+    search = OverlapSearch(members, need)
+    items = _circles(search.crowd_members(crowd_size)).withColumn("need", need(F.col("size")))
+    tiers = staged(first_per_key(items.withColumnRenamed("item", "id"), ["circle", "need"], ["id"]))
+    within = lookup(items, tiers.select("circle", "need", "id"), ["circle", "need"])
+    between = spanning_links(tiers.select("id", "elements", "need"), block_sets)
+    paired = search.pairs(crowd_size=crowd_size).select("a", "b")
+    return paired.union(between).union(within.select("id", "item"))
 
-def _circles(crowd_members: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """``item, size, circle``; and ``circle, other, shared`` for circles that share enough crowds.
 
-    A circle is named by a 128-bit digest of its crowds, so that no list of them is collected.
-    """
-    digest = "struct(bit_xor(xxhash64(1, group)) AS high, bit_xor(xxhash64(2, group)) AS low)"
-    items = checkpointed(crowd_members.groupBy("item", "size").agg(F.expr(digest).alias("circle")))
-    crowds = checkpointed(crowd_members.join(items, "item").select("circle", "group").distinct())
-
-    search = OverlapSearch(crowds.toDF("item", "group"), lambda _: F.lit(min_shared))
-    with_others = both_ways(search.pairs()).select("item", "partner", "shared")
-    with_itself = crowds.groupBy("circle").count().select("circle", "circle", "count")
-    return items, checkpointed(with_others.union(with_itself).toDF("circle", "other", "shared"))
+def _circles(crowd_members: DataFrame) -> DataFrame:
+    """``item, size, elements, circle``: an item's hashed crowds, smallest first, and a digest."""
+    crowds = F.collect_list(F.struct("group_size", F.xxhash64("group").alias("element")))
+    listed = crowd_members.groupBy("item", "size").agg(
+        F.sort_array(crowds)["element"].alias("elements")
+    )
+    return staged(listed.withColumn("circle", F.md5(F.col("elements").cast("string"))))

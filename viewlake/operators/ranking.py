@@ -21,3 +21,8 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in the given order."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each key's row with the greatest value in a column."""
+    return first_per_key(rows, keys, [F.desc(column)])
