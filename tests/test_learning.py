@@ -194,6 +194,14 @@ def test_the_nearest_embedding_belongs_to_the_same_series(spark):
     assert [series[n] for n in (closeness - 2 * np.eye(20)).argmax(axis=1)] == series
 
 
+def test_every_video_gets_a_vector(spark):
+    folder = data_dir("sf0.01")
+    videos = tuples(predictions.video_embeddings(spark, folder))
+    watched = sql_tuples(folder, "SELECT DISTINCT video_id FROM watch_history")
+    assert [row[:1] for row in videos] == watched and min(row[1] for row in videos) == 0
+    assert np.linalg.norm([row[2] for row in videos], axis=1) == pytest.approx(1, abs=1e-5)
+
+
 def test_embeddings_are_close_for_videos_that_follow_each_other_later(spark):
     folder = data_dir("sf0.1")
     history = Dataset(spark, folder).read("watch_history")

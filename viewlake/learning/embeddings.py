@@ -14,17 +14,20 @@ from viewlake.storage.scratch import checkpointed
 def embed_videos(
     history: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int = 0
 ) -> DataFrame:
-    """``video_id, transitions, embedding`` for each video that was started next to another.
+    """``video_id, transitions, embedding`` for every video of the history.
 
     Embeddings have length 1, and their dot product is high for videos that follow one another or
-    have the same neighbours. ``transitions`` tells how much evidence a vector rests on.
+    have the same neighbours. ``transitions`` tells how much evidence a vector rests on; it is 0 for
+    a video that was never started next to another.
 
     The matrix of adjacent videos is factorised by implicit-feedback ALS, which keeps the vectors
     distributed; Word2Vec would hold all of them on every machine.
     """
     adjacent = checkpointed(adjacent_videos(history))
-    totals = adjacent.groupBy("video_id").agg(F.sum("transitions").alias("transitions"))
-    cells = adjacent.count()
+    alone = history.select("video_id", F.lit(0).alias("transitions"))
+    evidence = adjacent.select("video_id", "transitions").union(alone).groupBy("video_id")
+    totals = checkpointed(evidence.agg(F.sum("transitions").alias("transitions")))
+    cells = adjacent.count() + totals.count()
     if cells == 0:
         return totals.withColumn("embedding", F.array().cast("array<float>"))
 

@@ -1,89 +1,92 @@
-"""Recommending unseen videos from the videos that viewers go to before and after their own.
+"""Recommending unseen videos from tastes that are learned from every view.
 
-The model is every video's popularity and its related videos. A video's affinities add up to less
-than 1, so few can reach the minimum. Scoring joins them to what a viewer has seen, and its cost
-grows with the history rather than with viewers times videos.
+Implicit-feedback ALS factorises who watched what into non-negative *tastes*. Each taste ranks the
+videos, as does overall popularity. A viewer's candidates are the top of the charts of their
+strongest tastes, so the cost grows with the history rather than with viewers times videos.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.analytics.sessions import adjacent_videos
 from viewlake.functions.times import instant
 from viewlake.learning.quality import save_quality
-from viewlake.operators.ordered import number_by_count
+from viewlake.operators.ordered import number_by_count, running_sum, scan_in_order
 from viewlake.operators.ranking import top_per_key
 from viewlake.operators.skew import lookup
-from viewlake.storage.scratch import checkpointed
+from viewlake.session import task_count
+from viewlake.storage.scratch import checkpointed, staged
 
-# Two videos are related from this many transitions, if those are this share of the first one's.
-MIN_TRANSITIONS = 2
-MIN_AFFINITY = 0.02
-# Added to a video's transitions, so that a few of them do not make a strong relation.
-SHRINKAGE = 5
-POPULARITY_WEIGHT = 3.0
+TASTES = 24
+TASTES_PER_VIEWER = 2
+POPULARITY_WEIGHT = 20.0
 
 _VIEWING = ["user_id", "video_id"]
+_POPULARITY_CHART = -1
 _PLACES_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """``related``: video, other video, affinity. ``popular``: video, place and share of views."""
+    """``viewers``: user, videos seen, tastes. ``videos``: video, share of views, appeal."""
 
-    related: DataFrame
-    popular: DataFrame
+    viewers: DataFrame
+    videos: DataFrame
 
     @classmethod
-    def train(cls, history: DataFrame, folder: str) -> "Recommender":
-        """Learn from history rows and save the model in ``folder``."""
-        adjacent = adjacent_videos(history)
-        totals = adjacent.groupBy("video_id").agg(F.sum("transitions").alias("total"))
-        related = (
-            lookup(adjacent.where(F.col("transitions") >= MIN_TRANSITIONS), totals, "video_id")
-            .withColumn("affinity", F.col("transitions") / (F.col("total") + SHRINKAGE))
-            .where(F.col("affinity") >= MIN_AFFINITY)
-        )
-        related.select("video_id", "other_video_id", "affinity").write.parquet(f"{folder}/related")
-
-        audiences = checkpointed(
-            history.groupBy("video_id").agg(F.count_distinct("user_id").alias("viewers"))
-        )
-        share = F.col("viewers") / audiences.agg(F.sum("viewers")).scalar()
-        placed = number_by_count(audiences, "video_id", "viewers", "place")
-        placed.select("video_id", "place", share.alias("share")).write.parquet(f"{folder}/popular")
-        return cls.load(history.sparkSession, folder)
+    def train(cls, seen: DataFrame, folder: str) -> "Recommender":
+        """Learn from each viewer's videos, given without repeats, and save the model."""
+        viewers, videos = _numbered(seen, "user_id"), _numbered(seen, "video_id")
+        if views := seen.count():
+            cells = seen.join(viewers.selectExpr("user_id", "id AS user"), "user_id")
+            cells = cells.join(videos.selectExpr("video_id", "id AS item"), "video_id")
+            factoriser = ALS(rank=TASTES, maxIter=8, regParam=0.1, alpha=5.0, seed=0)
+            factoriser.setImplicitPrefs(True).setNonnegative(True)
+            factoriser.setNumBlocks(task_count(seen.sparkSession, views))
+            model = factoriser.fit(cells.selectExpr("user", "item", "1 AS rating").sort(1, 2))
+            tastes, appeals = model.userFactors, model.itemFactors
+        else:
+            tastes = appeals = viewers.selectExpr("id", "array(0F) AS features")
+
+        learned = viewers.join(tastes, "id").toDF("id", "user_id", "seen_videos", "tastes")
+        learned.drop("id").write.parquet(f"{folder}/viewers")
+        share = (F.col("views") / views).alias("share")
+        learned = videos.join(appeals.toDF("id", "appeal"), "id")
+        learned.select("video_id", share, "appeal").write.parquet(f"{folder}/videos")
+        return cls.load(seen.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Recommender":
-        return cls(spark.read.parquet(f"{folder}/related"), spark.read.parquet(f"{folder}/popular"))
+        return cls(spark.read.parquet(f"{folder}/viewers"), spark.read.parquet(f"{folder}/videos"))
 
     def candidates(self, seen: DataFrame, count: int) -> DataFrame:
-        """Scored unseen videos for each viewer: the related ones, and ``count`` popular or more.
-
-        ``seen`` holds each viewer's videos without repeats. Every video that is left out would
-        score no higher than ``count`` of those that are returned.
-        """
-        sizes = seen.groupBy("user_id").agg(F.count("*").alias("seen_videos"))
-        popular = self.popular.withColumnRenamed("video_id", "other_video_id")
-        related = lookup(self.related, popular, "other_video_id")
-        by_taste = lookup(lookup(seen, sizes, "user_id"), related, "video_id").withColumn(
-            "taste", F.col("affinity") / F.col("seen_videos")
-        )
-        by_popularity = lookup(_top_places(sizes, count), popular, "place")
-
-        # Summed as decimals, so that a score does not depend on the order of its terms.
-        taste = F.coalesce(F.sum(F.col("taste").cast("decimal(18, 15)")), F.lit(0))
-        return (
-            by_taste.unionByName(by_popularity, allowMissingColumns=True)
-            .groupBy("user_id", F.col("other_video_id").alias("video_id"))
-            .agg(F.max("share").alias("share"), taste.alias("taste"))
-            .join(seen, _VIEWING, "left_anti")
-            .withColumn("score", F.col("taste") + POPULARITY_WEIGHT * F.col("share"))
+        """Scored unseen videos for each viewer: at least ``count`` from each of their charts."""
+        numbered = F.transform("tastes", lambda taste, n: F.struct(-taste, n.alias("chart")))
+        strongest = F.sort_array(numbered)["chart"]
+        own_charts = F.array_append(F.slice(strongest, 1, TASTES_PER_VIEWER), _POPULARITY_CHART)
+        places = _top_places(self.viewers.withColumn("chart", F.explode(own_charts)), count)
+        charted = lookup(places.hint("merge"), self._charts(), ["chart", "place"])
+        offered = charted.select(_VIEWING).subtract(seen)
+
+        products = F.zip_with("tastes", "appeal", lambda taste, appeal: taste * appeal)
+        liking = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+        score = (liking + POPULARITY_WEIGHT * F.col("share")).alias("score")
+        described = offered.join(self.viewers, "user_id").join(self.videos, "video_id")
+        return described.select(*_VIEWING, "share", score)
+
+    def _charts(self) -> DataFrame:
+        """``chart, place, video_id``: all videos in the order of each taste, and of popularity."""
+        standings = F.posexplode(F.concat(F.array("share"), "appeal")).alias("chart", "standing")
+        entries = self.videos.select("video_id", standings).select(
+            (F.col("chart") + _POPULARITY_CHART).alias("chart"),
+            (-F.col("standing")).alias("descending"),
+            "video_id",
         )
+        scans = {"place": running_sum(F.lit(1))}
+        return scan_in_order(entries, ["chart"], ["descending", "video_id"], scans)
 
 
 def recommend_videos(
@@ -95,8 +98,8 @@ def recommend_videos(
     recommending the most popular videos.
     """
     is_past = F.col("event_ts") < instant(cutoff)
-    model = Recommender.train(history.where(is_past), folder)
-    seen = checkpointed(history.where(is_past).select(_VIEWING).distinct())
+    seen = staged(history.where(is_past).select(_VIEWING).distinct())
+    model = Recommender.train(seen, folder)
     candidates = checkpointed(model.candidates(seen, count))
 
     def best_by(score: str) -> DataFrame:
@@ -107,7 +110,7 @@ def recommend_videos(
         history.where(~is_past)
         .select(_VIEWING)
         .subtract(seen)
-        .join(model.popular, "video_id", "left_semi")
+        .join(model.videos, "video_id", "left_semi")
         .transform(lookup, seen.select("user_id").distinct(), "user_id", "left_semi")
     )
     rates = _hit_rates(discoveries, hit_rate=recommended, baseline_hit_rate=best_by("share"))
@@ -115,6 +118,12 @@ def recommend_videos(
     return recommended
 
 
+def _numbered(seen: DataFrame, key: str) -> DataFrame:
+    """``key, views, id``. ALS needs its rows and columns numbered."""
+    counts = staged(seen.groupBy(key).agg(F.count("*").alias("views")))
+    return staged(number_by_count(counts, key, "views", "id"))
+
+
 def _top_places(sizes: DataFrame, count: int) -> DataFrame:
     """As many top places per viewer as must hold ``count`` unseen videos, dealt out in blocks."""
     last, first = F.col("seen_videos") + count, F.col("first_place")
@@ -122,8 +131,8 @@ def _top_places(sizes: DataFrame, count: int) -> DataFrame:
     block_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))
     return (
         sizes.withColumn("first_place", F.explode(block_starts))
-        .repartition("user_id", "first_place")
-        .select("user_id", F.explode(places).alias("place"))
+        .repartition("user_id", "chart", "first_place")
+        .select("user_id", "chart", F.explode(places).alias("place"))
     )
 
 
