@@ -34,7 +34,7 @@ def bandwidth(history: DataFrame) -> DataFrame:
         F.sum("bytes").alias("bytes_served"),
         F.max("bytes").alias("peak_hour_bytes"),
     )
-    audiences = _by_period(history.select(hour, "user_id")).agg(
+    audiences = _by_period(history.select(hour, "user_id").distinct()).agg(
         F.count_distinct("user_id").alias("viewers")
     )
     return volumes.join(audiences, "period").select(

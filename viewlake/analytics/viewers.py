@@ -21,9 +21,10 @@ def recent_history(history: DataFrame, videos: DataFrame, count: int = 20) -> Da
         F.count_distinct(utc_day("event_ts")).alias("days_watched"),
         F.bool_or(is_completion()).alias("ever_completed"),
     )
-    indexed = watched.join(videos.select("video_id", "title"), "video_id")
+    indexed = watched.join(videos, "video_id", "left_semi")
     order = [F.desc("last_watched_at"), "video_id"]
-    return top_per_key(indexed, ["user_id"], order, count, "recency_rank").select(
+    recent = top_per_key(indexed, ["user_id"], order, count, "recency_rank")
+    return recent.join(videos.select("video_id", "title"), "video_id").select(
         "user_id",
         "recency_rank",
         "video_id",

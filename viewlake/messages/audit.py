@@ -1,14 +1,16 @@
 """Audits of the logs themselves: how far consumers are, what is missing, what was sent twice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.functions.numbers import floor_div
 from viewlake.operators.ordered import previous, running_sum, scan_in_order
 from viewlake.operators.ranking import first_per_key
 from viewlake.sources.logs import POSITION
 from viewlake.storage.scratch import staged
 
 _PARTITION = ["topic", "log_partition"]
+_BLOCK_OFFSETS = 1 << 16
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -97,13 +99,21 @@ def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def offset_gaps(logs: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between neighbouring messages of the pooled logs."""
-    neighbours = scan_in_order(
-        logs.select("log_name", *POSITION, "broker_ts"),
-        keys=["log_name", "log_partition"],
-        order=["log_offset"],
-        scans={"before": previous(F.struct("log_offset", "broker_ts"))},
+    """The ranges of offsets that are missing between neighbouring messages of the pooled logs.
+
+    Neighbours are found within blocks of offsets, and then between the ends of the blocks, so a
+    crowded log partition is shared between tasks.
+    """
+    keys, message = ["log_name", "log_partition"], F.struct("log_offset", "broker_ts")
+    block = floor_div(F.col("log_offset"), _BLOCK_OFFSETS).alias("block")
+    messages = logs.select(*keys, block, message.alias("message"))
+    in_block = Window.partitionBy(*keys, "block").orderBy("message.log_offset")
+    inside = messages.select(*keys, "message.*", F.lag("message").over(in_block).alias("before"))
+    ends = messages.groupBy(*keys, "block").agg(
+        F.min("message").alias("first"), F.max("message").alias("last")
     )
+    over_blocks = Window.partitionBy(*keys).orderBy("block")
+    neighbours = inside.union(ends.select(*keys, "first.*", F.lag("last").over(over_blocks)))
     gap_start, gap_end = F.col("before.log_offset") + 1, F.col("log_offset") - 1
     return neighbours.where(gap_start < F.col("log_offset")).select(
         "log_name",
