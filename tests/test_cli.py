@@ -8,15 +8,19 @@ import time
 import pytest
 
 from tests.samples import Inbox, video, watch
-from tests.support import assert_same_rows, expected, tuples
+from tests.support import assert_same_rows, data_dir, expected, sql_tuples, tuples
 from viewlake.cli import main
 from viewlake.storage.declarations import VIDEO_STATE, WATCH_HISTORY
 from viewlake.videos.state import current_documents
 
 
 @pytest.fixture
-def run(warehouse):
+def run(spark, warehouse):
+    """Runs a command as a new process would: with a catalog that knows no table."""
+
     def run(*arguments):
+        for name in warehouse.table_names():
+            spark.sql(f"DROP TABLE {warehouse.prefix}{name}")
         main([*map(str, arguments), "--warehouse", warehouse.root, "--prefix", warehouse.prefix])
 
     return run
@@ -25,7 +29,7 @@ def run(warehouse):
 def test_from_an_empty_warehouse_to_a_compacted_history(spark, run, warehouse, tmp_path, capsys):
     Inbox(spark, tmp_path).send(watch(), watch(version="1.1", device="tv"))
     run("create-tables")
-    run("ingest-watches", "--archive", tmp_path)
+    run("ingest-watches", "--archive", tmp_path, "--compact-hours", 168)
     run("backfill", "--archive", tmp_path)
     run("redrive", "--versions", "1.0", "1.1", "--keys", "device")
     for command in ("compact", "expire-snapshots", "describe"):
@@ -44,10 +48,11 @@ def test_videos_are_synced_and_exported(spark, run, warehouse, tmp_path):
     inbox.send(video())
     run("create-tables")
     run("sync-videos", "--archive", inbox.folder)
+    run("fold", VIDEO_STATE.name)
     run("export-videos", "--archive", inbox.folder, "--folder", tmp_path / "bulk")
 
-    assert tuples(current_documents(warehouse.table(VIDEO_STATE.name)), "video_id") == [("v1",)]
-    exported = "".join(path.read_text() for path in tmp_path.glob("bulk/*/part-*"))
+    assert tuples(current_documents(VIDEO_STATE.create(warehouse)), "video_id") == [("v1",)]
+    exported = "".join(path.read_text() for path in tmp_path.glob("bulk/*/*/part-*"))
     assert exported.startswith('{"index":{"_index":"videos","_id":"v1"}}\n')
 
 
@@ -80,3 +85,25 @@ def test_jobs_are_listed_and_run_by_name(spark, odd_data, tmp_path, capsys):
     output = str(tmp_path / "result")
     main(["run", "table_inventory", "--data", odd_data, "--output", output])
     assert_same_rows(spark.read.parquet(output), expected(odd_data, "table_inventory"))
+
+
+def test_a_catalog_that_will_not_last_is_pointed_out(run, caplog):
+    run("list")
+    assert "the catalog ends with this command" in caplog.text
+
+
+def test_a_job_takes_a_clock_a_table_and_a_lasting_folder(spark, tmp_path):
+    data, table = data_dir("sf0.001"), "analytics.watch_history"
+    options = ["--clock", "2030-01-01", "--table", table, "--folder", f"{tmp_path}/kept"]
+    main(["run", "expire_snapshots", "--data", data, "--output", f"{tmp_path}/result", *options])
+
+    counted = f"SELECT table_ref, count(*) - 1 FROM table_snapshots WHERE table_ref = '{table}'"
+    expired = spark.read.parquet(f"{tmp_path}/result").groupBy("table_ref").count()
+    assert tuples(expired) == sql_tuples(data, f"{counted} GROUP BY 1")
+    assert list((tmp_path / "kept").rglob("*.parquet"))
+
+
+def test_an_option_that_a_job_does_not_take_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "table_inventory", "--data", "anywhere", "--clock", "2030-01-01"])
+    assert "takes no --clock" in capsys.readouterr().err

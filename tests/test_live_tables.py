@@ -1,6 +1,7 @@
 """Live tables end up the same however the log is split, ordered, interrupted or repeated."""
 
 from contextlib import contextmanager
+from functools import partial
 from random import Random
 from unittest import mock
 
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests.samples import NOW, Inbox, watch
 from tests.support import Crash, assert_same_rows, expected, tuples, utc
 from viewlake.messages.watch import watch_events
+from viewlake.session import settings
 from viewlake.sources.datasets import Dataset
 from viewlake.sources.logs import pool_logs
 from viewlake.streaming import live_playbacks, live_sessions, live_totals, monitoring
-from viewlake.streaming.batches import start_stream
+from viewlake.streaming.batches import FOLD_BATCHES_SETTING, start_stream
 
 
 @contextmanager
@@ -37,7 +39,10 @@ def data(spark, odd_data):
 
 @pytest.fixture
 def check(spark, data, warehouse, tmp_path):
-    """Feeds a stream the shuffled watch log in three runs, the second of which it writes twice."""
+    """Feeds a stream the shuffled watch log in three runs, the second of which it writes twice.
+
+    The table is folded before every batch.
+    """
 
     def check(job_name, module, start, result):
         messages, inbox = tuples(data.read("watch_log")), Inbox(spark, tmp_path / "inbox")
@@ -52,7 +57,8 @@ def check(spark, data, warehouse, tmp_path):
         wanted = expected(data.folder, job_name)
         assert_same_rows(result().select(wanted.column_names), wanted)
 
-    return check
+    with settings(spark, {FOLD_BATCHES_SETTING: 1}):
+        yield check
 
 
 def on_events(track, *tables):
@@ -60,38 +66,39 @@ def on_events(track, *tables):
 
 
 def test_video_windows(check, warehouse):
-    table = warehouse.create(live_totals.VIDEO_WINDOWS)
+    table = live_totals.VIDEO_WINDOWS.create(warehouse)
     start = on_events(live_totals.track_video_windows, table)
     check("stream_video_windows", live_totals, start, table.read)
 
 
 def test_length_bands(check, warehouse, data):
-    table = warehouse.create(live_totals.LENGTH_BAND_TOTALS)
+    table = live_totals.LENGTH_BAND_TOTALS.create(warehouse)
     start = on_events(live_totals.track_length_bands, data.read("video_index"), table)
     check("stream_enriched_watches", live_totals, start, table.read)
 
 
 def test_viewer_profiles(check, warehouse, data):
-    table = warehouse.create(live_totals.VIEWER_PROFILES)
+    table = live_totals.VIEWER_PROFILES.create(warehouse)
     live_totals.seed_viewer_profiles(table, data.read("watch_history"))
     start = on_events(live_totals.track_viewer_profiles, table)
     check("stream_viewer_state", live_totals, start, table.read)
 
 
 def test_viewing_sessions(check, warehouse):
-    table = warehouse.create(live_sessions.VIEWING_SESSIONS)
+    table = live_sessions.VIEWING_SESSIONS.create(warehouse)
     start = on_events(live_sessions.track_viewing_sessions, table)
     check("stream_viewing_sessions", live_sessions, start, table.read)
 
 
 def test_playbacks(check, warehouse):
-    table, ends = map(warehouse.create, [live_playbacks.PLAYBACKS, live_playbacks.COMPLETIONS])
-    start = on_events(live_playbacks.track_playbacks, table, ends)
-    check("stream_playback_join", live_playbacks, start, table.read)
+    table = live_playbacks.PLAYBACKS.create(warehouse)
+    start = on_events(live_playbacks.track_playbacks, table)
+    result = partial(live_playbacks.current_playbacks, table)
+    check("stream_playback_join", live_playbacks, start, result)
 
 
 def test_reject_alerts(check, warehouse):
-    table = warehouse.create(monitoring.REJECT_ALERTS)
+    table = monitoring.REJECT_ALERTS.create(warehouse)
 
     def start(messages, checkpoint):
         return monitoring.track_reject_alerts(messages, table, checkpoint)
@@ -100,7 +107,7 @@ def test_reject_alerts(check, warehouse):
 
 
 def test_log_totals(check, warehouse, data):
-    table = warehouse.create(monitoring.LOG_TOTALS)
+    table = monitoring.LOG_TOTALS.create(warehouse)
 
     def start(messages, checkpoint):
         logs = pool_logs(watch_log=messages, video_log=data.stream("video_log"))
@@ -119,7 +126,7 @@ def test_outcomes(check, warehouse, data):
 
 
 def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, tmp_path):
-    table, inbox = warehouse.create(live_sessions.VIEWING_SESSIONS), Inbox(spark, tmp_path)
+    table, inbox = live_sessions.VIEWING_SESSIONS.create(warehouse), Inbox(spark, tmp_path)
     start = on_events(live_sessions.track_viewing_sessions, table)
     first, between, last = "2024-01-01T23:15", "2024-01-01T23:45", "2024-01-02T00:15"
 
@@ -129,3 +136,5 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, tmp_p
     inbox.send(watch(timestamp=between))
     start(inbox.stream(), warehouse.checkpoint("live")).awaitTermination()
     assert tuples(table.read(), "started_at", "ended_at", "events") == [(utc(first), utc(last), 3)]
+    table.fold(drained=True)
+    assert tuples(table.read(), "started_at", "ended_at", "events") == [(utc(first), utc(last), 3)]

@@ -1,7 +1,10 @@
 """Compaction, purging and the admin commands on live tables."""
 
+import os
+import time
 from datetime import UTC, date, datetime, timedelta
-from functools import partial
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -9,13 +12,18 @@ from tests.samples import event, events
 from tests.support import Crash, assert_same_rows, crashing, sql_result, sql_tuples, tuples
 from viewlake.history.cleanup import purge_videos
 from viewlake.maintenance.admin import run_command
-from viewlake.maintenance.compaction import compact, prepare_compaction, stored_partitions
+from viewlake.maintenance.compaction import (
+    BackgroundCompaction,
+    compact,
+    prepare_compaction,
+    stored_partitions,
+)
 from viewlake.plans import admin
 from viewlake.plans.statements import statement
-from viewlake.session import run_together
 from viewlake.sources.literals import literal_rows
 from viewlake.storage.declarations import WATCH_HISTORY
-from viewlake.storage.parquet import ConcurrentRewriteError, ParquetTable
+from viewlake.storage.files import Folder
+from viewlake.storage.parquet import ParquetTable, StaleRewriteError
 from viewlake.storage.tables import MissingTableError, TableSpec
 from viewlake.storage.warehouse import Warehouse
 
@@ -62,6 +70,18 @@ def test_a_large_partition_becomes_even_files_of_the_target_size(spark, tmp_path
     assert table.read().distinct().count() == table.read().count() == 80_000
 
 
+def test_many_files_of_equal_size_become_even_files(spark, warehouse):
+    table = warehouse.create(TableSpec("test.equal", "text string"))
+    rows = spark.range(8000, numPartitions=80).selectExpr("md5(string(id % 100)) AS text")
+    rows.write.insertInto(table.name)
+    ((files, size),) = tuples(stored_partitions(table), "data_files", "size_bytes")
+
+    compact(table, target_bytes=size // 8)
+
+    counts = [n for _, n in tuples(table.read().groupBy("_metadata.file_name").count())]
+    assert (files, len(counts), sum(counts)) == (80, 8, 8000) and max(counts) < 1600
+
+
 def test_rows_appended_between_choosing_and_replacing_survive(spark, fragmented):
     (rewrite,) = prepare_compaction(fragmented)
     fragmented.append(events(spark, [event("2024-01-01", "late"), event("2024-01-04", "new")]))
@@ -71,8 +91,12 @@ def test_rows_appended_between_choosing_and_replacing_survive(spark, fragmented)
 
 
 def test_compaction_may_run_beside_appends(spark, fragmented):
-    appends = [partial(fragmented.append, events(spark, [event("2024-01-01", "late")]))] * 4
-    run_together(spark, partial(compact, fragmented), *appends)
+    compaction = BackgroundCompaction(fragmented)
+    for _ in range(4):
+        compaction.upkeep()
+        fragmented.append(events(spark, [event("2024-01-01", "late")]))
+    compaction.finish()
+    assert files_per_partition(fragmented)["2024-01-02"] == 1
     assert tuples(fragmented.read().groupBy("user_id").count()) == [("late", 4), ("u1", 7)]
 
 
@@ -94,7 +118,7 @@ def test_a_purge_rewrites_only_affected_days_and_is_not_undone_by_compaction(spa
 
     removed = purge_videos(fragmented, videos)
 
-    with pytest.raises(ConcurrentRewriteError):
+    with pytest.raises(StaleRewriteError):
         fragmented.commit_rewrite(compaction)
     assert tuples(removed) == [(date(2024, 1, 1), 2), (date(2024, 1, 2), 2)]
     assert tuples(fragmented.read(), "video_id") == [("v2",)] * 3
@@ -102,19 +126,50 @@ def test_a_purge_rewrites_only_affected_days_and_is_not_undone_by_compaction(spa
     assert purge_videos(fragmented, videos).isEmpty()
 
 
-def test_superseded_files_are_listed_once_they_are_old_enough(warehouse, fragmented):
-    before = set(tuples(fragmented.data_files(), "file_path"))
+def expired_after(warehouse, days):
+    clock = datetime.now(UTC) + timedelta(days=days)
+    report = run_command(warehouse, "expire-snapshots", WATCH_HISTORY.name, clock=clock)
+    return {Path(path.removeprefix("file:")) for (path,) in tuples(report, "file_path")}
+
+
+def files_on_disk(table):
+    return set(Path(table.location.removeprefix("file:")).rglob("*.parquet"))
+
+
+def files_in_use(table):
+    return {Path(path.removeprefix("file:")) for (path,) in tuples(table.data_files(), "file_path")}
+
+
+def test_files_age_from_their_swap_whatever_an_abandoned_rewrite_left(warehouse, fragmented):
+    rows, week_ago = fragmented.read().toArrow(), time.time() - 7 * 86_400
+    list(prepare_compaction(fragmented))
+    for path in files_on_disk(fragmented):
+        os.utime(path, (week_ago, week_ago))
     run_command(warehouse, "compact", WATCH_HISTORY.name)
-    superseded = before - set(tuples(fragmented.data_files(), "file_path"))
+    unused = files_on_disk(fragmented) - files_in_use(fragmented)
+
+    assert len(unused) == 4 + 2
+    assert [expired_after(warehouse, days) for days in (4, 6, 7)] == [set(), unused, set()]
+    assert files_on_disk(fragmented) == files_in_use(fragmented)
+    assert_same_rows(fragmented.read(), rows)
+
+
+def test_an_interrupted_expiry_is_finished_by_the_next(warehouse, fragmented):
+    compact(fragmented)
+    with crashing(Folder, "remove_data_files"), pytest.raises(Crash):
+        expired_after(warehouse, 6)
+    assert len(expired_after(warehouse, 6)) == 2
+    assert files_on_disk(fragmented) == files_in_use(fragmented)
 
-    def expired_after(days):
-        clock = datetime.now(UTC) + timedelta(days=days)
-        report = run_command(warehouse, "expire-snapshots", WATCH_HISTORY.name, clock=clock)
-        return tuples(report, "file_path")
 
-    assert len(superseded) == 4
-    assert expired_after(4) == []
-    assert expired_after(6) == sorted(superseded)
+def test_in_a_lasting_warehouse_expired_files_are_only_listed(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a lake"), prefix="lasting_")
+    history = warehouse.create(WATCH_HISTORY)
+    for _ in range(2):
+        history.append(events(spark, [event("2024-01-01")]))
+    before = files_on_disk(history)
+    compact(history)
+    assert expired_after(warehouse, 6) == before < files_on_disk(history)
 
 
 def test_unknown_commands_and_missing_tables_are_refused(warehouse):
@@ -136,10 +191,30 @@ def test_compaction_job(spark, odd_data):
 
 def test_ingestion_during_compaction_job(spark, odd_data):
     rows = f"FROM watch_history UNION ALL BY NAME FROM ({statement('watch_ingest_stream')})"
-    days = admin.ingest_during_compaction(spark, odd_data).drop("data_files")
+    steps = []
+
+    def noting(name):
+        def method(table, *args, original=getattr(ParquetTable, name)):
+            steps.extend([name] * table.name.endswith(WATCH_HISTORY.name))
+            return original(table, *args)
+
+        return mock.patch.object(ParquetTable, name, method)
+
+    with noting("append"), noting("prepare_rewrite"), noting("commit_rewrite"):
+        days = admin.ingest_during_compaction(spark, odd_data).drop("data_files")
+    assert steps[-4:] == ["prepare_rewrite", "append", "commit_rewrite", "append"]
     assert_same_rows(days, sql_result(odd_data, DAY_TOTALS.format(rows=rows)))
 
 
+def test_reclaiming_job(spark, odd_data):
+    totals = "SELECT count(*), count(DISTINCT user_id), sum(bytes_read)::BIGINT FROM watch_history"
+    (rows,) = sql_tuples(odd_data, totals)
+    runs = tuples(admin.reclaim_table_storage(spark, odd_data))
+    replaced, live = runs[0][2:4]
+    assert replaced > live > 0
+    assert runs == [(*run, live, *rows) for run in [(4, 0, replaced), (6, replaced, 0), (7, 0, 0)]]
+
+
 def test_table_profile_job(spark, odd_data):
     profile = admin.table_profile(spark, odd_data)
     wanted = "SELECT event_ts::DATE, count(*), 1 FROM watch_history GROUP BY 1"

@@ -1,16 +1,20 @@
 """Properties of the physical plans that small data would never reveal."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
-from tests.samples import NOW, Inbox, event, events, video, watch
+from tests.samples import NOW, event, events
 from tests.support import data_dir
+from viewlake.history.cleanup import append_unseen
 from viewlake.history.loading import read_range
 from viewlake.messages.video import video_changes
 from viewlake.messages.watch import watch_events
 from viewlake.plans import audience, logs, metadata
 from viewlake.session import settings
+from viewlake.sources.datasets import Dataset
+from viewlake.storage.parquet import ParquetTable
 from viewlake.videos.state import deciding_changes
 
 
@@ -25,9 +29,8 @@ def plan_of(spark, capsys):
 
 
 @pytest.fixture
-def messages(spark, tmp_path):
-    Inbox(spark, tmp_path).send(watch(), video())
-    return spark.read.parquet(str(tmp_path))
+def messages(spark):
+    return Dataset(spark, data_dir("sf0.001")).read("watch_log")
 
 
 @pytest.mark.parametrize("validate", [lambda log: watch_events(log, NOW), video_changes])
@@ -55,6 +58,14 @@ def test_a_range_read_opens_only_the_days_that_it_overlaps(spark, plan_of, histo
     assert "GreaterThanOrEqual(event_ts" in plan_of(rows)
 
 
+def test_the_search_for_copies_is_narrowed_to_the_times_of_the_batch(spark, plan_of, history):
+    batch = events(spark, [event("2024-01-01T03:00"), event("2024-01-01T20:00")])
+    history.append(batch)
+    with mock.patch.object(ParquetTable, "append") as append:
+        append_unseen(history, batch)
+    assert plan_of(append.call_args.args[0]).count("And(GreaterThanOrEqual(event_ts") == 2
+
+
 def test_a_report_reads_only_its_columns(spark, plan_of):
     plan = plan_of(audience.cohort_retention(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<user_id:string,event_ts:timestamp>" in plan

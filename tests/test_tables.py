@@ -1,8 +1,6 @@
-"""Catalog tables: creating, appending, replacing and merging, also across crashes."""
+"""Catalog tables: creating, appending, replacing and reopening, also across crashes."""
 
-import os
-import time
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,14 +12,14 @@ from tests.samples import event, events
 from tests.support import Crash, crashing, tuples
 from viewlake.sources.literals import literal_rows
 from viewlake.storage import scratch
-from viewlake.storage.buckets import BUCKETS_PROPERTY, sized_for
-from viewlake.storage.declarations import VIDEO_STATE, WATCH_HISTORY
+from viewlake.storage.declarations import WATCH_HISTORY
 from viewlake.storage.files import Folder
 from viewlake.storage.iceberg import IcebergTable
-from viewlake.storage.lock import write_lock
+from viewlake.storage.live import LiveSpec
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.tables import MissingTableError, TableSpec
-from viewlake.storage.warehouse import Warehouse
+from viewlake.storage.versions import Versions
+from viewlake.storage.warehouse import UnfitFolderError, Warehouse
 
 COUNTS = TableSpec("test.counts", "total bigint, part int", partition_column="part")
 
@@ -30,8 +28,12 @@ def counts(spark, *rows):
     return literal_rows(spark, rows, "part int, total bigint")
 
 
-def add(stored, changes):
-    return stored.unionByName(changes).groupBy("part").agg(F.sum("total").alias("total"))
+def add_up(rows):
+    return rows.groupBy("part").agg(F.sum("total").alias("total"))
+
+
+def forget(table):
+    table.spark.sql(f"DROP TABLE {table.name}")
 
 
 def stored(table):
@@ -45,6 +47,13 @@ def table(spark, warehouse):
     return table
 
 
+@pytest.fixture
+def live(spark, warehouse):
+    live = LiveSpec("test.live", COUNTS.columns, add_up, "part").create(warehouse)
+    live.reset(counts(spark, (1, 10), (2, 20)))
+    return live
+
+
 def test_a_missing_table_cannot_be_opened(warehouse):
     with pytest.raises(MissingTableError):
         warehouse.table("analytics.nothing")
@@ -90,27 +99,75 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert stored(table) == [(1, 10), (2, 20)]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
-    untouched = table.read(["2"]).inputFiles()
-    table.merge(counts(spark, (1, 1), (3, 3)), add)
-    assert stored(table) == [(1, 11), (2, 20), (3, 3)]
-    assert table.read(["2"]).inputFiles() == untouched
+def test_a_batch_replaces_no_file_and_a_fold_only_those_of_its_partitions(spark, live):
+    before, untouched = set(live.stored.read().inputFiles()), live.stored.read(["2"]).inputFiles()
+    live.add(counts(spark, (1, 1), (3, 3)), "batch-1")
+    assert before < set(live.stored.read().inputFiles())
+    assert stored(live) == [(1, 11), (2, 20), (3, 3)]
+    live.fold(drained=True)
+    assert stored(live.stored) == [(1, 11), (2, 20), (3, 3)]
+    assert live.stored.read(["2"]).inputFiles() == untouched
 
 
 @pytest.mark.parametrize("last_step", ["_write_version", "_alter", "_publish"])
-def test_a_merge_that_is_repeated_after_a_crash_counts_once(spark, table, last_step):
+def test_a_repeated_batch_counts_once_even_across_a_crashed_fold(spark, live, last_step):
     changes = counts(spark, (1, 1), (2, 2), (3, 3))
+    live.add(changes, "batch-6")
+    live.add(changes.where("part = 1"), "batch-7")
     with crashing(ParquetTable, last_step), pytest.raises(Crash):
-        table.merge(changes, add, write_id="batch-7")
-    table.merge(changes, add, write_id="batch-7")
-    assert stored(table) == [(1, 11), (2, 22), (3, 3)]
-
-
-def test_the_number_of_buckets_follows_the_expected_size():
-    sizes = [0, 2**37, 2**47]
-    buckets = [sized_for(VIDEO_STATE, size).properties[BUCKETS_PROPERTY] for size in sizes]
-    assert buckets == ["8", "1024", "4096"]
-    assert sized_for(WATCH_HISTORY, 2**37) == WATCH_HISTORY
+        live.fold()
+    live.add(changes, "batch-7")
+    assert stored(live) == [(1, 12), (2, 24), (3, 6)]
+    live.fold()
+    live.add(changes, "batch-7")
+    assert stored(live) == [(1, 12), (2, 24), (3, 6)]
+
+
+@pytest.mark.parametrize("spec", [COUNTS, replace(COUNTS, partition_column=None)])
+def test_a_reopened_table_has_the_stored_rows_and_no_others(spark, warehouse, spec):
+    table = warehouse.create(replace(spec, properties={"owner.team": "data"}))
+    table.append(counts(spark, (1, 1), (2, 2)))
+    table.replace(counts(spark, (1, 10), (3, 30)))
+    table.add_column("device", "string")
+    table.append(counts(spark, (1, 11), (4, 40)))
+    with crashing(ParquetTable, "_write_version"), pytest.raises(Crash):
+        table.replace(counts(spark, (5, 50)))
+    files, properties = set(table.read().inputFiles()), table.properties()
+    forget(table)
+
+    for _ in range(2):
+        table = warehouse.reopen(replace(spec, properties=properties))
+        assert stored(table) == [(1, 10), (1, 11), (3, 30), (4, 40)]
+        assert set(table.read().inputFiles()) == files
+    assert "device" in table.read().columns and table.properties() == {"owner.team": "data"}
+    table.append(counts(spark, (2, 22)))
+    assert (2, 22) in stored(table)
+
+
+def test_a_swap_that_was_begun_is_finished_before_the_next_write(spark, warehouse, table):
+    with crashing(Versions, "begin_swap"), pytest.raises(Crash):
+        table.replace(counts(spark, (1, 11), (2, 21)))
+    table.append(counts(spark, (1, 12)))
+    assert stored(table) == [(1, 11), (1, 12), (2, 21)]
+    forget(table)
+    assert stored(warehouse.reopen(COUNTS)) == [(1, 11), (1, 12), (2, 21)]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"columns": "total string, part int"},
+        {"columns": "total bigint, other int, part int"},
+        {"partition_column": None},
+        {"partition_column": "total"},
+        {"name": "test.never_stored"},
+    ],
+)
+def test_a_folder_that_does_not_fit_is_not_registered(warehouse, table, change):
+    forget(table)
+    with pytest.raises(UnfitFolderError):
+        warehouse.reopen(replace(COUNTS, **change))
+    assert warehouse.table_names() == []
 
 
 def test_a_new_column_rewrites_no_file(table):
@@ -121,18 +178,12 @@ def test_a_new_column_rewrites_no_file(table):
     assert set(table.read().inputFiles()) == files
 
 
-def test_concurrent_merges_lose_nothing(spark, table):
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda n: table.merge(counts(spark, (1, n)), add), [1, 2, 3]))
-    assert stored(table) == [(1, 16), (2, 20)]
-
-
-def test_the_lock_of_a_dead_writer_runs_out(spark, tmp_path):
-    ticket = tmp_path / "dead-writer"
-    ticket.touch()
-    with write_lock(Folder(spark, str(tmp_path)), lease_seconds=1):
-        assert time.time() - os.path.getmtime(ticket) >= 1
-    assert list(tmp_path.iterdir()) == [ticket]
+def test_no_file_is_deleted_that_the_application_did_not_make(spark, warehouse, tmp_path):
+    (tmp_path / "given.parquet").touch()
+    for path in (str(tmp_path), f"{warehouse.root}/..", f"{warehouse.root}-other"):
+        with pytest.raises(PermissionError):
+            Folder(spark, path).remove_data_files()
+    assert (tmp_path / "given.parquet").exists()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

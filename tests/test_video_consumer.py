@@ -3,19 +3,26 @@
 import json
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.samples import ABSENT, NOW, Inbox, log, log_rows, video
-from tests.support import Crash, crashing, tuples
+from tests.support import Crash, assert_same_rows, crashing, data_dir, expected, tuples
+from viewlake.messages.delivery import Delivery
 from viewlake.messages.video import video_changes
-from viewlake.storage.declarations import VIDEO_QUARANTINE, VIDEO_STATE
+from viewlake.plans.videos import stream_search_export
+from viewlake.session import settings
+from viewlake.sources.datasets import Dataset
+from viewlake.storage import declarations
+from viewlake.storage.declarations import VIDEO_COUNTS, VIDEO_QUARANTINE, VIDEO_STATE
+from viewlake.storage.live import LiveTable
 from viewlake.streaming import video_sync
-from viewlake.streaming.batches import with_retries
-from viewlake.videos.bulk_export import export_changes
-from viewlake.videos.state import REBUILT_VIDEOS, current_documents, rebuild
+from viewlake.streaming.batches import FOLD_BATCHES_SETTING, retried
+from viewlake.videos.bulk_export import export_changes, replay_batches
+from viewlake.videos.state import REBUILT_VIDEOS, current_documents, rebuild, seed_state
 
 
 def delete(video_id):
@@ -30,16 +37,35 @@ def inbox(spark, tmp_path):
 @pytest.fixture
 def sync(inbox, warehouse):
     """Runs the consumer until the inbox is drained, and returns the documents."""
-    state, quarantine = warehouse.create(VIDEO_STATE), warehouse.create(VIDEO_QUARANTINE)
+    state = VIDEO_STATE.create(warehouse)
+    quarantine, counts = map(warehouse.create, [VIDEO_QUARANTINE, VIDEO_COUNTS])
 
     def sync(clock=NOW):
         messages, checkpoint = inbox.stream(), warehouse.checkpoint("writer")
-        video_sync.sync_videos(messages, state, quarantine, checkpoint, clock).awaitTermination()
+        video_sync.sync_videos(
+            messages, state, quarantine, checkpoint, clock, counts=counts
+        ).awaitTermination()
         return current_documents(state)
 
     return sync
 
 
+@pytest.fixture
+def export(inbox, warehouse, tmp_path):
+    """Runs the exporter until the inbox is drained, and returns its folder."""
+    exported, folder = declarations.EXPORTED_POSITIONS.create(warehouse), tmp_path / "bulk"
+    tables = exported, warehouse.create(declarations.EXPORT_QUARANTINE)
+    counts, checkpoint = warehouse.create(declarations.EXPORT_COUNTS), warehouse.checkpoint("bulk")
+
+    def export():
+        video_sync.export_videos(
+            inbox.stream(), "clips", str(folder), *tables, checkpoint, NOW, counts=counts
+        ).awaitTermination()
+        return folder
+
+    return export
+
+
 @pytest.mark.parametrize("step", [1, -1], ids=["in order", "in reverse"])
 def test_log_order_decides_whatever_the_order_of_batches(sync, inbox, step):
     early = [video(id="replaced"), video(id="gone"), delete("back"), video(id="kept")]
@@ -52,26 +78,43 @@ def test_log_order_decides_whatever_the_order_of_batches(sync, inbox, step):
     assert tuples(documents, "video_id", "description") == wanted
 
 
-def test_a_batch_that_is_repeated_after_a_crash_changes_nothing(sync, inbox):
-    inbox.send(video())
-    with crashing(video_sync, "merge_changes"), pytest.raises(StreamingQueryException):
+def test_a_batch_adds_its_changes_to_a_large_table_and_replaces_no_file(
+    spark, sync, inbox, warehouse
+):
+    state = VIDEO_STATE.create(warehouse)
+    seed_state(state, spark.range(200_000).selectExpr("'v' || id AS video_id", "'old' AS title"))
+    before = set(state.stored.read().inputFiles())
+    inbox.send(*(video(id=f"v{n % 100}") for n in range(300)))
+    assert tuples(sync().groupBy("title").count()) == [("T", 100), ("old", 199_900)]
+    (added,) = set(state.stored.read().inputFiles()) ^ before
+    assert spark.read.parquet(added).count() == 100
+
+
+@pytest.mark.parametrize("last_step", [(LiveTable, "add"), (Delivery, "deliver")])
+def test_a_batch_that_is_repeated_after_a_crash_changes_nothing(sync, inbox, warehouse, last_step):
+    inbox.send(video(), video(), delete("v2"), b"not-json")
+    with crashing(*last_step), pytest.raises(StreamingQueryException):
         sync()
     assert tuples(sync(NOW + timedelta(hours=1)), "video_id", "indexed_at") == [("v1", NOW)]
+    assert tuples(warehouse.table(VIDEO_QUARANTINE.name).read(), "log_offset") == [(3,)]
+    counts = tuples(warehouse.table(VIDEO_COUNTS.name).read(), "outcome", "messages")
+    assert counts == [("deleted", 1), ("indexed", 2), ("rejected", 1)]
 
 
 def test_a_failed_write_is_tried_again_and_never_skipped():
     flaky = mock.Mock(side_effect=[Crash, Crash, None])
-    with_retries(flaky, attempts=3, pause=0)("rows", "batch")
-    assert flaky.call_args_list == [mock.call("rows", "batch")] * 3
+    retried(flaky, attempts=3, pause=0)("rows")
+    assert flaky.call_args_list == [mock.call("rows")] * 3
     with pytest.raises(Crash):
-        with_retries(mock.Mock(side_effect=Crash), attempts=3, pause=0)("rows", "batch")
+        retried(mock.Mock(side_effect=Crash), attempts=3, pause=0)("rows")
 
 
-def test_a_rebuild_replaces_the_earlier_build(spark, warehouse):
+def test_a_rebuild_replaces_the_earlier_build_and_its_rejects(spark, warehouse):
     target, quarantine = warehouse.create(REBUILT_VIDEOS), warehouse.create(VIDEO_QUARANTINE)
     for values, ids in [([video(id="a")], [("a",)]), ([video(id="b")], [("b",)]), ([], [])]:
-        rebuild(log(spark, values), target, quarantine, NOW)
+        rebuild(log(spark, [b"not-json", *values]), target, quarantine, NOW)
         assert tuples(target.read(), "video_id") == ids
+        assert quarantine.read().count() == 1
 
 
 def bulk_actions(folder: Path) -> dict[str, dict | None]:
@@ -92,22 +135,73 @@ def test_bulk_files_keep_each_document_with_its_action(spark, tmp_path):
     title = 'é😀 "quoted"\r\n{"delete":{"_index":\u2028'
     values = [video(id=f"v{n}", title=title, size_bytes=None) for n in range(9)] + [delete("v0")]
     changes, folder = video_changes(log(spark, values)), str(tmp_path / "bulk")
-    export_changes(changes, "clips", folder, NOW, actions_per_file=2)
+    export_changes(changes, "clips", folder, NOW, max_file_bytes=1500)
     with pytest.raises(AnalysisException, match="already exists"):
         export_changes(changes, "clips", folder, NOW)
 
     actions = bulk_actions(tmp_path)
+    assert len(list(tmp_path.rglob("part-*"))) > 1
     assert actions.pop("v0") is None and len(actions) == 8
     for document in actions.values():
         assert (document["title"], document["size_bytes"], len(document)) == (title, None, 8)
         assert datetime.fromisoformat(document["indexed_at"]) == NOW
 
 
-def test_exported_batches_replay_the_log_in_the_order_of_their_names(inbox, warehouse, tmp_path):
-    folder, checkpoint = tmp_path / "bulk", warehouse.checkpoint("exporter")
+def test_only_a_file_with_one_action_exceeds_the_byte_limit(spark, tmp_path):
+    sizes = [*range(200), 900, 3000, 9000, 9000]
+    values = [video(id=f"v{n}", description="é" * size) for n, size in enumerate(sizes)]
+    export_changes(video_changes(log(spark, values)), "clips", f"{tmp_path}/bulk", NOW, 8000)
+    files = [path.read_bytes() for path in tmp_path.rglob("part-*")]
+    assert [content.count(b"\n") for content in files if len(content) > 8000] == [2, 2]
+    assert len(bulk_actions(tmp_path)) == len(sizes) > 5 * len(files)
+
+
+def test_exported_batches_replay_the_log_in_the_order_of_their_names(inbox, export):
     for batch in ([video(id="a"), delete("b")], [delete("a"), video(id="b"), b"not-json"]):
         inbox.send(*batch)
-        query = video_sync.export_videos(inbox.stream(), "clips", str(folder), checkpoint, NOW)
-        query.awaitTermination()
+        folder = export()
     actions = bulk_actions(folder)
     assert actions["a"] is None and actions["b"]["title"] == "T"
+
+
+def test_an_outranked_upsert_does_not_revive_a_deleted_video(inbox, export):
+    for rows in (log_rows([delete("a")], first_offset=100), log_rows([video(id="a")], 5)):
+        inbox.send_rows(rows)
+        folder = export()
+    assert bulk_actions(folder) == {"a": None}
+
+
+@pytest.mark.parametrize(
+    "last_step", [(video_sync, "write_actions"), (LiveTable, "add"), (Delivery, "deliver")]
+)
+def test_a_repeated_export_doubles_no_action_reject_or_count(inbox, export, warehouse, last_step):
+    inbox.send(video(), video(), delete("v2"), b"not-json")
+    with crashing(*last_step), pytest.raises(StreamingQueryException):
+        export()
+    assert sum(path.read_text().count("_index") for path in export().glob("[!_]*/*/part-*")) == 2
+    assert warehouse.table(declarations.EXPORT_QUARANTINE.name).read().count() == 1
+    counts = tuples(warehouse.table(declarations.EXPORT_COUNTS.name).read(), "outcome", "messages")
+    assert counts == [("deleted", 1), ("indexed", 1), ("rejected", 1)]
+
+
+def test_the_files_of_shuffled_batches_replay_to_the_synced_documents(
+    spark, inbox, export, odd_data
+):
+    data = Dataset(spark, odd_data)
+    messages = tuples(data.read("video_log"))
+    Random(0).shuffle(messages)
+    with settings(spark, {FOLD_BATCHES_SETTING: 1}):
+        for batch in range(4):
+            inbox.send_rows(messages[batch::4])
+            folder = export()
+    replayed = replay_batches(data.read("video_index"), str(folder))
+    assert_same_rows(replayed.drop("batch_no"), expected(odd_data, "video_sync_stream"))
+
+
+def test_export_job(spark):
+    folder = data_dir("sf0.01")
+    replayed = stream_search_export(spark, folder)
+    assert_same_rows(replayed.drop("batch_no"), expected(folder, "video_sync_stream"))
+    written = set(tuples(replayed, "batch_no", "indexed_at"))
+    assert all((batch_no is None) == (indexed_at != NOW) for batch_no, indexed_at in written)
+    assert len({batch_no for batch_no, _ in written} - {None}) >= 4

@@ -1,26 +1,27 @@
 """The watch consumer across stops and crashes, and the batch loads beside it."""
 
 import time
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from tests.samples import NOW, SENT, Inbox, event, events, log, watch
+from tests.samples import ABSENT, NOW, SENT, Inbox, event, events, log, watch
 from tests.support import Crash, assert_same_rows, crashing, sql_tuples, tuples
-from viewlake.history import rollup
 from viewlake.history.loading import backfill, redrive
+from viewlake.history.rollup import Rollup
 from viewlake.maintenance.compaction import compact
-from viewlake.messages.delivery import quarantine_report
+from viewlake.messages.delivery import Delivery
 from viewlake.messages.watch import watch_events
 from viewlake.plans.ingestion import bounded_micro_batches
 from viewlake.plans.statements import statement
 from viewlake.sources.literals import literal_rows
 from viewlake.sources.logs import from_kafka_records, stream_backlog
+from viewlake.storage.files import Folder
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.tables import MissingTableError
-from viewlake.streaming import watch_ingest
 from viewlake.streaming.batches import stop_after_batch
 from viewlake.streaming.watch_ingest import ingest_watch_events, ingest_watch_events_once
 
@@ -52,13 +53,19 @@ def test_a_dropped_table_fails_before_the_stream_starts(spark, start, history):
 def test_a_batch_without_valid_messages_writes_no_history_file(start, inbox, history, quarantine):
     inbox.send(b"not-json", watch(version="0.9"))
     start().awaitTermination()
-    assert not list(Path(history.location).rglob("*.parquet"))
+    assert not list(Path(history.location.removeprefix("file:")).rglob("*.parquet"))
     assert tuples(quarantine.read(), "log_offset", "reason", "msg_value") == [
         (0, "malformed", b"not-json"),
         (1, "bad_version", watch(version="0.9")),
     ]
 
 
+def test_an_optional_key_gets_its_column_before_the_stream_starts(start, inbox, history):
+    inbox.send(watch(version="1.1", device="tv"))
+    start(versions=["1.0", "1.1"], optional_keys=["device"]).awaitTermination()
+    assert tuples(history.read(), "device") == [("tv",)]
+
+
 def test_each_consumer_group_resumes_from_its_own_position(start, inbox, history):
     inbox.send(watch(user_id="first"))
     start().awaitTermination()
@@ -85,12 +92,12 @@ def test_a_crash_before_the_checkpoint_loses_nothing(
     start, inbox, history, quarantine, consumer, copies
 ):
     inbox.send(watch(session_id=None), b"not-json")
-    with crashing(watch_ingest, "deliver"), pytest.raises(StreamingQueryException):
+    with crashing(Delivery, "deliver"), pytest.raises(StreamingQueryException):
         start(consumer).awaitTermination()
     inbox.send(watch(session_id=None, timestamp="2024-01-15T11:30+01:00"))
     start(consumer).awaitTermination()
     assert users(history) == ["u1"] * copies
-    assert quarantine_report(quarantine.read()).count() == 1
+    assert quarantine.read().count() == 1
 
 
 def test_events_from_the_ends_of_the_calendar_get_days_like_any_other(start, inbox, history):
@@ -159,17 +166,35 @@ def test_a_redrive_recovers_each_message_once(spark, history, quarantine):
         assert tuples(quarantine.read(), "log_offset", "reason") == [(1, "missing_key")]
 
 
-def test_merging_a_log_into_the_summary_twice_changes_nothing(spark, warehouse):
-    summary = warehouse.create(rollup.DAILY_VIDEO_SUMMARY)
-    ledger = warehouse.create(rollup.DAILY_VIDEO_LEDGER)
-    rollup.build_summary(events(spark, [event("2024-01-14"), event("2024-01-15")]), summary, ledger)
-    untouched = summary.read(["2024-01-14"]).inputFiles()
-    new_events = watch_events(log(spark, [watch(), watch(), watch(user_id="u2")]), NOW)
-
-    rollup.merge_into_summary(new_events, summary, ledger)
-    merged = summary.read().toArrow()
-    rollup.merge_into_summary(new_events, summary, ledger)
-
-    assert tuples(summary.read(), "events", "viewers") == [(1, 1), (4, 2)]
-    assert_same_rows(summary.read(), merged)
-    assert summary.read(["2024-01-14"]).inputFiles() == untouched
+@pytest.mark.parametrize(
+    "last_step", [(Folder, "touch"), (ParquetTable, "append"), (ParquetTable, "_write_version")]
+)
+def test_a_redrive_that_crashed_is_finished_without_repeats(spark, history, quarantine, last_step):
+    twins = [watch(), watch(version="1.1"), watch(version="1.1"), watch(version="1.1", device="tv")]
+    backfill(log(spark, twins), history, quarantine, NOW)
+    with crashing(*last_step), pytest.raises(Crash):
+        redrive(quarantine, history, ["1.0", "1.1"], ["device"], NOW)
+    meanwhile = log(spark, [*twins, watch(version="1.1", device="car")]).where("log_offset = 4")
+    backfill(meanwhile, history, quarantine, NOW)
+
+    recovered = redrive(quarantine, history, ["1.0", "1.1"], ["device"], NOW + timedelta(days=1))
+    assert recovered.count() == 4 and quarantine.read().isEmpty()
+    assert tuples(history.read(), "device") == [("car",), ("tv",), (None,), (None,), (None,)]
+
+
+@pytest.mark.parametrize("crashes", [False, True])
+def test_merging_a_log_into_the_summary_again_changes_nothing(spark, warehouse, crashes):
+    rollup = Rollup.create(warehouse)
+    rollup.build(events(spark, [event("2024-01-14"), event("2024-01-15")]))
+    before = set(rollup.summary.stored.read().inputFiles())
+    messages = log(spark, [watch(), watch(), watch(user_id="u2"), watch(timestamp=ABSENT)])
+
+    if crashes:
+        with crashing(ParquetTable, "append"), pytest.raises(Crash):
+            rollup.merge(watch_events(messages, NOW))
+    for days in (crashes, 2):
+        rollup.merge(watch_events(messages, NOW + timedelta(days=days)))
+        figures = tuples(rollup.summary.read().selectExpr("day(event_day)", "events", "viewers"))
+        assert figures == [(1, 1, 1), (14, 1, 1), (15, 4, 2)]
+    added = set(rollup.summary.stored.read().inputFiles()) ^ before
+    assert len(added) == 2 and not added & before

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.events import event_day, is_completion, is_start
+from viewlake.functions.numbers import total
 from viewlake.functions.times import day_start, utc_day
 from viewlake.history.cleanup import distinct_events
 from viewlake.operators.ranking import top_per_key
@@ -40,6 +41,19 @@ def engagement(history: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
+def audience_by_video(history: DataFrame, videos: DataFrame) -> DataFrame:
+    """Every video that is indexed or was watched, with its events, viewers, bytes and last view."""
+    watched = history.groupBy("video_id").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("viewers"),
+        total("bytes_read").alias("bytes_read"),
+        F.max("event_ts").alias("last_watched_at"),
+    )
+    indexed = videos.select("video_id", F.lit(True).alias("is_indexed"), "title", "upload_status")
+    nothing = {"is_indexed": False, "events": 0, "viewers": 0, "bytes_read": 0}
+    return indexed.join(watched, "video_id", "full").fillna(nothing)
+
+
 def daily_chart(history: DataFrame, videos: DataFrame, count: int = 10) -> DataFrame:
     """Each day's videos with the most viewers, and their share of that day's viewers."""
     order = [F.desc("viewers"), "video_id"]

@@ -4,30 +4,37 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.history.loading import backfill, redrive
 from viewlake.maintenance.admin import COMMAND_HELP, TABLE_COMMANDS, run_command
+from viewlake.maintenance.compaction import BackgroundCompaction
 from viewlake.messages.watch import ACCEPTED_VERSIONS
 from viewlake.plans.registry import all_jobs
 from viewlake.session import build_session
 from viewlake.sources.logs import read_archive, stream_archive, stream_kafka
-from viewlake.storage.buckets import sized_for
-from viewlake.storage.declarations import (
-    REGISTRY,
-    VIDEO_QUARANTINE,
-    VIDEO_STATE,
-    WATCH_HISTORY,
-    WATCH_QUARANTINE,
-)
+from viewlake.storage import declarations
+from viewlake.storage.declarations import REGISTRY, VIDEO_STATE, WATCH_HISTORY, WATCH_QUARANTINE
+from viewlake.storage.live import LiveSpec, LiveTable
 from viewlake.storage.tables import MissingTableError
-from viewlake.storage.warehouse import Warehouse
+from viewlake.storage.warehouse import UnfitFolderError, Warehouse
 from viewlake.streaming.batches import run_until_signalled
 from viewlake.streaming.video_sync import export_videos, sync_videos
 from viewlake.streaming.watch_ingest import ingest_watch_events
+from viewlake.videos.bulk_export import MAX_FILE_BYTES
+
+logger = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
+# The options of 'run', and the parameters of a job that they set.
+_JOB_OPTIONS = {"clock": "clock", "table": "table_ref", "folder": "folder"}
+
+
+class UsageError(ValueError):
+    """The options of a command do not go together."""
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,26 +44,34 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("viewlake").setLevel(logging.INFO)
     try:
         args.handler(args)
-    except MissingTableError as error:
+    except (MissingTableError, UnfitFolderError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _administer(args: Namespace) -> None:
-    registry = [sized_for(spec, args.video_gigabytes * 2**30) for spec in REGISTRY]
-    _report(run_command(_warehouse(args), args.command, args.table, registry=registry), args.output)
+    _report(run_command(_warehouse(args), args.command, args.table, clock=args.clock), args.output)
 
 
 def _ingest_watches(args: Namespace) -> None:
     """stream watch messages into the history table"""
+    if args.compact_hours and args.iceberg_catalog:
+        raise UsageError("an Iceberg table is compacted by the command 'compact'")
     warehouse = _warehouse(args)
+    history, upkeep = warehouse.table(args.table), None
+    if args.compact_hours:
+        upkeep = BackgroundCompaction(history, timedelta(hours=args.compact_hours)).upkeep
     query = ingest_watch_events(
         _messages(warehouse.spark, args),
-        warehouse.table(args.table),
+        history,
         warehouse.table(WATCH_QUARANTINE.name),
         warehouse.checkpoint(args.group),
         interval=args.interval,
         versions=args.versions,
         optional_keys=args.keys,
+        counts=warehouse.table(declarations.WATCH_COUNTS.name),
+        upkeep=upkeep,
     )
     run_until_signalled(query)
 
@@ -66,10 +81,11 @@ def _sync_videos(args: Namespace) -> None:
     warehouse = _warehouse(args)
     query = sync_videos(
         _messages(warehouse.spark, args),
-        warehouse.table(args.table),
-        warehouse.table(VIDEO_QUARANTINE.name),
+        _live_table(warehouse, replace(VIDEO_STATE, name=args.table)),
+        warehouse.table(declarations.VIDEO_QUARANTINE.name),
         warehouse.checkpoint(args.group),
         interval=args.interval,
+        counts=warehouse.table(declarations.VIDEO_COUNTS.name),
     )
     run_until_signalled(query)
 
@@ -77,11 +93,25 @@ def _sync_videos(args: Namespace) -> None:
 def _export_videos(args: Namespace) -> None:
     """stream video messages into bulk files for a search index"""
     warehouse = _warehouse(args)
-    messages, checkpoint = _messages(warehouse.spark, args), warehouse.checkpoint(args.group)
-    query = export_videos(messages, args.index, args.folder, checkpoint, interval=args.interval)
+    query = export_videos(
+        _messages(warehouse.spark, args),
+        args.index,
+        args.folder,
+        _live_table(warehouse, declarations.EXPORTED_POSITIONS),
+        warehouse.table(declarations.EXPORT_QUARANTINE.name),
+        warehouse.checkpoint(args.group),
+        max_file_bytes=args.file_bytes,
+        interval=args.interval,
+        counts=warehouse.table(declarations.EXPORT_COUNTS.name),
+    )
     run_until_signalled(query)
 
 
+def _fold(args: Namespace) -> None:
+    """store one row per video in a table whose consumer is stopped"""
+    _live_table(_warehouse(args), declarations.LIVE_TABLES[args.table]).fold()
+
+
 def _backfill(args: Namespace) -> None:
     """append an archived watch log to the history table in one batch"""
     warehouse = _warehouse(args)
@@ -104,13 +134,37 @@ def _list_jobs(_args: Namespace) -> None:
 
 def _run_job(args: Namespace) -> None:
     """run a job on a dataset folder"""
+    job = all_jobs()[args.job]
+    given = {option: value for option in _JOB_OPTIONS if (value := getattr(args, option))}
+    for option in given:
+        if _JOB_OPTIONS[option] not in inspect.signature(job).parameters:
+            raise UsageError(f"{args.job} takes no --{option}")
     # A job's working tables end with the application, so they stay out of any shared metastore.
     spark = build_session({"spark.sql.catalogImplementation": "in-memory"})
-    _report(all_jobs()[args.job](spark, args.data), args.output)
+    parameters = {_JOB_OPTIONS[option]: value for option, value in given.items()}
+    _report(job(spark, args.data, **parameters), args.output)
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.prefix, args.iceberg_catalog)
+    """The warehouse, with those of its declared tables registered that the catalog has lost."""
+    warehouse = Warehouse(build_session(), args.warehouse, args.prefix, args.iceberg_catalog)
+    if args.iceberg_catalog is None:
+        if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            logger.warning(
+                "the catalog ends with this command; others will find only the declared tables"
+            )
+        for spec in filter(warehouse.is_stored, REGISTRY):
+            warehouse.reopen(spec)
+    return warehouse
+
+
+def _live_table(warehouse: Warehouse, spec: LiveSpec) -> LiveTable:
+    return LiveTable(spec, warehouse.table(spec.name))
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,7 +186,7 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, handler: Callable[[Namespace], None], summary: str = "") -> ArgumentParser:
         command = commands.add_parser(name, help=summary or handler.__doc__)
-        command.set_defaults(handler=handler, table=None, iceberg_catalog=None, video_gigabytes=2)
+        command.set_defaults(handler=handler, table=None, iceberg_catalog=None, clock=None)
         return command
 
     for name, summary in COMMAND_HELP.items():
@@ -140,11 +194,12 @@ def _parser() -> ArgumentParser:
         _with_output(_with_iceberg(_with_warehouse(command)))
         if name in TABLE_COMMANDS:
             command.add_argument("table", help="namespace.table")
-        elif name == "create-tables":
-            command.add_argument("--video-gigabytes", type=int, help="expected video table size")
+        if name == "expire-snapshots":
+            _with_clock(command)
 
     command = _with_warehouse(add("ingest-watches", _ingest_watches), WATCH_HISTORY.name)
     _with_versions(_with_source(_with_iceberg(command), "watch-events", "history-writer"))
+    command.add_argument("--compact-hours", type=float, help="compact meanwhile, at this pace")
 
     command = _with_warehouse(add("sync-videos", _sync_videos), VIDEO_STATE.name)
     _with_source(command, "video-events", "index-writer")
@@ -153,6 +208,9 @@ def _parser() -> ArgumentParser:
     _with_source(command, "video-events", "index-exporter")
     command.add_argument("--index", default="videos", help="name of the search index")
     command.add_argument("--folder", required=True, help="gets one subfolder per batch")
+    command.add_argument("--file-bytes", type=int, default=MAX_FILE_BYTES, help="limit per file")
+
+    _with_warehouse(add("fold", _fold)).add_argument("table", choices=declarations.LIVE_TABLES)
 
     command = _with_iceberg(_with_warehouse(add("backfill", _backfill), WATCH_HISTORY.name))
     command.add_argument("--archive", required=True, help="Parquet file or folder of messages")
@@ -163,6 +221,9 @@ def _parser() -> ArgumentParser:
     command = _with_output(add("run", _run_job))
     command.add_argument("job", choices=all_jobs(), metavar="job")
     command.add_argument("--data", required=True, help="folder of <table>.parquet")
+    command.add_argument("--table", help="the one table to work on, instead of all")
+    command.add_argument("--folder", help="new folder in which files, models or tables are kept")
+    _with_clock(command)
     return parser
 
 
@@ -196,6 +257,11 @@ def _with_versions(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _with_clock(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--clock", type=_instant, help="ISO 8601 time to take as now; default UTC")
+    return command
+
+
 def _with_output(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--output", help="new folder for the whole result, instead of showing it")
     return command

@@ -1,15 +1,21 @@
 """Taking rows out of the history: repeats of one event, and the rows of deleted videos."""
 
+import heapq
+from itertools import chain, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.events import EVENT_COLUMNS, event_day
+from viewlake.functions.times import utc_hour
 from viewlake.operators.skew import lookup
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.scratch import checkpointed, staged
 from viewlake.storage.tables import TableSpec
 
+_MAX_TIME_RANGES = 48
+
 DEDUPLICATED_HISTORY = TableSpec(
     "analytics.watch_history_deduplicated",
     f"{SCHEMAS['watch_history']}, copies bigint, event_day date",
@@ -32,19 +38,36 @@ def deduplicate(history: DataFrame) -> DataFrame:
 
 
 def append_unseen(history: ParquetTable, events: DataFrame) -> None:
-    """Append the events that the table lacks, each once.
+    """Append the events that the table lacks, each once, sorted by time.
 
-    Copies of an event share its day, so only the days of the given events are searched. They are
-    first narrowed to the copies: a batch that is small enough to broadcast shuffles no stored row.
+    Copies of an event share its instant, so the scan skips every day, file and page outside the
+    batch's time ranges. What is left is narrowed to the copies: a batch that is small enough to
+    broadcast shuffles no stored row.
     """
-    with history.lock():
-        fresh, stored_days = deduplicate(events), history.partitions()
-        if stored_days and (days := stored_days & history.partitions_of(events)):
-            event = F.struct(*EVENT_COLUMNS).alias("event")
-            stored = history.read(days).select(event)
-            copies = lookup(stored, events.select(event).distinct(), "event", "left_semi")
-            fresh = fresh.select("*", event).join(copies.distinct(), "event", "left_anti")
-        history.append(fresh)
+    fresh, stored_days = deduplicate(events), history.partitions()
+    if stored_days and (days := stored_days & history.partitions_of(events)):
+        event = F.struct(*EVENT_COLUMNS).alias("event")
+        stored = history.read(days).where(_time_ranges(events)).select(event)
+        copies = lookup(stored, events.select(event).distinct(), "event", "left_semi")
+        fresh = fresh.select("*", event).join(copies.distinct(), "event", "left_anti")
+    history.append(fresh, sorted_by=["event_ts"])
+
+
+def _time_ranges(events: DataFrame) -> str:
+    """A short filter that holds at the instants of all events, leaving out the longest pauses.
+
+    Older instants than 1970 all pass, since a pushed-down bound can shift with the old calendar.
+    """
+    time = F.greatest(F.unix_micros("event_ts"), F.lit(0))
+    by_hour = events.groupBy(utc_hour("event_ts")).agg(F.min(time), F.max(time))
+    hours = sorted(by_hour.toDF("hour", "first", "last").drop("hour").collect())
+    pauses = [(before.last, after.first) for before, after in pairwise(hours)]
+    longest = sorted(heapq.nlargest(_MAX_TIME_RANGES - 1, pauses, key=lambda p: p[1] - p[0]))
+    edges = [hours[0].first, *chain.from_iterable(longest), hours[-1].last]
+    return "event_ts < timestamp_micros(0)" + "".join(
+        f" OR event_ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        for first, last in zip(edges[::2], edges[1::2])
+    )
 
 
 def purge_videos(history: ParquetTable, videos: DataFrame) -> DataFrame:
@@ -53,6 +76,7 @@ def purge_videos(history: ParquetTable, videos: DataFrame) -> DataFrame:
     Only those days are rewritten. Each is swapped in whole, so an interrupted purge has lost
     nothing else and can simply be run again.
     """
+    history.finish_swap()
     doomed = staged(videos.select("video_id").distinct())
     per_video = history.read().groupBy("event_day", "video_id").count()
     removed = checkpointed(

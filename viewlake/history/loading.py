@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from viewlake.functions.events import event_day
 from viewlake.functions.times import MICROSECOND, within
 from viewlake.messages.checks import accepted, rejected
-from viewlake.messages.delivery import deliver
+from viewlake.messages.delivery import Delivery
 from viewlake.messages.watch import check_watch_messages
+from viewlake.operators.skew import lookup
 from viewlake.sources.logs import POSITION
+from viewlake.storage.files import Folder
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.scratch import staged
 from viewlake.storage.tables import Table
+from viewlake.storage.versions import WHOLE_TABLE
+
+_MESSAGE = ["topic", *POSITION]
+_PLANNED_MARKER = "_PLANNED"
 
 
 def with_event_day(rows: DataFrame) -> DataFrame:
@@ -25,8 +31,12 @@ def with_event_day(rows: DataFrame) -> DataFrame:
 def backfill(
     messages: DataFrame, history: Table, quarantine: Table, clock: datetime | None = None
 ) -> None:
-    """Append an archived watch log in one batch. Nothing is deduplicated or overwritten."""
-    deliver(check_watch_messages(messages, clock), history.append, quarantine)
+    """Append an archived watch log in one batch. No row is deduplicated or overwritten.
+
+    The archive is parsed once, into the shared folder, so that no executor has to hold it.
+    """
+    checked = staged(check_watch_messages(messages, clock))
+    Delivery(quarantine).deliver(checked, "backfill", history.append, F.lit("appended"))
 
 
 def redrive(
@@ -39,18 +49,45 @@ def redrive(
     """Check the quarantine again with more ``versions`` accepted; return the rows it recovers.
 
     The history gains a column for each of the new ``optional_keys`` and then the recovered rows.
-    Only after that do they leave the quarantine, so a crash in between repeats rows but loses
-    none. A message that a repeated batch quarantined twice is recovered once. Ingestion that has
-    rejects to store waits for the redrive.
+    Only after that do they leave the quarantine. The outcome is first planned in the quarantine's
+    present folder, where a rerun after a crash finds it and adds only what is still missing.
     """
     for key in optional_keys:
         history.add_column(key, "string")
-    with quarantine.lock():
-        messages = quarantine.read().dropDuplicates(["topic", *POSITION]).drop("reason")
-        checked = staged(check_watch_messages(messages, clock, versions, optional_keys))
-        history.append(accepted(checked))
-        quarantine.replace(rejected(checked))
-    return accepted(checked)
+    quarantine.finish_swap()
+    plans = Folder(quarantine.spark, quarantine.folders()[WHOLE_TABLE]).subfolder("_redrive")
+    if interrupted := plans.subfolder_with(_PLANNED_MARKER):
+        recovered = _carry_out(interrupted, quarantine, history)
+        more = redrive(quarantine, history, versions, optional_keys, clock)
+        return recovered.unionByName(more, allowMissingColumns=True)
+
+    plan, messages = plans.new_subfolder(), quarantine.read().dropDuplicates(_MESSAGE)
+    checked = check_watch_messages(messages.drop("reason"), clock, versions, optional_keys)
+    checked.write.parquet(f"{plan.path}/checked")
+    recovered = accepted(quarantine.spark.read.parquet(f"{plan.path}/checked"))
+    _stored_twins(history, recovered).write.parquet(f"{plan.path}/twins")
+    plan.touch(_PLANNED_MARKER)
+    return _carry_out(plan, quarantine, history)
+
+
+def _carry_out(plan: Folder, quarantine: ParquetTable, history: Table) -> DataFrame:
+    """History rows have no key, so what is missing is told by counting equal rows."""
+    checked, twins = (history.spark.read.parquet(f"{plan.path}/{n}") for n in ("checked", "twins"))
+    recovered = accepted(checked)
+    wanted = twins.union(recovered.select(twins.columns))
+    history.append(wanted.exceptAll(_stored_twins(history, recovered)))
+    newcomers = quarantine.read().join(checked, _MESSAGE, "left_anti")
+    quarantine.replace(rejected(checked).unionByName(newcomers))
+    return recovered
+
+
+def _stored_twins(history: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that equal one of the given, which were all ingested at one instant."""
+    instant = F.lit(rows.agg(F.max(F.unix_micros("ingested_at"))).first()[0]).cast("bigint")
+    stored = history.read().where(F.col("ingested_at") == F.timestamp_micros(instant))
+    whole = F.struct(*(name for name in stored.columns if name in rows.columns)).alias("row")
+    twins = lookup(stored.select(whole), rows.select(whole).distinct(), "row", "left_semi")
+    return twins.select("row.*")
 
 
 def read_range(history: Table, start: datetime, end: datetime) -> DataFrame:

@@ -1,25 +1,39 @@
 """A summary per day and video that new and late events are merged into.
 
 Distinct viewers cannot be added up, so the summary is backed by a ledger with the viewers of each
-day and video. Merged events keep their log position there, which is how a message that is merged
-a second time is recognised.
+day and video. Merged events keep their log position there. An event without a time of its own takes
+its day from the clock, so a third table remembers in which day each message was first merged.
 """
 
+from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.events import event_day
 from viewlake.functions.numbers import total
+from viewlake.functions.times import utc_day
+from viewlake.operators.ranking import greatest_per_key
+from viewlake.operators.skew import lookup
 from viewlake.sources.logs import POSITION
+from viewlake.storage.live import LiveSpec, LiveTable
 from viewlake.storage.parquet import ParquetTable
-from viewlake.storage.scratch import cached
+from viewlake.storage.scratch import staged
 from viewlake.storage.tables import TableSpec
+from viewlake.storage.warehouse import Warehouse
+
+_KEYS = ["event_day", "video_id"]
 
-DAILY_VIDEO_SUMMARY = TableSpec(
+# Merges only add events, so of a key's rows the one with the most is the latest.
+DAILY_VIDEO_SUMMARY = LiveSpec(
     "analytics.daily_video_summary",
     """video_id string, events bigint, viewers bigint, bytes_read bigint, merge_action string,
     event_day date""",
+    partial(greatest_per_key, keys=_KEYS, column="events"),
     partition_column="event_day",
+    repeats_matter=False,
 )
 DAILY_VIDEO_LEDGER = TableSpec(
     "analytics.daily_video_ledger",
@@ -27,35 +41,67 @@ DAILY_VIDEO_LEDGER = TableSpec(
     log_partition bigint, log_offset bigint, event_day date""",
     partition_column="event_day",
 )
+MERGED_MESSAGES = TableSpec(
+    "analytics.merged_messages",
+    "log_partition bigint, log_offset bigint, merged_into date, log_day date",
+    partition_column="log_day",
+)
 
 
-def build_summary(history: DataFrame, summary: ParquetTable, ledger: ParquetTable) -> None:
-    """Build summary and ledger afresh from history rows."""
-    entries = history.groupBy(event_day(), "video_id", "user_id").agg(
-        F.count("*").alias("events"), F.sum("bytes_read").alias("bytes_read")
-    )
-    ledger.replace(entries)
-    summary.replace(_summarise(ledger.read(), viewers=F.count("*")))
+@dataclass(frozen=True)
+class Rollup:
+    """The summary and the two tables behind it."""
+
+    summary: LiveTable
+    ledger: ParquetTable
+    merged: ParquetTable
+
+    @classmethod
+    def create(cls, warehouse: Warehouse) -> "Rollup":
+        """Create the tables that are missing."""
+        backing = map(warehouse.create, [DAILY_VIDEO_LEDGER, MERGED_MESSAGES])
+        return cls(DAILY_VIDEO_SUMMARY.create(warehouse), *backing)
+
+    def build(self, history: DataFrame) -> None:
+        """Build summary and ledger afresh from history rows."""
+        entries = history.groupBy(event_day(), "video_id", "user_id").agg(
+            F.count("*").alias("events"), F.sum("bytes_read").alias("bytes_read")
+        )
+        self.ledger.replace(entries)
+        self.summary.reset(_summarise(self.ledger.read(), viewers=F.count("*")))
+
+    def merge(self, events: DataFrame) -> None:
+        """Upsert the keys of watch events, which carry their log position and arrival time.
 
+        No stored file is replaced. Merging the same messages again changes nothing, under any
+        clock, and repairs a merge that was interrupted.
+        """
+        entries = self._in_their_days(events)
+        days = self.ledger.partitions_of(entries)
+        unseen = entries.join(self.ledger.read(days), POSITION, "left_anti")
+        self.ledger.append(unseen.withColumn("events", F.lit(1)))
 
-def merge_into_summary(events: DataFrame, summary: ParquetTable, ledger: ParquetTable) -> None:
-    """Merge watch events, which carry their log position, touching only the days they fall on.
+        affected = lookup(self.ledger.read(days), entries.select(_KEYS).distinct(), _KEYS)
+        figures = _summarise(affected, viewers=F.count_distinct("user_id"))
+        changed = figures.join(self.summary.stored.read(days), [*_KEYS, "events"], "left_anti")
+        self.summary.add(changed, uuid4().hex)
 
-    Merging the same events again changes nothing, and repairs a merge that was interrupted.
-    """
-    entries = events.select("event_day", "video_id", "user_id", "bytes_read", *POSITION)
-    with cached(entries), ledger.lock():
-        days = ledger.partitions_of(entries)
-        unseen = entries.join(ledger.read(days), POSITION, "left_anti")
-        ledger.append(unseen.withColumn("events", F.lit(1)))
-        summary.replace(_summarise(ledger.read(days), viewers=F.count_distinct("user_id")), days)
+    def _in_their_days(self, events: DataFrame) -> DataFrame:
+        """The events, each with the day of its first merge, which is recorded if this is it."""
+        log_day = utc_day("broker_ts").alias("log_day")
+        entries = staged(events.select(*_KEYS, "user_id", "bytes_read", *POSITION, log_day))
+        known = self.merged.read(self.merged.partitions_of(entries)).drop("log_day")
+        entries = staged(entries.join(known, POSITION, "left"))
+        day = F.coalesce("merged_into", "event_day")
+        self.merged.append(entries.where("merged_into IS NULL").withColumn("merged_into", day))
+        return entries.withColumn("event_day", day)
 
 
 def _summarise(entries: DataFrame, viewers: Column) -> DataFrame:
     """``merge_action`` says what merges have done to a row since the summary was built."""
     merged = F.col("log_offset").isNotNull()
     action = F.when(F.bool_and(merged), "inserted").when(F.bool_or(merged), "updated")
-    return entries.groupBy("event_day", "video_id").agg(
+    return entries.groupBy(*_KEYS).agg(
         F.sum("events").alias("events"),
         viewers.alias("viewers"),
         total("bytes_read").alias("bytes_read"),

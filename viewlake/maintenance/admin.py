@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.maintenance.compaction import compact, stored_partitions
-from viewlake.maintenance.retention import superseded_files
+from viewlake.maintenance.retention import expire_files
 from viewlake.sources.literals import literal_rows
 from viewlake.storage.declarations import REGISTRY
 from viewlake.storage.iceberg import IcebergTable
@@ -94,13 +94,13 @@ def expire_table(table: Table, clock: datetime | None = None) -> DataFrame:
     """Expire what is older than the table's maximum snapshot age.
 
     Iceberg expires its snapshots. A Parquet table has none; its report lists the files that
-    rewrites superseded longer ago than that age.
+    rewrites superseded longer ago than that age (:func:`expire_files`).
     """
     max_age_ms = table.number_property(MAX_SNAPSHOT_AGE_PROPERTY, DEFAULT_MAX_SNAPSHOT_AGE_MS)
     cutoff = (clock or datetime.now(UTC)) - timedelta(milliseconds=max_age_ms)
     if isinstance(table, IcebergTable):
         return table.expire_snapshots(cutoff)
-    return superseded_files(table, cutoff)
+    return expire_files(table, cutoff)
 
 
 def _listing(name: str, table: Table) -> DataFrame:

@@ -1,6 +1,11 @@
 """Rewriting a Parquet table's small files into files near the target size."""
 
+import logging
+import math
+import time
 from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +16,13 @@ from viewlake.functions.quoting import quoted_name
 from viewlake.storage.parquet import ParquetTable, Rewrite
 from viewlake.storage.tables import DEFAULT_TARGET_FILE_BYTES, TARGET_FILE_BYTES_PROPERTY
 
+logger = logging.getLogger(__name__)
+
 # Partitions are rewritten in waves of about this many files, so that a failure costs one wave.
 FILES_PER_WAVE = 50_000
 
 # Neighbouring rows of a file move together in runs of this length, which keeps them compressible.
-_RUN_ROWS = 256
+_RUN_ROWS = 16
 
 
 def stored_partitions(table: ParquetTable) -> DataFrame:
@@ -55,18 +62,64 @@ def compact(
 ) -> None:
     """Compact the fragmented partitions and leave the others untouched.
 
-    Appends may go on meanwhile, and an interrupted compaction can simply be run again.
+    An interrupted compaction can simply be run again. Nothing else may write to the table
+    meanwhile; beside a running consumer, use :class:`BackgroundCompaction`.
     """
+    table.finish_swap()
     for rewrite in prepare_compaction(table, target_bytes, files_per_wave):
         table.commit_rewrite(rewrite)
 
 
+class BackgroundCompaction:
+    """Compaction beside a consumer: files are rewritten in another thread, and the consumer, as the
+    table's only writer, swaps them in between two batches by calling :meth:`upkeep`.
+
+    The first compaction begins at once, and with ``every`` a further one after each such pause.
+    """
+
+    def __init__(self, table: ParquetTable, every: timedelta | None = None):
+        self._table = table
+        self._pause = math.inf if every is None else every.total_seconds()
+        self._thread = ThreadPoolExecutor(1)
+        table.finish_swap()
+        self._begin()
+
+    def upkeep(self) -> None:
+        """Publish the wave that is ready, if any, and have the next prepared. It never waits."""
+        if self._wave is None:
+            if time.monotonic() >= self._begun_at + self._pause:
+                self._begin()
+        elif self._wave.done():
+            prepared, self._wave = self._wave, None
+            if error := prepared.exception():
+                logger.error("compaction of %s failed", self._table.name, exc_info=error)
+            elif rewrite := prepared.result():
+                self._table.commit_rewrite(rewrite)
+                self._prepare_next()
+
+    def wait_until_prepared(self) -> bool:
+        """Wait for the wave in hand, and tell whether there is one to publish."""
+        return self._wave is not None and self._wave.result() is not None
+
+    def finish(self) -> None:
+        """Publish all remaining waves, once the consumer has stopped."""
+        while self.wait_until_prepared():
+            self.upkeep()
+
+    def _begin(self) -> None:
+        self._begun_at, self._waves = time.monotonic(), prepare_compaction(self._table)
+        self._prepare_next()
+
+    def _prepare_next(self) -> None:
+        self._wave: Future | None = self._thread.submit(next, self._waves, None)
+
+
 def _prepare_wave(table: ParquetTable, allowances: dict[str, int]) -> Rewrite:
     """Number the files that the partitions may have, and deal each one's rows out among its own."""
     counts = list(allowances.values())
     index = _partition_index(table, list(allowances))
     file_count, file_end = _numbers(counts)[index], _numbers(accumulate(counts))[index]
-    run = F.xxhash64("_metadata.file_size", floor_div(F.col("_metadata.row_index"), _RUN_ROWS))
+    run = F.xxhash64("_file_name", floor_div(F.col("_row_index"), _RUN_ROWS))
     file_no = (file_end - 1 - F.pmod(run, file_count)).cast("int")
     # A partition that needs only one file may be tiny, so such files can share a task.
     full_files = sum(counts) - len(counts)

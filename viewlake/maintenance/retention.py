@@ -2,35 +2,53 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import instant
+from viewlake.sources.literals import literal_rows
 from viewlake.storage.files import Folder, list_files
-from viewlake.storage.parquet import VERSIONS_FOLDER, ParquetTable
+from viewlake.storage.parquet import ParquetTable
+from viewlake.storage.scratch import staged
 
 
-def superseded_files(table: ParquetTable, before: datetime) -> DataFrame:
-    """The data files that the table no longer uses and that were superseded before an instant.
+def superseded_files(table: ParquetTable) -> DataFrame:
+    """The stored data files that the table no longer uses, each with the time of the swap that
+    ended its use. An abandoned rewrite counts from the next swap, which made it useless."""
+    versions, spark = table.versions(), table.spark
+    swaps = [swap for swap in versions.swaps() if swap.ended_at_ms is not None]
+    in_use, ended = versions.partitions_in(versions.original), {}
+    for swap in swaps:
+        incoming = versions.partitions_in(swap.version)
+        ended |= {in_use[name]: swap.ended_at_ms for name in incoming if name in in_use}
+        in_use |= incoming
+    for version in versions.unused():
+        if later := [swap.ended_at_ms for swap in swaps if swap.version.name > version.name]:
+            ended |= dict.fromkeys(versions.partitions_in(version).values(), later[0])
 
-    A folder is superseded when the next one for its partition is written. Nothing is deleted:
-    the list is input for the storage's own batch deletion.
-    """
-    spark = table.spark
-    folders = [table.location]
-    if Folder(spark, table.location).holds(VERSIONS_FOLDER):
-        folders.append(f"{table.location}/{VERSIONS_FOLDER}")
-    with table.lock():
-        stored, live = list_files(spark, folders), table.data_files()
-
-    in_order = Window.partitionBy("partition").orderBy("written_at", "folder")
-    superseded = (
-        stored.groupBy("partition", "folder")
-        .agg(F.min("modified_at").alias("written_at"))
-        .select("folder", F.lead("written_at").over(in_order).alias("superseded_at"))
-        .where(F.col("superseded_at") < instant(before))
-        .join(live.select("folder").distinct(), "folder", "left_anti")
-    )
-    return stored.join(superseded, "folder").select(
-        "file_path", "partition", "size_bytes", "superseded_at"
+    live = {Folder(spark, path).full_path() for path in table.folders().values()}
+    stored = {Folder(spark, path): at for path, at in ended.items()}
+    unused = {f.full_path(): at for f, at in stored.items() if f.exists()}
+    unused = {path: at for path, at in unused.items() if path not in live}
+    times = literal_rows(spark, list(unused.items()), "folder string, at bigint")
+    return (
+        list_files(spark, unused)
+        .join(times, "folder")
+        .withColumn("superseded_at", F.timestamp_millis("at"))
+        .select("file_path", "folder", "partition", "size_bytes", "superseded_at")
     )
+
+
+def expire_files(table: ParquetTable, before: datetime) -> DataFrame:
+    """The files that were superseded before an instant, and whether they were ``deleted``.
+
+    The library deletes only what the running application made, so only in a scratch warehouse. For
+    a lasting one the list is input for the storage's own batch deletion. Either way the files are
+    found in storage each time, so a rerun finishes an interrupted deletion.
+    """
+    expired = staged(superseded_files(table).where(F.col("superseded_at") < instant(before)))
+    deletes = Folder(table.spark, table.location).is_temporary()
+    if deletes:
+        for (folder,) in expired.select("folder").distinct().collect():
+            Folder(table.spark, folder).remove_data_files()
+    return expired.drop("folder").withColumn("deleted", F.lit(deletes))

@@ -3,39 +3,67 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from viewlake.messages.checks import VALUE_BYTES, accepted, rejected
 from viewlake.session import run_together
+from viewlake.sources.literals import literal_rows
 from viewlake.sources.logs import POSITION
-from viewlake.storage.scratch import cached
 from viewlake.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
+COUNTS_SCHEMA = "batch string, outcome string, messages bigint"
+REJECTED = "rejected"
 
-def deliver(
-    checked: DataFrame,
-    store: Callable[[DataFrame], None],
-    quarantine: Table,
-    also: Sequence[Callable[[], None]] = (),
-) -> None:
-    """Store the accepted messages and quarantine the others, parsing each only once.
 
-    A side without rows is not written at all, so that it leaves no empty file or snapshot.
-    ``also`` holds further writes that read the checked messages.
+class Delivery:
+    """Delivers the batches of one run of a consumer.
+
+    With ``counts``, each batch records there how many of its messages had which outcome. Neither a
+    reject nor a count is stored twice. Only a run's first batch can have been begun by an earlier
+    run, so only that one is compared with what is stored.
     """
-    with cached(checked):
-        passes, rejects = checked.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
+
+    def __init__(self, quarantine: Table, counts: Table | None = None):
+        quarantine.require()
+        self._quarantine, self._counts = quarantine, counts
+        self._may_repeat = True
+
+    def deliver(
+        self,
+        checked: DataFrame,
+        batch_name: str,
+        store: Callable[[DataFrame], None],
+        outcome: Column,
+        also: Sequence[Callable[[], None]] = (),
+    ) -> None:
+        """Store the accepted messages, whose ``outcome`` is given, and quarantine the others.
+
+        ``checked`` is read several times, so it should be cached or staged. A side without rows is
+        not written at all. ``also`` holds further writes to run beside these.
+        """
+        fate = F.when(F.col("reason").isNull(), outcome).otherwise(REJECTED)
+        totals = dict(checked.groupBy(fate).count().collect())
         writes = list(also)
-        if passes:
+        if totals.keys() - {REJECTED}:
             writes.append(lambda: store(accepted(checked)))
-        if rejects:
-            writes.append(lambda: quarantine.append(rejected(checked)))
+        if REJECTED in totals:
+            keys = ["topic", *POSITION]
+            writes.append(lambda: self._append_once(self._quarantine, rejected(checked), keys))
+        if totals and self._counts:
+            listed = [(batch_name, *total) for total in totals.items()]
+            rows = literal_rows(checked.sparkSession, listed, COUNTS_SCHEMA)
+            writes.append(lambda: self._append_once(self._counts, rows, ["batch", "outcome"]))
         run_together(checked.sparkSession, *writes)
-    logger.info("stored %d messages, put %d in %s", passes, rejects, quarantine.name)
+        self._may_repeat = False
+        logger.info("batch %s: %s", batch_name, totals)
+
+    def _append_once(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
+        table.append(rows.join(table.read(), keys, "left_anti") if self._may_repeat else rows)
 
 
 def quarantine_report(quarantined: DataFrame) -> DataFrame:
-    """Position, reason and size of every quarantined message, once even if its batch repeated."""
-    return quarantined.selectExpr("topic", *POSITION, "reason", VALUE_BYTES).distinct()
+    """Position, reason and size of every quarantined message."""
+    return quarantined.selectExpr("topic", *POSITION, "reason", VALUE_BYTES)

@@ -1,21 +1,29 @@
-"""Jobs that create, describe and compact live tables."""
+"""Jobs that create, describe, compact, reopen and run live tables."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake.analytics.charts import audience_by_video
+from viewlake.functions.numbers import total
+from viewlake.functions.quoting import quoted_name
 from viewlake.functions.times import DAY, day_start, seconds_between, utc_day
 from viewlake.history.audit import day_totals, rows_per_day
 from viewlake.history.loading import with_event_day
 from viewlake.maintenance.admin import run_command
-from viewlake.maintenance.compaction import prepare_compaction, stored_partitions
+from viewlake.maintenance.compaction import BackgroundCompaction, stored_partitions
+from viewlake.maintenance.retention import superseded_files
 from viewlake.plans.defaults import CLOCK, HISTORY_WRITER
 from viewlake.sources.datasets import Dataset
+from viewlake.sources.literals import literal_rows
+from viewlake.sources.logs import stream_archive
 from viewlake.storage.declarations import VIDEOS, WATCH_HISTORY, WATCH_QUARANTINE
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.warehouse import Warehouse
+from viewlake.streaming.deployment import Deployment
 from viewlake.streaming.watch_ingest import ingest_watch_events
+from viewlake.videos.state import current_documents, seed_state
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,8 @@ def compact_watch_history(spark: SparkSession, data_dir: str, appends: int = 4)
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, and measure the rows, files and bytes of each stored partition."""
-    history = _history_in_appends(Dataset(spark, data_dir), Warehouse.scratch(spark), appends=1)
+    history = Warehouse.scratch(spark).create(WATCH_HISTORY)
+    history.append(with_event_day(Dataset(spark, data_dir).read("watch_history")))
     rows = rows_per_day(history.read(), "row_count")
     return rows.join(_per_day(stored_partitions(history)), "event_day")
 
@@ -65,34 +74,102 @@ def ingest_during_compaction(
 ) -> DataFrame:
     """Ingest the watch log in the middle of a compaction, and show each day of the result.
 
-    Ingestion runs at the worst moment: after compaction has chosen and rewritten its files, and
-    before it swaps them in. Afterwards it goes on from its checkpoint.
+    The earlier half of the log arrives at the worst moment: after compaction has chosen and
+    rewritten its files. The consumer swaps those in before its next batch, which it reads from its
+    checkpoint and appends to the compacted table.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     history = _history_in_appends(data, warehouse, appends)
     quarantine = warehouse.create(WATCH_QUARANTINE)
-    checkpoint = warehouse.checkpoint(HISTORY_WRITER)
-
-    def ingest() -> None:
-        messages = data.stream("watch_log")
-        ingest_watch_events(messages, history, quarantine, checkpoint, clock).awaitTermination()
-
-    for rewrite in prepare_compaction(history):
-        ingest()
-        history.commit_rewrite(rewrite)
-    ingest()
+    inbox, checkpoint = warehouse.folder("inbox"), warehouse.checkpoint(HISTORY_WRITER)
+
+    compaction = BackgroundCompaction(history)
+    compaction.wait_until_prepared()
+    log, arrival = data.read("watch_log"), F.unix_micros("broker_ts")
+    early = arrival <= F.lit(log.agg(F.percentile_approx(arrival, 0.5)).first()[0])
+    for arrived, upkeep in [(early, None), (~early, compaction.upkeep)]:
+        log.where(arrived).write.parquet(inbox, mode="append")
+        messages = stream_archive(spark, inbox)
+        query = ingest_watch_events(messages, history, quarantine, checkpoint, clock, upkeep=upkeep)
+        query.awaitTermination()
+    compaction.finish()
     files = _files_per_day(stored_partitions(history), "data_files")
     return day_totals(history.read()).join(files, "event_day")
 
 
+def both_consumers_run(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Run both consumers side by side, compact, and report each video's audience as stored."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    deployment = Deployment(warehouse, warehouse.checkpoint("consumers"))
+    history, videos = deployment.history(), deployment.videos()
+    history.append(with_event_day(data.read("watch_history")))
+    seed_state(videos, data.read("video_index"))
+    deployment.run(data.stream("watch_log"), data.stream("video_log"), clock)
+    return audience_by_video(history.read(), current_documents(videos))
+
+
+def reopen_stored_tables(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Rehearse the loss of the catalog: store both tables, register them anew, and write on."""
+    data, warehouse, figures = Dataset(spark, data_dir), Warehouse.scratch(spark), []
+    deployment = Deployment(warehouse, warehouse.checkpoint("consumers"), videos_name=VIDEOS.name)
+
+    def measure(stage: str) -> None:
+        for name, rows, size in [
+            ("watch_history", deployment.history().read(), "bytes_read"),
+            ("videos", current_documents(deployment.videos()), "size_bytes"),
+        ]:
+            totals = rows.agg(F.count("*"), F.count_distinct("video_id"), total(size))
+            figures.append((name, stage, *totals.first()))
+
+    history, videos = _history_in_appends(data, warehouse, appends=3), deployment.videos()
+    run_command(warehouse, "compact", WATCH_HISTORY.name)
+    seed_state(videos, data.read("video_index"))
+    measure("stored")
+
+    # Both are external tables, so dropping them leaves their folders.
+    for table in (history, videos.stored):
+        spark.sql(f"DROP TABLE {quoted_name(table.name)}")
+    deployment.reopen()
+    measure("reopened")
+
+    deployment.drain(data.stream("watch_log"), data.stream("video_log"), clock)
+    measure("updated")
+    columns = "row_count bigint, video_count bigint, total_bytes bigint"
+    return literal_rows(spark, figures, f"table_name string, stage string, {columns}")
+
+
+def reclaim_table_storage(
+    spark: SparkSession, data_dir: str, days_later: tuple[int, ...] = (4, 6, 7)
+) -> DataFrame:
+    """Compact the stored history, and show what expiry keeps and frees on the following days."""
+    warehouse, figures = Warehouse.scratch(spark), []
+    history = _history_in_appends(Dataset(spark, data_dir), warehouse, appends=4)
+    run_command(warehouse, "compact", WATCH_HISTORY.name)
+    compacted_at = datetime.now(UTC)
+    for days in days_later:
+        clock = compacted_at + timedelta(days=days)
+        expired = run_command(warehouse, "expire-snapshots", WATCH_HISTORY.name, clock=clock)
+        files = expired.where("deleted"), superseded_files(history), history.data_files()
+        rows = history.read().agg(F.count("*"), F.count_distinct("user_id"), total("bytes_read"))
+        figures.append((days, *(listed.count() for listed in files), *rows.first()))
+    columns = """days_later int, files_deleted bigint, files_kept bigint, live_files bigint,
+        row_count bigint, viewers bigint, bytes_read bigint"""
+    return literal_rows(spark, figures, columns)
+
+
 def _history_in_appends(data: Dataset, warehouse: Warehouse, appends: int) -> ParquetTable:
-    """The whole history, laid out as by a consumer that writes ``appends`` times a day."""
-    history = warehouse.create(WATCH_HISTORY)
-    rows = with_event_day(data.read("watch_history"))
+    """The whole history, laid out as by a consumer that writes ``appends`` times a day.
+
+    It is first dealt into one folder per append, so that no append scans all of it.
+    """
+    history, folder = warehouse.create(WATCH_HISTORY), warehouse.folder("appends")
     since_midnight = seconds_between(day_start(utc_day("ingested_at")), "ingested_at")
     part_of_day = F.floor(since_midnight * appends / DAY.total_seconds())
+    rows = with_event_day(data.read("watch_history")).withColumn("part", part_of_day)
+    rows.write.partitionBy("part").parquet(folder)
+    dealt = data.spark.read.schema(rows.schema).parquet(folder)
     for part in range(appends):
-        history.append(rows.where(part_of_day == part))
+        history.append(dealt.where(F.col("part") == part))
     return history
 
 

@@ -64,12 +64,10 @@ def deleted_video_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rollup_merge(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Summarise the history per day and video, merge the watch log in, and return the summary."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    summary = warehouse.create(rollup.DAILY_VIDEO_SUMMARY)
-    ledger = warehouse.create(rollup.DAILY_VIDEO_LEDGER)
-    rollup.build_summary(data.read("watch_history"), summary, ledger)
-    rollup.merge_into_summary(watch_events(data.read("watch_log"), clock), summary, ledger)
-    return summary.read().select(
+    data, tables = Dataset(spark, data_dir), rollup.Rollup.create(Warehouse.scratch(spark))
+    tables.build(data.read("watch_history"))
+    tables.merge(watch_events(data.read("watch_log"), clock))
+    return tables.summary.read().select(
         "event_day", "video_id", "events", "viewers", "bytes_read", "merge_action"
     )
 

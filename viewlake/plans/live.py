@@ -7,17 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.messages.watch import watch_events
 from viewlake.plans.defaults import CLOCK
 from viewlake.sources.datasets import Dataset
-from viewlake.storage.buckets import sized_for
 from viewlake.storage.warehouse import Warehouse
 from viewlake.streaming import live_playbacks, live_sessions, live_totals
 
-_USUAL_EVENTS_PER_VIEWER = 40
-
 
 def stream_video_windows(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Keep each video's events, starts and bytes per hour, with a new hour every thirty minutes."""
     events, warehouse, checkpoint = _live_events(spark, data_dir, clock)
-    windows = warehouse.create(live_totals.VIDEO_WINDOWS)
+    windows = live_totals.VIDEO_WINDOWS.create(warehouse)
     live_totals.track_video_windows(events, windows, checkpoint).awaitTermination()
     return windows.read().drop("window_day")
 
@@ -27,7 +24,7 @@ def stream_enriched_watches(
 ) -> DataFrame:
     """Look each event's video up in the index, and keep daily totals by video length."""
     events, warehouse, checkpoint = _live_events(spark, data_dir, clock)
-    totals = warehouse.create(live_totals.LENGTH_BAND_TOTALS)
+    totals = live_totals.LENGTH_BAND_TOTALS.create(warehouse)
     videos = Dataset(spark, data_dir).read("video_index")
     live_totals.track_length_bands(events, videos, totals, checkpoint).awaitTermination()
     return totals.read()
@@ -36,12 +33,10 @@ def stream_enriched_watches(
 def stream_viewer_state(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Keep one profile per viewer, started from the stored history."""
     events, warehouse, checkpoint = _live_events(spark, data_dir, clock)
-    data = Dataset(spark, data_dir)
-    expected_bytes = data.stored_bytes("watch_history") // _USUAL_EVENTS_PER_VIEWER
-    profiles = warehouse.create(sized_for(live_totals.VIEWER_PROFILES, expected_bytes))
-    live_totals.seed_viewer_profiles(profiles, data.read("watch_history"))
+    profiles = live_totals.VIEWER_PROFILES.create(warehouse)
+    live_totals.seed_viewer_profiles(profiles, Dataset(spark, data_dir).read("watch_history"))
     live_totals.track_viewer_profiles(events, profiles, checkpoint).awaitTermination()
-    return profiles.read().drop("bucket")
+    return profiles.read()
 
 
 def stream_viewing_sessions(
@@ -49,18 +44,18 @@ def stream_viewing_sessions(
 ) -> DataFrame:
     """Cut each viewer's events into sessions at pauses of more than thirty minutes."""
     events, warehouse, checkpoint = _live_events(spark, data_dir, clock)
-    sessions = warehouse.create(live_sessions.VIEWING_SESSIONS)
+    sessions = live_sessions.VIEWING_SESSIONS.create(warehouse)
     live_sessions.track_viewing_sessions(events, sessions, checkpoint).awaitTermination()
+    sessions.fold(drained=True)
     return sessions.read().drop("end_day")
 
 
 def stream_playback_join(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Match each start with a completion within four hours; those without are abandoned."""
     events, warehouse, checkpoint = _live_events(spark, data_dir, clock)
-    playbacks = warehouse.create(live_playbacks.PLAYBACKS)
-    completions = warehouse.create(live_playbacks.COMPLETIONS)
-    live_playbacks.track_playbacks(events, playbacks, completions, checkpoint).awaitTermination()
-    return playbacks.read().drop("session_id", "event_day")
+    playbacks = live_playbacks.PLAYBACKS.create(warehouse)
+    live_playbacks.track_playbacks(events, playbacks, checkpoint).awaitTermination()
+    return live_playbacks.current_playbacks(playbacks)
 
 
 def _live_events(

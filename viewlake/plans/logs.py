@@ -15,7 +15,7 @@ from viewlake.streaming import monitoring
 def event_log_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs to their ends and account for all that each partition gave."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    totals = warehouse.create(monitoring.LOG_TOTALS)
+    totals = monitoring.LOG_TOTALS.create(warehouse)
     logs = pool_logs(watch_log=data.stream("watch_log"), video_log=data.stream("video_log"))
     monitoring.track_log_totals(logs, totals, warehouse.checkpoint("log-totals")).awaitTermination()
     return totals.read()
@@ -33,7 +33,7 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the watch log and flag the hours in which too many messages were rejected."""
     messages, warehouse = Dataset(spark, data_dir).stream("watch_log"), Warehouse.scratch(spark)
-    alerts, checkpoint = warehouse.create(monitoring.REJECT_ALERTS), warehouse.checkpoint("alerts")
+    alerts, checkpoint = monitoring.REJECT_ALERTS.create(warehouse), warehouse.checkpoint("alerts")
     monitoring.track_reject_alerts(messages, alerts, checkpoint).awaitTermination()
     return alerts.read()
 

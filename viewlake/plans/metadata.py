@@ -4,9 +4,10 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.maintenance import inventory, object_store, snapshots
+from viewlake.maintenance import drift, inventory, object_store, snapshots
 from viewlake.plans.defaults import CLOCK
 from viewlake.sources.datasets import Dataset
+from viewlake.storage.declarations import WATCH_HISTORY
 from viewlake.storage.warehouse import Warehouse
 
 TRAVEL_POINT = datetime(2024, 1, 28, tzinfo=UTC)
@@ -26,6 +27,11 @@ def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.table_descriptions(metadata.tables, metadata.snapshots)
 
 
+def table_declaration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every table with the declared history table, before ingestion is pointed at it."""
+    return drift.declaration_drift(_metadata(spark, data_dir).tables, WATCH_HISTORY)
+
+
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show rows, files and bytes for each partition of each table's current snapshot."""
     metadata = _metadata(spark, data_dir)
@@ -39,10 +45,15 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_snapshots(
-    spark: SparkSession, data_dir: str, table_ref: str | None = None, clock: datetime = CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    table_ref: str | None = None,
+    clock: datetime = CLOCK,
+    folder: str | None = None,
 ) -> DataFrame:
     """Expire the old snapshots of one table or all, store what remains, and return the expired."""
-    return snapshots.expire(_metadata(spark, data_dir), Warehouse.scratch(spark), clock, table_ref)
+    output = Warehouse.scratch(spark, folder)
+    return snapshots.expire(_metadata(spark, data_dir), output, clock, table_ref)
 
 
 def reclaimable_files(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:

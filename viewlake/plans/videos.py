@@ -12,12 +12,13 @@ from viewlake.messages.video import DOCUMENT_FIELDS, check_video_messages, video
 from viewlake.messages.watch import watch_events
 from viewlake.plans.defaults import CLOCK, HISTORY_END, INDEX_WRITER
 from viewlake.sources.datasets import SCHEMAS, Dataset
-from viewlake.sources.logs import stream_archive
-from viewlake.storage.buckets import sized_for
+from viewlake.sources.logs import stream_archive, stream_backlog
+from viewlake.storage import declarations
 from viewlake.storage.declarations import VIDEO_QUARANTINE, VIDEO_STATE
+from viewlake.storage.live import LiveTable
 from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.warehouse import Warehouse
-from viewlake.streaming.video_sync import sync_videos
+from viewlake.streaming.video_sync import export_videos, sync_videos
 from viewlake.videos import bulk_export, search, state, timeline
 
 INDEX_NAME = "videos"
@@ -37,12 +38,18 @@ def video_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_report(quarantine.read())
 
 
-def video_sync_stream(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
-    """Stream the video log into a copy of the index, and return the documents that remain."""
+def video_sync_stream(
+    spark: SparkSession, data_dir: str, clock: datetime = CLOCK, batches: int | None = None
+) -> DataFrame:
+    """Stream the video log into a copy of the index, and return the documents that remain.
+
+    The log is read file by file, or else cut into at least as many ``batches``.
+    """
     data = Dataset(spark, data_dir)
     warehouse, videos, quarantine = _copy_of_index(data)
     checkpoint = warehouse.checkpoint(INDEX_WRITER)
-    sync_videos(data.stream("video_log"), videos, quarantine, checkpoint, clock).awaitTermination()
+    messages = _in_batches(data, warehouse, batches) if batches else data.stream("video_log")
+    sync_videos(messages, videos, quarantine, checkpoint, clock).awaitTermination()
     return state.current_documents(videos)
 
 
@@ -142,6 +149,30 @@ def search_index_export(
     return exported.select("video_id", "action", "index_name", *fields)
 
 
+def stream_search_export(
+    spark: SparkSession,
+    data_dir: str,
+    index_name: str = INDEX_NAME,
+    folder: str | None = None,
+    clock: datetime = CLOCK,
+    batches: int = 4,
+) -> DataFrame:
+    """Write bulk files for every batch of the video log, and replay them onto the index."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    folder = folder or warehouse.folder("bulk")
+    export_videos(
+        _in_batches(data, warehouse, batches),
+        index_name,
+        folder,
+        declarations.EXPORTED_POSITIONS.create(warehouse),
+        warehouse.create(declarations.EXPORT_QUARANTINE),
+        warehouse.checkpoint("index-exporter"),
+        clock,
+        counts=warehouse.create(declarations.EXPORT_COUNTS),
+    ).awaitTermination()
+    return bulk_export.replay_batches(data.read("video_index"), folder)
+
+
 def search_popularity_export(
     spark: SparkSession,
     data_dir: str,
@@ -158,12 +189,17 @@ def search_popularity_export(
     return bulk_export.read_bulk_files(spark, folder, schema).select("video_id", "document.doc.*")
 
 
+def _in_batches(data: Dataset, warehouse: Warehouse, batches: int) -> DataFrame:
+    log = data.read("video_log")
+    return stream_backlog(log, warehouse.folder("segments"), max(1, log.count() // batches))
+
+
 def _index_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return Dataset(spark, data_dir).read("video_index"), video_change_feed(spark, data_dir)
 
 
-def _copy_of_index(data: Dataset) -> tuple[Warehouse, ParquetTable, ParquetTable]:
+def _copy_of_index(data: Dataset) -> tuple[Warehouse, LiveTable, ParquetTable]:
     warehouse = Warehouse.scratch(data.spark)
-    videos = warehouse.create(sized_for(VIDEO_STATE, data.stored_bytes("video_index")))
+    videos = VIDEO_STATE.create(warehouse)
     state.seed_state(videos, data.read("video_index"))
     return warehouse, videos, warehouse.create(VIDEO_QUARANTINE)

@@ -16,14 +16,13 @@ POSITION = ["log_partition", "log_offset"]
 _MAX_SEGMENT_MESSAGES = 1_000_000
 _MIN_SEGMENTS_PER_BATCH = 8
 _COMPLETE_MARKER = "_COMPLETE"
-# Spark does not read a file in smaller pieces than this.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# Unless told otherwise, a batch takes about one task's worth of a backlog for each core.
+_BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """An archived log, a Parquet file or folder, as one batch."""
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return _spread_if_small(messages, _file_bytes(spark, path))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def stream_archive(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -31,15 +30,17 @@ def stream_archive(spark: SparkSession, path: str, max_files: int | None = None)
 
     A missing or corrupt file fails the query: skipping it would lose messages unnoticed.
     """
-    file_bytes = _file_bytes(spark, path)
-    if file_bytes is not None:
+    parent, name = posixpath.split(path)
+    if Folder(spark, parent or ".").holds_file(name or "."):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
+        path = posixpath.join(parent, f"{{{name}}}")
     options = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
     if max_files is not None:
         options["maxFilesPerTrigger"] = str(max_files)
-    messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
-    return _spread_if_small(messages, file_bytes)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        options["maxBytesPerTrigger"] = str(cores * _BATCH_BYTES_PER_CORE)
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
 
 
 def stream_backlog(messages: DataFrame, folder: str, max_messages: int) -> DataFrame:
@@ -89,7 +90,8 @@ def stream_kafka(
     spark: SparkSession, brokers: str, topic: str, max_messages: int | None = None
 ) -> DataFrame:
     """A Kafka topic as a stream. Needs the ``spark-sql-kafka`` package."""
-    options = kafka_options(brokers, topic, max_messages)
+    cores = spark.sparkContext.defaultParallelism
+    options = kafka_options(brokers, topic, max_messages or cores * _MAX_SEGMENT_MESSAGES)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -99,16 +101,3 @@ def pool_logs(**logs: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other)
     return first
-
-
-def _file_bytes(spark: SparkSession, path: str) -> int | None:
-    parent, name = posixpath.split(path)
-    return Folder(spark, parent or ".").file_bytes(name or ".")
-
-
-def _spread_if_small(messages: DataFrame, file_bytes: int | None) -> DataFrame:
-    """A small file is read by few tasks, but holds enough compressed JSON to occupy all cores."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if file_bytes is None or file_bytes >= cores * _MIN_SPLIT_BYTES:
-        return messages
-    return messages.repartition(cores, *POSITION)

@@ -1,8 +1,9 @@
-"""The tables that the two consumers write. Derived tables are declared beside their jobs."""
+"""The tables that the consumers write. Derived tables are declared beside their jobs."""
 
+from viewlake.messages.delivery import COUNTS_SCHEMA
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.sources.logs import MESSAGE_SCHEMA
-from viewlake.storage.buckets import DEFAULT_BUCKETING
+from viewlake.storage.live import LiveSpec
 from viewlake.storage.tables import (
     DEFAULT_MAX_SNAPSHOT_AGE_MS,
     DEFAULT_TARGET_FILE_BYTES,
@@ -10,6 +11,7 @@ from viewlake.storage.tables import (
     TARGET_FILE_BYTES_PROPERTY,
     TableSpec,
 )
+from viewlake.videos.state import deciding_changes, first_indexed
 
 WATCH_HISTORY = TableSpec(
     "analytics.watch_history",
@@ -26,15 +28,40 @@ WATCH_HISTORY = TableSpec(
 
 VIDEOS = TableSpec("search.videos", SCHEMAS["video_index"])
 
-# The deciding change of every video, deletes included, with its position in the log.
-VIDEO_STATE = TableSpec(
+# The deciding change of every video, with its position in the log. Deletes stay as tombstones, so
+# that an older upsert which arrives later cannot revive a video.
+VIDEO_STATE = LiveSpec(
     "search.video_state",
-    f"{SCHEMAS['video_index']}, op string, log_partition bigint, log_offset bigint, bucket int",
-    partition_column="bucket",
-    properties=DEFAULT_BUCKETING,
+    f"{SCHEMAS['video_index']}, op string, log_partition bigint, log_offset bigint",
+    first_indexed,
+    repeats_matter=False,
+)
+# The position of the last action that was exported for every video.
+EXPORTED_POSITIONS = LiveSpec(
+    "search.exported_positions",
+    "video_id string, log_partition bigint, log_offset bigint",
+    deciding_changes,
+    repeats_matter=False,
 )
 
-WATCH_QUARANTINE = TableSpec("ingest.watch_quarantine", f"{MESSAGE_SCHEMA}, reason string")
-VIDEO_QUARANTINE = TableSpec("ingest.video_quarantine", f"{MESSAGE_SCHEMA}, reason string")
+# A table has one writer, so each consumer has a quarantine and a record of counts of its own.
+_QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
+WATCH_QUARANTINE = TableSpec("ingest.watch_quarantine", _QUARANTINE_SCHEMA)
+VIDEO_QUARANTINE = TableSpec("ingest.video_quarantine", _QUARANTINE_SCHEMA)
+EXPORT_QUARANTINE = TableSpec("ingest.export_quarantine", _QUARANTINE_SCHEMA)
+WATCH_COUNTS = TableSpec("ingest.watch_counts", COUNTS_SCHEMA)
+VIDEO_COUNTS = TableSpec("ingest.video_counts", COUNTS_SCHEMA)
+EXPORT_COUNTS = TableSpec("ingest.export_counts", COUNTS_SCHEMA)
 
-REGISTRY = (WATCH_HISTORY, VIDEOS, VIDEO_STATE, WATCH_QUARANTINE, VIDEO_QUARANTINE)
+LIVE_TABLES = {spec.name: spec for spec in (VIDEO_STATE, EXPORTED_POSITIONS)}
+REGISTRY = (
+    WATCH_HISTORY,
+    VIDEOS,
+    *(spec.stored for spec in LIVE_TABLES.values()),
+    WATCH_QUARANTINE,
+    VIDEO_QUARANTINE,
+    EXPORT_QUARANTINE,
+    WATCH_COUNTS,
+    VIDEO_COUNTS,
+    EXPORT_COUNTS,
+)

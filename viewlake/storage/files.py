@@ -1,11 +1,12 @@
 """The few file-system calls that DataFrames lack, on any storage that Spark can reach."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
     """``file_path, folder, partition, size_bytes, modified_at`` of all files below the folders.
@@ -26,15 +27,25 @@ class Folder:
     """A folder, which need not exist yet, on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self.name = path, path.rpartition("/")[2]
         self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._to_path(path)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its scheme, as listings spell it."""
+        return self._system.makeQualified(self._folder).toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._folder)
+
+    def make(self) -> None:
+        self._system.mkdirs(self._folder)
+
     def entries(self) -> dict[str, int]:
         """The names in the folder, with their modification times in milliseconds."""
-        if not self._system.exists(self._folder):
+        if not self.exists():
             return {}
         listing = self._system.listStatus(self._folder)
         return {entry.getPath().getName(): entry.getModificationTime() for entry in listing}
@@ -42,43 +53,49 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._to_path(self._folder, name))
 
+    def holds_file(self, name: str) -> bool:
+        return self._system.isFile(self._to_path(self._folder, name))
+
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def subfolder_with(self, marker: str) -> "Folder | None":
         """Of the subfolders that attempts at one write have left, the one that was completed."""
         for name in self.entries():
             if self.holds(f"{name}/{marker}"):
-                return Folder(self._spark, f"{self.path}/{name}")
+                return self.subfolder(name)
         return None
 
     def new_subfolder(self) -> "Folder":
         """A subfolder that does not exist yet."""
-        return Folder(self._spark, f"{self.path}/{uuid4().hex}")
-
-    def file_bytes(self, name: str) -> int | None:
-        """The size of a file; None if there is no file of that name."""
-        path = self._to_path(self._folder, name)
-        return self._system.getFileStatus(path).getLen() if self._system.isFile(path) else None
+        return self.subfolder(uuid4().hex)
 
-    def total_bytes(self) -> int:
-        """The size of all files at or below the path."""
-        return self._system.getContentSummary(self._folder).getLength()
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a path that is still free."""
+        if target.exists() or not self._system.rename(self._folder, target._folder):
+            raise OSError(f"cannot move {self.path} to {target.path}")
 
     def touch(self, name: str) -> None:
         """Write an empty file, or renew its modification time."""
         self._system.create(self._to_path(self._folder, name)).close()
 
-    @contextmanager
-    def temporary_file(self) -> Iterator[str]:
-        """The name of a new empty file that is removed again at the end of the block."""
-        name = uuid4().hex
-        self.touch(name)
-        try:
-            yield name
-        finally:
-            self._system.delete(self._to_path(self._folder, name), False)
-
     def temporary_folder(self) -> str:
         """The path of a new folder that is removed again when the application ends."""
-        folder = self._to_path(self._folder, f"viewlake-{uuid4().hex}")
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
+        folder = self.subfolder(f"viewlake-{uuid4().hex}")
+        folder.make()
+        self._system.deleteOnExit(folder._folder)
+        _temporary_folders.add(folder.full_path())
+        return folder._folder.toString()
+
+    def is_temporary(self) -> bool:
+        """Whether it lies in a temporary folder that this very application has made."""
+        path = f"{self.full_path()}/"
+        return any(path.startswith(f"{made}/") for made in tuple(_temporary_folders))
+
+    def remove_data_files(self) -> None:
+        """Delete the Parquet files directly in it. Refused unless :meth:`is_temporary`."""
+        if not self.is_temporary():
+            raise PermissionError(f"{self.path} was not made by this application")
+        for name in self.entries():
+            if name.endswith(".parquet"):
+                self._system.delete(self._to_path(self._folder, name), False)

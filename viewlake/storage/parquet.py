@@ -1,34 +1,32 @@
-"""Parquet tables of Spark's catalog, changed without overwriting or deleting a file.
+"""Parquet tables of Spark's catalog, changed without overwriting a file.
 
 Appends are plain inserts. Anything else writes the new content of the affected partitions to a
 fresh folder under ``_versions`` and then points the catalog at it with ``ALTER TABLE ... SET
 LOCATION``. A partition is therefore complete at every moment, whenever a job dies, and running
 readers keep their files. Read these tables through the catalog, not by path: their folders also
-hold superseded files, which ``viewlake.maintenance.retention`` lists for removal.
+hold superseded files, which ``viewlake.maintenance.retention`` finds.
+
+A table has one writer at a time; there is no locking. Only :meth:`ParquetTable.prepare_rewrite`
+may run beside that writer.
 
 Partitions are named by the text of their values, which are dates or integers and never null.
-An unpartitioned table has the single partition :data:`WHOLE_TABLE`.
+An unpartitioned table has the single partition ``WHOLE_TABLE``.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.functions.quoting import quoted_list, quoted_name, quoted_text
+from viewlake.functions.quoting import quoted_name, quoted_text
 from viewlake.storage.files import Folder, list_files
-from viewlake.storage.lock import write_lock
-from viewlake.storage.scratch import cached
+from viewlake.storage.scratch import staged
 from viewlake.storage.tables import Table, TableSpec, properties_clause
+from viewlake.storage.versions import WHOLE_TABLE, Versions
 
-VERSIONS_FOLDER = "_versions"
-WHOLE_TABLE = ""
-
-_READY_MARKER = "_READY"
 _CONCURRENT_CATALOG_CALLS = 8
 
 
@@ -64,10 +62,20 @@ class ParquetTable(Table):
 
     def partitions(self) -> set[str]:
         """The partitions that the catalog knows."""
+        return set(self.folders())
+
+    def folders(self) -> dict[str, str]:
+        """Where the catalog has each partition. SQL would tell that of only one at a time."""
+        state = self.spark._jsparkSession.sessionState()
+        table = state.sqlParser().parseTableIdentifier(quoted_name(self.name.partition(".")[2]))
         if self.partition_column is None:
-            return {WHOLE_TABLE}
-        listed = self.spark.sql(f"SHOW PARTITIONS {quoted_name(self.name)}").collect()
-        return {spec.partition("=")[2] for (spec,) in listed}
+            entries = {WHOLE_TABLE: state.catalog().getTableMetadata(table)}
+        else:
+            listed = state.catalog().listPartitions(table, self.spark._jvm.scala.Option.empty())
+            indexed = listed.toIndexedSeq()
+            partitions = map(indexed.apply, range(indexed.size()))
+            entries = {entry.spec().apply(self.partition_column): entry for entry in partitions}
+        return {name: unquote(entry.location().toString()) for name, entry in entries.items()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows as they are now; with ``partitions``, no other partition is opened."""
@@ -81,79 +89,78 @@ class ParquetTable(Table):
 
     def data_files(self) -> DataFrame:
         """The files that hold the table's rows now, as :func:`list_files` describes them."""
-        folders = {unquote(uri).rpartition("/")[0] for uri in self.read().inputFiles()}
-        return list_files(self.spark, folders)
+        return self._files_in(self.folders())
 
-    def lock(self) -> AbstractContextManager[None]:
-        """Keep other writers out for a block. Every write takes this lock by itself."""
-        return write_lock(Folder(self.spark, f"{self.location}/_locks"))
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.location, self.partition_column)
 
-    def append(self, rows: DataFrame) -> None:
-        with self.lock():
-            # A micro-batch has a session of its own, which may remember an earlier location.
-            rows.sparkSession.catalog.refreshTable(quoted_name(self.name))
-            self.arranged(rows).write.insertInto(quoted_name(self.name))
+    def append(self, rows: DataFrame, sorted_by: Sequence[str] = ()) -> None:
+        """Add rows as new files, within which they may be sorted."""
+        self.finish_swap()
+        # A micro-batch has a session of its own, which may remember an earlier location.
+        rows.sparkSession.catalog.refreshTable(quoted_name(self.name))
+        arranged = self.arranged(rows)
+        if sorted_by:
+            arranged = arranged.sortWithinPartitions(*self._partition_columns(), *sorted_by)
+        arranged.write.insertInto(quoted_name(self.name))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, by default of the whole table."""
-        with self.lock():
-            version = self._versions().new_subfolder()
-            replaced = self.partitions() if partitions is None else partitions
-            self._write_version(self.arranged(rows), version, replaced)
-            self._publish(version)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        *,
-        also: Collection[str] = (),
-        write_id: str | None = None,
-    ) -> None:
-        """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``.
-
-        ``also`` names further partitions that the changes affect. A merge that is repeated under
-        the same ``write_id`` before any other change is not applied twice: if its files were
-        complete, the repeat only publishes them, finishing what a crash may have interrupted.
-        """
-        attempts = self._versions(write_id)
-        with self.lock():
-            version = attempts.subfolder_with(_READY_MARKER) if write_id else None
-            if version is None:
-                with cached(changes):
-                    touched = self.partitions_of(changes) | (set(also) & self.partitions())
-                    if not touched:
-                        return
-                    version = attempts.new_subfolder()
-                    merged = combine(self.read(touched), changes)
-                    self._write_version(self.arranged(merged), version, touched)
-                version.touch(_READY_MARKER)
-            self._publish(version)
+        self.finish_swap()
+        version = self.versions().new()
+        replaced = self.partitions() if partitions is None else partitions
+        self._write_version(self.arranged(rows), version, replaced)
+        self._publish(version)
 
     def prepare_rewrite(
         self, partitions: Collection[str], transform: Callable[[DataFrame], DataFrame]
     ) -> "Rewrite":
-        """Write ``transform(rows)`` as the next content of the partitions, holding up no writer.
+        """Write ``transform(rows)`` as the next content of the partitions, while appends go on.
 
-        ``transform`` must treat each row on its own, and decides the layout of the new files.
-        Nothing is visible before :meth:`commit_rewrite`.
+        ``transform`` must treat each row on its own, and decides the layout of the new files. It
+        gets each row's ``_file_name`` and ``_row_index`` too. Nothing is visible before
+        :meth:`commit_rewrite`.
         """
-        with self.lock():
-            chosen = self._file_names(partitions)
-        version = self._versions().new_subfolder()
-        rewrite = Rewrite(frozenset(partitions), chosen, transform, version)
-        self._write_version(self._transformed(rewrite, chosen), version, partitions)
+        folders = {name: path for name, path in self.folders().items() if name in partitions}
+        chosen = staged(self._file_names(folders))
+        rewrite = Rewrite(folders, chosen, transform, self.versions().new())
+        self._write_version(self._transformed(rewrite, chosen, folders), rewrite.version, folders)
         return rewrite
 
     def commit_rewrite(self, rewrite: "Rewrite") -> None:
-        """Publish a rewrite, after catching up with the files appended since it was prepared."""
-        with self.lock():
-            present = self._file_names(rewrite.partitions)
-            if not rewrite.files <= present:
-                raise ConcurrentRewriteError(f"{self.name} was rewritten by another job; run again")
-            if appended := present - rewrite.files:
-                self._write_version(self._transformed(rewrite, appended), rewrite.version, ())
-            self._publish(rewrite.version)
+        """Publish a rewrite, after catching up with the files appended since it was prepared.
+
+        Only the table's writer may do this, between two of its writes.
+        """
+        self.finish_swap()
+        if not rewrite.folders.items() <= self.folders().items():
+            raise StaleRewriteError(f"{self.name} has been rewritten since; prepare again")
+        appended = self._file_names(rewrite.folders).subtract(rewrite.files)
+        if grown := {name for (name,) in appended.select("partition").distinct().collect()}:
+            self._write_version(self._transformed(rewrite, appended, grown), rewrite.version, ())
+        self._publish(rewrite.version)
+
+    def finish_swap(self) -> None:
+        """Complete a swap that a crash has interrupted. Every write begins with this."""
+        for swap in self.versions().swaps():
+            if swap.ended_at_ms is None:
+                self._publish(swap.version)
+
+    def point_at(self, folders: Mapping[str, str]) -> None:
+        """Give the named partitions these folders in the catalog, adding those that it lacks."""
+        if self.partition_column is None:
+            self._alter(f"SET LOCATION {quoted_text(folders[WHOLE_TABLE])}")
+            return
+
+        def clause(name: str, keyword: str) -> str:
+            spec = f"{quoted_name(self.partition_column)} = {quoted_text(name)}"
+            return f"PARTITION ({spec}) {keyword} {quoted_text(folders[name])}"
+
+        known = folders.keys() & self.partitions()
+        if new := folders.keys() - known:
+            self._alter("ADD " + " ".join(clause(name, "LOCATION") for name in new))
+        with ThreadPoolExecutor(_CONCURRENT_CATALOG_CALLS) as pool:
+            list(pool.map(self._alter, (clause(name, "SET LOCATION") for name in known)))
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns, spread so that small partitions make one file each and
@@ -163,61 +170,53 @@ class ParquetTable(Table):
     def _partition_columns(self) -> list[str]:
         return [self.partition_column] if self.partition_column else []
 
-    def _file_names(self, partitions: Collection[str]) -> frozenset[str]:
-        """The names of the partitions' data files. Every write gives its files new names."""
-        return frozenset(uri.rpartition("/")[2] for uri in self.read(partitions).inputFiles())
-
-    def _transformed(self, rewrite: "Rewrite", files: Collection[str]) -> DataFrame:
-        rows = self.read(rewrite.partitions).where(f"_metadata.file_name IN {quoted_list(files)}")
-        return rewrite.transform(rows)
-
-    def _versions(self, write_id: str | None = None) -> Folder:
-        path = f"{self.location}/{VERSIONS_FOLDER}"
-        return Folder(self.spark, f"{path}/{write_id}" if write_id else path)
+    def _files_in(self, folders: Mapping[str, str]) -> DataFrame:
+        was_written = Folder(self.spark, self.location).exists()
+        return list_files(self.spark, folders.values() if was_written else ())
+
+    def _file_names(self, folders: Mapping[str, str]) -> DataFrame:
+        """``partition, _file_name``. Every write gives its files new names."""
+        name = F.substring_index("file_path", "/", -1).alias("_file_name")
+        return self._files_in(folders).select("partition", name)
+
+    def _transformed(
+        self, rewrite: "Rewrite", files: DataFrame, partitions: Collection[str]
+    ) -> DataFrame:
+        origin = {
+            "_partition": self.partition_name(),
+            "_file_name": F.col("_metadata.file_name"),
+            "_row_index": F.col("_metadata.row_index"),
+        }
+        keys = ["_partition", "_file_name"]
+        rows = self.read(partitions).withColumns(origin).join(files.toDF(*keys), keys, "left_semi")
+        return rewrite.transform(rows).drop(*origin)
 
     def _write_version(self, rows: DataFrame, version: Folder, replaced: Collection[str]) -> None:
         """Write rows to a version, and an empty file for each replaced partition that has none."""
         writer = rows.write.mode("append").option("compression", "zstd")
         writer.partitionBy(*self._partition_columns()).parquet(version.path)
-        if self.partition_column and replaced:
+        for name in set(replaced) - self.versions().partitions_in(version).keys():
             no_rows = self.read(()).drop(self.partition_column)
-            for name in set(replaced) - self._partitions_in(version):
-                no_rows.write.parquet(self._partition_path(version, name), compression="zstd")
-
-    def _partitions_in(self, version: Folder) -> set[str]:
-        prefix = f"{self.partition_column}="
-        return {name.removeprefix(prefix) for name in version.entries() if name.startswith(prefix)}
-
-    def _partition_path(self, version: Folder, name: str) -> str:
-        return f"{version.path}/{self.partition_column}={name}"
+            path = f"{version.path}/{self.partition_column}={name}"
+            no_rows.write.parquet(path, compression="zstd")
 
     def _publish(self, version: Folder) -> None:
-        """Point the catalog at every partition that a version holds."""
-        if self.partition_column is None:
-            self._alter(f"SET LOCATION {quoted_text(version.path)}")
-            return
-
-        def clause(name: str, keyword: str) -> str:
-            spec = f"{quoted_name(self.partition_column)} = {quoted_text(name)}"
-            path = quoted_text(self._partition_path(version, name))
-            return f"PARTITION ({spec}) {keyword} {path}"
-
-        written, known = self._partitions_in(version), self.partitions()
-        if new := written - known:
-            self._alter("ADD " + " ".join(clause(name, "LOCATION") for name in new))
-        with ThreadPoolExecutor(_CONCURRENT_CATALOG_CALLS) as pool:
-            list(pool.map(self._alter, (clause(name, "SET LOCATION") for name in written & known)))
+        """Point the catalog at every partition that a complete version holds."""
+        versions = self.versions()
+        versions.begin_swap(version)
+        self.point_at(versions.partitions_in(version))
+        versions.end_swap(version)
 
 
 @dataclass(frozen=True)
 class Rewrite:
     """New files for some partitions, written but not yet published, and the files they replace."""
 
-    partitions: frozenset[str]
-    files: frozenset[str]
+    folders: Mapping[str, str]
+    files: DataFrame
     transform: Callable[[DataFrame], DataFrame]
     version: Folder
 
 
-class ConcurrentRewriteError(RuntimeError):
-    """The files that a rewrite had read were replaced before it could be published."""
+class StaleRewriteError(RuntimeError):
+    """The files that a rewrite had read were replaced before it was published."""

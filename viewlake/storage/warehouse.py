@@ -3,15 +3,23 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from viewlake.functions.quoting import quoted_name, quoted_text
 from viewlake.session import configure
-from viewlake.storage.files import Folder
+from viewlake.storage.files import Folder, list_files
 from viewlake.storage.iceberg import IcebergTable
-from viewlake.storage.parquet import VERSIONS_FOLDER, ParquetTable
+from viewlake.storage.parquet import ParquetTable
 from viewlake.storage.scratch import scratch_folder
 from viewlake.storage.tables import Table, TableSpec, require_table
+from viewlake.storage.versions import VERSIONS_FOLDER, Versions
+
+
+class UnfitFolderError(ValueError):
+    """A folder's files are not those of the table that was to be registered over it."""
 
 
 @dataclass(frozen=True)
@@ -32,9 +40,9 @@ class Warehouse:
         configure(self.spark)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse whose files last as long as the application."""
-        return cls(spark, scratch_folder(spark), prefix=f"scratch_{uuid4().hex[:12]}_")
+    def scratch(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """An empty warehouse. Without a ``root``, its files last as long as the application."""
+        return cls(spark, root or scratch_folder(spark), prefix=f"scratch_{uuid4().hex[:12]}_")
 
     def folder(self, name: str) -> str:
         """The place for output that is no table, such as export files and models."""
@@ -46,18 +54,35 @@ class Warehouse:
 
     def create(self, spec: TableSpec) -> Table:
         """Create a table and its namespace. An existing table is left as it is."""
-        name = self._qualified(spec.name)
-        if not self.spark.catalog.tableExists(quoted_name(name)):
-            location = f"{self.root}/{spec.name.replace('.', '/')}"
+        if not self._knows(spec):
+            location = self._location(spec)
             if Folder(self.spark, location).entries():
-                raise FileExistsError(f"{location} holds files, but the catalog has no {name}")
-            table_class = IcebergTable if self.iceberg_catalog else ParquetTable
-            namespace = quoted_name(name.rpartition(".")[0])
-            parent = quoted_text(location.rpartition("/")[0])
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {parent}")
-            self.spark.sql(table_class.create_statement(name, spec, location))
+                raise FileExistsError(f"{location} holds files unknown to the catalog; reopen it")
+            self._declare(spec, location)
         return self.table(spec.name)
 
+    def reopen(self, spec: TableSpec, location: str | None = None) -> ParquetTable:
+        """Register a stored Parquet table that the catalog does not know, touching no data file.
+
+        Files that were replaced, or that an unfinished rewrite left, stay out. Columns that were
+        added to the table since its declaration come back too. A known table is left as it is.
+        """
+        if self._knows(spec):
+            return self.table(spec.name)
+        location = location or self._location(spec)
+        folders = Versions(self.spark, location, spec.partition_column).latest_folders()
+        added_columns = self._check_files(spec, location, folders)
+        self._declare(spec, location)
+        table = self.table(spec.name)
+        for name, data_type in added_columns.items():
+            table.add_column(name, data_type)
+        table.point_at(folders)
+        return table
+
+    def is_stored(self, spec: TableSpec) -> bool:
+        """Whether the table was ever created here, whatever the catalog remembers."""
+        return Folder(self.spark, self._location(spec)).exists()
+
     def table(self, name: str) -> Table:
         """Open a table, or raise :class:`MissingTableError`."""
         name = self._qualified(name)
@@ -85,6 +110,44 @@ class Warehouse:
             if table.tableType in ("MANAGED", "EXTERNAL")
         )
 
+    def _knows(self, spec: TableSpec) -> bool:
+        return self.spark.catalog.tableExists(quoted_name(self._qualified(spec.name)))
+
+    def _location(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.name.replace('.', '/')}"
+
+    def _declare(self, spec: TableSpec, location: str) -> None:
+        name = self._qualified(spec.name)
+        table_class = IcebergTable if self.iceberg_catalog else ParquetTable
+        namespace = quoted_name(name.rpartition(".")[0])
+        parent = quoted_text(location.rpartition("/")[0])
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {parent}")
+        self.spark.sql(table_class.create_statement(name, spec, location))
+        Folder(self.spark, location).make()
+
+    def _check_files(
+        self, spec: TableSpec, location: str, folders: dict[str, str]
+    ) -> dict[str, str]:
+        """Refuse files that do not fit the declaration; return the types of further columns."""
+        names = (name for name in Folder(self.spark, location).entries() if name[0] not in "_.")
+        stored_by = {name.partition("=")[0] if "=" in name else None for name in names}
+        if stored_by - {spec.partition_column}:
+            raise UnfitFolderError(f"{location} is not partitioned as {spec.name} is")
+        if not Folder(self.spark, location).exists():
+            raise UnfitFolderError(f"{location} does not exist")
+        if list_files(self.spark, folders.values()).isEmpty():
+            return {}
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        try:
+            stored = dict(reader.parquet(*folders.values()).dtypes)
+        except (Py4JJavaError, PySparkException) as error:
+            raise UnfitFolderError(f"the files in {location} have no common schema") from error
+        for column in StructType.fromDDL(spec.columns):
+            wanted = column.dataType.simpleString()
+            if column.name != spec.partition_column and stored.pop(column.name, None) != wanted:
+                raise UnfitFolderError(f"the files in {location} lack {column.name} {wanted}")
+        return stored
+
     def _catalog(self) -> str:
         return self.iceberg_catalog or "spark_catalog"
 

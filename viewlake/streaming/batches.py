@@ -9,12 +9,19 @@ import signal
 import threading
 import time
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from viewlake.storage.live import LiveTable
+
 logger = logging.getLogger(__name__)
 
+# Session setting: after how many batches a stream folds its live table.
+FOLD_BATCHES_SETTING = "spark.viewlake.foldBatches"
+DEFAULT_FOLD_BATCHES = 1000
+
 BatchWriter = Callable[[DataFrame, str], None]
 """Writes a batch. The second argument names the batch and is the same when it is given again."""
 
@@ -24,16 +31,20 @@ def start_stream(
     write_batch: BatchWriter,
     checkpoint: str,
     interval: str | None = None,
+    upkeep: Callable[[], None] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start writing a stream from its saved position, or else from its beginning.
 
     With an ``interval``, such as ``"1 second"``, it writes whatever has arrived at that pace until
-    it is stopped. Without one, it writes all that is available now and then ends.
+    it is stopped. Without one, it writes all that is available now and then ends. ``upkeep`` is
+    called before each batch, when nothing else writes to the stream's tables.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if upkeep is not None:
+            upkeep()
         write_batch(batch, f"{stream_id}-{batch_id:010}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -71,16 +82,30 @@ def run_until_signalled(query: StreamingQuery) -> None:
             signal.signal(number, handler)
 
 
-def with_retries(write_batch: BatchWriter, attempts: int = 3, pause: float = 1.0) -> BatchWriter:
-    """Try a write that is safe to repeat several times. The last failure stops the stream."""
+def folding(table: LiveTable) -> Callable[[], None]:
+    """Upkeep that folds a stream's table at the pace that the session sets."""
+    pace = int(table.stored.spark.conf.get(FOLD_BATCHES_SETTING, str(DEFAULT_FOLD_BATCHES)))
+    batches = count(1)
+
+    def upkeep() -> None:
+        if next(batches) % pace == 0:
+            table.fold()
+
+    return upkeep
+
+
+def retried(
+    write: Callable[[DataFrame], None], attempts: int = 3, pause: float = 1.0
+) -> Callable[[DataFrame], None]:
+    """Try a write that is safe to repeat several times. The last failure is raised."""
 
-    def write(batch: DataFrame, batch_name: str) -> None:
+    def write_patiently(rows: DataFrame) -> None:
         for attempt in range(1, attempts):
             try:
-                return write_batch(batch, batch_name)
+                return write(rows)
             except Exception:
-                logger.exception("attempt %d at batch %s failed", attempt, batch_name)
+                logger.exception("attempt %d at a write failed", attempt)
                 time.sleep(pause * attempt)
-        return write_batch(batch, batch_name)
+        return write(rows)
 
-    return write
+    return write_patiently

@@ -1,7 +1,8 @@
 """Live starts matched with their completions, whichever of the two arrives first.
 
-A stream-to-stream outer join would need a watermark and so would drop late events. Instead both
-sides are stored by day, and a batch matches again only the days that it can affect.
+A stream-to-stream outer join would need a watermark and so would drop late events. Instead a batch
+stores its starts, matched as far as it can, and its completions, which serve the starts of other
+batches when the table is read or folded.
 """
 
 from datetime import timedelta
@@ -11,86 +12,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.events import is_completion, is_start, session_or_blank
-from viewlake.functions.times import shifted, utc_day
+from viewlake.functions.times import shifted
 from viewlake.operators.ordered import running_min, scan_in_order
 from viewlake.sources.logs import POSITION
-from viewlake.storage.parquet import ParquetTable
+from viewlake.storage.live import LiveSpec, LiveTable
 from viewlake.storage.scratch import cached
-from viewlake.storage.tables import TableSpec
-from viewlake.streaming.batches import start_stream
+from viewlake.streaming.batches import folding, start_stream
 
-PLAYBACKS = TableSpec(
-    "live.playbacks",
-    """log_partition bigint, log_offset bigint, user_id string, video_id string, session_id string,
-    started_at timestamp, completed_at timestamp, event_day date""",
-    partition_column="event_day",
-)
-COMPLETIONS = TableSpec(
-    "live.completions",
-    "user_id string, video_id string, session_id string, event_ts timestamp, event_day date",
-    partition_column="event_day",
-)
+MAX_WAIT = timedelta(hours=4)
 
 _KEYS = ["user_id", "video_id", "session_id"]
 
 
-def track_playbacks(
-    events: DataFrame,
-    playbacks: ParquetTable,
-    completions: ParquetTable,
-    checkpoint: str,
-    *,
-    interval: str | None = None,
-    max_wait: timedelta = timedelta(hours=4),
-) -> StreamingQuery:
-    """Keep one row per start, with the first completion that follows within ``max_wait``."""
-
-    def write_batch(batch: DataFrame, batch_name: str) -> None:
-        with cached(batch):
-            starts, ends = batch.where(is_start()), batch.where(is_completion())
-            completions.append(ends)
-            days_after_starts = _days_reached(starts, timedelta(0), max_wait)
-            days_before_ends = _days_reached(ends, -max_wait, timedelta(0))
-            stored_ends = completions.read(completions.partitions_of(days_after_starts))
-            known_ends = stored_ends.unionByName(ends.select(stored_ends.columns))
-
-            def match(stored: DataFrame, new: DataFrame) -> DataFrame:
-                return _complete(stored.unionByName(new.to(stored.schema)), known_ends, max_wait)
-
-            playbacks.merge(
-                starts.withColumnRenamed("event_ts", "started_at"),
-                match,
-                also=playbacks.partitions_of(days_before_ends),
-                write_id=batch_name,
-            )
-
-    needed = events.where(is_start() | is_completion()).select(
-        *POSITION, "event_type", "user_id", "video_id", session_or_blank(), "event_ts", "event_day"
-    )
-    return start_stream(needed, write_batch, checkpoint, interval)
-
-
-def _days_reached(events: DataFrame, start: timedelta, end: timedelta) -> DataFrame:
-    days = F.sequence(utc_day(shifted("event_ts", start)), utc_day(shifted("event_ts", end)))
-    return events.select(F.explode(days).alias("event_day"))
-
-
-def _complete(starts: DataFrame, ends: DataFrame, max_wait: timedelta) -> DataFrame:
-    """Give each start the earliest of the given completions and the one it may already have.
+def _match(rows: DataFrame) -> DataFrame:
+    """Give each start the earliest completion in time, or keep an earlier one that it has.
 
     Walking each playback's events backwards avoids pairing every start with every completion.
     """
-    backwards = -F.unix_micros(F.coalesce("started_at", "event_ts"))
-    timeline = starts.unionByName(ends, allowMissingColumns=True)
     walked = scan_in_order(
-        timeline.withColumn("backwards", backwards),
+        rows.withColumn("backwards", -F.unix_micros(F.coalesce("started_at", "ended_at"))),
         keys=_KEYS,
         # A completion has no position, so it is met before the starts of the same instant.
         order=["backwards", *POSITION],
-        scans={"next_end": running_min(F.col("event_ts"))},
+        scans={"next_end": running_min(F.col("ended_at"))},
         repeats_matter=False,
     )
-    in_time = F.when(F.col("next_end") <= shifted("started_at", max_wait), F.col("next_end"))
-    return walked.where(F.col("started_at").isNotNull()).withColumn(
-        "completed_at", F.least("completed_at", in_time)
+    in_time = F.when(F.col("next_end") <= shifted("started_at", MAX_WAIT), F.col("next_end"))
+    return walked.withColumn("completed_at", F.least("completed_at", in_time)).select(rows.columns)
+
+
+# A row is a start, with its position, or else a completion, with ``ended_at``.
+PLAYBACKS = LiveSpec(
+    "live.playbacks",
+    """log_partition bigint, log_offset bigint, user_id string, video_id string, session_id string,
+    started_at timestamp, completed_at timestamp, ended_at timestamp, event_day date""",
+    _match,
+    partition_column="event_day",
+)
+
+
+def track_playbacks(
+    events: DataFrame, playbacks: LiveTable, checkpoint: str, *, interval: str | None = None
+) -> StreamingQuery:
+    """Keep one row per start, with the first completion that follows within :data:`MAX_WAIT`."""
+
+    def write_batch(batch: DataFrame, batch_name: str) -> None:
+        with cached(batch):
+            playbacks.add(batch, batch_name)
+
+    rows = events.where(is_start() | is_completion()).select(
+        *(F.when(is_start(), F.col(name)).alias(name) for name in POSITION),
+        "user_id",
+        "video_id",
+        session_or_blank(),
+        F.when(is_start(), F.col("event_ts")).alias("started_at"),
+        F.lit(None).cast("timestamp").alias("completed_at"),
+        F.when(is_completion(), F.col("event_ts")).alias("ended_at"),
+        "event_day",
     )
+    return start_stream(rows, write_batch, checkpoint, interval, folding(playbacks))
+
+
+def current_playbacks(playbacks: LiveTable) -> DataFrame:
+    """Every start with its completion; null where the playback was abandoned so far."""
+    starts = playbacks.read().where("started_at IS NOT NULL")
+    return starts.select(*POSITION, "user_id", "video_id", "started_at", "completed_at")

@@ -1,6 +1,8 @@
 """Viewing sessions cut by inactivity, kept exact when late events extend or join them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,92 +10,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.numbers import total
 from viewlake.functions.times import period_number, shifted, utc_day
-from viewlake.storage.parquet import ParquetTable
-from viewlake.storage.scratch import cached
-from viewlake.storage.tables import TableSpec
-from viewlake.streaming.batches import start_stream
+from viewlake.storage.live import LiveSpec, LiveTable
+from viewlake.streaming.batches import folding, start_stream
 
-VIEWING_SESSIONS = TableSpec(
+GAP = timedelta(minutes=30)
+
+
+def _join_pieces(pieces: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
+    latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= shifted(latest_end, GAP)
+    return (
+        pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("session_no", F.sum("opens").over(in_order))
+        .groupBy(*keys, "session_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("events").alias("events"),
+            F.sum("bytes_read").alias("bytes_read"),
+        )
+        .withColumn("end_day", utc_day("ended_at"))
+        .drop("session_no")
+    )
+
+
+VIEWING_SESSIONS = LiveSpec(
     "live.viewing_sessions",
     """user_id string, started_at timestamp, ended_at timestamp,
     events bigint, bytes_read bigint, end_day date""",
+    _join_pieces,
     partition_column="end_day",
+    combine_in_partitions=partial(_join_pieces, keys=("user_id", "end_day")),
 )
 
 
 def track_viewing_sessions(
-    events: DataFrame,
-    sessions: ParquetTable,
-    checkpoint: str,
-    *,
-    interval: str | None = None,
-    gap: timedelta = timedelta(minutes=30),
+    events: DataFrame, sessions: LiveTable, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each viewer's sessions. A pause of more than ``gap`` begins a new one.
+    """Keep each viewer's sessions. A pause of more than :data:`GAP` begins a new one.
 
-    The stored sessions are the state. A batch rewrites only the days on which its events fall or
-    on which a session within their reach ends, so superseded sessions never stay behind.
+    A batch adds the sessions of its own events, and the table joins those that touch, so a
+    superseded session is never seen.
     """
 
-    def combine(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        return _join_pieces(stored.unionByName(pieces), gap)
-
     def write_batch(batch: DataFrame, batch_name: str) -> None:
-        with cached(_pieces(batch, gap)) as pieces:
-            reached = _partitions_within_reach(sessions, pieces, gap)
-            sessions.merge(pieces, combine, also=reached, write_id=batch_name)
+        sessions.add(_pieces(batch), batch_name)
 
     needed = events.select("user_id", "event_ts", "bytes_read")
-    return start_stream(needed, write_batch, checkpoint, interval)
+    return start_stream(needed, write_batch, checkpoint, interval, folding(sessions))
 
 
-def _pieces(events: DataFrame, gap: timedelta) -> DataFrame:
-    """A viewer's events within one period of length ``gap`` always share a session, so they are
+def _pieces(events: DataFrame) -> DataFrame:
+    """A viewer's events within one period as long as the gap always share a session, so they are
     summed first. That leaves even the busiest viewer at most one row per period."""
-    return (
-        events.groupBy("user_id", period_number("event_ts", gap).alias("period"))
-        .agg(
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("ended_at"),
-            F.count("*").alias("events"),
-            total("bytes_read").alias("bytes_read"),
-        )
-        .drop("period")
-        .withColumn("end_day", utc_day("ended_at"))
-    )
-
-
-def _partitions_within_reach(sessions: ParquetTable, pieces: DataFrame, gap: timedelta) -> set[str]:
-    """The partitions that hold a stored session which one of the pieces would join."""
-    if not sessions.partitions():
-        return set()
-    reach = pieces.groupBy("user_id", "end_day").agg(
-        shifted(F.min("started_at"), -gap).alias("reach_start"),
-        shifted(F.max("ended_at"), gap).alias("reach_end"),
-    )
-    earliest_day = reach.agg(utc_day(F.min("reach_start"))).scalar()
-    stored = sessions.read().where(F.col("end_day") >= earliest_day)
-    touches = (
-        (stored["user_id"] == reach["user_id"])
-        & (F.col("started_at") <= F.col("reach_end"))
-        & (F.col("ended_at") >= F.col("reach_start"))
-    )
-    return sessions.partitions_of(stored.join(reach, touches, "left_semi"))
-
-
-def _join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
-    latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("started_at") <= shifted(latest_end, gap)
-    return (
-        pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session_no", F.sum("opens").over(in_order))
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("events").alias("events"),
-            F.sum("bytes_read").alias("bytes_read"),
-        )
-        .withColumn("end_day", utc_day("ended_at"))
+    return events.groupBy("user_id", period_number("event_ts", GAP).alias("period")).agg(
+        F.min("event_ts").alias("started_at"),
+        F.max("event_ts").alias("ended_at"),
+        F.count("*").alias("events"),
+        total("bytes_read").alias("bytes_read"),
     )

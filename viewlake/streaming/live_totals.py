@@ -1,11 +1,11 @@
 """Running totals over live watch events, kept exact however late an event arrives.
 
 Exactness rules out a watermark, and without one Spark's state store would keep every key forever.
-So the stored table is the state: each batch is summed on its own and folded into the partitions
-that it touches, exactly once even if the batch is given again.
+So the stored table is the state: each batch appends its own sums (:mod:`viewlake.storage.live`).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,28 +14,43 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.functions.events import is_completion, is_start
 from viewlake.functions.numbers import total
 from viewlake.functions.times import utc_day
-from viewlake.storage.buckets import DEFAULT_BUCKETING, bucket_of
-from viewlake.storage.parquet import ParquetTable
-from viewlake.storage.tables import TableSpec
-from viewlake.streaming.batches import start_stream
+from viewlake.storage.live import LiveSpec, LiveTable
+from viewlake.streaming.batches import folding, start_stream
 
-VIDEO_WINDOWS = TableSpec(
+
+def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(total(c).alias(c) for c in rows.columns if c not in keys))
+
+
+def _fold_profiles(partial_profiles: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_seen_at", "last_video_id"))
+    return partial_profiles.groupBy("user_id").agg(
+        F.sum("events").alias("events"),
+        total("bytes_read").alias("bytes_read"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        latest["last_seen_at"].alias("last_seen_at"),
+        latest["last_video_id"].alias("last_video_id"),
+    )
+
+
+VIDEO_WINDOWS = LiveSpec(
     "live.video_windows",
     """window_start timestamp, window_end timestamp, video_id string,
     events bigint, starts bigint, bytes_read bigint, window_day date""",
+    partial(_add_up, keys=["window_day", "window_start", "window_end", "video_id"]),
     partition_column="window_day",
 )
-LENGTH_BAND_TOTALS = TableSpec(
+LENGTH_BAND_TOTALS = LiveSpec(
     "live.length_band_totals",
     """event_day date, length_band string,
     events bigint, starts bigint, completions bigint, bytes_read bigint""",
+    partial(_add_up, keys=["event_day", "length_band"]),
 )
-VIEWER_PROFILES = TableSpec(
+VIEWER_PROFILES = LiveSpec(
     "live.viewer_profiles",
     """user_id string, events bigint, bytes_read bigint,
-    first_seen_at timestamp, last_seen_at timestamp, last_video_id string, bucket int""",
-    partition_column="bucket",
-    properties=DEFAULT_BUCKETING,
+    first_seen_at timestamp, last_seen_at timestamp, last_video_id string""",
+    _fold_profiles,
 )
 
 # The durations, in seconds, from which a video counts as medium and as long.
@@ -44,7 +59,7 @@ MEDIUM_FROM_SECONDS, LONG_FROM_SECONDS = 240, 1200
 
 def track_video_windows(
     events: DataFrame,
-    windows: ParquetTable,
+    windows: LiveTable,
     checkpoint: str,
     *,
     interval: str | None = None,
@@ -52,26 +67,23 @@ def track_video_windows(
     slide: str = "30 minutes",
 ) -> StreamingQuery:
     """Keep each video's events, starts and bytes per sliding window of event time."""
-    keys = ["window_day", "window_start", "window_end", "video_id"]
-
-    def write_batch(batch: DataFrame, batch_name: str) -> None:
-        counts = batch.groupBy(F.window("event_ts", length, slide), "video_id").agg(
-            F.count("*").alias("events"),
-            F.count_if(is_start()).alias("starts"),
-            total("bytes_read").alias("bytes_read"),
-        )
-        start, end = F.col("window.start"), F.col("window.end")
-        bounds = {"window_start": start, "window_end": end, "window_day": utc_day(start)}
-        windows.merge(counts.withColumns(bounds).drop("window"), _adding(keys), write_id=batch_name)
-
-    needed = events.select("event_ts", "video_id", "event_type", "bytes_read")
-    return start_stream(needed, write_batch, checkpoint, interval)
+    start, end = F.col("window.start"), F.col("window.end")
+    one_per_window = events.withColumn("window", F.window("event_ts", length, slide)).select(
+        utc_day(start).alias("window_day"),
+        start.alias("window_start"),
+        end.alias("window_end"),
+        "video_id",
+        F.lit(1).alias("events"),
+        is_start().cast("int").alias("starts"),
+        "bytes_read",
+    )
+    return start_stream(one_per_window, windows.add, checkpoint, interval, folding(windows))
 
 
 def track_length_bands(
     events: DataFrame,
     videos: DataFrame,
-    totals: ParquetTable,
+    totals: LiveTable,
     checkpoint: str,
     *,
     interval: str | None = None,
@@ -97,60 +109,31 @@ def track_length_bands(
             total("bytes_read").alias("bytes_read"),
         )
         banded = counts.join(bands, "video_id", "left").fillna({"length_band": "unindexed"})
-        add = _adding(["event_day", "length_band"])
-        totals.merge(banded.drop("video_id"), add, write_id=batch_name)
+        totals.add(banded.drop("video_id"), batch_name)
 
     needed = events.select("event_day", "video_id", "event_type", "bytes_read")
-    return start_stream(needed, write_batch, checkpoint, interval)
+    return start_stream(needed, write_batch, checkpoint, interval, folding(totals))
 
 
-def seed_viewer_profiles(profiles: ParquetTable, history: DataFrame) -> None:
+def seed_viewer_profiles(profiles: LiveTable, history: DataFrame) -> None:
     """Start the profiles from stored history, before :func:`track_viewer_profiles` first runs."""
-    profiles.replace(_profiles_of(history, profiles))
+    profiles.reset(_fold_profiles(_profile_per_event(history)))
 
 
 def track_viewer_profiles(
-    events: DataFrame, profiles: ParquetTable, checkpoint: str, *, interval: str | None = None
+    events: DataFrame, profiles: LiveTable, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one profile per viewer: events, bytes, first and last sighting, and latest video."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _fold_profiles(stored.unionByName(changes))
-
-    def write_batch(batch: DataFrame, batch_name: str) -> None:
-        profiles.merge(_profiles_of(batch, profiles), combine, write_id=batch_name)
-
-    needed = events.select("user_id", "video_id", "event_ts", "bytes_read")
-    return start_stream(needed, write_batch, checkpoint, interval)
-
-
-def _adding(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
-
-    return add
+    rows = _profile_per_event(events)
+    return start_stream(rows, profiles.add, checkpoint, interval, folding(profiles))
 
 
-def _profiles_of(events: DataFrame, profiles: ParquetTable) -> DataFrame:
-    one_per_event = events.select(
+def _profile_per_event(events: DataFrame) -> DataFrame:
+    return events.select(
         "user_id",
-        bucket_of(profiles, "user_id").alias("bucket"),
         F.lit(1).alias("events"),
         "bytes_read",
         F.col("event_ts").alias("first_seen_at"),
         F.col("event_ts").alias("last_seen_at"),
         F.col("video_id").alias("last_video_id"),
     )
-    return _fold_profiles(one_per_event)
-
-
-def _fold_profiles(partial_profiles: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_seen_at", "last_video_id"))
-    return partial_profiles.groupBy("bucket", "user_id").agg(
-        F.sum("events").alias("events"),
-        total("bytes_read").alias("bytes_read"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        latest["last_seen_at"].alias("last_seen_at"),
-        latest["last_video_id"].alias("last_video_id"),
-    )

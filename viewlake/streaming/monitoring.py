@@ -1,5 +1,7 @@
 """Streams that watch over ingestion: what was read, what became of it, and when to worry."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,17 +10,22 @@ from viewlake.functions.numbers import total
 from viewlake.functions.times import utc_day, utc_hour
 from viewlake.messages.video import check_video_messages, is_upsert
 from viewlake.messages.watch import WATCH_REASONS, check_watch_messages
+from viewlake.operators.ranking import greatest_per_key
 from viewlake.session import settings
 from viewlake.sources.logs import pool_logs
-from viewlake.storage.parquet import ParquetTable
+from viewlake.storage.live import LiveSpec, LiveTable
 from viewlake.storage.tables import Table, TableSpec
-from viewlake.streaming.batches import start_stream
+from viewlake.streaming.batches import folding, start_stream
 
-LOG_TOTALS = TableSpec(
+# Running totals only grow, so of a key's rows the one with the most messages is the latest.
+_LOG_PARTITION = ["log_name", "topic", "log_partition"]
+LOG_TOTALS = LiveSpec(
     "ingest.log_totals",
     """log_name string, topic string, log_partition bigint, messages bigint,
     first_offset bigint, last_offset bigint, first_broker_ts timestamp, last_broker_ts timestamp,
     null_values bigint, value_bytes bigint""",
+    partial(greatest_per_key, keys=_LOG_PARTITION, column="messages"),
+    repeats_matter=False,
 )
 BATCH_PROGRESS = TableSpec(
     "ingest.batch_progress",
@@ -29,21 +36,22 @@ BATCH_OUTCOMES = TableSpec(
     """batch string, log_name string, log_day date, outcome string,
     messages bigint, value_bytes bigint""",
 )
-REJECT_ALERTS = TableSpec(
+REJECT_ALERTS = LiveSpec(
     "ingest.reject_alerts",
     """hour_start timestamp, messages bigint, rejected bigint, reject_rate double,
     top_reason string, alert boolean""",
+    partial(greatest_per_key, keys=["hour_start"], column="messages"),
+    repeats_matter=False,
 )
 
 _STATE_STORES = 2
 
 
 def track_log_totals(
-    logs: DataFrame, totals: ParquetTable, checkpoint: str, *, interval: str | None = None
+    logs: DataFrame, totals: LiveTable, checkpoint: str, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the count, offset range, time range and size of all that each log partition gave."""
-    keys = ["log_name", "topic", "log_partition"]
-    running = logs.groupBy(*keys).agg(
+    running = logs.groupBy(*_LOG_PARTITION).agg(
         F.count("*").alias("messages"),
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
@@ -52,12 +60,12 @@ def track_log_totals(
         F.count_if(F.col("msg_value").isNull()).alias("null_values"),
         total(F.octet_length("msg_value")).alias("value_bytes"),
     )
-    return _start_upserting(running, totals, keys, checkpoint, interval)
+    return _start_upserting(running, totals, checkpoint, interval)
 
 
 def track_reject_alerts(
     messages: DataFrame,
-    alerts: ParquetTable,
+    alerts: LiveTable,
     checkpoint: str,
     *,
     interval: str | None = None,
@@ -88,7 +96,7 @@ def track_reject_alerts(
         top_reason.alias("top_reason"),
         ((F.col("rejected") >= min_rejected) & (rate > max_reject_rate)).alias("alert"),
     )
-    return _start_upserting(figures, alerts, ["hour_start"], checkpoint, interval)
+    return _start_upserting(figures, alerts, checkpoint, interval)
 
 
 def track_outcomes(
@@ -157,16 +165,9 @@ def progress_totals(progress: DataFrame) -> DataFrame:
 
 
 def _start_upserting(
-    totals: DataFrame, table: ParquetTable, keys: list[str], checkpoint: str, interval: str | None
+    totals: DataFrame, table: LiveTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate that has few keys."""
-
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, keys, "left_anti").unionByName(changed)
-
-    def write_batch(changed: DataFrame, _batch_name: str) -> None:
-        table.merge(changed, upsert)
-
     # A stream keeps one state store for each shuffle partition that it was first started with.
     with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": _STATE_STORES}):
-        return start_stream(totals, write_batch, checkpoint, interval, "update")
+        return start_stream(totals, table.add, checkpoint, interval, folding(table), "update")

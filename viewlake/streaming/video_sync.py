@@ -1,61 +1,110 @@
-"""The video consumer: create, update and delete messages in, one document per video out."""
+"""The video consumers: create, update and delete messages in; documents or bulk files out."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.times import now
-from viewlake.messages.delivery import deliver
-from viewlake.messages.video import check_video_messages, video_changes
-from viewlake.storage.parquet import ParquetTable
+from viewlake.messages.checks import accepted, rejected
+from viewlake.messages.delivery import Delivery
+from viewlake.messages.video import check_video_messages, is_upsert
+from viewlake.storage.files import Folder
+from viewlake.storage.live import LiveTable
+from viewlake.storage.scratch import cached
 from viewlake.storage.tables import Table
-from viewlake.streaming.batches import start_stream, with_retries
-from viewlake.videos.bulk_export import export_changes
-from viewlake.videos.state import merge_changes
+from viewlake.streaming.batches import folding, retried, start_stream
+from viewlake.videos.bulk_export import MAX_FILE_BYTES, write_actions
+from viewlake.videos.state import LOG_ORDER, deciding_changes
 
 
 def sync_videos(
     messages: DataFrame,
-    state: ParquetTable,
+    state: LiveTable,
     quarantine: Table,
     checkpoint: str,
     clock: datetime | None = None,
     *,
     interval: str | None = None,
+    counts: Table | None = None,
 ) -> StreamingQuery:
     """Merge every valid change into the video ``state`` table and quarantine the other messages.
 
-    The table keeps the position of each video's deciding change, so it ends up the same for any
-    split, order or repetition of batches. That makes it safe to try a failed write again.
+    A batch appends one row per video that it changes. The table keeps their positions, so it reads
+    the same for any split, order or repetition of batches, and a failed merge is tried again.
+    Each batch records in ``counts`` how many messages were indexed, deleted and rejected.
     """
-    state.require()
-    quarantine.require()
+    state.stored.require()
+    delivery = Delivery(quarantine, counts)
 
-    def write_batch(checked: DataFrame, _batch_name: str) -> None:
-        deliver(checked, lambda changes: merge_changes(state, changes), quarantine)
+    def write_batch(checked: DataFrame, batch_name: str) -> None:
+        merge = retried(lambda changes: state.add(changes, batch_name))
+        with cached(checked):
+            delivery.deliver(checked, batch_name, merge, _outcome())
 
     checked_messages = check_video_messages(messages).withColumn("indexed_at", now(clock))
-    return start_stream(checked_messages, with_retries(write_batch), checkpoint, interval)
+    return start_stream(checked_messages, write_batch, checkpoint, interval, folding(state))
 
 
 def export_videos(
     messages: DataFrame,
     index_name: str,
     folder: str,
+    exported: LiveTable,
+    quarantine: Table,
     checkpoint: str,
     clock: datetime | None = None,
     *,
+    max_file_bytes: int = MAX_FILE_BYTES,
     interval: str | None = None,
+    counts: Table | None = None,
 ) -> StreamingQuery:
     """Write each batch's net changes as bulk files, to keep a search index in step with the log.
 
-    Every batch has a subfolder. Send these in the order of their names, and the files within one
-    in any order. A batch that is given again repeats its actions, which changes no document.
+    Every batch has a subfolder, which appears once it is complete and is never written twice. Send
+    these in the order of their names, and the files within one in any order. ``exported`` holds
+    the position of each video's last action, so a change that is outranked is not sent. Each batch
+    records in ``counts`` its index actions, delete actions and rejects.
     """
+    exported.stored.require()
+    delivery, output = Delivery(quarantine, counts), Folder(messages.sparkSession, folder)
+    output.make()
+
+    def exporter(batch_name: str) -> Callable[[DataFrame], None]:
+        def export(changes: DataFrame) -> None:
+            if not output.holds(batch_name):
+                attempt = output.subfolder("_attempts").new_subfolder()
+                write_actions(changes, index_name, attempt.path, max_file_bytes)
+                attempt.move_to(output.subfolder(batch_name))
+            exported.add(changes.select("video_id", *LOG_ORDER), batch_name)
+
+        return retried(export)
+
+    def write_batch(checked: DataFrame, batch_name: str) -> None:
+        with cached(checked):
+            winners = _not_outranked(accepted(checked), exported, batch_name)
+            with cached(winners.unionByName(rejected(checked), allowMissingColumns=True)) as due:
+                delivery.deliver(due, batch_name, exporter(batch_name), _outcome())
+
+    checked_messages = check_video_messages(messages).withColumn("indexed_at", now(clock))
+    return start_stream(checked_messages, write_batch, checkpoint, interval, folding(exported))
+
+
+def _outcome() -> Column:
+    return F.when(is_upsert(), "indexed").otherwise("deleted")
 
-    def write_batch(changes: DataFrame, batch_name: str) -> None:
-        if not changes.isEmpty():
-            export_changes(changes, index_name, f"{folder}/{batch_name}", clock, mode="append")
 
-    return start_stream(video_changes(messages), write_batch, checkpoint, interval)
+def _not_outranked(changes: DataFrame, exported: LiveTable, batch_name: str) -> DataFrame:
+    """A batch's deciding changes, without those that an earlier batch has reached or passed.
+
+    Files whose offsets all lie below the batch's are skipped by their statistics.
+    """
+    lowest = changes.agg(F.min("log_offset")).first()[0]
+    earlier = exported.stored.read().where(
+        (F.col("log_offset") >= F.lit(lowest)) & ~F.col("batch").eqNullSafe(batch_name)
+    )
+    rivals = earlier.select(F.col("video_id").alias("rival_id"), F.struct(*LOG_ORDER).alias("at"))
+    outranked = (F.col("video_id") == F.col("rival_id")) & (F.col("at") >= F.struct(*LOG_ORDER))
+    return deciding_changes(changes).join(rivals, outranked, "left_anti")

@@ -3,17 +3,19 @@
 There is no watermark. However late an event is, it is stored in the partition of its own day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.history.cleanup import append_unseen
-from viewlake.messages.delivery import deliver
+from viewlake.messages.delivery import Delivery
 from viewlake.messages.watch import ACCEPTED_VERSIONS, check_watch_messages
 from viewlake.storage.parquet import ParquetTable
+from viewlake.storage.scratch import cached
 from viewlake.storage.tables import Table
 from viewlake.streaming.batches import start_stream
 from viewlake.streaming.monitoring import record_progress
@@ -29,23 +31,31 @@ def ingest_watch_events(
     interval: str | None = None,
     versions: Sequence[str] = ACCEPTED_VERSIONS,
     optional_keys: Sequence[str] = (),
+    counts: Table | None = None,
     progress: Table | None = None,
+    upkeep: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Append every valid message to ``history`` and every other one to ``quarantine``.
 
     Delivery is at least once: a clean stop and restart repeats nothing, while a crash between a
-    write and its checkpoint repeats that batch. With ``progress``, each batch also records there
-    what it read and wrote per log partition. A missing table fails before anything is read.
+    write and its checkpoint repeats that batch's rows. A missing table fails before anything is
+    read, and the history first gains a column for each of the ``optional_keys`` that it lacks.
+
+    Each batch records its outcomes in ``counts``, and in ``progress`` what it read and wrote per
+    log partition. ``upkeep`` is called between batches, when nothing else writes to the history.
     """
     history.require()
-    quarantine.require()
+    delivery = Delivery(quarantine, counts)
+    for key in optional_keys:
+        history.add_column(key, "string")
 
     def write_batch(checked: DataFrame, batch_name: str) -> None:
         also = [partial(record_progress, checked, batch_name, progress)] if progress else []
-        deliver(checked, history.append, quarantine, also)
+        with cached(checked):
+            delivery.deliver(checked, batch_name, history.append, F.lit("appended"), also)
 
     checked_messages = check_watch_messages(messages, clock, versions, optional_keys)
-    return start_stream(checked_messages, write_batch, checkpoint, interval)
+    return start_stream(checked_messages, write_batch, checkpoint, interval, upkeep)
 
 
 def ingest_watch_events_once(
@@ -56,6 +66,7 @@ def ingest_watch_events_once(
     clock: datetime | None = None,
     *,
     interval: str | None = None,
+    upkeep: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Like :func:`ingest_watch_events`, but a resent event or repeated batch adds no history row.
 
@@ -63,9 +74,11 @@ def ingest_watch_events_once(
     apart they arrive, and across restarts, without stream state that grows forever.
     """
     history.require()
-    quarantine.require()
+    delivery, store = Delivery(quarantine), partial(append_unseen, history)
 
-    def write_batch(checked: DataFrame, _batch_name: str) -> None:
-        deliver(checked, lambda events: append_unseen(history, events), quarantine)
+    def write_batch(checked: DataFrame, batch_name: str) -> None:
+        with cached(checked):
+            delivery.deliver(checked, batch_name, store, F.lit("accepted"))
 
-    return start_stream(check_watch_messages(messages, clock), write_batch, checkpoint, interval)
+    checked_messages = check_watch_messages(messages, clock)
+    return start_stream(checked_messages, write_batch, checkpoint, interval, upkeep)

@@ -5,15 +5,17 @@ An action and its document are written as one row, so they can never end up in d
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewlake.functions.numbers import floor_div
 from viewlake.functions.times import iso_text, now
 from viewlake.messages.video import DOCUMENT_FIELDS, is_upsert
+from viewlake.operators.ranking import greatest_per_key
 from viewlake.videos.state import deciding_changes
 
 # Keeps each file small enough to be sent as one bulk request.
-ACTIONS_PER_FILE = 20_000
+MAX_FILE_BYTES = 10 * 1024 * 1024
 
 _ACTION_LINE = r'\{"(?:index|update|delete)":\{"_index":'
 
@@ -23,49 +25,73 @@ def export_changes(
     index_name: str,
     folder: str,
     clock: datetime | None = None,
-    actions_per_file: int = ACTIONS_PER_FILE,
-    mode: str = "errorifexists",
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> None:
     """Write each video's deciding change as an index or delete action.
 
-    By default the folder must be new, so that no stale action is sent along with these.
+    The folder must be new, so that no stale action is sent along with these.
     """
-    document = F.struct(*DOCUMENT_FIELDS, iso_text(now(clock)).alias("indexed_at"))
+    stamped = deciding_changes(changes).withColumn("indexed_at", now(clock))
+    write_actions(stamped, index_name, folder, max_file_bytes)
+
+
+def write_actions(changes: DataFrame, index_name: str, folder: str, max_file_bytes: int) -> None:
+    """Write changes, at most one per video and stamped with ``indexed_at``, to a new folder."""
+    document = F.struct(*DOCUMENT_FIELDS, iso_text(F.col("indexed_at")).alias("indexed_at"))
     entry = F.when(is_upsert(), _entry("index", index_name, document)).otherwise(
         _entry("delete", index_name)
     )
-    _writer(deciding_changes(changes).select(entry), actions_per_file).mode(mode).text(folder)
+    _write(changes, entry, folder, max_file_bytes)
 
 
 def export_updates(
-    fields: DataFrame, index_name: str, folder: str, actions_per_file: int = ACTIONS_PER_FILE
+    fields: DataFrame, index_name: str, folder: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> None:
     """Write a partial update per ``video_id``, setting all other columns, to a new folder."""
     document = F.struct(F.struct(*fields.drop("video_id").columns).alias("doc"))
-    _writer(fields.select(_entry("update", index_name, document)), actions_per_file).text(folder)
+    _write(fields, _entry("update", index_name, document), folder, max_file_bytes)
+
+
+def replay_batches(documents: DataFrame, folder: str) -> DataFrame:
+    """What an index of ``documents`` holds once a stream's bulk files have been sent in order.
+
+    ``batch_no`` tells which batch last wrote a document, and is null if none did.
+    """
+    batch_no = F.regexp_extract("file_path", r"(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
+    actions = read_bulk_files(documents.sparkSession, folder, documents.schema.toDDL()).select(
+        "video_id",
+        *(f"document.{name}" for name in documents.drop("video_id").columns),
+        batch_no.alias("batch_no"),
+        "action",
+    )
+    in_order = documents.unionByName(actions, allowMissingColumns=True)
+    last = greatest_per_key(in_order, ["video_id"], "batch_no")
+    return last.where(~F.col("action").eqNullSafe("delete")).drop("action")
 
 
 def read_bulk_files(spark: SparkSession, folder: str, document_schema: str) -> DataFrame:
-    """Exported files as rows of ``video_id``, ``action``, ``index_name`` and ``document``.
+    """Exported files as rows of ``video_id, action, index_name, document, file_path``.
 
-    Each file is read whole, which its bounded number of actions allows, so that an action meets
-    the line after it without a shuffle.
+    Each file is read whole, which its bounded size allows, so that an action meets the line after
+    it without a shuffle.
     """
     entries = F.split(F.rtrim("value", F.lit("\n")), rf"\n(?={_ACTION_LINE})")
     lines = F.split("entry", "\n")
     header = F.from_json(F.get(lines, 0), "map<string, struct<_index string, _id string>>")
     return (
-        spark.read.text(folder, wholetext=True)
-        .select(F.explode(entries).alias("entry"))
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        .select(F.explode(entries).alias("entry"), "_metadata.file_path")
         .select(
             F.explode(header).alias("action", "target"),
             F.from_json(F.get(lines, 1), document_schema).alias("document"),
+            "file_path",
         )
         .select(
             F.col("target._id").alias("video_id"),
             "action",
             F.col("target._index").alias("index_name"),
             "document",
+            "file_path",
         )
     )
 
@@ -78,5 +104,16 @@ def _entry(action: str, index_name: str, document: Column | None = None) -> Colu
     return F.concat_ws("\n", header, F.to_json(document, {"ignoreNullFields": "false"}))
 
 
-def _writer(entries: DataFrame, actions_per_file: int) -> DataFrameWriter:
-    return entries.write.option("maxRecordsPerFile", actions_per_file)
+def _write(rows: DataFrame, entry: Column, folder: str, max_file_bytes: int) -> None:
+    """Write each file to a subfolder ``request=<name>``. Only a lone entry can exceed the limit.
+
+    The entries of a task are laid end to end, and a file takes those that start in one stretch.
+    The stretches leave room for the last to finish; a longer entry gets a file of its own.
+    """
+    room, size = max_file_bytes // 4, F.octet_length("entry") + 1
+    in_order = Window.partitionBy("task").orderBy(size > room, "video_id")
+    start = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
+    stretch = F.when(size > room, -start - 1).otherwise(floor_div(start, max_file_bytes - room))
+    entries = rows.select("video_id", entry.alias("entry"), F.spark_partition_id().alias("task"))
+    named = entries.select("entry", F.concat_ws("_", "task", stretch).alias("request"))
+    named.write.partitionBy("request").text(folder)

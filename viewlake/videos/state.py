@@ -17,10 +17,10 @@ from viewlake.operators.ranking import first_per_key
 from viewlake.session import run_together
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.sources.logs import POSITION
-from viewlake.storage.buckets import bucket_of
+from viewlake.storage.live import LiveTable
 from viewlake.storage.parquet import ParquetTable
-from viewlake.storage.scratch import cached, checkpointed
-from viewlake.storage.tables import Table, TableSpec
+from viewlake.storage.scratch import checkpointed, staged
+from viewlake.storage.tables import TableSpec
 
 LOG_ORDER = ["log_offset", "log_partition"]
 
@@ -48,44 +48,36 @@ def after_documents(documents: DataFrame, changes: DataFrame) -> DataFrame:
     return documents.withColumn("op", F.lit(UPSERT)).unionByName(changes, allowMissingColumns=True)
 
 
-def seed_state(state: ParquetTable, documents: DataFrame) -> None:
-    """Start the state table from a copy of the index."""
-    state.replace(documents.withColumns({"op": F.lit(UPSERT), "bucket": _bucket(state)}))
-
-
-def merge_changes(state: ParquetTable, changes: DataFrame) -> None:
-    """Merge changes, stamped with ``indexed_at``, into the buckets of the state that they touch.
-
-    Deletes stay as tombstones, so that an older upsert which arrives later cannot revive a video.
-    A change that is already stored keeps its first ``indexed_at``.
-    """
+def first_indexed(changes: DataFrame) -> DataFrame:
+    """The deciding changes. One that was stored twice keeps its first ``indexed_at``."""
+    return deciding_changes(changes, F.asc("indexed_at"))
 
-    def combine(stored: DataFrame, latest: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(
-            latest.select(*stored.columns, F.lit(True).alias("is_new"))
-        )
-        return deciding_changes(both, F.asc("is_new"))
 
-    state.merge(changes.withColumn("bucket", _bucket(state)), combine)
+def seed_state(state: LiveTable, documents: DataFrame) -> None:
+    """Start the state table from a copy of the index."""
+    state.reset(documents.withColumn("op", F.lit(UPSERT)))
 
 
-def current_documents(state: Table) -> DataFrame:
+def current_documents(state: LiveTable) -> DataFrame:
     """The documents of the state table, without tombstones and bookkeeping."""
     return state.read().where(is_upsert()).select("video_id", *DOCUMENT_FIELDS, "indexed_at")
 
 
 def rebuild(
-    messages: DataFrame, target: ParquetTable, quarantine: Table, clock: datetime | None = None
+    messages: DataFrame,
+    target: ParquetTable,
+    quarantine: ParquetTable,
+    clock: datetime | None = None,
 ) -> None:
-    """Replace ``target`` by the documents that a whole archived log leaves."""
-    checked = check_video_messages(messages)
-    with cached(checked):
-        documents = deciding_changes(accepted(checked)).where(is_upsert())
-        run_together(
-            messages.sparkSession,
-            lambda: target.replace(documents.withColumn("indexed_at", now(clock))),
-            lambda: quarantine.append(rejected(checked)),
-        )
+    """Replace ``target`` by the documents that a whole archived log leaves, and ``quarantine`` by
+    the log's unusable messages."""
+    checked = staged(check_video_messages(messages))
+    documents = deciding_changes(accepted(checked)).where(is_upsert())
+    run_together(
+        messages.sparkSession,
+        lambda: target.replace(documents.withColumn("indexed_at", now(clock))),
+        lambda: quarantine.replace(rejected(checked)),
+    )
 
 
 def documents_as_of(documents: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
@@ -143,10 +135,6 @@ def order_conflicts(changes: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(state: Table) -> Column:
-    return bucket_of(state, "video_id")
-
-
 def _is_blank(value: Column) -> Column:
     return value.isNull() | (value.cast("string") == "")
 
