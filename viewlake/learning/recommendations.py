@@ -16,7 +16,7 @@ from viewlake.functions.times import instant
 from viewlake.learning.quality import save_quality
 from viewlake.operators.ordered import number_by_count, running_sum, scan_in_order
 from viewlake.operators.ranking import top_per_key
-from viewlake.operators.skew import lookup
+from viewlake.operators.skew import lookup, unbroadcast
 from viewlake.session import task_count
 from viewlake.storage.scratch import checkpointed, staged
 
@@ -68,7 +68,7 @@ class Recommender:
         strongest = F.sort_array(numbered)["chart"]
         own_charts = F.array_append(F.slice(strongest, 1, TASTES_PER_VIEWER), _POPULARITY_CHART)
         places = _top_places(self.viewers.withColumn("chart", F.explode(own_charts)), count)
-        charted = lookup(places.hint("merge"), self._charts(), ["chart", "place"])
+        charted = lookup(unbroadcast(places), self._charts(), ["chart", "place"])
         offered = charted.select(_VIEWING).subtract(seen)
 
         products = F.zip_with("tastes", "appeal", lambda taste, appeal: taste * appeal)

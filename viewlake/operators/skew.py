@@ -43,3 +43,12 @@ def lookup(
     key_hash = F.xxhash64(F.col(keys[0]).cast(rows.schema[keys[0]].dataType))
     hashed_rows, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return hashed_rows.join(hashed_table, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def unbroadcast(rows: DataFrame) -> DataFrame:
+    """Rows that their next join must shuffle.
+
+    The planner takes exploded rows to be as few as those they came from, and would broadcast them
+    however many they are.
+    """
+    return rows.hint("merge")
