@@ -83,4 +83,6 @@ class LiveTable:
 
     def _once_per_batch(self, stored: DataFrame) -> DataFrame:
         rows = stored.drop("written_at")
-        return (rows.distinct() if self.spec.repeats_matter else rows).drop("batch")
+        if self.spec.repeats_matter:
+            rows = rows.where("batch IS NULL").union(rows.where("batch IS NOT NULL").distinct())
+        return rows.drop("batch")

@@ -99,12 +99,15 @@ def _outcome() -> Column:
 def _not_outranked(changes: DataFrame, exported: LiveTable, batch_name: str) -> DataFrame:
     """A batch's deciding changes, without those that an earlier batch has reached or passed.
 
-    Files whose offsets all lie below the batch's are skipped by their statistics.
+    Files whose offsets all lie below the batch's are skipped by their statistics. The rest is
+    narrowed to the batch's videos, so a batch that is small enough to broadcast shuffles no more.
     """
     lowest = changes.agg(F.min("log_offset")).first()[0]
     earlier = exported.stored.read().where(
         (F.col("log_offset") >= F.lit(lowest)) & ~F.col("batch").eqNullSafe(batch_name)
     )
-    rivals = earlier.select(F.col("video_id").alias("rival_id"), F.struct(*LOG_ORDER).alias("at"))
+    rivals = earlier.join(changes, "video_id", "left_semi").select(
+        F.col("video_id").alias("rival_id"), F.struct(*LOG_ORDER).alias("at")
+    )
     outranked = (F.col("video_id") == F.col("rival_id")) & (F.col("at") >= F.struct(*LOG_ORDER))
     return deciding_changes(changes).join(rivals, outranked, "left_anti")
