@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from viewlake.llm.batches import per_text
 
-Span = tuple[str, int, int]
+Span = tuple[str, int, int, int]
+"""A finding's kind, start and end, and where the secret itself starts, after any name for it."""
 
 
 @dataclass(frozen=True)
@@ -89,13 +90,13 @@ class SecretScanner:
         self._allowed = [re.compile(pattern) for pattern in allow_list]
 
     def spans(self, text: str) -> list[Span]:
-        """``kind, start, end`` of all findings, by start and then in the order of the rules."""
+        """All findings, by start and then in the order of the rules."""
         return sorted([*self._shaped(text), *self._random(text)], key=lambda span: span[1])
 
     def redacted(self, text: str, mark: str) -> str:
-        """The text with one mark in place of each stretch that findings cover."""
+        """The text with one mark in place of each stretch that secrets cover."""
         kept, position = [], 0
-        for _, start, end in self.spans(text):
+        for start, end in sorted((start, end) for _, _, end, start in self.spans(text)):
             if start > position or not kept:
                 kept.append(text[position:start])
             position = max(position, end)
@@ -104,16 +105,15 @@ class SecretScanner:
     def _shaped(self, text: str) -> Iterator[Span]:
         for shape, pattern in self._shapes:
             for match in pattern.finditer(text):
-                start, end = match.span(pattern.groups)
-                if end - start >= shape.min_length:
-                    yield shape.kind, start, end
+                if len(match[pattern.groups]) >= shape.min_length:
+                    yield shape.kind, *match.span(), match.start(pattern.groups)
 
     def _random(self, text: str) -> Iterator[Span]:
         for rule, runs in self._classes:
             for run in runs.finditer(text):
                 if not any(allowed.search(run[0]) for allowed in self._allowed):
                     for start, end in random_stretches(run[0], rule.window, rule.min_bits):
-                        yield rule.kind, run.start() + start, run.start() + end
+                        yield rule.kind, run.start() + start, run.start() + end, run.start() + start
 
 
 def random_stretches(run: str, window: int, min_bits: float) -> list[tuple[int, int]]:
@@ -142,9 +142,12 @@ def random_stretches(run: str, window: int, min_bits: float) -> list[tuple[int,
 def find_secrets(
     docs: DataFrame, scanner: SecretScanner | None = None, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``secrets``, an array of ``kind, start, end`` in code points from 0, end exclusive."""
+    """Add ``secrets``, an array of ``kind, start, end, secret_start``.
+
+    Positions count code points from 0, and the end is exclusive.
+    """
     spans = (scanner or SecretScanner()).spans
-    returns = "array<struct<kind string, start int, end int>>"
+    returns = "array<struct<kind string, start int, end int, secret_start int>>"
     return docs.withColumn("secrets", per_text(text_column, lambda ts: map(spans, ts), returns))
 
 
@@ -154,7 +157,7 @@ def redact_secrets(
     text_column: str = "text",
     mark: str = "[SECRET]",
 ) -> DataFrame:
-    """Replace every finding in the text column by ``mark``."""
+    """Replace every secret in the text column by ``mark``."""
     redacted = (scanner or SecretScanner()).redacted
     cleaned = per_text(text_column, lambda texts: [redacted(t, mark) for t in texts], "string")
     return docs.withColumn(text_column, cleaned)
