@@ -39,7 +39,7 @@ def public_pieces_as_unigrams(by_zipf: bool) -> bytes:
 
 def assert_same_counts(model: bytes, texts: list[str]) -> None:
     counter, tokenizer = UnigramCounter(model), SentencePieceProcessor(model_proto=model)
-    assert [counter.count(text) for text in texts] == [len(tokenizer.encode(t)) for t in texts]
+    assert counter.count(texts) == [len(tokenizer.encode(text)) for text in texts]
 
 
 @pytest.mark.parametrize("by_zipf", [True, False], ids=["probabilities", "huge scores"])

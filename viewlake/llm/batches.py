@@ -23,21 +23,26 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows that hold about :data:`SLICE_BYTES` besides their last text."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows that hold about ``slice_bytes`` besides their last text."""
     sizes = pc.binary_length(texts).to_numpy()
-    starts = run_starts((np.cumsum(sizes) - sizes) // SLICE_BYTES)
+    starts = run_starts((np.cumsum(sizes) - sizes) // slice_bytes)
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
-def per_text(column: str, compute: Callable[[list[str]], Iterable], returns: str) -> Column:
+def per_text(
+    column: str,
+    compute: Callable[[list[str]], Iterable],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """One value of the DDL type ``returns`` per whole text; ``compute`` gets a slice at a time."""
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, slice_bytes):
                 yield pa.array(list(compute(texts[rows].to_pylist())), arrow_type)
 
     return F.arrow_udf(over_texts, data_type)(whole_text(column))

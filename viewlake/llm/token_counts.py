@@ -1,29 +1,31 @@
-"""Token counts of a unigram tokenizer, without making the tokens.
+"""Token counts of a unigram tokenizer, equal to SentencePiece's, without making the tokens.
 
-An Aho-Corasick automaton lists every vocabulary piece in a word, and a Viterbi pass carries the
-best score and its piece count to each position. The counts equal SentencePiece's, because its rules
-are followed to the bit: scores are added in single precision from the start of the text, they are
-moved back to zero once they pass 100,000, and of equal scores the longer last piece wins.
+The distinct words of many texts go through one Viterbi pass (:mod:`viewlake.llm.viterbi`). Each
+text then adds up its words' scores as the tokenizer would. The few words that are tied, or that
+rounding could tip at that running score, get a pass of their own under the tokenizer's tie rules.
 """
 
 import math
-import re
-from array import array
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from viewlake.llm.batches import per_text, per_worker, word_memo
+from viewlake.llm.batches import per_text, per_worker
+from viewlake.llm.viterbi import Paths, Vocabulary
 
-# SentencePiece's sign for a blank, its penalty for an unknown character and its largest score.
-_BLANK = "▁"
-_UNKNOWN_PENALTY = 10.0
-_RECENTRE_ABOVE = 100_000.0
+# SentencePiece's sign for a blank.
+_BLANK = "\u2581"
 
-_Outcome = tuple[int, float, Sequence[float], float]
+# The more text is counted together, the smaller is the share of distinct words.
+_SLICE_BYTES = 12 << 20
+_DISTINCT_WORDS_AT_ONCE = 8192
+_WORDS_PER_SUM = 256
+_MAX_BATCHED_CHARACTERS = 255
 
 
 class UnigramCounter:
@@ -35,85 +37,73 @@ class UnigramCounter:
     def __init__(self, model: bytes, scores: Sequence[float] | None = None):
         processor = SentencePieceProcessor(model_proto=model)
         ids = range(len(processor))
-        scores = array("f", map(processor.get_score, ids) if scores is None else scores)
         special = processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused
         pieces = {
-            processor.id_to_piece(number): scores[number]
+            processor.id_to_piece(number): scores[number] if scores else processor.get_score(number)
             for number in ids
             if not any(is_special(number) for is_special in special)
         }
         self._normalise = processor.normalize
-        self._spells_bytes = any(map(processor.is_byte, ids))
-        self._characters = {piece for piece in pieces if len(piece) == 1}
-        self._unknown_score = array("f", [min(pieces.values()) - _UNKNOWN_PENALTY])[0]
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in pieces.items():
-            self._automaton.add_word(piece, (len(piece), score))
-        self._automaton.make_automaton()
-
-        stop_at_words = _BLANK in pieces and not any(_BLANK in p.lstrip(_BLANK) for p in pieces)
-        word = f"{_BLANK}*+[^{_BLANK}]+|{_BLANK}+" if stop_at_words else "(?s).+"
-        self._words = re.compile(word).findall
-        self._from_zero = word_memo(lambda word: self._viterbi(word, 0.0))
-
-    def count(self, text: str) -> int:
-        """A word's remembered outcome is used wherever rounding provably cannot change it."""
-        total, running = 0, array("f", [0.0])
-        for word in self._words(self._normalise(text)):
-            count, _, additions, valid_below = self._from_zero[word]
-            if -valid_below < running[0] < valid_below:
-                for addition in additions:
-                    running[0] += addition
-            else:
-                count, running[0], _, _ = self._viterbi(word, running[0])
-            total += count
-        return total
-
-    def _viterbi(self, word: str, score_before: float) -> _Outcome:
-        """The best path's token count, final score and piece scores, and the size of running score
-        below which the same path wins and nothing is moved back to zero."""
-        size = len(word)
-        starting = [[] for _ in word]
-        for last, match in self._automaton.iter(word):
-            starting[last + 1 - match[0]].append(match)
-
-        best, rounded = array("f", [score_before] + [-math.inf] * size), array("f", [0.0])
-        # Per position: the count, the last piece, and by how much the best path leads the next.
-        counts, arrival, lead = [0] * (size + 1), [None] * (size + 1), [math.inf] * (size + 1)
-        unknown, frontier, depth = (1, self._unknown_score), 0, 0.0
-        for start, matches in enumerate(starting):
-            here = best[start]
-            depth = max(depth, abs(here))
-            if abs(here) > _RECENTRE_ABOVE:
-                for position in range(start, frontier + 1):
-                    best[position] -= here
-                here = 0.0
-            if word[start] not in self._characters:
-                matches.append(unknown)
-            for match in matches:
-                end = start + match[0]
-                rounded[0] = here + match[1]
-                gain = rounded[0] - best[end]
-                if gain > 0:
-                    best[end], arrival[end], lead[end] = rounded[0], match, gain
-                    counts[end] = counts[start] + 1
-                    frontier = end if end > frontier else frontier
-                elif -gain < lead[end]:
-                    lead[end] = -gain
-            if arrival[start + 1] is unknown:
-                # It is spelled in bytes, or else shares one token with unknown neighbours.
-                begins_run = arrival[start] is not unknown
-                own = len(word[start].encode()) if self._spells_bytes else int(begins_run)
-                counts[start + 1] = counts[start] + own
-
-        additions, position, least_lead = [], size, math.inf
-        while position:
-            least_lead = min(least_lead, lead[position])
-            additions.append(arrival[position][1])
-            position -= arrival[position][0]
-        # Two rival paths round at most ``size`` times each, by 2**-24 of the score, in two runs.
-        safe = min(_RECENTRE_ABOVE / (1 + size / 2**22), least_lead * 2**21 / size)
-        return counts[size], best[size], tuple(additions[::-1]), safe - max(depth, abs(best[size]))
+        self._vocabulary = Vocabulary(pieces, spells_bytes=any(map(processor.is_byte, ids)))
+        spanning = any(_BLANK in piece.lstrip(_BLANK) for piece in pieces)
+        self._has_words = _BLANK in pieces and not spanning
+
+    def count(self, texts: Sequence[str]) -> list[int]:
+        words, bounds = self._words(texts)
+        if not len(words):
+            return [0] * len(texts)
+        paths, numbers = self._best_paths(words.dictionary), words.indices.to_numpy()
+        first_score = np.cumsum(paths.pieces) - paths.pieces
+        return [
+            self._count_words(numbers[start:end], words.dictionary, paths, first_score)
+            for start, end in pairwise(bounds)
+        ]
+
+    def _words(self, texts: Sequence[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words with their leading blanks, and where each text's begin. If pieces can span
+        words, a text is a single word."""
+        encoded = [self._normalise(text).encode() for text in texts]
+        edges, data = np.cumsum([0, *map(len, encoded)]), b"".join(encoded)
+        begins = np.zeros(len(data) + 1, bool)
+        if self._has_words:
+            octets, (first, second, third) = np.frombuffer(data, np.uint8), _BLANK.encode()
+            begins[:-3] = (octets[:-2] == first) & (octets[1:-1] == second) & (octets[2:] == third)
+            begins[3:] &= ~begins[:-3]
+        begins[edges] = True
+        offsets = np.flatnonzero(begins)
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+        return words.dictionary_encode(), offsets.searchsorted(edges)
+
+    def _best_paths(self, distinct: pa.Array) -> Paths:
+        """A very long word would hold up the others, so it is left to the exact pass."""
+        parts = []
+        for start in range(0, len(distinct), _DISTINCT_WORDS_AT_ONCE):
+            words = distinct[start : start + _DISTINCT_WORDS_AT_ONCE].to_pylist()
+            batched = [word if len(word) <= _MAX_BATCHED_CHARACTERS else "" for word in words]
+            parts.append(self._vocabulary.best_paths(batched))
+            parts[-1].valid_below[[not word for word in batched]] = 0
+        return Paths(*map(np.concatenate, zip(*parts)))
+
+    def _count_words(
+        self, words: np.ndarray, distinct: pa.Array, paths: Paths, first_score: np.ndarray
+    ) -> int:
+        tokens, pieces, valid_below = (column[words] for column in paths[:3])
+        starts = np.append(0, np.cumsum(pieces))
+        places = np.repeat(first_score[words] - starts[:-1], pieces) + np.arange(starts[-1])
+        # Where a sum begins, the entry before a word's scores holds the running score.
+        terms, word = np.append(np.float32(0), paths.scores[places]), 0
+        while word < len(words):
+            stop = min(word + _WORDS_PER_SUM, len(words))
+            running = terms[starts[word] : starts[stop] + 1].cumsum()
+            before = running[starts[word:stop] - starts[word]]
+            doubtful = np.abs(before) >= valid_below[word:stop]
+            first, after = doubtful.argmax(), running[-1]
+            if doubtful[first]:
+                text, stop = distinct[words[word + first]].as_py(), word + first + 1
+                tokens[word + first], after = self._vocabulary.exact_pass(text, before[first])
+            word, terms[starts[stop]] = stop, after
+        return int(tokens.sum())
 
 
 def zipf_scores(model_path: str) -> list[float]:
@@ -138,5 +128,5 @@ def count_tokens(
     Null and empty texts have no tokens, and start and end marks are not counted.
     """
     counter = per_worker(docs.sparkSession, UnigramCounter, Path(model_path).read_bytes(), scores)
-    counts = per_text(text_column, lambda texts: map(counter().count, texts), "long")
+    counts = per_text(text_column, lambda texts: counter().count(texts), "long", _SLICE_BYTES)
     return docs.withColumn("n_tokens", counts)
