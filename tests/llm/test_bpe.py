@@ -37,7 +37,7 @@ def expected_ids(ranks):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(text=st.text() | st.text(" \n\t'stlredaé1!", max_size=80))
 def test_any_text_is_encoded_as_the_library_does_and_comes_back(codec, expected_ids, text):
-    ids = codec.encode(text).tolist()
+    ids = codec.encode([text])[0].tolist()
     assert ids == expected_ids(text) and codec.decode(ids) == text
 
 
@@ -48,7 +48,7 @@ def test_every_character_is_split_as_the_library_does():
     ranks = {token: rank for rank, token in enumerate(tokens)}
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     text = "".join(f"a{c}\n1{c}\n!{c}\n" for c in map(chr, points))
-    assert Codec(ranks).encode(text).tobytes() == pack_ids(library_encoder(ranks)(text))
+    assert Codec(ranks).encode([text])[0].tobytes() == pack_ids(library_encoder(ranks)(text))
 
 
 @pytest.mark.parametrize("seed", range(10))

@@ -1,6 +1,6 @@
 """Running Python on Arrow batches inside tasks, a bounded amount of data at a time."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
 
@@ -111,32 +111,13 @@ def binary_rows(values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(row_type, len(values), buffers).cast(pa.binary())
 
 
+def joined_bytes(values: pa.BinaryArray) -> bytes:
+    """All values end to end, for an array that is not a slice of another."""
+    return values.buffers()[2][: values.total_values_length].to_pybytes() if len(values) else b""
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a run of rows that are equal in all columns begins."""
     begins = np.ones(len(columns[0]), bool)
     begins[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(begins)
-
-
-class Memo(dict):
-    """The results of a function by argument. It starts afresh when ``capacity`` is reached.
-
-    ``weigh`` tells how much of the capacity an argument uses up.
-    """
-
-    def __init__(self, compute: Callable, capacity: int, weigh: Callable = lambda _: 1):
-        self._compute, self._capacity, self._weigh = compute, capacity, weigh
-        self._used = 0
-
-    def __missing__(self, key: Hashable) -> object:
-        if self._used >= self._capacity:
-            self.clear()
-            self._used = 0
-        self._used += self._weigh(key)
-        value = self[key] = self._compute(key)
-        return value
-
-
-def word_memo(compute: Callable[[str], object]) -> Memo:
-    """A memo for words that stays within about 100 MB however long they are."""
-    return Memo(compute, capacity=500_000, weigh=lambda word: 1 + len(word) // 16)

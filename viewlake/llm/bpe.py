@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts, equal to tiktoken without special tokens.
 
-Texts are cut by the vocabulary's split pattern, and each piece runs through the transducer of
-:mod:`viewlake.llm.transducer`; a worker remembers the pieces it has seen. Nothing is shuffled.
+Texts are cut by the vocabulary's split pattern, and each distinct piece runs through the
+transducer of :mod:`viewlake.llm.transducer`, which a worker keeps. Nothing is shuffled.
 
 A null text counts as empty and has no ids; null ids decode to the empty text. Repeated rows give
 repeated results, and a column that has the name of a result is replaced.
@@ -15,11 +15,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.batches import per_text, per_worker, word_memo
+from viewlake.llm.batches import joined_bytes, per_text, per_worker
 from viewlake.llm.transducer import StreamDecoder, Transducer
 
 # The split pattern of the GPT-2 family: contractions, letters, digits, other signs, white space.
@@ -34,6 +35,8 @@ _NEWER_CHARACTERS = """
     1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
     2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 
+# The more text is encoded together, the smaller is the share of distinct pieces.
+_SLICE_BYTES = 8 << 20
 _IDS_PER_FEED = 4096
 
 
@@ -41,17 +44,26 @@ class Codec:
     """The encoder and decoder of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        transducer = Transducer(ranks)
+        self._transducer = Transducer(ranks)
         newer = re.sub(r"\s*(\w+)", lambda number: chr(int(number[1], 16)), _NEWER_CHARACTERS)
         self._newer = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])")
         self._pattern = regex.compile(pattern)
-        self._pieces = word_memo(lambda piece: transducer.encode(piece.encode()))
         self._decoder = StreamDecoder({rank: token for token, rank in ranks.items()})
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), "<i4")
-
-    def decode(self, ids: Sequence[int | None]) -> str:
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. A piece is encoded once, however often the texts have it."""
+        pieces = [pa.array(self._split(text), pa.binary()) for text in texts]
+        numbered = pa.concat_arrays(pieces).dictionary_encode()
+        # Pieces in sorted order begin with the same transitions, which stay in the CPU's cache.
+        order = pc.sort_indices(numbered.dictionary)
+        distinct = numbered.dictionary.take(order).to_numpy(zero_copy_only=False)
+        packed = pa.array(map(self._transducer.encode, distinct), pa.binary())
+        packed = packed.take(pc.sort_indices(order))
+        bounds = pairwise(accumulate(map(len, pieces), initial=0))
+        by_text = (packed.take(numbered.indices[start:end]) for start, end in bounds)
+        return [np.frombuffer(joined_bytes(ids), "<i4") for ids in by_text]
+
+    def decode(self, ids: Sequence[int]) -> str:
         feeds = (ids[start : start + _IDS_PER_FEED] for start in range(0, len(ids), _IDS_PER_FEED))
         return "".join([*map(self._decoder.feed, feeds), self._decoder.finish()])
 
@@ -77,7 +89,7 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``token_ids``, an array of integers."""
     codec = _codec(docs, ranks_path, pattern)
-    ids = per_text(text_column, lambda texts: map(codec().encode, texts), "array<int>")
+    ids = per_text(text_column, lambda texts: codec().encode(texts), "array<int>", _SLICE_BYTES)
     return docs.withColumn("token_ids", ids)
 
 
@@ -87,7 +99,8 @@ def decode_tokens(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([codec().decode(ids.as_py() or []) for ids in lists], pa.string())
+            known = (ids.values.fill_null(-1).to_numpy() if ids.is_valid else [] for ids in lists)
+            yield pa.array(map(codec().decode, known), pa.string())
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids_column))
 
@@ -102,10 +115,10 @@ def encode_and_decode(
     codec = _codec(docs, ranks_path, pattern)
 
     def there_and_back(texts: list[str]) -> Iterator[tuple[bytes, str]]:
-        for ids in map(codec().encode, texts):
-            yield ids.tobytes(), codec().decode(ids.tolist())
+        for ids in codec().encode(texts):
+            yield ids.tobytes(), codec().decode(ids)
 
-    both = per_text(text_column, there_and_back, "packed_ids binary, decoded string")
+    both = per_text(text_column, there_and_back, "packed_ids binary, decoded string", _SLICE_BYTES)
     return docs.withColumns({"packed_ids": both["packed_ids"], "decoded": both["decoded"]})
 
 

@@ -7,36 +7,56 @@ before. Its deterministic form follows all guesses at once and holds back the to
 still disagree. That form is far too large to build, so each transition is made when first taken.
 """
 
+import marshal
 import struct
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 from itertools import pairwise
 from math import inf
 from os.path import commonprefix
 
-from viewlake.llm.batches import Memo
+import numpy as np
+import pyarrow as pa
+
+from viewlake.llm.batches import joined_bytes
 
 Guess = tuple[tuple[int, ...], bytes, bytes]
 """The ids held back, the last complete token, and the bytes of the token that has been begun."""
 
 _NO_TOKEN = b""
-_START = (((), _NO_TOKEN, b""),)
+_START = [((), _NO_TOKEN, b"")]
 _END_OF_PIECE = 256
 _SYMBOLS = 257
+_MAX_STATES = 1 << 29
+
+
+class _Numbering:
+    """Numbers from 0 for distinct byte strings."""
+
+    def __init__(self) -> None:
+        self.values: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
+
+    def number(self, value: bytes) -> int:
+        number = self._numbers.setdefault(value, len(self.values))
+        if number == len(self.values):
+            self.values.append(value)
+        return number
 
 
 class Transducer:
     """Encodes pieces of text by the ranks of a vocabulary, which are also the ids.
 
     A guess dies when its begun token is the start of none in the vocabulary, so the lookahead
-    depends on the vocabulary alone. Past ``max_transitions`` the machine is built anew.
+    depends on the vocabulary alone. Past ``max_transitions``, which take about 200 bytes each, the
+    machine is built anew.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 500_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 1_300_000):
         self._ranks = ranks
         self._max_transitions = max_transitions
-        beginnings = (token[:end] for token in ranks for end in range(1, len(token)))
-        self._beginnings = {begun: begun for begun in beginnings}
-        self._histories = Memo(self._history, len(ranks))
+        self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
+        self._history = cache(self._merge_history)
         self._restart()
 
     def encode(self, piece: bytes) -> bytes:
@@ -46,33 +66,32 @@ class Transducer:
         state, output = 0, []
         for symbol in (*piece, _END_OF_PIECE):
             known = self._transitions.get(state * _SYMBOLS + symbol)
-            state, emitted = known or self._add_transition(state, symbol)
-            output.append(emitted)
+            emitted, state = divmod(known or self._add_transition(state, symbol), _MAX_STATES)
+            output.append(self._outputs.values[emitted])
         return b"".join(output)
 
     def _restart(self) -> None:
-        self._states: list[tuple[Guess, ...]] = [_START]
-        self._state_numbers = {_START: 0}
-        self._transitions: dict[int, tuple[int, bytes]] = {}
-
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._state_numbers.setdefault(guesses, len(self._states))
-        if number == len(self._states):
-            self._states.append(guesses)
-        return number
+        self._states, self._outputs = _Numbering(), _Numbering()
+        self._transitions: dict[int, int] = {}
+        self._number(_START)
 
-    def _add_transition(self, state: int, symbol: int) -> tuple[int, bytes]:
-        guesses = self._states[state]
+    def _number(self, guesses: Sequence[Guess]) -> int:
+        """States are kept serialised, in a format that has one spelling for each value."""
+        return self._states.number(marshal.dumps(guesses, 2))
+
+    def _add_transition(self, state: int, symbol: int) -> int:
+        """Make a transition: the numbers of its output and of the next state, in one integer."""
+        guesses = marshal.loads(self._states.values[state])
         if len(self._transitions) >= self._max_transitions:
             self._restart()
             state = self._number(guesses)
         if symbol == _END_OF_PIECE:
             following, agreed = _START, next(held for held, _, begun in guesses if not begun)
         else:
-            advanced = self._advance(guesses, bytes([symbol]))
-            agreed = commonprefix([held for held, _, _ in advanced])
-            following = tuple((held[len(agreed) :], last, begun) for held, last, begun in advanced)
-        transition = self._number(following), pack_ids(agreed)
+            following = self._advance(guesses, bytes([symbol]))
+            if agreed := commonprefix([held for held, _, _ in following]):
+                following = [(held[len(agreed) :], last, begun) for held, last, begun in following]
+        transition = self._outputs.number(pack_ids(agreed)) * _MAX_STATES + self._number(following)
         self._transitions[state * _SYMBOLS + symbol] = transition
         return transition
 
@@ -82,7 +101,7 @@ class Transducer:
         for held, last, begun in guesses:
             token = begun + byte
             if token in self._beginnings:
-                advanced.append((held, last, self._beginnings[token]))
+                advanced.append((held, last, token))
             if token in self._ranks and self._may_follow(last, token):
                 advanced.append(((*held, self._ranks[token]), token, b""))
         return advanced
@@ -92,12 +111,12 @@ class Transducer:
 
         Each side goes through its own merges until the parts at the seam outrank them both.
         """
-        right = self._histories[token]
+        right = self._history(token)
         if right[-1][1] != token:
             return False
         if last == _NO_TOKEN:
             return True
-        left, on_left, on_right = self._histories[last], 0, 0
+        left, on_left, on_right = self._history(last), 0, 0
         while True:
             (left_rank, _, before), (right_rank, after, _) = left[on_left], right[on_right]
             seam_rank = self._ranks.get(before + after, inf)
@@ -110,7 +129,7 @@ class Transducer:
             else:
                 return True
 
-    def _history(self, token: bytes) -> list[tuple[float, bytes, bytes]]:
+    def _merge_history(self, token: bytes) -> list[tuple[float, bytes, bytes]]:
         """The next merge's rank and the first and last part, at each stage of merging a token."""
         parts, stages = [token[place : place + 1] for place in range(len(token))], []
         while True:
@@ -135,16 +154,16 @@ class StreamDecoder:
     become U+FFFD.
     """
 
-    _UNKNOWN = "\ufffd".encode()
-
     def __init__(self, tokens: Mapping[int, bytes]):
-        self._tokens = tokens
+        self._unknown = max(tokens) + 1
+        numbers = range(self._unknown + 1)
+        self._tokens = pa.array([tokens.get(number, "\ufffd".encode()) for number in numbers])
         self._unfinished = b""
 
-    def feed(self, ids: Iterable[int | None]) -> str:
+    def feed(self, ids: Sequence[int]) -> str:
         """The characters that these ids complete."""
-        token, unknown = self._tokens.get, self._UNKNOWN
-        data = self._unfinished + b"".join([token(number, unknown) for number in ids])
+        places = np.minimum(np.asarray(ids).astype(np.uint64), self._unknown)
+        data = self._unfinished + joined_bytes(self._tokens.take(places))
         complete = len(data) - _unfinished_bytes(data)
         self._unfinished = data[complete:]
         return data[:complete].decode(errors="replace")
