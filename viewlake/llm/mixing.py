@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from viewlake.functions.numbers import ceil_div
 from viewlake.llm.words import SPACE, WORD
 from viewlake.operators.ranking import first_per_key
+from viewlake.operators.skew import unbroadcast
 from viewlake.session import task_count
 from viewlake.storage.scratch import staged
 
 Weights = Callable[[Column, Column], Column]
 """A source's weight, given its name and its place from 0 in code point order, null last."""
 
-_SHUFFLE_ROUNDS = 24
+_SHUFFLE_STEPS = 24
 _TICKET_CELLS = 1024
 
 
@@ -78,7 +79,7 @@ class Mixture:
         """The id, ``size, source_size, target, taken`` and source of every document, in words."""
         taken = self.pieces.groupBy("key").agg(F.sum("words").alias("taken"))
         return (
-            self.sizes.join(taken, "key", "left")
+            self.sizes.join(unbroadcast(taken), "key", "left")
             .join(self.sources, "source")
             .select(
                 F.col("key.id").alias(self.recipe.id_column),
@@ -110,7 +111,7 @@ class Mixture:
         shortened = F.transform(F.array(spaced_words), taken_of)[0]
         taken = F.when(F.col("taken") == F.col("size"), text).otherwise(shortened)
         changed = F.col("row").withField(self.recipe.text_column, taken)
-        return self._rows().join(passes, "key").select(F.inline(F.array(changed)))
+        return self._rows().join(unbroadcast(passes), "key").select(F.inline(F.array(changed)))
 
     def blocks(self) -> DataFrame:
         """``shard, slot, words``: the output itself, to be read in the order of ``slot``.
@@ -129,7 +130,7 @@ class Mixture:
         in_order = F.sort_array(F.collect_list(F.struct("place", "words")))
         return (
             self._rows()
-            .join(wanted, "key")
+            .join(unbroadcast(wanted), "key")
             .select(F.inline(F.transform(F.array(all_words), filled)[0]))
             .groupBy("shard", "slot")
             .agg(F.flatten(in_order["words"]).alias("words"))
@@ -147,10 +148,11 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     source = F.struct(F.col(recipe.source_column).alias("name"))
     sizes = staged(docs.select(_key(recipe), source.alias("source"), size.alias("size")).distinct())
     sources = staged(_targets(sizes, recipe))
-    slots = _slots(_shard_counts(sources, recipe), recipe)
-    blocks = _blocks(sizes, recipe)
+    total = sources.agg(F.sum("quota")).first()[0] or 1
+    slots = _slots(_shard_counts(sources, total, recipe), total, recipe)
     pieces = (
-        slots.join(blocks, ["source", "block"])
+        unbroadcast(slots)
+        .join(_blocks(sizes, recipe), ["source", "block"])
         .withColumn("words", F.least("words", F.col("room") - F.col("place")).cast("int"))
         .where("words > 0")
         .select("shard", "slot", "pass_no", "key", "size", "first_word", "words", "place")
@@ -170,7 +172,7 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, number, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), step)
 
 
 def _key(recipe: Recipe) -> Column:
@@ -212,15 +214,14 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _shard_counts(sources: DataFrame, total: int, recipe: Recipe) -> DataFrame:
     """Each source with ``shard, first_draw, end_draw``: which of its draws a shard takes.
 
-    Every slot of a shard picks one of as many tickets as there are blocks to give, and each source
+    Every slot of a shard picks one of ``total`` tickets, one per block to give, and each source
     holds its quota of them. The running counts are then scaled to end at the quota exactly, which
     spreads the sampling error evenly over the shards.
     """
     spark = sources.sparkSession
-    total = sources.agg(F.sum("quota")).first()[0] or 1
     cell_size = total // _TICKET_CELLS + 1
     first, quota = F.col("first_ticket"), F.col("quota")
 
@@ -254,7 +255,7 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
+def _slots(counts: DataFrame, total: int, recipe: Recipe) -> DataFrame:
     """``source, shard, slot, pass_no, block, room``; room is what the goal leaves for the block.
 
     A source's short block ends every pass, so the words before any draw are known without a sum.
@@ -262,17 +263,20 @@ def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     size, draw, length = F.col("source_size"), F.col("draw"), recipe.block_words
     full_blocks, all_blocks = _div(size, length), ceil_div(size, length)
     pass_no, index = _div(draw, all_blocks), draw % all_blocks
-    shuffled = permuted(index, full_blocks, F.xxhash64(F.lit(recipe.seed), "source", pass_no))
+    order = F.xxhash64(F.lit(recipe.seed), "source", pass_no)
+    # As arguments of a function they are computed once, not in every step of the shuffle.
+    arguments = F.array(F.struct(index.alias("index"), full_blocks.alias("of"), order.alias("key")))
+    shuffled = F.transform(arguments, lambda given: permuted(given.index, given.of, given.key))[0]
     draws = F.explode(F.sequence("first_draw", F.col("end_draw") - 1))
     return (
-        counts.repartition("shard", "source")
+        counts.repartition(task_count(counts.sparkSession, total), "shard", "source")
         .withColumn("draw", draws)
         .select(
             "source",
             "shard",
             F.xxhash64(F.lit(recipe.seed), F.col("first_ticket") + draw).alias("slot"),
             pass_no.alias("pass_no"),
-            F.when(index < full_blocks, shuffled).otherwise(index).alias("block"),
+            F.coalesce(F.when(index < full_blocks, shuffled), index).alias("block"),
             (F.col("goal") - pass_no * size - index * length).alias("room"),
         )
     )
