@@ -7,7 +7,7 @@ from tests.llm.corpus import least_reachable
 from tests.support import data_dir, tuples
 from viewlake.llm import queries
 from viewlake.llm.embedding_dedup import near_vectors
-from viewlake.llm.lattice import NO_CELL, ROOTS, LatticeHasher, meeting_cell, nearest_point
+from viewlake.llm.lattice import ROOTS, LatticeHasher, meet, nearest_point
 from viewlake.sources.literals import literal_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -48,9 +48,8 @@ def test_recall_at_the_threshold_holds_for_any_table_size(table_size):
     random = np.random.default_rng(1)
     first = units(random.standard_normal((400, 64)))
     hasher = LatticeHasher.sized_for(table_size, 0.95, recall=0.995)
-    a, b = hasher.cells(first), hasher.cells(turned(first, 0.95, random))
-    met = [meeting_cell(a[:, table], b[:, table]) != NO_CELL for table in range(hasher.tables)]
-    assert np.any(met, axis=0).mean() >= 0.98
+    met = meet(hasher.cells(first), hasher.cells(turned(first, 0.95, random)))
+    assert met.any(axis=1).mean() >= 0.98
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):

@@ -4,7 +4,7 @@
 2. Cells are shuffled with a 16-byte sketch in place of the vector. Only a member whose sketch is
    close to another's in its cell has its vector fetched.
 3. Tile by tile (:mod:`viewlake.llm.tiles`), cosines are computed in double precision. A pair counts
-   only in the first cell in which it meets, so links are counted without ever being written out.
+   only in the least cell in which it meets, so links are counted without ever being written out.
 4. Alternating large-star and small-star steps give the components.
 
 Ids are integers. A vector that is null, empty or zero, or holds a null or non-finite number, links
@@ -21,20 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.batches import map_groups, numbers
-from viewlake.llm.lattice import NO_CELL, LatticeHasher, meeting_cell
+from viewlake.llm.lattice import LatticeHasher
 from viewlake.llm.tiles import (
     BLOCK_LOAD,
     CROWDED_ABOVE,
     TILE,
     calm_tiles,
-    connect,
+    comparisons,
     crowded_tiles,
     leaders,
-    tile_pairs,
     with_clique,
 )
 from viewlake.operators.graph import connected_components
-from viewlake.operators.skew import lookup
+from viewlake.operators.set_blocks import connect
+from viewlake.operators.skew import lookup, unbroadcast
 from viewlake.storage.scratch import staged
 
 _VECTORS_AT_ONCE = 128
@@ -43,7 +43,7 @@ _VECTORS_AT_ONCE = 128
 def near_vectors(
     rows: DataFrame,
     threshold: float = 0.95,
-    recall: float = 0.995,
+    recall: float = 0.999,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     crowded_above: int = CROWDED_ABOVE,
@@ -125,7 +125,7 @@ def _findings(
         F.count("*").alias("bucket_load"), F.max("home").alias("inhabited")
     )
     shared = cells.where("inhabited AND bucket_load > 1").drop("inhabited")
-    members = staged(lookup(placed, shared, "bucket")).withColumn("load", F.lit(1))
+    members = staged(lookup(unbroadcast(placed), shared, "bucket")).withColumn("load", F.lit(1))
 
     is_crowded = F.col("bucket_load") > crowded_above
     crowded = members.where(is_crowded)
@@ -133,10 +133,11 @@ def _findings(
     in_tiles = calm_tiles(_with_close_sketch(members.where(~is_crowded), hasher)).unionByName(
         crowded_tiles(crowded, cliques, block_load)
     )
-    labelled = with_clique(vectors.drop("digest"), cliques)
+    labelled = with_clique(vectors.select("id", "copies", "vector", "cells"), cliques)
     sizes = labelled.groupBy("clique").agg(F.sum("copies").alias("size"))
     within_cliques = lookup(labelled, sizes, "clique").selectExpr("id", "size - copies", "clique")
-    return _verified(in_tiles.join(labelled, "id"), hasher).union(within_cliques).where("links > 0")
+    verified = _verified(unbroadcast(in_tiles).join(labelled, "id"), hasher)
+    return verified.union(within_cliques).where("links > 0")
 
 
 def _with_close_sketch(calm: DataFrame, hasher: LatticeHasher) -> DataFrame:
@@ -157,9 +158,10 @@ def _cliques(led: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
 
     def close_to_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, leading = (_values_and_norms(batch[name]) for name in ("vector", "leading"))
-            close = _cosines(*own, *leading) >= half_angle_cosine
-            yield batch.select(["id", "clique"]).filter(close)
+            own, own_norms = _values_and_norms(batch["vector"])
+            leading, leading_norms = _values_and_norms(batch["leading"])
+            cosines = np.vecdot(own, leading) / (own_norms * leading_norms)
+            yield batch.select(["id", "clique"]).filter(cosines >= half_angle_cosine)
 
     plain = vectors.select("id", "vector")
     followers = led.where("id != leader").toDF("id", "clique").join(plain, "id")
@@ -171,34 +173,37 @@ def _cliques(led: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
 def _verified(placed: DataFrame, hasher: LatticeHasher) -> DataFrame:
     def verify(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         ids, copies, bucket = (numbers(batch, name) for name in ("id", "copies", "bucket"))
-        sketches = [numbers(batch, name).view(np.uint64) for name in ("sketch_a", "sketch_b")]
         values, norms = _values_and_norms(batch["vector"])
-        cells = batch["cells"].flatten().to_numpy().reshape(len(batch), hasher.tables, -1)
+        cells = batch["cells"].flatten().to_numpy().reshape(len(batch), -1)
+        homes = cells[:, :: hasher.probes + 1]
+        at_home = (homes == bucket[:, None]).any(axis=1)
+        lesser_homes = np.where(homes < bucket[:, None], homes, -1)
         links, roots = np.zeros_like(copies), np.arange(len(batch))
-        for left, right in tile_pairs(batch, bounds):
-            distance = sum(np.bitwise_count(half[left] ^ half[right]) for half in sketches)
-            left, right = (side[distance <= hasher.max_sketch_distance()] for side in (left, right))
-            here = _first_meeting(cells, left, right) == bucket[left]
-            left, right = left[here], right[here]
-            cosines = _cosines(values[left], norms[left], values[right], norms[right])
-            left, right = (side[cosines >= hasher.threshold] for side in (left, right))
-            links[left] += copies[right]
-            links[right] += copies[left]
-            connect(roots, left, right)
+        for left, right, linked in comparisons(batch, bounds):
+            cosines = values[left] @ values[right].T / np.outer(norms[left], norms[right])
+            linked &= (cosines >= hasher.threshold) & (at_home[left, None] | at_home[right])
+            linked &= ~_share_a_cell(lesser_homes[left], cells[right])
+            linked &= ~_share_a_cell(cells[left], lesser_homes[right])
+            a, b = np.nonzero(linked)
+            np.add.at(links, left[a], copies[right[b]])
+            np.add.at(links, right[b], copies[left[a]])
+            connect(roots, left[a], right[b])
         return pa.record_batch({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
     return map_groups(placed, TILE, ["id"], verify, "id long, links long, root long")
 
 
-def _first_meeting(cells: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For pairs of rows, the cell in which they meet in the first table that has one."""
-    met, pending = np.full(len(left), NO_CELL), np.arange(len(left))
-    for table in range(cells.shape[1]):
-        if not len(pending):
-            break
-        met[pending] = meeting_cell(cells[left[pending], table], cells[right[pending], table])
-        pending = pending[met[pending] == NO_CELL]
-    return met
+def _share_a_cell(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which rows of two matrices of cells have one in common."""
+    common = np.intersect1d(left, right)
+
+    def incidence(cells: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((len(cells), len(common)), np.float32)
+        rows, slots = np.nonzero(np.isin(cells, common))
+        matrix[rows, common.searchsorted(cells[rows, slots])] = 1
+        return matrix
+
+    return incidence(left) @ incidence(right).T > 0
 
 
 def _values_and_norms(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +214,3 @@ def _values_and_norms(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
     values = np.ldexp(values, -exponents)
     return values, np.linalg.norm(values, axis=1)
-
-
-def _cosines(a: np.ndarray, a_norms: np.ndarray, b: np.ndarray, b_norms: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", a, b) / (a_norms * b_norms)

@@ -75,7 +75,7 @@ class LatticeHasher:
         crowding = max(vectors / _STRANGERS_PER_CELL, 2)
         trial = replace(trial, blocks=math.ceil(math.log(crowding) / -math.log(by_chance)))
         first, second = trial.cells(np.array([[1, 0], [threshold, math.sqrt(1 - threshold**2)]]))
-        per_table = np.mean(meeting_cell(first, second) != NO_CELL)
+        per_table = meet(first, second).mean()
         return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(1 - per_table)))
 
     def cells(self, units: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ class LatticeHasher:
         steps = (weights.reshape(-1, 8) @ (2 * ROOTS.T).astype(np.int64)).ravel()
         numbers = (2 * home).astype(np.int64).reshape(count, self.tables, -1) @ weights
         numbers = (numbers + odd_numbers(self.tables, 1 + dimensions).view(np.int64))[:, :, None]
-        return np.concatenate([numbers, numbers + steps[nearest]], axis=2) & (NO_CELL >> 1)
+        return np.concatenate([numbers, numbers + steps[nearest]], axis=2) % (1 << 62)
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
         """Two longs per vector: on which side of 128 random hyperplanes it lies."""
@@ -111,13 +111,6 @@ class LatticeHasher:
         return _CELL_WIDTH * math.sqrt(2 - 2 * self.threshold)
 
 
-NO_CELL = np.iinfo(np.int64).max
-
-
-def meeting_cell(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For rows of cells of one table, the least in which two vectors meet, or :data:`NO_CELL`."""
-    visited = [
-        np.where((guest == host[:, :1]).any(axis=1), host[:, 0], NO_CELL)
-        for host, guest in ((first, second), (second, first))
-    ]
-    return np.minimum(*visited)
+def meet(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether two vectors meet, given their cells with the slots along the last axis."""
+    return ((first == second[..., :1]) | (second == first[..., :1])).any(axis=-1)

@@ -10,6 +10,7 @@ of near copies costs time in proportion to its size, and pairs exist only inside
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import ceil_div
-from viewlake.llm.batches import numbers
+from viewlake.llm.batches import numbers, run_starts
 from viewlake.operators.skew import lookup
 
 CROWDED_ABOVE = 64
@@ -25,6 +26,8 @@ BLOCK_LOAD = 512
 
 TILE = ["bucket", "low_block", "high_block"]
 
+_SMALL_TILE_ROWS = 96
+
 
 def leaders(crowded: DataFrame) -> DataFrame:
     """``id, leader`` for members that also carry their ``bucket_load``.
@@ -79,6 +82,21 @@ def with_clique(rows: DataFrame, cliques: DataFrame) -> DataFrame:
     return rows.join(cliques, "id", "left").withColumn("clique", F.coalesce("clique", "id"))
 
 
+def comparisons(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers ``left`` and ``right``, and a matrix of which of these pairs are to be compared.
+
+    Each comparison is one large tile or several small ones.
+    """
+    clique, block = numbers(tiles, "clique"), numbers(tiles, "block")
+    is_low, is_high = (block == numbers(tiles, name) for name in TILE[1:])
+    tile = np.repeat(bounds[:-1], np.diff(bounds))
+    starts = bounds[:-1][run_starts(bounds[:-1] // _SMALL_TILE_ROWS)]
+    for start, end in pairwise([*starts, len(tiles)]):
+        left, right = (start + np.flatnonzero(side[start:end]) for side in (is_low, is_high))
+        wanted = (tile[left, None] == tile[right]) & (clique[left, None] != clique[right])
+        yield left, right, wanted & ((left[:, None] < right) | ~is_high[left, None])
+
+
 def tile_pairs(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The row numbers of the pairs that whole tiles must compare, at most one per row at a time."""
     clique, block = numbers(tiles, "clique"), numbers(tiles, "block")
