@@ -1,12 +1,13 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, least_reachable, stated_result, words
 from tests.support import assert_same_rows, data_dir, tuples
-from viewlake.llm import queries
+from viewlake.llm import minhash, queries
 from viewlake.llm.minhash import drop_near_copies, near_copies
 from viewlake.llm.shingles import ShingleSimilarity
 from viewlake.llm.tiles import TILE, crowded_tiles
@@ -64,6 +65,17 @@ def test_a_huge_clique_meets_outsiders_in_bounded_tiles_and_never_itself(spark):
     assert all(size == inside + 10 and size < 650 for inside, size in sizes)
 
 
+def test_pages_of_one_template_and_a_frayed_group_are_not_compared_in_pairs(spark):
+    pages = [[*words(100, seed=0), *(f"own{n}x{i}" for i in range(20))] for n in range(3000)]
+    frayed = [words(100 - n % 30, 1) + [f"{n}x{i}" for i in range(n % 30)] for n in range(3000)]
+    docs = documents(spark, [" ".join(text) for text in (*pages, *frayed)])
+    with mock.patch.object(minhash, "_plausible_members", wraps=minhash._plausible_members) as spy:
+        report = near_copies(docs)
+    assert spy.call_args.args[0].count() < 6000
+    linked = [3000 + n for n in range(1, 3000) if n % 30 <= 10]
+    assert tuples(report.where("NOT kept"), "doc_id", "component_id") == [(i, 3000) for i in linked]
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (2, "A  b"), (3, None), (4, ""), (None, "a b")]
     docs = literal_rows(spark, rows, "doc_id int, text string")

@@ -7,7 +7,8 @@
 4. Alternating large-star and small-star steps turn the links into components.
 
 Ids are integers. A text that is null or has no words, and a row with a null id, link with nothing.
-Rows that share an id are one document, with the links of each. An empty table gives no rows.
+A repeated row is reported each time, and all rows of an id stay or go together. An empty table
+gives no rows.
 """
 
 from collections.abc import Iterator
@@ -21,25 +22,27 @@ from pyspark.sql import functions as F
 from viewlake.functions.numbers import ceil_div
 from viewlake.llm.batches import map_groups, matrix, numbers, per_text, whole_text
 from viewlake.llm.bloom import split_by_ids
+from viewlake.llm.reach import within_reach
 from viewlake.llm.shingles import ShingleSimilarity
 from viewlake.llm.tiles import (
     BLOCK_LOAD,
     CROWDED_ABOVE,
     TILE,
     calm_tiles,
-    connect,
+    comparisons,
     crowded_tiles,
     leaders,
-    tile_pairs,
     with_clique,
 )
 from viewlake.operators.graph import connected_components
 from viewlake.operators.ranking import first_per_key
-from viewlake.operators.skew import lookup
+from viewlake.operators.set_blocks import connect
+from viewlake.operators.skew import lookup, unbroadcast
 from viewlake.storage.scratch import staged
 
 # A longer document counts as several rows when tiles are sized.
 _SHINGLES_PER_LOAD = 2048
+_PAIRS_AT_ONCE = 1024
 
 
 def near_copies(
@@ -113,17 +116,17 @@ def _links(
     members = staged(_shared_buckets(sets, similarity))
     candidates = staged(members.select("id").distinct())
     suspects, _ = split_by_ids(texts, "id", candidates)
-    texts = staged(suspects)
+    texts = staged(suspects.join(candidates, "id", "left_semi").distinct())
 
     is_crowded = F.col("bucket_load") > crowded_above
     crowded = members.where(is_crowded)
     cliques = staged(_cliques(leaders(crowded), texts, similarity))
     placed = calm_tiles(members.where(~is_crowded)).unionByName(
-        crowded_tiles(crowded, cliques, block_load)
+        crowded_tiles(within_reach(crowded, texts, similarity), cliques, block_load)
     )
     signatures = with_clique(sets.select("id", "signature"), cliques)
-    plausible = _plausible_members(placed.join(signatures, "id"), similarity)
-    return _confirmed(plausible.join(texts, "id"), similarity).union(cliques)
+    plausible = _plausible_members(unbroadcast(placed).join(signatures, "id"), similarity)
+    return _confirmed(unbroadcast(plausible).join(texts, "id"), similarity).union(cliques)
 
 
 def _shared_buckets(sets: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
@@ -142,7 +145,7 @@ def _shared_buckets(sets: DataFrame, similarity: ShingleSimilarity) -> DataFrame
     buckets = members.groupBy("bucket").agg(
         F.sum("load").alias("bucket_load"), F.count("*").alias("sets")
     )
-    return lookup(members, buckets.where("sets > 1").drop("sets"), "bucket")
+    return lookup(unbroadcast(members), buckets.where("sets > 1").drop("sets"), "bucket")
 
 
 def _cliques(led: DataFrame, texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
@@ -166,9 +169,12 @@ def _plausible_members(placed: DataFrame, similarity: ShingleSimilarity) -> Data
         signatures = matrix(batch, "signature", "<u2")
         band = numbers(batch, "bucket") % similarity.bands
         wanted = np.zeros(len(batch), bool)
-        for left, right in tile_pairs(batch, bounds):
-            passed = similarity.plausible(signatures[left], signatures[right], band[left])
-            wanted[left[passed]] = wanted[right[passed]] = True
+        for left, right, compared in comparisons(batch, bounds):
+            pairs = np.argwhere(compared)
+            for some in np.array_split(pairs, len(pairs) // _PAIRS_AT_ONCE + 1):
+                a, b = left[some[:, 0]], right[some[:, 1]]
+                passed = similarity.plausible(signatures[a], signatures[b], band[a])
+                wanted[a[passed]] = wanted[b[passed]] = True
         return batch.select([*TILE, "id"]).filter(wanted)
 
     schema = ", ".join(f"{name} long" for name in [*TILE, "id"])

@@ -95,29 +95,3 @@ def comparisons(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.
         left, right = (start + np.flatnonzero(side[start:end]) for side in (is_low, is_high))
         wanted = (tile[left, None] == tile[right]) & (clique[left, None] != clique[right])
         yield left, right, wanted & ((left[:, None] < right) | ~is_high[left, None])
-
-
-def tile_pairs(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The row numbers of the pairs that whole tiles must compare, at most one per row at a time."""
-    clique, block = numbers(tiles, "clique"), numbers(tiles, "block")
-    one_block = numbers(tiles, "low_block") == numbers(tiles, "high_block")
-    tile_end = np.repeat(bounds[1:], np.diff(bounds))
-    left = np.arange(len(tiles))
-    for distance in range(1, np.diff(bounds).max()):
-        left = left[left + distance < tile_end[left]]
-        right = left + distance
-        wanted = (clique[left] != clique[right]) & (one_block[left] | (block[left] != block[right]))
-        yield left[wanted], right[wanted]
-
-
-def connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Update ``roots``, each row's least connected row, for new links between rows.
-
-    A task reports these stars in place of its links, so it writes at most one edge per row.
-    """
-    while (apart := roots[left] != roots[right]).any():
-        left, right = left[apart], right[apart]
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while ((further := roots[roots]) != roots).any():
-            roots[:] = further
