@@ -82,7 +82,7 @@ class Mixture:
             self.sizes.join(unbroadcast(taken), "key", "left")
             .join(self.sources, "source")
             .select(
-                F.col("key.id").alias(self.recipe.id_column),
+                F.col("id").alias(self.recipe.id_column),
                 "size",
                 "source_size",
                 "target",
@@ -146,7 +146,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     size = F.coalesce(F.regexp_count(recipe.text_column, F.lit(WORD)), F.lit(0)).cast("long")
     # In a struct, a null source is equal to itself when joined.
     source = F.struct(F.col(recipe.source_column).alias("name"))
-    sizes = staged(docs.select(_key(recipe), source.alias("source"), size.alias("size")).distinct())
+    measured = docs.select(_key(recipe), recipe.id_column, source, size)
+    sizes = staged(measured.toDF("key", "id", "source", "size").distinct())
     sources = staged(_targets(sizes, recipe))
     total = sources.agg(F.sum("quota")).first()[0] or 1
     slots = _slots(_shard_counts(sources, total, recipe), total, recipe)
@@ -176,16 +177,17 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
 
 
 def _key(recipe: Recipe) -> Column:
-    source, text = F.col(recipe.source_column), F.col(recipe.text_column)
-    content = F.xxhash64(source.isNull(), source, text.isNull(), text).alias("content")
-    return F.struct(F.col(recipe.id_column).alias("id"), content).alias("key")
+    """A digest that tells documents apart, whichever of their columns are null."""
+    named = F.col(recipe.id_column).alias("id"), F.col(recipe.source_column).alias("source")
+    return F.unhex(F.md5(F.to_json(F.struct(*named, F.xxhash64(recipe.text_column))))).alias("key")
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """``source, source_size, target, goal, quota``: the last two in whole words and in blocks.
 
     Sources reach their limits in the order of limit per weight. Supposing that the first few have
-    gives the words per weight of the others, and the greatest such level is the true one.
+    gives the words per weight of the others, and the greatest such level is the true one. These
+    windows see one row per source.
     """
     place = F.row_number().over(Window.orderBy(F.col("source.name").asc_nulls_last())) - 1
     weight, limit, size, goal = map(F.col, ["weight", "limit", "source_size", "goal"])
