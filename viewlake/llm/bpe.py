@@ -36,7 +36,7 @@ _NEWER_CHARACTERS = """
     2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 
 # The more text is encoded together, the smaller is the share of distinct pieces.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
 _IDS_PER_FEED = 4096
 
 

@@ -9,6 +9,7 @@ still disagree. That form is far too large to build, so each transition is made
 
 import marshal
 import struct
+from array import array
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 from itertools import pairwise
@@ -27,28 +28,38 @@ _NO_TOKEN = b""
 _START = [((), _NO_TOKEN, b"")]
 _END_OF_PIECE = 256
 _SYMBOLS = 257
-_MAX_STATES = 1 << 29
+
+# Spreads keys over a hash table: 2**32 divided by the golden ratio.
+_SPREAD = 0x9E3779B1
 
 
 class _Numbering:
-    """Numbers from 0 for distinct byte strings."""
+    """Numbers from 0 for distinct byte strings. Flat arrays take far less memory than a dict."""
+
+    def __init__(self, slots: int):
+        self._numbers = array("i", [-1]) * slots
+        self._data, self._starts = bytearray(), array("q", [0])
 
-    def __init__(self) -> None:
-        self.values: list[bytes] = []
-        self._numbers: dict[bytes, int] = {}
+    def __getitem__(self, number: int) -> bytearray:
+        return self._data[self._starts[number] : self._starts[number + 1]]
 
     def number(self, value: bytes) -> int:
-        number = self._numbers.setdefault(value, len(self.values))
-        if number == len(self.values):
-            self.values.append(value)
-        return number
+        slot = hash(value) % len(self._numbers)
+        while (number := self._numbers[slot]) >= 0:
+            if self[number] == value:
+                return number
+            slot -= 1
+        self._numbers[slot] = len(self._starts) - 1
+        self._data += value
+        self._starts.append(len(self._data))
+        return self._numbers[slot]
 
 
 class Transducer:
     """Encodes pieces of text by the ranks of a vocabulary, which are also the ids.
 
     A guess dies when its begun token is the start of none in the vocabulary, so the lookahead
-    depends on the vocabulary alone. Past ``max_transitions``, which take about 200 bytes each, the
+    depends on the vocabulary alone. Past ``max_transitions``, which take about 100 bytes each, the
     machine is built anew.
     """
 
@@ -57,22 +68,35 @@ class Transducer:
         self._max_transitions = max_transitions
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._history = cache(self._merge_history)
+        # A hash table of three numbers per transition: its key, the next state and the output.
+        # Probing runs backwards, so that negative indices wrap around.
+        self._slots = 2 * max_transitions + 9
+        self._table = array("i", [-1]) * (3 * self._slots)
         self._restart()
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of a piece, packed. A piece that is itself in the vocabulary is that token."""
         if piece in self._ranks:
             return pack_ids([self._ranks[piece]])
-        state, output = 0, []
+        state, output, table, slots = 0, bytearray(), self._table, self._slots
         for symbol in (*piece, _END_OF_PIECE):
-            known = self._transitions.get(state * _SYMBOLS + symbol)
-            emitted, state = divmod(known or self._add_transition(state, symbol), _MAX_STATES)
-            output.append(self._outputs.values[emitted])
-        return b"".join(output)
+            key = state * _SYMBOLS + symbol
+            at = key * _SPREAD % slots * 3
+            while table[at] != key:
+                if table[at] < 0:
+                    at = self._add_transition(state, symbol)
+                    break
+                at -= 3
+            state = table[at + 1]
+            if table[at + 2]:
+                output += self._outputs[table[at + 2]]
+        return bytes(output)
 
     def _restart(self) -> None:
-        self._states, self._outputs = _Numbering(), _Numbering()
-        self._transitions: dict[int, int] = {}
+        np.asarray(self._table).fill(-1)
+        self._room = self._max_transitions
+        self._states, self._outputs = _Numbering(self._slots), _Numbering(self._slots)
+        self._outputs.number(b"")
         self._number(_START)
 
     def _number(self, guesses: Sequence[Guess]) -> int:
@@ -80,9 +104,9 @@ class Transducer:
         return self._states.number(marshal.dumps(guesses, 2))
 
     def _add_transition(self, state: int, symbol: int) -> int:
-        """Make a transition: the numbers of its output and of the next state, in one integer."""
-        guesses = marshal.loads(self._states.values[state])
-        if len(self._transitions) >= self._max_transitions:
+        """Make a transition and return its place in the table."""
+        guesses = marshal.loads(self._states[state])
+        if not self._room:
             self._restart()
             state = self._number(guesses)
         if symbol == _END_OF_PIECE:
@@ -91,9 +115,14 @@ class Transducer:
             following = self._advance(guesses, bytes([symbol]))
             if agreed := commonprefix([held for held, _, _ in following]):
                 following = [(held[len(agreed) :], last, begun) for held, last, begun in following]
-        transition = self._outputs.number(pack_ids(agreed)) * _MAX_STATES + self._number(following)
-        self._transitions[state * _SYMBOLS + symbol] = transition
-        return transition
+        key = state * _SYMBOLS + symbol
+        at = key * _SPREAD % self._slots * 3
+        while self._table[at] >= 0:
+            at -= 3
+        self._table[at], self._table[at + 1] = key, self._number(following)
+        self._table[at + 2] = self._outputs.number(pack_ids(agreed))
+        self._room -= 1
+        return at
 
     def _advance(self, guesses: Iterable[Guess], byte: bytes) -> list[Guess]:
         """The guesses that survive one more byte. Exactly one of them ends a token with it."""
