@@ -1,8 +1,8 @@
 """Token counts of a unigram tokenizer, equal to SentencePiece's, without making the tokens.
 
-The distinct words of many texts go through one Viterbi pass (:mod:`viewlake.llm.viterbi`). Each
-text then adds up its words' scores as the tokenizer would. The few words that are tied, or that
-rounding could tip at that running score, get a pass of their own under the tokenizer's tie rules.
+The distinct words of many texts go through one Viterbi pass (:mod:`viewlake.llm.viterbi`). If a
+tie or rounding could change the count of a word, its text adds up the scores before it as the
+tokenizer would, and the doubtful words get a pass of their own under the tokenizer's tie rules.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from viewlake.llm.batches import per_text, per_worker
-from viewlake.llm.viterbi import Paths, Vocabulary
+from viewlake.llm.viterbi import RECENTRE_ABOVE, Paths, Vocabulary
 
 # SentencePiece's sign for a blank.
 _BLANK = "\u2581"
@@ -82,22 +82,26 @@ class UnigramCounter:
             words = distinct[start : start + _DISTINCT_WORDS_AT_ONCE].to_pylist()
             batched = [word if len(word) <= _MAX_BATCHED_CHARACTERS else "" for word in words]
             parts.append(self._vocabulary.best_paths(batched))
-            parts[-1].valid_below[[not word for word in batched]] = 0
+            left_out = parts[-1].pieces == 0
+            parts[-1].path_holds_below[left_out] = parts[-1].count_holds_below[left_out] = 0
         return Paths(*map(np.concatenate, zip(*parts)))
 
     def _count_words(
         self, words: np.ndarray, distinct: pa.Array, paths: Paths, first_score: np.ndarray
     ) -> int:
-        tokens, pieces, valid_below = (column[words] for column in paths[:3])
+        tokens, pieces, path_holds_below, count_holds_below = (of[words] for of in paths[:4])
         starts = np.append(0, np.cumsum(pieces))
         places = np.repeat(first_score[words] - starts[:-1], pieces) + np.arange(starts[-1])
         # Where a sum begins, the entry before a word's scores holds the running score.
         terms, word = np.append(np.float32(0), paths.scores[places]), 0
-        while word < len(words):
-            stop = min(word + _WORDS_PER_SUM, len(words))
+        total = np.abs(terms).sum(dtype=float) if pieces.all() else math.inf
+        largest = min(total * (1 + len(terms) / 2**22), RECENTRE_ABOVE)
+        uncertain = np.flatnonzero(count_holds_below <= largest)
+        while len(uncertain) and word <= uncertain[-1]:
+            stop = min(word + _WORDS_PER_SUM, uncertain[-1] + 1)
             running = terms[starts[word] : starts[stop] + 1].cumsum()
             before = running[starts[word:stop] - starts[word]]
-            doubtful = np.abs(before) >= valid_below[word:stop]
+            doubtful = np.abs(before) >= path_holds_below[word:stop]
             first, after = doubtful.argmax(), running[-1]
             if doubtful[first]:
                 text, stop = distinct[words[word + first]].as_py(), word + first + 1

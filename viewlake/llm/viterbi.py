@@ -3,12 +3,12 @@
 :meth:`Vocabulary.exact_pass` follows SentencePiece to the bit: scores are added in single precision
 from the start of the text, they are moved back to zero once they pass 100,000, and of equal scores
 the longer last piece wins. :meth:`Vocabulary.best_paths` handles many words at once, whatever came
-before them, and tells for each up to which running score rounding provably cannot change its path.
+before them, and tells for each up to which running score rounding provably changes nothing.
 """
 
 import math
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -19,18 +19,21 @@ from viewlake.llm.batches import run_starts
 
 # SentencePiece's penalty for an unknown character, and the largest running score that it allows.
 _UNKNOWN_PENALTY = 10.0
-_RECENTRE_ABOVE = 100_000.0
+RECENTRE_ABOVE = 100_000.0
 
 # No piece can hold this character.
 _SEPARATOR, _NO_PIECE = "\0", -1
+_STRIP_CHARACTERS = 4096
 
 
 class Paths(NamedTuple):
-    """Per word its tokens, its pieces and its bound; and the scores of all pieces in order."""
+    """Per word its tokens, its pieces, and the running scores below which its path and its count
+    are certain; and the scores of all pieces in order."""
 
     tokens: np.ndarray
     pieces: np.ndarray
-    valid_below: np.ndarray
+    path_holds_below: np.ndarray
+    count_holds_below: np.ndarray
     scores: np.ndarray
 
 
@@ -43,6 +46,7 @@ class Vocabulary:
         self._unknown = len(pieces)
         self._characters = {piece for piece in pieces if len(piece) == 1}
         self._lengths = array("i", [*map(len, pieces), 1])
+        self._longest = max(self._lengths)
         self._scores = array("f", pieces.values())
         self._scores.append(min(self._scores) - _UNKNOWN_PENALTY)
         self._automaton = ahocorasick.Automaton()
@@ -54,15 +58,10 @@ class Vocabulary:
 
     def exact_pass(self, word: str, score_before: float) -> tuple[int, float]:
         """The tokens of a word and the running score after it."""
-        starting = [[] if character in self._characters else [self._unknown] for character in word]
-        for last, piece in self._automaton.iter(word):
-            if piece != _NO_PIECE:
-                starting[last + 1 - self._lengths[piece]].append(piece)
-
         best, rounded = array("f", [score_before] + [-math.inf] * len(word)), array("f", [0])
-        counts, arrival, frontier = [0] * len(best), [None] * len(best), 0
-        for start, pieces in enumerate(starting):
-            if abs(offset := best[start]) > _RECENTRE_ABOVE:
+        counts, arrival, frontier = array("i", [0]) * len(best), [None] * len(best), 0
+        for start, pieces in enumerate(self._pieces_by_start(word)):
+            if abs(offset := best[start]) > RECENTRE_ABOVE:
                 for position in range(start, frontier + 1):
                     best[position] -= offset
             for piece in pieces:
@@ -87,35 +86,54 @@ class Vocabulary:
         lengths, scores = np.asarray(self._lengths), np.asarray(self._scores)
         code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
 
-        best, lead = np.zeros(len(depth)), np.full(len(depth), np.inf)
-        counts, arrival = np.zeros_like(depth), np.full_like(depth, _NO_PIECE)
+        # At each position: by how much the best path leads any other, and any of another count.
+        lead, count_lead = np.full((2, len(depth)), np.inf)
+        best, counts = np.zeros(len(depth)), np.zeros_like(depth)
+        arrival = np.full_like(depth, _NO_PIECE)
         for first, stop in pairwise([*run_starts(depth[ends]), len(ends)]):
             end, piece = ends[first:stop], pieces[first:stop]
-            offered, rivals = best[end - lengths[piece]] + scores[piece], run_starts(end)
-            node = end[rivals]
-            best[node] = np.maximum.reduceat(offered, rivals)
-            winner = np.flatnonzero(offered == best[end])
-            winner = winner[run_starts(end[winner])]
-            offered[winner], arrival[node] = -np.inf, piece[winner]
-            start = node - lengths[arrival[node]]
-            lead[node] = np.minimum(lead[start], best[node] - np.maximum.reduceat(offered, rivals))
-            counts[node] = counts[start] + 1
-            unknown = node[arrival[node] == self._unknown]
+            start, rivals = end - lengths[piece], run_starts(end)
+            offered, tokens, node = best[start] + scores[piece], counts[start] + 1, end[rivals]
+            inherited, unknown = count_lead[start], np.flatnonzero(piece == self._unknown)
             if self._spells_bytes:
-                counts[unknown] += np.digitize(code_points[unknown - 1], [0x80, 0x800, 0x10000])
+                tokens[unknown] += np.digitize(code_points[start[unknown]], [0x80, 0x800, 0x10000])
             else:
-                counts[unknown] -= arrival[unknown - 1] == self._unknown
+                tokens[unknown] -= arrival[start[unknown]] == self._unknown
+                inherited[unknown] = lead[start[unknown]]
+
+            best[node] = np.maximum.reduceat(offered, rivals)
+            behind = best[end] - offered
+            winner = np.flatnonzero(behind == 0)
+            winner = winner[run_starts(end[winner])]
+            arrival[node], counts[node] = piece[winner], tokens[winner]
+            inherited[tokens != counts[end]] = 0
+            count_lead[node] = np.minimum.reduceat(behind + inherited, rivals)
+            behind[winner] = lead[start[winner]]
+            lead[node] = np.minimum.reduceat(behind, rivals)
 
         on_path, node = np.zeros(len(depth), bool), finals
         while len(node := node[depth[node] > 0]):
             on_path[node] = True
             node = node - lengths[arrival[node]]
         steps = np.add.reduceat(on_path, finals - sizes)
-        # Every addition on the path and on any rival may be off by 2**-24 of the running score.
-        error = (steps + sizes + 1) / 2**24
-        safe = np.minimum(lead[finals] / error, _RECENTRE_ABOVE) * (1 - error)
-        valid_below = safe - np.maximum.reduceat(np.abs(best), finals - sizes)
-        return Paths(counts[finals], steps, valid_below, scores[arrival[on_path]])
+        # Every addition on the path and on any rival may be off by 2**-24 of the running score,
+        # and so may the one move back to zero that a word of moderate scores can meet.
+        error = (steps + sizes + 3) / 2**24
+        reach = np.maximum.reduceat(np.abs(best), finals - sizes)
+        path_bound = np.minimum(lead[finals] / error, RECENTRE_ABOVE) * (1 - error) - reach
+        count_bound = count_lead[finals] / error * (1 - error) - reach
+        count_bound[reach > RECENTRE_ABOVE / 4] = 0
+        return Paths(counts[finals], steps, path_bound, count_bound, scores[arrival[on_path]])
+
+    def _pieces_by_start(self, word: str) -> Iterator[list[int]]:
+        """For each position the pieces that begin there, found a strip of the word at a time."""
+        for first in range(0, len(word), _STRIP_CHARACTERS):
+            strip = word[first : first + _STRIP_CHARACTERS + self._longest]
+            starting = [[] if letter in self._characters else [self._unknown] for letter in strip]
+            for last, piece in self._automaton.iter(strip):
+                if piece != _NO_PIECE:
+                    starting[last + 1 - self._lengths[piece]].append(piece)
+            yield from starting[:_STRIP_CHARACTERS]
 
     def _matches(self, joined: str, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The end and number of every piece and unknown character, by depth and then by end."""
