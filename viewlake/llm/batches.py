@@ -111,6 +111,24 @@ def binary_rows(values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(row_type, len(values), buffers).cast(pa.binary())
 
 
+def gathered(parts: Iterable[dict[str, np.ndarray]], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """Small tables of arrays and matrices as batches of at least ``min_rows``, but for the last."""
+
+    def as_batch(held: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        columns = {name: np.concatenate([part[name] for part in held]) for name in held[0]}
+        return pa.record_batch({n: binary_rows(c) if c.ndim > 1 else c for n, c in columns.items()})
+
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(next(iter(part.values())))
+        if rows >= min_rows:
+            yield as_batch(held)
+            held, rows = [], 0
+    if held:
+        yield as_batch(held)
+
+
 def joined_bytes(values: pa.BinaryArray) -> bytes:
     """All values end to end, for an array that is not a slice of another."""
     return values.buffers()[2][: values.total_values_length].to_pybytes() if len(values) else b""

@@ -14,6 +14,7 @@ are one document, and rows with a null id or text take no part. An empty table g
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from viewlake.functions.numbers import ceil_div
 from viewlake.llm.batches import (
     binary_rows,
+    gathered,
     map_groups,
     matrix,
     numbers,
     per_text,
     run_starts,
-    text_slices,
     whole_text,
 )
 from viewlake.llm.bloom import split_by_ids
@@ -40,6 +41,7 @@ from viewlake.storage.scratch import staged
 _SUFFIXES = """id long, head long, slices long, position long, min_left long, max_left long,
     before binary, suffix binary"""
 _WINDOWS = "id long, start long, end long, first_id long, last_id long, digest binary"
+_SUFFIXES_AT_ONCE = 10_000
 
 
 def repeated_passages(
@@ -111,27 +113,28 @@ def _shared_heads(texts: DataFrame, sampler: SuffixSampler, slice_rows: int) ->
 def _suffixes(wanted: DataFrame, sampler: SuffixSampler) -> DataFrame:
     """The suffixes that begin with one of a document's ``heads``, with the slice of each."""
 
-    def of_document(doc_id: pa.Scalar, text: pa.Scalar, listed: pa.Scalar) -> list[np.ndarray]:
-        heads, slices = (field.to_numpy() for field in listed.values.flatten())
-        anchors = sampler.anchors(text.as_py())
-        places = heads.searchsorted(anchors.head).clip(max=len(heads) - 1)
-        shared = heads[places] == anchors.head
-        return [
-            np.full(shared.sum(), doc_id.as_py()),
-            anchors.head[shared],
-            slices[places[shared]],
-            anchors.position[shared],
-            anchors.min_left[shared],
-            anchors.max_left[shared],
-            *sampler.contexts(anchors.words, anchors.position[shared]),
-        ]
+    def of_documents(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+        for doc_id, text, listed in zip(*batch.columns):
+            heads, slices = (field.to_numpy() for field in listed.values.flatten())
+            anchors = sampler.anchors(text.as_py())
+            before, suffix = sampler.contexts(anchors.words)
+            places = heads.searchsorted(anchors.head).clip(max=len(heads) - 1)
+            shared = np.flatnonzero(heads[places] == anchors.head)
+            for start in range(0, len(shared), _SUFFIXES_AT_ONCE):
+                some = shared[start : start + _SUFFIXES_AT_ONCE]
+                yield {
+                    "id": np.full(len(some), doc_id.as_py()),
+                    "head": anchors.head[some],
+                    "slices": slices[places[some]],
+                    "position": anchors.position[some],
+                    "min_left": anchors.min_left[some],
+                    "max_left": anchors.max_left[some],
+                    "before": before[anchors.position[some]],
+                    "suffix": suffix[anchors.position[some]],
+                }
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                columns = map(np.concatenate, zip(*map(of_document, *batch[rows].columns)))
-                arrays = [binary_rows(c) if c.ndim > 1 else pa.array(c) for c in columns]
-                yield pa.record_batch(arrays, [field.split()[0] for field in _SUFFIXES.split(",")])
+        return gathered(chain.from_iterable(map(of_documents, batches)), _SUFFIXES_AT_ONCE)
 
     suffixes = wanted.select("id", "text", "heads").mapInArrow(of_batches, _SUFFIXES)
     return suffixes.withColumn("slice", F.pmod(F.xxhash64("id", "position"), F.col("slices")))

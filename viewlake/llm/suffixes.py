@@ -51,13 +51,13 @@ class SuffixSampler:
         position, last = chosen[first], np.append(first, len(chosen))[1:] - 1
         return Anchors(words, position, heads[position], position - last, position - first)
 
-    def contexts(self, words: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """32 bits per word for as far as a window can reach: the words before each position,
-        nearest first, and the suffix from it on. Beyond the text they are zero."""
+    def contexts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Views by position, with 32 bits per word for as far as a window can reach: the words
+        before it, nearest first, and the suffix from it on. Beyond the text they are zero."""
         padded = np.zeros(self.reach + len(words) + self.min_words, np.uint32)
         padded[self.reach : self.reach + len(words)] = words >> 32
-        start = position[:, None] + self.reach
-        return padded[start - 1 - np.arange(self.reach)], padded[start + np.arange(self.min_words)]
+        around = sliding_window_view(padded, self.reach + self.min_words)
+        return around[:, self.reach - 1 :: -1], around[:, self.reach :]
 
 
 def equal_windows(
