@@ -57,13 +57,16 @@ def crowded_tiles(crowded: DataFrame, cliques: DataFrame, block_load: int) -> Da
     """The same for crowded buckets, given ``id, clique`` of those members that are in a clique.
 
     The largest clique of a bucket, its core, has blocks of its own, which meet only the others.
+    Where those are few, they are cheap to copy, so the core is cut finer and spreads more evenly.
     """
     members = with_clique(crowded, cliques)
     loads = members.groupBy("bucket", "clique").agg(F.sum("load").alias("load"))
+    loose_load = F.sum("load") - F.max("load")
+    core_block_load = F.least(loose_load + block_load // 8 + 1, F.lit(block_load))
     layouts = loads.groupBy("bucket").agg(
         F.max_by("clique", F.struct("load", "clique")).alias("core"),
-        ceil_div(F.max("load"), block_load).alias("core_blocks"),
-        ceil_div(F.sum("load") - F.max("load"), block_load).alias("loose_blocks"),
+        ceil_div(F.max("load"), core_block_load).alias("core_blocks"),
+        ceil_div(loose_load, block_load).alias("loose_blocks"),
     )
     core, loose, block, other = map(F.col, ["core_blocks", "loose_blocks", "block", "other"])
     in_core, drawn = F.col("clique") == F.col("core"), F.xxhash64("id")
