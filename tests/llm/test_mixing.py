@@ -11,6 +11,8 @@ from tests.llm.corpus import runs_python
 from tests.support import data_dir, tuples
 from viewlake.llm import queries
 from viewlake.llm.mixing import Recipe, mix_sources, named_weights, permuted
+from viewlake.operators.skew import HOT_KEY_ROWS_SETTING
+from viewlake.session import settings
 from viewlake.sources.literals import literal_rows
 
 SCHEMA = "doc_id long, text string, source string"
@@ -63,6 +65,13 @@ def test_every_source_gives_its_target(mixture, rows):
     assert_meets_targets(tuples(mixture.report()), rows)
 
 
+def test_very_many_sources_are_lined_up_in_slices(spark, rows):
+    many = [(doc_id, text, source and f"{source}{doc_id % 40}") for doc_id, text, source in rows]
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 10}):
+        report = mix_sources(literal_rows(spark, many, SCHEMA), RECIPE).report()
+    assert_meets_targets(tuples(report), many)
+
+
 def test_blocks_and_documents_hold_the_reported_words(mixture):
     outputs = mixture.blocks(), mixture.documents(), mixture.report()
     blocks, docs, report = map(tuples, outputs)

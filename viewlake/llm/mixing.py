@@ -20,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.functions.numbers import ceil_div
+from viewlake.functions.numbers import ceil_div, total
 from viewlake.llm.words import SPACE, WORD
+from viewlake.operators.ordered import running_sum, scan_in_order
 from viewlake.operators.ranking import first_per_key
 from viewlake.operators.skew import unbroadcast
 from viewlake.session import task_count
@@ -31,12 +32,11 @@ Weights = Callable[[Column, Column], Column]
 """A source's weight, given its name and its place from 0 in code point order, null last."""
 
 _SHUFFLE_STEPS = 24
-_TICKET_CELLS = 1024
 
 
 def repeating_weights(weights: Sequence[float]) -> Weights:
     """The sources take these weights in turn."""
-    return lambda _, place: F.get(F.lit(list(weights)), place % len(weights))
+    return lambda _, place: F.get(F.lit(list(weights)), (place % len(weights)).cast("int"))
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
@@ -149,8 +149,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     measured = docs.select(_key(recipe), recipe.id_column, source, size)
     sizes = staged(measured.toDF("key", "id", "source", "size").distinct())
     sources = staged(_targets(sizes, recipe))
-    total = sources.agg(F.sum("quota")).first()[0] or 1
-    slots = _slots(_shard_counts(sources, total, recipe), total, recipe)
+    draws = sources.agg(F.sum("quota")).first()[0] or 1
+    slots = _slots(_shard_counts(sources, draws, recipe), draws, recipe)
     pieces = (
         unbroadcast(slots)
         .join(_blocks(sizes, recipe), ["source", "block"])
@@ -185,62 +185,71 @@ def _key(recipe: Recipe) -> Column:
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """``source, source_size, target, goal, quota``: the last two in whole words and in blocks.
 
-    Sources reach their limits in the order of limit per weight. Supposing that the first few have
-    gives the words per weight of the others, and the greatest such level is the true one. These
-    windows see one row per source.
+    Each source holds as many tickets as its quota, from ``first_ticket`` on.
     """
-    place = F.row_number().over(Window.orderBy(F.col("source.name").asc_nulls_last())) - 1
     weight, limit, size, goal = map(F.col, ["weight", "limit", "source_size", "goal"])
-    filling = Window.orderBy(F.try_divide(limit, weight), "source")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    remaining = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def left_of(total: Column, used: Column) -> Column:
-        return total - F.coalesce(F.sum(used).over(earlier), F.lit(0))
-
-    budget = F.sum("source_size").over(remaining) * float(recipe.total_share)
-    level = F.try_divide(left_of(budget, limit), left_of(F.sum(weight).over(remaining), weight))
+    totals = staged(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    weighed = staged(
+        _sum_before(totals, F.lit(1), "place")
+        .withColumn("weight", recipe.weights(F.col("source.name"), F.col("place")).cast("double"))
+        .withColumn("limit", F.when(weight > 0, size * recipe.max_passes).otherwise(0))
+    )
     whole_passes = _div(goal, size) * ceil_div(size, recipe.block_words)
     last_pass = ceil_div(goal % size, recipe.block_words)
     return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", recipe.weights(F.col("source.name"), place).cast("double"))
-        .withColumn("limit", F.when(weight > 0, size * recipe.max_passes).otherwise(0))
-        .withColumn("level", level)
-        .withColumn("target", F.least(limit, weight * F.max("level").over(remaining)))
+        weighed.withColumn("target", F.least(limit, weight * _words_per_weight(weighed, recipe)))
         .withColumn("goal", F.round("target").cast("long"))
         .withColumn("quota", F.when(goal > 0, whole_passes + last_pass).otherwise(0))
-        .withColumn("first_ticket", F.coalesce(F.sum("quota").over(earlier), F.lit(0)))
-        .drop("weight", "limit", "level")
+        .drop("place", "weight", "limit")
+        .transform(_sum_before, F.col("quota"), "first_ticket")
     )
 
 
-def _shard_counts(sources: DataFrame, total: int, recipe: Recipe) -> DataFrame:
+def _words_per_weight(sources: DataFrame, recipe: Recipe) -> float:
+    """Reshare what the sources at their limits cannot give, until no other reaches its own."""
+    level, weight, limit = 0.0, F.col("weight"), F.col("limit")
+    while True:
+        is_full = weight * level >= limit
+        left = F.sum("source_size") * float(recipe.total_share) - total(F.when(is_full, limit))
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
+def _sum_before(sources: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the sum of a value over the earlier sources, in code point order with null last."""
+    nameless = F.col("source.name").isNull()
+    lined_up = sources.withColumns({"line": F.col("source").isNull(), "nameless": nameless})
+    summed = scan_in_order(lined_up, ["line"], ["nameless", "source"], {name: running_sum(value)})
+    return summed.withColumn(name, F.col(name) - value).drop("line", "nameless")
+
+
+def _shard_counts(sources: DataFrame, draws: int, recipe: Recipe) -> DataFrame:
     """Each source with ``shard, first_draw, end_draw``: which of its draws a shard takes.
 
-    Every slot of a shard picks one of ``total`` tickets, one per block to give, and each source
+    Every slot of a shard picks one of ``draws`` tickets, one per block to give, and each source
     holds its quota of them. The running counts are then scaled to end at the quota exactly, which
     spreads the sampling error evenly over the shards.
     """
     spark = sources.sparkSession
-    cell_size = total // _TICKET_CELLS + 1
+    cell_size = draws // (sources.count() + 1) + 1
     first, quota = F.col("first_ticket"), F.col("quota")
 
     # Tickets find their holder through a coarse grid, which makes the range lookup an equi-join.
     cells = F.sequence(_div(first, cell_size), _div(first + quota - 1, cell_size))
     giving = sources.where(quota > 0)
     holders = giving.select("source", first, quota, F.explode(cells).alias("cell"))
-    ticket = F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(total))
+    ticket = F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(draws))
     picks = (
-        spark.range(total, numPartitions=task_count(spark, total))
+        spark.range(draws, numPartitions=task_count(spark, draws))
         .withColumn("cell", _div(ticket, cell_size))
         .join(holders, "cell")
         .where(ticket.between(first, first + quota - 1))
         .select("source", "id")
     )
     # One pick more for each source, so that even the smallest has a count to be scaled.
-    extra = giving.select("source", F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.lit(total)))
+    extra = giving.select("source", F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.lit(draws)))
     shard = _div(F.col("id"), recipe.shard_blocks).alias("shard")
     counts = picks.union(extra).groupBy("source", shard).count()
 
@@ -257,7 +266,7 @@ def _shard_counts(sources: DataFrame, total: int, recipe: Recipe) -> DataFrame:
     )
 
 
-def _slots(counts: DataFrame, total: int, recipe: Recipe) -> DataFrame:
+def _slots(counts: DataFrame, draws: int, recipe: Recipe) -> DataFrame:
     """``source, shard, slot, pass_no, block, room``; room is what the goal leaves for the block.
 
     A source's short block ends every pass, so the words before any draw are known without a sum.
@@ -269,10 +278,9 @@ def _slots(counts: DataFrame, total: int, recipe: Recipe) -> DataFrame:
     # As arguments of a function they are computed once, not in every step of the shuffle.
     arguments = F.array(F.struct(index.alias("index"), full_blocks.alias("of"), order.alias("key")))
     shuffled = F.transform(arguments, lambda given: permuted(given.index, given.of, given.key))[0]
-    draws = F.explode(F.sequence("first_draw", F.col("end_draw") - 1))
     return (
-        counts.repartition(task_count(counts.sparkSession, total), "shard", "source")
-        .withColumn("draw", draws)
+        counts.repartition(task_count(counts.sparkSession, draws), "shard", "source")
+        .withColumn("draw", F.explode(F.sequence("first_draw", F.col("end_draw") - 1)))
         .select(
             "source",
             "shard",
