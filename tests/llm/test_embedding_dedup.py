@@ -43,12 +43,14 @@ def test_decoding_finds_a_lattice_point_that_no_neighbour_beats():
     assert ((points - nearest) @ ROOTS.T <= 1).all()
 
 
-@pytest.mark.parametrize("table_size", [100, 100_000, 1_000_000_000])
-def test_recall_at_the_threshold_holds_for_any_table_size(table_size):
+@pytest.mark.parametrize(
+    "table_size, threshold", [(100, 0.95), (10**5, 0.95), (10**9, 0.95), (10**4, 0.7), (9, 0.9999)]
+)
+def test_recall_at_the_threshold_holds_for_any_table_size(table_size, threshold):
     random = np.random.default_rng(1)
     first = units(random.standard_normal((400, 64)))
-    hasher = LatticeHasher.sized_for(table_size, 0.95, recall=0.995)
-    met = meet(hasher.cells(first), hasher.cells(turned(first, 0.95, random)))
+    hasher = LatticeHasher.sized_for(table_size, threshold, recall=0.995)
+    met = meet(hasher.cells(first), hasher.cells(turned(first, threshold, random)))
     assert met.any(axis=1).mean() >= 0.98
 
 

@@ -15,10 +15,9 @@ import numpy as np
 
 from viewlake.llm.words import odd_numbers
 
-# A cell is this many times as wide as two vectors at the threshold differ in one coordinate.
-_CELL_WIDTH = 6.0
-# How many unrelated vectors a cell may hold on average before another block is added.
-_STRANGERS_PER_CELL = 8
+# How many unrelated vectors may share a vector's home cell on average.
+_STRANGERS_PER_CELL = 2
+_MAX_BLOCKS = 6
 _SIMULATED_PAIRS = 2000
 _SKETCH_BITS = 128
 
@@ -59,31 +58,35 @@ class LatticeHasher:
 
     threshold: float
     blocks: int
+    cell_width: float
     tables: int
     probes: int = 4
     seed: int = 0
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float) -> "LatticeHasher":
-        """Enough blocks to keep cells small, and enough tables that a pair right at the threshold
-        meets with the chance ``recall``. Closer pairs meet more surely."""
-        if not (0.5 <= threshold < 1 and 0 < recall < 1):
-            raise ValueError("the threshold must be from 0.5 to below 1, the recall from 0 to 1")
-        trial = cls(threshold, blocks=1, tables=_SIMULATED_PAIRS)
-        # The chance that unrelated vectors share a block: a cell's volume times their density.
-        by_chance = min(trial._cell_width() ** 8 / (4 * math.pi) ** 4, 0.5)
-        crowding = max(vectors / _STRANGERS_PER_CELL, 2)
-        trial = replace(trial, blocks=math.ceil(math.log(crowding) / -math.log(by_chance)))
-        first, second = trial.cells(np.array([[1, 0], [threshold, math.sqrt(1 - threshold**2)]]))
-        per_table = meet(first, second).mean()
-        return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(1 - per_table)))
+        """Cells that stay small, and as few tables as let a pair right at the threshold meet with
+        the chance ``recall``. Closer pairs meet more surely."""
+        if not (0 < threshold < 1 and 0 < recall < 1):
+            raise ValueError("threshold and recall must lie between 0 and 1")
+        by_chance = min(_STRANGERS_PER_CELL / max(vectors, 1), 0.1)
+        # Unrelated vectors share a block with at most the chance cell_width ** 8 / (4 * pi) ** 4.
+        widths = {
+            blocks: math.sqrt(4 * math.pi) * by_chance ** (1 / (8 * blocks))
+            for blocks in range(1, _MAX_BLOCKS + 1)
+        }
+        trials = [cls(threshold, *shape, tables=_SIMULATED_PAIRS) for shape in widths.items()]
+        best = max(trials, key=cls._meeting_chance)
+        if (per_table := best._meeting_chance()) <= 0:
+            raise ValueError(f"a threshold of {threshold} is too low to search {vectors} vectors")
+        return replace(best, tables=math.ceil(math.log(1 - recall) / math.log(1 - per_table)))
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Non-negative cell numbers by vector, table and slot; slot 0 is the home cell."""
         count, dimensions = units.shape
         shape = self.tables, self.blocks, 8
         random = np.random.default_rng([self.seed, dimensions])
-        projection = random.standard_normal((dimensions, math.prod(shape))) / self._cell_width()
+        projection = random.standard_normal((dimensions, math.prod(shape))) / self.cell_width
         points = (units @ projection).reshape(count, *shape) + random.uniform(0, 2, shape)
         home = nearest_point(points)
         # The further a point lies toward a neighbour, the nearer is that neighbour's cell.
@@ -107,8 +110,11 @@ class LatticeHasher:
         share = math.acos(self.threshold) / math.pi
         return math.ceil(_SKETCH_BITS * share + 6 * math.sqrt(_SKETCH_BITS * share * (1 - share)))
 
-    def _cell_width(self) -> float:
-        return _CELL_WIDTH * math.sqrt(2 - 2 * self.threshold)
+    def _meeting_chance(self) -> float:
+        """A cautious estimate of the chance that a pair at the threshold meets in one table."""
+        pair = np.array([[1, 0], [self.threshold, math.sqrt(1 - self.threshold**2)]])
+        meetings = meet(*self.cells(pair)).sum()
+        return (meetings - math.sqrt(meetings)) / self.tables
 
 
 def meet(first: np.ndarray, second: np.ndarray) -> np.ndarray:
