@@ -1,7 +1,8 @@
 """Running Python on Arrow batches inside tasks, a bounded amount of data at a time."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -16,6 +17,7 @@ Built = TypeVar("Built")
 
 # Texts become Python objects in slices of about this size.
 SLICE_BYTES = 1 << 20
+_RESULTS_AT_ONCE = 128
 
 
 def whole_text(column: str) -> Column:
@@ -43,7 +45,10 @@ def per_text(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
-                yield pa.array(list(compute(texts[rows].to_pylist())), arrow_type)
+                values = iter(compute(texts[rows].to_pylist()))
+                while some := list(islice(values, _RESULTS_AT_ONCE)):
+                    yield pa.array(some, arrow_type)
+        return_free_memory()
 
     return F.arrow_udf(over_texts, data_type)(whole_text(column))
 
@@ -89,6 +94,7 @@ def map_groups(
             unfinished = [batch[bounds[-1] :]]
         for batch in unfinished:
             yield compute(batch, np.array([0, len(batch)]))
+        return_free_memory()
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return in_order.mapInArrow(over_groups, schema)
@@ -139,3 +145,10 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     begins = np.ones(len(columns[0]), bool)
     begins[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(begins)
+
+
+def return_free_memory() -> None:
+    """Workers are reused, and their allocators would hold on to the peak of every earlier task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.batches import joined_bytes, per_text, per_worker
+from viewlake.llm.batches import joined_bytes, per_text, per_worker, return_free_memory
 from viewlake.llm.transducer import StreamDecoder, Transducer
 
 # The split pattern of the GPT-2 family: contractions, letters, digits, other signs, white space.
@@ -52,21 +52,26 @@ class Codec:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. A piece is encoded once, however often the texts have it."""
-        pieces = [pa.array(self._split(text), pa.binary()) for text in texts]
-        numbered = pa.concat_arrays(pieces).dictionary_encode()
+        numbered, bounds = self._numbered_pieces(texts)
         # Pieces in sorted order begin with the same transitions, which stay in the CPU's cache.
         order = pc.sort_indices(numbered.dictionary)
         distinct = numbered.dictionary.take(order).to_numpy(zero_copy_only=False)
+        return_free_memory()
         packed = pa.array(map(self._transducer.encode, distinct), pa.binary())
         packed = packed.take(pc.sort_indices(order))
-        bounds = pairwise(accumulate(map(len, pieces), initial=0))
-        by_text = (packed.take(numbered.indices[start:end]) for start, end in bounds)
+        by_text = (packed.take(numbered.indices[start:end]) for start, end in pairwise(bounds))
         return [np.frombuffer(joined_bytes(ids), "<i4") for ids in by_text]
 
     def decode(self, ids: Sequence[int]) -> str:
         feeds = (ids[start : start + _IDS_PER_FEED] for start in range(0, len(ids), _IDS_PER_FEED))
         return "".join([*map(self._decoder.feed, feeds), self._decoder.finish()])
 
+    def _numbered_pieces(self, texts: Sequence[str]) -> tuple[pa.DictionaryArray, list[int]]:
+        """The pieces of all texts, and where each text's begin."""
+        pieces = [pa.array(self._split(text), pa.binary()) for text in texts]
+        bounds = list(accumulate(map(len, pieces), initial=0))
+        return pa.concat_arrays(pieces).dictionary_encode(), bounds
+
     def _split(self, text: str) -> list[str]:
         masked, replaced = self._newer.subn("\ufffd", text)
         pieces = self._pattern.findall(masked, concurrent=False)

@@ -63,14 +63,14 @@ class Transducer:
     machine is built anew.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 1_300_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 1_000_000):
         self._ranks = ranks
         self._max_transitions = max_transitions
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._history = cache(self._merge_history)
         # A hash table of three numbers per transition: its key, the next state and the output.
         # Probing runs backwards, so that negative indices wrap around.
-        self._slots = 2 * max_transitions + 9
+        self._slots = 3 * max_transitions // 2 + 7
         self._table = array("i", [-1]) * (3 * self._slots)
         self._restart()
 
