@@ -136,7 +136,7 @@ def _findings(
     labelled = with_clique(vectors.select("id", "copies", "vector", "cells"), cliques)
     sizes = labelled.groupBy("clique").agg(F.sum("copies").alias("size"))
     within_cliques = lookup(labelled, sizes, "clique").selectExpr("id", "size - copies", "clique")
-    verified = _verified(unbroadcast(in_tiles).join(labelled, "id"), hasher)
+    verified = _verified(lookup(unbroadcast(in_tiles), labelled, "id"), hasher)
     return verified.union(within_cliques).where("links > 0")
 
 

@@ -125,7 +125,7 @@ def _links(
         crowded_tiles(within_reach(crowded, texts, similarity), cliques, block_load)
     )
     signatures = with_clique(sets.select("id", "signature"), cliques)
-    plausible = _plausible_members(unbroadcast(placed).join(signatures, "id"), similarity)
+    plausible = _plausible_members(lookup(unbroadcast(placed), signatures, "id"), similarity)
     return _confirmed(unbroadcast(plausible).join(texts, "id"), similarity).union(cliques)
 
 
