@@ -126,6 +126,22 @@ def test_a_purge_rewrites_only_affected_days_and_is_not_undone_by_compaction(spa
     assert purge_videos(fragmented, videos).isEmpty()
 
 
+def test_an_interrupted_purge_keeps_its_finished_waves(spark, fragmented):
+    videos, prepare = literal_rows(spark, [("v1",)], "video_id string"), fragmented.prepare_rewrite
+
+    def until_second_day(days, transform):
+        if "2024-01-02" in days:
+            raise Crash
+        return prepare(days, transform)
+
+    with mock.patch.object(ParquetTable, "prepare_rewrite", side_effect=until_second_day):
+        with pytest.raises(Crash):
+            purge_videos(fragmented, videos, files_per_wave=2)
+
+    assert tuples(purge_videos(fragmented, videos)) == [(date(2024, 1, 2), 2)]
+    assert tuples(fragmented.read(), "video_id") == [("v2",)] * 3
+
+
 def expired_after(warehouse, days):
     clock = datetime.now(UTC) + timedelta(days=days)
     report = run_command(warehouse, "expire-snapshots", WATCH_HISTORY.name, clock=clock)

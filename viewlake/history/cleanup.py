@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.events import EVENT_COLUMNS, event_day
 from viewlake.functions.times import utc_hour
+from viewlake.maintenance.compaction import FILES_PER_WAVE, in_waves, stored_partitions
 from viewlake.operators.skew import lookup
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.storage.parquet import ParquetTable
@@ -70,11 +71,13 @@ def _time_ranges(events: DataFrame) -> str:
     )
 
 
-def purge_videos(history: ParquetTable, videos: DataFrame) -> DataFrame:
+def purge_videos(
+    history: ParquetTable, videos: DataFrame, files_per_wave: int = FILES_PER_WAVE
+) -> DataFrame:
     """Remove all rows of the given videos; return ``rows_removed`` for each day that had some.
 
-    Only those days are rewritten. Each is swapped in whole, so an interrupted purge has lost
-    nothing else and can simply be run again.
+    Only those days are rewritten, in waves. Each day is swapped in whole, so an interrupted purge
+    has lost nothing else, and running it again does only the waves that were left.
     """
     history.finish_swap()
     doomed = staged(videos.select("video_id").distinct())
@@ -88,6 +91,8 @@ def purge_videos(history: ParquetTable, videos: DataFrame) -> DataFrame:
     def without_videos(rows: DataFrame) -> DataFrame:
         return history.arranged(lookup(rows, doomed, "video_id", "left_anti"))
 
-    if days := history.partitions_of(removed):
+    affected = removed.select(history.partition_name().alias("partition"))
+    for wave in in_waves(stored_partitions(history).join(affected, "partition"), files_per_wave):
+        days = {row.partition for row in wave}
         history.commit_rewrite(history.prepare_rewrite(days, without_videos))
     return removed

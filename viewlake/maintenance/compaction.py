@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewlake.functions.numbers import ceil_div, floor_div
@@ -31,6 +31,19 @@ def stored_partitions(table: ParquetTable) -> DataFrame:
     return files.agg(F.count("*").alias("data_files"), F.sum("size_bytes").alias("size_bytes"))
 
 
+def in_waves(partitions: DataFrame, files_per_wave: int) -> Iterator[list[Row]]:
+    """Rows with ``partition, data_files`` in order, in groups that hold about so many files."""
+    wave, files = [], 0
+    for partition in sorted(partitions.collect()):
+        wave.append(partition)
+        files += partition.data_files
+        if files >= files_per_wave:
+            yield wave
+            wave, files = [], 0
+    if wave:
+        yield wave
+
+
 def prepare_compaction(
     table: ParquetTable, target_bytes: int | None = None, files_per_wave: int = FILES_PER_WAVE
 ) -> Iterator[Rewrite]:
@@ -46,15 +59,8 @@ def prepare_compaction(
         .select("partition", "data_files", allowance.alias("allowance"))
         .where(F.col("data_files") > F.col("allowance"))
     )
-    wave, files = {}, 0
-    for partition in sorted(fragmented.collect()):
-        wave[partition.partition] = partition.allowance
-        files += partition.data_files
-        if files >= files_per_wave:
-            yield _prepare_wave(table, wave)
-            wave, files = {}, 0
-    if wave:
-        yield _prepare_wave(table, wave)
+    for wave in in_waves(fragmented, files_per_wave):
+        yield _prepare_wave(table, {row.partition: row.allowance for row in wave})
 
 
 def compact(
