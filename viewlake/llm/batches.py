@@ -17,6 +17,7 @@ Built = TypeVar("Built")
 
 # Texts become Python objects in slices of about this size.
 SLICE_BYTES = 1 << 20
+_BYTES_PER_OBJECT = 64
 _RESULTS_AT_ONCE = 128
 
 
@@ -32,6 +33,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def text_lists(batches: Iterable[pa.Array], slice_bytes: int) -> Iterator[list[str]]:
+    """All texts in order, in lists of about ``slice_bytes``, however the batches are cut."""
+    held, size = [], 0
+    for texts in (batch[rows] for batch in batches for rows in text_slices(batch)):
+        for text, length in zip(texts.to_pylist(), pc.binary_length(texts).to_pylist()):
+            held.append(text)
+            size += length + _BYTES_PER_OBJECT
+            if size >= slice_bytes:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
 def per_text(
     column: str,
     compute: Callable[[list[str]], Iterable],
@@ -43,11 +58,9 @@ def per_text(
     arrow_type = to_arrow_type(data_type)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_slices(texts, slice_bytes):
-                values = iter(compute(texts[rows].to_pylist()))
-                while some := list(islice(values, _RESULTS_AT_ONCE)):
-                    yield pa.array(some, arrow_type)
+        for values in map(iter, map(compute, text_lists(batches, slice_bytes))):
+            while some := list(islice(values, _RESULTS_AT_ONCE)):
+                yield pa.array(some, arrow_type)
         return_free_memory()
 
     return F.arrow_udf(over_texts, data_type)(whole_text(column))
