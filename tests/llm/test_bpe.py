@@ -41,6 +41,11 @@ def test_any_text_is_encoded_as_the_library_does_and_comes_back(codec, expected_
     assert ids == expected_ids(text) and codec.decode(ids) == text
 
 
+@pytest.mark.parametrize("texts", [[], [""], ["", "", " "], ["a b", "", "b a ", ""]])
+def test_texts_without_pieces_keep_their_places(codec, expected_ids, texts):
+    assert [ids.tolist() for ids in codec.encode(texts)] == list(map(expected_ids, texts))
+
+
 def test_every_character_is_split_as_the_library_does():
     # In this vocabulary a probe joins the next byte exactly if the split leaves them together.
     singles = [bytes([byte]) for byte in range(256)]

@@ -37,6 +37,7 @@ _NEWER_CHARACTERS = """
 
 # The more text is encoded together, the smaller is the share of distinct pieces.
 _SLICE_BYTES = 6 << 20
+_PIECES_AT_ONCE = 8192
 _IDS_PER_FEED = 4096
 
 
@@ -52,25 +53,32 @@ class Codec:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. A piece is encoded once, however often the texts have it."""
-        numbered, bounds = self._numbered_pieces(texts)
-        # Pieces in sorted order begin with the same transitions, which stay in the CPU's cache.
-        order = pc.sort_indices(numbered.dictionary)
-        distinct = numbered.dictionary.take(order).to_numpy(zero_copy_only=False)
+        distinct, numbers, bounds = self._numbered_pieces(texts)
         return_free_memory()
-        packed = pa.array(map(self._transducer.encode, distinct), pa.binary())
-        packed = packed.take(pc.sort_indices(order))
-        by_text = (packed.take(numbered.indices[start:end]) for start, end in pairwise(bounds))
+        packed = self._encoded_pieces(distinct)
+        by_text = (packed.take(numbers[start:end]) for start, end in pairwise(bounds))
         return [np.frombuffer(joined_bytes(ids), "<i4") for ids in by_text]
 
     def decode(self, ids: Sequence[int]) -> str:
         feeds = (ids[start : start + _IDS_PER_FEED] for start in range(0, len(ids), _IDS_PER_FEED))
         return "".join([*map(self._decoder.feed, feeds), self._decoder.finish()])
 
-    def _numbered_pieces(self, texts: Sequence[str]) -> tuple[pa.DictionaryArray, list[int]]:
-        """The pieces of all texts, and where each text's begin."""
+    def _numbered_pieces(self, texts: Sequence[str]) -> tuple[pa.Array, pa.Array, list[int]]:
+        """The distinct pieces, every piece's place among them, and where each text's begin."""
         pieces = [pa.array(self._split(text), pa.binary()) for text in texts]
         bounds = list(accumulate(map(len, pieces), initial=0))
-        return pa.concat_arrays(pieces).dictionary_encode(), bounds
+        # All chunks share one dictionary. A last piece of no text makes sure that there is one.
+        chunks = pa.chunked_array([*pieces, pa.array([b" "])]).dictionary_encode().chunks
+        return chunks[-1].dictionary, pa.concat_arrays([chunk.indices for chunk in chunks]), bounds
+
+    def _encoded_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece. Only a few pieces are Python objects at any time."""
+        # Pieces in sorted order begin with the same transitions, which stay in the CPU's cache.
+        order, packed = pc.sort_indices(pieces), []
+        for start in range(0, len(order), _PIECES_AT_ONCE):
+            some = pieces.take(order.slice(start, _PIECES_AT_ONCE)).to_numpy(zero_copy_only=False)
+            packed.append(pa.array(map(self._transducer.encode, some), pa.binary()))
+        return pa.concat_arrays(packed).take(pc.sort_indices(order))
 
     def _split(self, text: str) -> list[str]:
         masked, replaced = self._newer.subn("\ufffd", text)
