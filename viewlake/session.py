@@ -24,7 +24,7 @@ TUNING_DEFAULTS = {
     # A cached batch is read two or three times; compressing it costs more than checking it did.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # An Arrow batch is held several times over outside the heap, by the JVM and by Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 25_000, 5_000_000
