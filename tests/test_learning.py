@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import islice
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -17,11 +18,12 @@ from viewlake.learning.completion import predict_completions
 from viewlake.learning.embeddings import embed_videos
 from viewlake.learning.forecast import forecast_traffic
 from viewlake.learning.quality import load_quality
-from viewlake.learning.recommendations import recommend_videos
+from viewlake.learning.recommendations import Recommender, recommend_videos
 from viewlake.plans import predictions
 from viewlake.plans.audience import video_pagerank
 from viewlake.plans.defaults import TRAINING_END
 from viewlake.sources.datasets import Dataset
+from viewlake.sources.literals import literal_rows
 
 
 def roc_area(outcomes: pd.Series, probabilities: pd.Series) -> float:
@@ -82,6 +84,55 @@ def test_recommendations_ignore_later_events(odd_data, odd_history, tmp_path):
     assert recommended == tuples(recommend_videos(past, TRAINING_END, str(tmp_path / "past")))
 
 
+def test_candidates_are_rows_only_for_viewers_who_outgrow_the_heads_of_the_charts(spark, tmp_path):
+    seen = {f"u{user}": {f"v{user * n}" for n in range(1, 12)} for user in range(100)}
+    seen["avid"] = {f"v{n}" for n in range(1, 3000)}
+    rows = [(user, video) for user in seen for video in seen[user]]
+    history = literal_rows(spark, rows, "user_id string, video_id string")
+    history = history.withColumn("event_ts", F.timestamp_seconds(F.lit(0)))
+    spelled_out, candidates = set(), Recommender.candidates
+
+    def recording(*args):
+        offered = candidates(*args)
+        spelled_out.update(tuples(offered, "user_id"))
+        return offered
+
+    with mock.patch.object(Recommender, "candidates", recording):
+        checked_lists(tuples(recommend_videos(history, TRAINING_END, str(tmp_path))), seen)
+    assert spelled_out == {("avid",)}
+
+
+@pytest.mark.parametrize("head_places", [1, 27, 100])
+def test_recommendations_do_not_depend_on_the_length_of_the_heads(spark, head_places):
+    random = np.random.default_rng(0)
+    # Coarse binary fractions add up exactly and give many ties.
+    tastes, appeal = random.integers(3, size=(61, 4)) / 2, random.integers(4, size=(60, 4)) / 2
+    share = random.integers(1, 4, size=60) / 64
+    seen = [set(random.permutation(60)[:user].tolist()) for user in range(61)]
+
+    def chart(standing):
+        return np.argsort(-standing, kind="stable").tolist()
+
+    wanted = []
+    for user, known in enumerate(seen):
+        charts = [chart(appeal[:, taste]) for taste in chart(tastes[user])[:2]] + [chart(share)]
+        offered = {video for videos in charts for video in videos[: len(known) + 10]} - known
+        score = appeal @ tastes[user] + 20 * share
+        best = [video for video in chart(score) if video in offered][:10]
+        popular = [video for video in chart(share) if video not in known]
+        wanted += [(user, n + 1, video, score[video], popular[n]) for n, video in enumerate(best)]
+
+    viewers = [(user, len(known), tastes[user].tolist()) for user, known in enumerate(seen)]
+    videos = [(video, share[video], appeal[video].tolist()) for video in range(60)]
+    model = Recommender(
+        literal_rows(spark, viewers, "user_id int, seen_videos bigint, tastes array<float>"),
+        literal_rows(spark, videos, "video_id int, share double, appeal array<float>"),
+    )
+    views = [(user, video) for user, known in enumerate(seen) for video in known]
+    lists = model.best(literal_rows(spark, views, "user_id int, video_id int"), 10, head_places)
+    assert tuples(lists) == wanted
+
+
 def test_completions_are_ranked_well_and_calibrated(spark, tmp_path):
     result = predictions.completion_prediction(spark, data_dir("sf0.1"), folder=str(tmp_path))
     playbacks = result.toPandas()
