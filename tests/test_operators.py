@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from itertools import permutations
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from viewlake.analytics import related
 from viewlake.functions.numbers import ceil_div, floor_div
-from viewlake.operators import ordered
+from viewlake.operators import ordered, overlap
 from viewlake.operators.graph import (
     connected_components,
     pagerank,
@@ -174,6 +175,25 @@ def test_three_viewers_of_every_video_do_not_pair_the_videos_up(spark):
     assert tuples(related.similar_audiences(history)) == [("7", "small", 3, 0.3)]
 
 
+def test_videos_that_share_a_viewer_by_chance_are_dropped_before_they_are_counted(spark):
+    holds = np.random.default_rng(0).random((1500, 1000)) < 0.012
+    holds[1] |= holds[0]
+    shared, sizes = holds.astype(float) @ holds.T.astype(float), holds.sum(axis=1)
+    is_similar = 10 * shared >= 3 * (np.add.outer(sizes, sizes) - shared)
+    similar = np.argwhere(np.triu(is_similar & (np.minimum.outer(sizes, sizes) >= 5), 1))
+    counted, head_pairs = [], overlap._head_pairs
+
+    def counting(*args):
+        pairs = head_pairs(*args)
+        counted.append(pairs.count())
+        return pairs
+
+    with mock.patch.object(overlap, "_head_pairs", counting):
+        found = related.similar_audiences(history_of(spark, holds)).drop("jaccard")
+    assert tuples(found) == [(f"v{a:05}", f"v{b:05}", shared[a, b]) for a, b in similar]
+    assert 0 < sum(counted) < np.count_nonzero(np.triu(shared, 1)) / 50
+
+
 def test_sixteen_giant_sessions_that_differ_give_exact_partners_and_clusters(spark):
     holds = np.random.default_rng(0).random((8000, 16)) < 0.5
     holds[:3] = np.eye(3, 16)

@@ -66,6 +66,10 @@ def test_the_search_for_copies_is_narrowed_to_the_times_of_the_batch(spark, plan
     assert plan_of(append.call_args.args[0]).count("And(GreaterThanOrEqual(event_ts") == 2
 
 
+def test_checking_the_tails_of_audiences_does_not_pair_the_videos_again(spark, plan_of):
+    assert "explode" not in plan_of(audience.approx_similar_audiences(spark, data_dir("sf0.001")))
+
+
 def test_a_report_reads_only_its_columns(spark, plan_of):
     plan = plan_of(audience.cohort_retention(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<user_id:string,event_ts:timestamp>" in plan

@@ -8,6 +8,9 @@ The joins rest on prefix filtering (Chaudhuri et al., "A Primitive Operator for
 tail, can be left out of the search: at least one shared group is still found among the rest, its
 head. So a giant group, such as one session or viewer that touches every video, yields no pairs at
 all. The tails are looked at afterwards, and only for the pairs that they could lift high enough.
+
+Most items that meet in a group share little else. A short bit mask of each item's groups shows
+that on the spot, before the pair is counted or shuffled (Sandes et al., "Bitmap Filter", 2020).
 """
 
 from collections.abc import Callable
@@ -22,9 +25,15 @@ from viewlake.storage.scratch import checkpointed, staged
 LeastOverlap = Callable[[Column], Column]
 """Given an item's size, how many groups it must share with any partner."""
 
+NeededOverlap = Callable[[Column, Column], Column]
+"""Given the sizes of two items, how many groups they must share."""
+
 # The members of a larger group are paired block by block, in several tasks.
 BLOCK_MEMBERS = 500
 
+# An item's mask, in words of 64 bits. Each of its groups sets one bit.
+_MASK = ["mask_0", "mask_1"]
+
 
 class OverlapSearch:
     """The memberships, cut into heads and tails for one least overlap."""
@@ -37,7 +46,7 @@ class OverlapSearch:
 
     def pairs(
         self,
-        needed_overlap: Callable[[Column, Column], Column] | None = None,
+        needed_overlap: NeededOverlap | None = None,
         crowd_size: int | None = None,
         block_members: int = BLOCK_MEMBERS,
     ) -> DataFrame:
@@ -49,37 +58,36 @@ class OverlapSearch:
         Joins for Near Duplicate Detection", 2008). With ``crowd_size``, the pairs that share only
         larger groups are left to the caller, who finds them in :meth:`crowd_members`.
         """
-        size_a, size_b, least = F.col("size_a"), F.col("size_b"), self._least_overlap
-        needed = F.greatest(least(size_a), least(size_b))
+        least = self._least_overlap
         as_smaller = as_larger = self._below_crowds(self._items, crowd_size)
         if needed_overlap is not None:
-            needed = F.greatest(needed, needed_overlap(size_a, size_b))
             cuts = _cuts(self._members, lambda n: F.greatest(least(n), needed_overlap(n, n)))
             as_smaller = self._below_crowds(staged(cuts), crowd_size)
 
         shared_groups = self._members.where("group_size > 1")
         smaller, larger = (shared_groups.join(items, "item") for items in (as_smaller, as_larger))
         heads = (placed.where("group_size <= cut") for placed in (smaller, larger))
-        candidates = (
-            _head_pairs(*heads, block_members)
-            .where(needed <= F.least(size_a, size_b))
-            .groupBy("a", "b", "size_a", "size_b", "cut_a", "tail_a")
+        pair = ["a", "b", "size_a", "size_b", "needed"]
+        candidates = staged(
+            _head_pairs(*heads, needed_overlap, block_members)
+            .groupBy(*pair, "cut_a", "tail_a")
             .agg(F.count("*").alias("shared"))
-            .where(F.col("shared") + F.col("tail_a") >= needed)
+            .where("shared + tail_a >= needed")
         )
         tails = smaller.where("group_size > cut").selectExpr("item AS a", "group", "group_size")
         shared_in_tail = (
             candidates.join(tails, "a")
             .where("group_size > cut_a")
             .join(shared_groups.selectExpr("item AS b", "group"), ["b", "group"], "left_semi")
-            .selectExpr("a", "b", "size_a", "size_b", "1 AS shared")
+            .selectExpr(*pair, "1 AS shared")
         )
         return (
             candidates.drop("cut_a", "tail_a")
             .unionByName(shared_in_tail)
-            .groupBy("a", "b", "size_a", "size_b")
+            .groupBy(*pair)
             .agg(F.sum("shared").alias("shared"))
-            .where(F.col("shared") >= needed)
+            .where("shared >= needed")
+            .drop("needed")
         )
 
     def crowd_members(self, crowd_size: int) -> DataFrame:
@@ -95,7 +103,8 @@ class OverlapSearch:
             return items
         crowds = self._members.where(F.col("group_size") > crowd_size).groupBy("item").count()
         lowered = f"least(cut, {crowd_size}) AS cut", "greatest(count, tail) AS tail"
-        return staged(items.join(crowds, "item", "left").selectExpr("item", "size", *lowered))
+        unchanged = "item", "size", "need", *_MASK
+        return staged(items.join(crowds, "item", "left").selectExpr(*unchanged, *lowered))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -105,38 +114,63 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _cuts(members: DataFrame, least_overlap: LeastOverlap) -> DataFrame:
-    """``item, size, cut, tail``: an item's groups of more than ``cut`` members are its tail.
+    """``item, size, need, cut, tail`` and the mask. An item must share ``need`` groups; those of
+    more than ``cut`` members are its tail.
 
     The cut is found on the item's histogram of group sizes, which is short even for a hot item.
     """
     whole_item = Window.partitionBy("item")
     largest_first = whole_item.orderBy(F.desc("group_size"))
     in_larger_groups = F.sum("count").over(largest_first) - F.col("count")
+    words = [
+        F.expr(f"bit_or(if(bit div 64 = {number}, shiftleft(1L, int(bit % 64)), 0L)) AS {word}")
+        for number, word in enumerate(_MASK)
+    ]
+    mask = {word: F.bit_or(word).over(whole_item) for word in _MASK}
     return (
-        members.groupBy("item", "group_size")
-        .count()
-        .withColumns({"size": F.sum("count").over(whole_item), "tail": in_larger_groups})
-        .where(least_overlap(F.col("size")).between(F.col("tail") + 1, F.col("size")))
-        .groupBy("item", "size")
+        members.withColumn("bit", F.pmod(F.xxhash64("group"), F.lit(64 * len(_MASK))))
+        .groupBy("item", "group_size")
+        .agg(F.count("*").alias("count"), *words)
+        .withColumns({"size": F.sum("count").over(whole_item), "tail": in_larger_groups} | mask)
+        .withColumn("need", least_overlap(F.col("size")))
+        .where("need BETWEEN tail + 1 AND size")
+        .groupBy("item", "size", "need", *_MASK)
         .agg(F.min("group_size").alias("cut"), F.max("tail").alias("tail"))
     )
 
 
-def _head_pairs(smaller: DataFrame, larger: DataFrame, block_members: int) -> DataFrame:
-    """One row per pair and group in both heads. ``a`` has the lower cut, so that every other
-    shared group lies in the tail of ``a``."""
+def _head_pairs(
+    smaller: DataFrame, larger: DataFrame, needed_overlap: NeededOverlap | None, block_members: int
+) -> DataFrame:
+    """One row per pair that may reach its ``needed`` overlap and group in both heads. ``a`` has the
+    lower cut, so that every other shared group lies in the tail of ``a``.
+
+    The condition is tested for every two members of a group, so whatever depends on one item alone
+    comes ready from its cuts.
+    """
     blocks = ceil_div(F.col("group_size"), block_members)
 
     def side(heads: DataFrame, name: str, block: Column) -> DataFrame:
-        described = F.struct("size", "item", "cut", "tail").alias(name)
+        described = F.struct("size", "item", "cut", "tail", "need", *_MASK).alias(name)
         return heads.select("group", block.alias("block"), described)
 
+    def most_shared(own: str, other: str) -> Column:
+        """Each bit that the other's mask lacks stands for a group or more that is not shared."""
+        lacking = (f"bit_count({own}.{word} & ~{other}.{word})" for word in _MASK)
+        return F.expr(" - ".join([f"{own}.size", *lacking]))
+
+    needed = F.greatest("x.need", "y.need")
+    if needed_overlap is not None:
+        needed = F.greatest(needed, needed_overlap(F.col("x.size"), F.col("y.size")))
     own_block = side(smaller, "x", F.pmod(F.xxhash64("item"), blocks))
     every_block = side(larger, "y", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
     return (
         own_block.join(every_block, ["group", "block"])
         .where("x.size < y.size OR x.size = y.size AND x.item < y.item")
-        .selectExpr("if(x.cut <= y.cut, x, y) AS low", "if(x.cut <= y.cut, y, x) AS high")
-        .select("low.item", "high.item", "low.size", "high.size", "low.cut", "low.tail")
-        .toDF("a", "b", "size_a", "size_b", "cut_a", "tail_a")
+        .where("y.need <= x.size")
+        .withColumn("needed", needed)
+        .where(F.least(most_shared("x", "y"), most_shared("y", "x")) >= F.col("needed"))
+        .selectExpr("if(x.cut <= y.cut, x, y) AS low", "if(x.cut <= y.cut, y, x) AS high", "needed")
+        .select("low.item", "high.item", "low.size", "high.size", "needed", "low.cut", "low.tail")
+        .toDF("a", "b", "size_a", "size_b", "needed", "cut_a", "tail_a")
     )
