@@ -1,9 +1,11 @@
 """Sessions and datasets for tests, and comparing results as multisets of rows."""
 
+import json
 import math
 import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -17,6 +19,7 @@ from viewlake.plans.statements import statement
 from viewlake.session import build_session
 from viewlake.sources.datasets import SCHEMAS
 from viewlake.sources.literals import arrow_rows
+from viewlake.storage.scratch import scratch_folder
 
 
 def start_session(folder: Path) -> SparkSession:
@@ -77,6 +80,41 @@ def expected(folder: str, job_name: str) -> pa.Table:
     return sql_result(folder, statement(job_name))
 
 
+@dataclass
+class Cost:
+    """What the tasks of some jobs have read and shuffled."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+
+
+@contextmanager
+def cost_of(spark: SparkSession) -> Iterator[Cost]:
+    """The cost of the jobs within the block, filled in from an event log when the block ends."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(scratch_folder(spark))
+    plain_file = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        plain_file.set(f"spark.eventLog.{option}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain_file
+    )
+    log.start()
+    context.listenerBus().addToEventLogQueue(log)
+    cost = Cost()
+    try:
+        yield cost
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            cost.rows_read += task["Input Metrics"]["Records Read"]
+            cost.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            cost.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 class Crash(Exception):
     """Stands in for the death of the application."""
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import cost_of, tuples
 from viewlake.analytics import related
 from viewlake.functions.numbers import ceil_div, floor_div
 from viewlake.operators import ordered, overlap
@@ -23,7 +23,7 @@ from viewlake.operators.graph import (
 from viewlake.operators.overlap import OverlapSearch
 from viewlake.operators.partners import best_partners, connecting_links
 from viewlake.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, lookup
-from viewlake.session import settings
+from viewlake.session import settings, task_count_by_size
 from viewlake.sources.literals import literal_rows
 
 
@@ -161,6 +161,52 @@ def test_three_giant_groups_of_the_same_items_are_never_paired_up(spark):
     assert tuples(links.groupBy("a").count()) == [(0, 99_999)]
 
 
+def test_hot_groups_are_counted_apart_with_the_same_pairs(spark, groups, members):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 20}):
+        assert find_hot_keys(members, ["group"]) is not None
+        pairs = OverlapSearch(members, lambda _: F.lit(2)).pairs()
+    found = tuples(pairs.selectExpr("least(a, b)", "greatest(a, b)", "shared"))
+    assert found == [pair for pair in qualifying_pairs(groups, 0) if pair[0] < pair[1]]
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, 10_000])
+def test_a_null_group_and_a_null_item_are_shared_with_nothing(spark, hot_key_rows):
+    rows = [(item, group) for item in (1, 2, None) for group in (1, 2, None)]
+    members = literal_rows(spark, rows, "item int, group int")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        pairs = OverlapSearch(members, lambda _: F.lit(2)).pairs()
+    assert tuples(pairs) == [(1, 2, 2, 2, 2)]
+
+
+def test_co_watching_with_null_blank_repeated_and_no_rows(spark):
+    sessions = [("u", "s"), ("u", "s"), (None, "s"), ("", "s"), ("u", ""), ("u", None)]
+    rows = [(video, *session) for video in ("a", "b", None) for session in sessions]
+    rows += [("a", "u", f"alone{n}") for n in range(9)] + [("c", "u", "s"), ("c", "u", "S")]
+    history = literal_rows(spark, rows, "video_id string, user_id string, session_id string")
+    assert tuples(related.co_watched(history)) == [("a", 1, "b", 3, 0.5), ("b", 1, "a", 3, 0.5)]
+    assert tuples(related.co_watched(history.limit(0))) == []
+
+
+def test_co_watching_shuffles_session_keys_twice_and_does_not_revisit_small_sessions(spark):
+    history = spark.range(30_000).selectExpr(
+        "string(pmod(hash(id), 300)) AS video_id",
+        "sha2(string(id % 10000), 512) AS user_id",
+        "sha2(string(-id % 10000), 512) AS session_id",
+    )
+    with cost_of(spark) as once:
+        history.distinct().count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), cost_of(spark) as cost:
+        assert tuples(related.co_watched(history))
+    assert cost.bytes_shuffled < 3 * once.bytes_shuffled
+    assert cost.rows_shuffled < 8 * once.rows_shuffled
+
+
+def test_tasks_that_hold_their_rows_grow_in_number_with_them(spark):
+    assert task_count_by_size(spark, 0, 100) == 1
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        assert [task_count_by_size(spark, n * 1024, 1024) for n in (10, 1000)] == [11, 1001]
+
+
 def history_of(spark, holds: np.ndarray):
     """A history in which viewer and session ``g`` has video ``v`` wherever ``holds[v, g]``."""
     rows = [(f"v{v:05}", f"u{g}", "s") for v, g in np.argwhere(holds).tolist()]

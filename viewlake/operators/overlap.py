co_watched_videos: stop reshuffling the session memberships

Symptom: co_watched_videos shuffled 552 MB for 42 MB of watch history.
Evidence: Memberships crossed eight shuffles with their full user and session ids, and 157 MB went into looking each candidate pair up in one small session that the pairing had left out.
Fix: Sessions are counted and numbered in one shuffle (hot ones apart), and all but crowds are paired whole from one more, in tasks sized by their pairs; only videos that are both in crowds are looked up again. No broadcast is added.
Effect: at 1 GB of input CPU 966 -> 644 s, shuffle 5.83 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3312 -> 2422 s, shuffle 38.64 -> 16.45 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 1.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 814 -> 639 MB; with hot keys, at 1 GB of input CPU 1226 -> 931 s, shuffle 8.59 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.55 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -18,8 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.functions.numbers import ceil_div
-from viewlake.operators.skew import lookup
+from viewlake.functions.numbers import ceil_div, total
+from viewlake.operators.skew import find_hot_keys, lookup
+from viewlake.session import task_count_by_size
 from viewlake.storage.scratch import checkpointed, staged
 
 LeastOverlap = Callable[[Column], Column]
@@ -34,14 +35,16 @@ BLOCK_MEMBERS = 500
 # An item's mask, in words of 64 bits. Each of its groups sets one bit.
 _MASK = ["mask_0", "mask_1"]
 
+# About what a pair takes while it is counted: two ids and six numbers.
+_PAIR_BYTES = 100
+
 
 class OverlapSearch:
     """The memberships, cut into heads and tails for one least overlap."""
 
     def __init__(self, members: DataFrame, least_overlap: LeastOverlap):
-        group_sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
         self._least_overlap = least_overlap
-        self._members = checkpointed(lookup(members, group_sizes, "group"))
+        self._members = _numbered_groups(members)
         self._items = staged(_cuts(self._members, least_overlap))
 
     def pairs(
@@ -56,7 +59,8 @@ class OverlapSearch:
         more of a pair than either item does. The smaller item of a pair then needs at least what
         two of its size would, which shortens its head further (Xiao et al., "Efficient Similarity
         Joins for Near Duplicate Detection", 2008). With ``crowd_size``, the pairs that share only
-        larger groups are left to the caller, who finds them in :meth:`crowd_members`.
+        larger groups are left to the caller, who finds them in :meth:`crowd_members`. The tails are
+        then just those crowds, so a pair is looked at again only if both its items are in one.
         """
         least = self._least_overlap
         as_smaller = as_larger = self._below_crowds(self._items, crowd_size)
@@ -66,45 +70,55 @@ class OverlapSearch:
 
         shared_groups = self._members.where("group_size > 1")
         smaller, larger = (shared_groups.join(items, "item") for items in (as_smaller, as_larger))
-        heads = (placed.where("group_size <= cut") for placed in (smaller, larger))
+        heads = [placed.where("group_size <= cut") for placed in (smaller, larger)]
+        whole_groups = crowd_size is not None and crowd_size <= block_members
+        if whole_groups:
+            tasks = _pairing_tasks(shared_groups.where(F.col("group_size") <= crowd_size))
+            heads = [side.repartition(tasks, "group") for side in heads]
         pair = ["a", "b", "size_a", "size_b", "needed"]
         candidates = staged(
-            _head_pairs(*heads, needed_overlap, block_members)
+            _head_pairs(*heads, needed_overlap, None if whole_groups else block_members)
             .groupBy(*pair, "cut_a", "tail_a")
             .agg(F.count("*").alias("shared"))
             .where("shared + tail_a >= needed")
         )
-        tails = smaller.where("group_size > cut").selectExpr("item AS a", "group", "group_size")
+        settled, unsettled = candidates.where("tail_a = 0"), candidates.where("tail_a > 0")
+        tail_groups = shared_groups.where(F.col("group_size") > (crowd_size or 1))
+        tails = tail_groups.join(as_smaller, "item").where("group_size > cut")
         shared_in_tail = (
-            candidates.join(tails, "a")
+            unsettled.join(tails.selectExpr("item AS a", "group", "group_size"), "a")
             .where("group_size > cut_a")
-            .join(shared_groups.selectExpr("item AS b", "group"), ["b", "group"], "left_semi")
+            .join(tail_groups.selectExpr("item AS b", "group"), ["b", "group"], "left_semi")
             .selectExpr(*pair, "1 AS shared")
         )
         return (
-            candidates.drop("cut_a", "tail_a")
+            unsettled.drop("cut_a", "tail_a")
             .unionByName(shared_in_tail)
             .groupBy(*pair)
             .agg(F.sum("shared").alias("shared"))
             .where("shared >= needed")
+            .unionByName(settled.drop("cut_a", "tail_a"))
             .drop("needed")
         )
 
     def crowd_members(self, crowd_size: int) -> DataFrame:
         """``item, size, group, group_size``: the groups of more than ``crowd_size`` members, for
-        the items that could qualify through them alone."""
+        the items that could qualify through them alone. Groups are given by their numbers."""
         crowded = self._items.where(F.col("cut") > crowd_size)
         in_crowds = self._members.where(F.col("group_size") > crowd_size)
         return in_crowds.join(crowded, "item").select("item", "size", "group", "group_size")
 
     def _below_crowds(self, items: DataFrame, crowd_size: int | None) -> DataFrame:
-        """The cuts, lowered so that every crowd lies in the tail."""
+        """The cuts, moved so that the tail holds every crowd and nothing else.
+
+        Pairing up a small group costs less than looking every candidate up in it afterwards.
+        """
         if crowd_size is None:
             return items
         crowds = self._members.where(F.col("group_size") > crowd_size).groupBy("item").count()
-        lowered = f"least(cut, {crowd_size}) AS cut", "greatest(count, tail) AS tail"
+        moved = f"{crowd_size} AS cut", "coalesce(count, 0) AS tail"
         unchanged = "item", "size", "need", *_MASK
-        return staged(items.join(crowds, "item", "left").selectExpr(*unchanged, *lowered))
+        return staged(items.join(crowds, "item", "left").selectExpr(*unchanged, *moved))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -113,6 +127,30 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(f"{sides} AS (item, partner, size, partner_size)", "shared")
 
 
+def _numbered_groups(members: DataFrame) -> DataFrame:
+    """``item, group, group_size``, with a number in place of the group's key, which may be wide.
+
+    One shuffle brings each group together to count and number it. A hot group is counted apart and
+    joined instead, so that it stays spread over many tasks. The numbers differ from run to run, so
+    they are stored before anything reads them.
+    """
+    members = checkpointed(members.where(F.col("group").isNotNull()))
+    is_hot = find_hot_keys(members, ["group"])
+    whole_group = Window.partitionBy("group")
+    numbered = (
+        (members if is_hot is None else members.where(~is_hot))
+        .repartition("group")
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("item", F.min("row").over(whole_group), F.count("*").over(whole_group))
+    )
+    if is_hot is not None:
+        hot = members.where(is_hot)
+        below_zero = -1 - F.monotonically_increasing_id()
+        sizes = staged(hot.groupBy("group").count().withColumn("number", below_zero))
+        numbered = numbered.union(lookup(hot, sizes, "group").select("item", "number", "count"))
+    return checkpointed(numbered.toDF("item", "group", "group_size"))
+
+
 def _cuts(members: DataFrame, least_overlap: LeastOverlap) -> DataFrame:
     """``item, size, need, cut, tail`` and the mask. An item must share ``need`` groups; those of
     more than ``cut`` members are its tail.
@@ -139,20 +177,30 @@ def _cuts(members: DataFrame, least_overlap: LeastOverlap) -> DataFrame:
     )
 
 
+def _pairing_tasks(members: DataFrame) -> int:
+    """How many tasks should pair up these groups. Adaptive execution would go by the members,
+    whereas a task's time and memory go by their pairs."""
+    pairs = members.agg(total(F.col("group_size") - 1)).first()[0] // 2
+    return task_count_by_size(members.sparkSession, pairs, _PAIR_BYTES)
+
+
 def _head_pairs(
-    smaller: DataFrame, larger: DataFrame, needed_overlap: NeededOverlap | None, block_members: int
+    smaller: DataFrame,
+    larger: DataFrame,
+    needed_overlap: NeededOverlap | None,
+    block_members: int | None,
 ) -> DataFrame:
     """One row per pair that may reach its ``needed`` overlap and group in both heads. ``a`` has the
-    lower cut, so that every other shared group lies in the tail of ``a``.
+    lower cut, or else the shorter tail, and every other shared group lies in the tail of ``a``.
 
     The condition is tested for every two members of a group, so whatever depends on one item alone
-    comes ready from its cuts.
+    comes ready from its cuts. Without ``block_members``, groups are paired whole. The two sides are
+    then treated alike, so that equal heads are shuffled only once.
     """
-    blocks = ceil_div(F.col("group_size"), block_members)
 
-    def side(heads: DataFrame, name: str, block: Column) -> DataFrame:
+    def side(heads: DataFrame, name: str, *block: Column) -> DataFrame:
         described = F.struct("size", "item", "cut", "tail", "need", *_MASK).alias(name)
-        return heads.select("group", block.alias("block"), described)
+        return heads.select("group", *block, described)
 
     def most_shared(own: str, other: str) -> Column:
         """Each bit that the other's mask lacks stands for a group or more that is not shared."""
@@ -162,15 +210,20 @@ def _head_pairs(
     needed = F.greatest("x.need", "y.need")
     if needed_overlap is not None:
         needed = F.greatest(needed, needed_overlap(F.col("x.size"), F.col("y.size")))
-    own_block = side(smaller, "x", F.pmod(F.xxhash64("item"), blocks))
-    every_block = side(larger, "y", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    if block_members is None:
+        met = side(smaller, "x").join(side(larger, "y"), "group")
+    else:
+        blocks = ceil_div(F.col("group_size"), block_members)
+        own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
+        every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
+        met = side(smaller, "x", own_block).join(side(larger, "y", every_block), ["group", "block"])
+    x_is_low = "x.cut < y.cut OR x.cut = y.cut AND x.tail <= y.tail"
     return (
-        own_block.join(every_block, ["group", "block"])
-        .where("x.size < y.size OR x.size = y.size AND x.item < y.item")
-        .where("y.need <= x.size")
+        met.where("x.size < y.size OR x.size = y.size AND x.item < y.item")
+        .where("y.need <= x.size AND x.need <= y.size")
         .withColumn("needed", needed)
         .where(F.least(most_shared("x", "y"), most_shared("y", "x")) >= F.col("needed"))
-        .selectExpr("if(x.cut <= y.cut, x, y) AS low", "if(x.cut <= y.cut, y, x) AS high", "needed")
+        .selectExpr(f"if({x_is_low}, x, y) AS low", f"if({x_is_low}, y, x) AS high", "needed")
         .select("low.item", "high.item", "low.size", "high.size", "needed", "low.cut", "low.tail")
         .toDF("a", "b", "size_a", "size_b", "needed", "cut_a", "tail_a")
     )

@@ -68,6 +68,14 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(at_least, min(at_most, spark.sparkContext.defaultParallelism))
 
 
+def task_count_by_size(spark: SparkSession, rows: int, row_bytes: int) -> int:
+    """Like :func:`task_count`, for rows that a task holds in memory: it gets at most the advisory
+    partition size of them."""
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    return max(task_count(spark, rows), rows * row_bytes // task_bytes + 1)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings that hold for one block."""
