@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from tests.samples import event, events
-from tests.support import Crash, assert_same_rows, crashing, sql_result, sql_tuples, tuples
+from tests.support import Crash, assert_same_rows, cost_of, crashing, sql_result, sql_tuples, tuples
 from viewlake.history.cleanup import purge_videos
 from viewlake.maintenance.admin import run_command
 from viewlake.maintenance.compaction import (
@@ -90,6 +90,43 @@ def test_rows_appended_between_choosing_and_replacing_survive(spark, fragmented)
     assert_same_rows(fragmented.read(), rows)
 
 
+def date_files(files, seconds):
+    for file in files:
+        os.utime(file.removeprefix("file:"), (seconds, seconds))
+
+
+def test_catching_up_does_not_read_the_rewritten_files_again(spark, history):
+    for _ in range(2):
+        history.append(events(spark, [event("2024-01-01")] * 1000))
+    date_files(history.read().inputFiles(), 1_000_000)
+    (rewrite,) = prepare_compaction(history)
+    history.append(events(spark, [event("2024-01-01", "late")]))
+    with cost_of(spark) as cost:
+        history.commit_rewrite(rewrite)
+    assert 0 < cost.rows_read < 1000
+    assert tuples(history.read().groupBy("user_id").count()) == [("late", 1), ("u1", 2000)]
+
+
+@pytest.mark.parametrize("seconds_later", [-60, 0, 60.999])
+def test_null_and_repeated_rows_survive_whatever_time_their_file_bears(
+    spark, warehouse, seconds_later
+):
+    table = warehouse.create(TableSpec("test.texts", "text string"))
+    rows = literal_rows(spark, [(None,), ("",), ("a",), ("a",)], "text string")
+    for _ in range(2):
+        table.append(rows)
+    chosen = set(table.read().inputFiles())
+    date_files(chosen, 1_000_000)
+    (rewrite,) = prepare_compaction(table)
+    table.append(rows)
+    date_files(set(table.read().inputFiles()) - chosen, 1_000_000 + seconds_later)
+    table.append(rows.limit(0))
+
+    table.commit_rewrite(rewrite)
+
+    assert tuples(table.read().groupBy("text").count()) == [("", 3), ("a", 6), (None, 3)]
+
+
 def test_compaction_may_run_beside_appends(spark, fragmented):
     compaction = BackgroundCompaction(fragmented)
     for _ in range(4):

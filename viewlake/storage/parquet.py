@@ -122,9 +122,10 @@ class ParquetTable(Table):
         :meth:`commit_rewrite`.
         """
         folders = {name: path for name, path in self.folders().items() if name in partitions}
-        chosen = staged(self._file_names(folders))
+        chosen = staged(self._file_names(folders).drop("modified_at"))
         rewrite = Rewrite(folders, chosen, transform, self.versions().new())
-        self._write_version(self._transformed(rewrite, chosen, folders), rewrite.version, folders)
+        rows = self._transformed(rewrite, self.read(folders), "left_semi")
+        self._write_version(rows, rewrite.version, folders)
         return rewrite
 
     def commit_rewrite(self, rewrite: "Rewrite") -> None:
@@ -135,9 +136,15 @@ class ParquetTable(Table):
         self.finish_swap()
         if not rewrite.folders.items() <= self.folders().items():
             raise StaleRewriteError(f"{self.name} has been rewritten since; prepare again")
-        appended = self._file_names(rewrite.folders).subtract(rewrite.files)
-        if grown := {name for (name,) in appended.select("partition").distinct().collect()}:
-            self._write_version(self._transformed(rewrite, appended, grown), rewrite.version, ())
+        listed = self._file_names(rewrite.folders)
+        appended = listed.join(rewrite.files, rewrite.files.columns, "left_anti")
+        earliest = F.min(F.unix_seconds("modified_at"))
+        if grown := dict(appended.groupBy("partition").agg(earliest).collect()):
+            # Names decide what is new; the time only spares opening the files that are older still.
+            since = F.timestamp_seconds(F.lit(min(grown.values())))
+            recent = self.read(grown).where(F.col("_metadata.file_modification_time") >= since)
+            rows = self._transformed(rewrite, recent, "left_anti")
+            self._write_version(rows, rewrite.version, ())
         self._publish(rewrite.version)
 
     def finish_swap(self) -> None:
@@ -175,20 +182,19 @@ class ParquetTable(Table):
         return list_files(self.spark, folders.values() if was_written else ())
 
     def _file_names(self, folders: Mapping[str, str]) -> DataFrame:
-        """``partition, _file_name``. Every write gives its files new names."""
+        """``partition, _file_name, modified_at``. Every write gives its files new names."""
         name = F.substring_index("file_path", "/", -1).alias("_file_name")
-        return self._files_in(folders).select("partition", name)
+        return self._files_in(folders).select("partition", name, "modified_at")
 
-    def _transformed(
-        self, rewrite: "Rewrite", files: DataFrame, partitions: Collection[str]
-    ) -> DataFrame:
+    def _transformed(self, rewrite: "Rewrite", rows: DataFrame, how: str) -> DataFrame:
+        """Transform the rows of the chosen files (``left_semi``) or the others (``left_anti``)."""
         origin = {
             "_partition": self.partition_name(),
             "_file_name": F.col("_metadata.file_name"),
             "_row_index": F.col("_metadata.row_index"),
         }
         keys = ["_partition", "_file_name"]
-        rows = self.read(partitions).withColumns(origin).join(files.toDF(*keys), keys, "left_semi")
+        rows = rows.withColumns(origin).join(rewrite.files.toDF(*keys), keys, how)
         return rewrite.transform(rows).drop(*origin)
 
     def _write_version(self, rows: DataFrame, version: Folder, replaced: Collection[str]) -> None:
