@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.samples import event, events
-from tests.support import Crash, crashing, tuples
+from tests.support import Crash, cost_of, crashing, tuples
 from viewlake.sources.literals import literal_rows
 from viewlake.storage import scratch
 from viewlake.storage.declarations import WATCH_HISTORY
@@ -144,6 +144,34 @@ def test_a_reopened_table_has_the_stored_rows_and_no_others(spark, warehouse, sp
     assert (2, 22) in stored(table)
 
 
+def test_reopening_does_not_scan_a_listing_of_the_files(spark, warehouse, table):
+    rows = stored(table)
+    forget(table)
+    with cost_of(spark) as cost:
+        reopened = warehouse.reopen(COUNTS)
+    assert cost.rows_read == cost.rows_shuffled == 0
+    assert stored(reopened) == rows
+
+
+@pytest.mark.parametrize("spec", [COUNTS, replace(COUNTS, partition_column=None)])
+@pytest.mark.parametrize("appends", [[], [[]], [[(1, None)], [(1, None)]]])
+def test_tables_with_no_files_no_rows_or_repeated_nulls_reopen(spark, warehouse, spec, appends):
+    table = warehouse.create(spec)
+    for rows in appends:
+        table.append(counts(spark, *rows))
+    forget(table)
+    assert stored(warehouse.reopen(spec)) == [row for rows in appends for row in rows]
+
+
+def test_a_folder_with_an_unreadable_file_is_not_registered(warehouse, tmp_path):
+    (tmp_path / "part=1").mkdir()
+    # The damaged file is made up for the test.
+    (tmp_path / "part=1" / "cut-off.parquet").write_bytes(b"PAR1, and no footer")
+    with pytest.raises(UnfitFolderError):
+        warehouse.reopen(COUNTS, str(tmp_path))
+    assert warehouse.table_names() == []
+
+
 def test_a_swap_that_was_begun_is_finished_before_the_next_write(spark, warehouse, table):
     with crashing(Versions, "begin_swap"), pytest.raises(Crash):
         table.replace(counts(spark, (1, 11), (2, 21)))

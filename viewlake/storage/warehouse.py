@@ -135,12 +135,13 @@ class Warehouse:
             raise UnfitFolderError(f"{location} is not partitioned as {spec.name} is")
         if not Folder(self.spark, location).exists():
             raise UnfitFolderError(f"{location} does not exist")
-        if list_files(self.spark, folders.values()).isEmpty():
-            return {}
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         try:
             stored = dict(reader.parquet(*folders.values()).dtypes)
         except (Py4JJavaError, PySparkException) as error:
+            # A table without files has no schema either. Asking only now spares a second listing.
+            if list_files(self.spark, folders.values()).isEmpty():
+                return {}
             raise UnfitFolderError(f"the files in {location} have no common schema") from error
         for column in StructType.fromDDL(spec.columns):
             wanted = column.dataType.simpleString()
